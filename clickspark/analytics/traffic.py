@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.text import client_name
@@ -75,19 +75,20 @@ def burst_ips(events: DataFrame, min_events: int = 30, span: timedelta = timedel
 def hot_keys(events: DataFrame, fields: Sequence[str] = KEY_CANDIDATES, min_share: float = 0.0045) -> DataFrame:
     """The values of some fields that hold `min_share` of all rows, found in one pass with fixed memory."""
 
-    def sketch(function: str, values, size: int = _TRACKED_VALUES):
+    def sketch(function: str, values: Column, size: int = _TRACKED_VALUES) -> Column:
         return F.call_function(f"approx_top_k_{function}", values, F.lit(size))
 
     rows = flatten(events).select(*fields, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
     groups = rows.groupBy("group").agg(
         F.count("*").alias("rows"), *(sketch("accumulate", F.col(name).cast("string")).alias(name) for name in fields)
     )
-    most = int(1 / min_share) + 1
-    leaders = groups.agg(
-        F.sum("rows").alias("rows"),
-        *(sketch("estimate", sketch("combine", F.col(name)), most).alias(name) for name in fields),
+    leaders = sketch("estimate", sketch("combine", F.col("sketch")), int(1 / min_share) + 1)
+    values = (
+        groups.unpivot("rows", list(fields), "field", "sketch")
+        .groupBy("field")
+        .agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
+        .select("rows", "field", F.inline("leaders"))
     )
-    values = leaders.unpivot("rows", list(fields), "field", "leaders").select("rows", "field", F.inline("leaders"))
     return values.where(F.isnotnull("item") & (F.col("count") >= min_share * F.col("rows"))).select(
         "field", F.col("item").alias("field_value"), F.col("count").alias("approx_events")
     )

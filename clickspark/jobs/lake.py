@@ -43,6 +43,7 @@ def merge_events(incoming: DataFrame, path: str) -> DataFrame:
     Only the folders of the incoming dates are read, and stored files are never rewritten. Merging a
     load again inserts only what an interrupted run left out.
     """
+    Location(incoming.sparkSession, path).create_folder()
     dates = incoming.select(F.to_date(event_time()).alias("event_date"))
     stored = prune_to(read_daily_table(incoming.sparkSession, path), dates, "event_date")
     known = stored.select(*RAW_EVENT.names, F.lit(True).alias("known"))

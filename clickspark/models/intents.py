@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.analytics.commerce import searches
 from clickspark.operators.events import DEVICE, SEARCH, SEARCH_CLICK, is_type
+from clickspark.operators.rows import top_per_group
 from clickspark.workspace import materialize, materialize_and_measure
 
 # A term needs clicks from this many devices before they outweigh its wording.
 MIN_CLICKERS = 3
 # The share of a word's uses that must fall in one intent for the word to stand for it.
 MIN_WORD_SHARE = 0.5
+# A product may serve several intents. With only one, synonyms would split their products and never meet.
+INTENTS_PER_PRODUCT = 4
 
 
 def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
@@ -61,29 +64,40 @@ def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
 
 def _propagate(clicks: DataFrame, total_weight: float, passes: int) -> DataFrame:
     """Each clicked term with its `term_weight` and `label`. At first the label is its favourite product."""
-
-    def adopt(side: str, labelled: DataFrame, other: str) -> DataFrame:
-        volumes = labelled.groupBy("label").agg(F.sum(f"{other}_weight").alias("volume"))
-        votes = links.join(labelled.select(other, "label"), other).groupBy(side, f"{side}_weight", "label")
-        surplus = F.col("votes") - F.col(f"{side}_weight") * F.col("volume") / total_weight
-        return materialize(
-            votes.agg(F.sum("weight").alias("votes"))
-            .join(volumes, "label")
-            .groupBy(side, f"{side}_weight")
-            .agg(F.max(F.struct(surplus, "label"))["label"].alias("label"))
-        )
-
-    links = clicks.select("term", "product", "weight")
-    for side in ("term", "product"):
-        links = links.join(clicks.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight")), side)
-    links = materialize(links)
+    reach = clicks.groupBy("product").agg(F.sum("weight").alias("product_weight"))
+    links = materialize(clicks.select("term", "product", "weight").join(reach, "product"))
     favourite = F.max(F.struct("weight", "product_weight", "product"))["product"]
-    terms = links.groupBy("term", "term_weight").agg(favourite.alias("label"))
+    terms = materialize(links.groupBy("term").agg(F.sum("weight").alias("term_weight"), favourite.alias("label")))
     for _ in range(passes):
-        terms = adopt("term", adopt("product", terms, "term"), "product")
+        terms = materialize(_relabel(terms, links, total_weight))
     return terms
 
 
+def _relabel(terms: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
+    """Give each term the label that the other terms of its products hold most in excess of chance."""
+    labelled = links.join(terms, "term")
+    held = labelled.groupBy("product", "label").agg(F.sum("weight").alias("held"))
+    leading = top_per_group(held, ["product"], [F.desc("held"), F.desc("label")], INTENTS_PER_PRODUCT)
+    volumes = terms.groupBy("label").agg(F.sum("term_weight").alias("volume"))
+
+    def by_others(total: str, own: str) -> Column:
+        return F.col(total) - F.when(F.col("label") == F.col("old_label"), F.col(own)).otherwise(0)
+
+    votes = F.sum(F.col("weight") * by_others("held", "weight") / F.col("product_weight"))
+    surplus = F.col("votes") - F.col("term_weight") * by_others("volume", "term_weight") / total_weight
+    # All terms move at once, so two of them would swap labels if the larger could join the smaller.
+    allowed = F.struct("volume", "label") >= F.struct("term_weight", "old_label")
+    return (
+        labelled.withColumnRenamed("label", "old_label")
+        .join(leading, "product")
+        .groupBy("term", "term_weight", "old_label", "label")
+        .agg(votes.alias("votes"))
+        .join(volumes, "label")
+        .groupBy("term", "term_weight")
+        .agg(F.max(F.struct(allowed, F.round(surplus, 9), "label"))["label"].alias("label"))
+    )
+
+
 def _follow_words(terms: DataFrame, known: DataFrame) -> DataFrame:
     """Each term with the `word_label` of its most telling word, learned from the `known` terms."""
     word = F.explode(F.array_distinct(F.split("term", " "))).alias("word")

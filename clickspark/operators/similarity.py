@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickspark.operators.rows import top_per_group
 from clickspark.workspace import materialize
@@ -30,9 +31,10 @@ def most_similar(
     widest = [row.member for row in wide.orderBy(F.desc("items"), "member").take(_MASK_BITS + 1)]
     masked = widest[:_MASK_BITS]
 
-    bits = F.create_map(*(F.lit(part) for place, member in enumerate(masked) for part in (member, 1 << place)))
-    mask = F.coalesce(F.bit_or(bits[F.col("member")]), F.lit(0)) if masked else F.lit(0)
-    items = memberships.groupBy("item").agg(F.count("*").alias("size"), mask.cast("long").alias("mask"))
+    members = F.lit(masked).cast(T.ArrayType(memberships.schema["member"].dataType))
+    bits = F.map_from_arrays(members, F.lit([1 << place for place in range(len(masked))]).cast("array<long>"))
+    mask = F.coalesce(F.bit_or(bits[F.col("member")]), F.lit(0))
+    items = memberships.groupBy("item").agg(F.count("*").alias("size"), mask.alias("mask"))
 
     narrow = memberships.where(~F.col("member").isin(masked))
     if len(widest) > len(masked):

@@ -48,9 +48,14 @@ def start_event_archive(
     return job
 
 
+def event_archive_columns(schema: RecordSchema) -> T.StructType:
+    """The columns of an archived event."""
+    return T.StructType([*as_struct(_ENVELOPE_COLUMNS), *schema.spark_type])
+
+
 def read_event_archive(lake: Lake, schema: RecordSchema) -> DataFrame:
     """Read archived events. Files from before a required field was added show its default."""
-    records = lake.read(T.StructType([*as_struct(_ENVELOPE_COLUMNS), *schema.spark_type]))
+    records = lake.read(event_archive_columns(schema))
     for path, field in schema.leaves():
         if field.default is not None and not field.nullable:
             column, _, inner = path.partition(".")

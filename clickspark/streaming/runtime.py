@@ -47,6 +47,7 @@ class StreamingJob:
 
     def __init__(self, *queries: StreamingQuery):
         self.queries = list(queries)
+        self._stop_requested = False
 
     def add(self, other: StreamingJob) -> StreamingJob:
         """Take over another job's queries, and return that job."""
@@ -57,11 +58,15 @@ class StreamingJob:
         """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
         try:
             running = self.queries
-            while running:
+            while running and not self._stop_requested:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             self.stop()
 
+    def request_stop(self) -> None:
+        """Make `wait` stop the job. Unlike `stop`, this is safe to call from a signal handler."""
+        self._stop_requested = True
+
     def stop(self) -> None:
         """Stop all queries. A batch that is cut short is repeated at the next start."""
         for query in self.queries:
