@@ -25,7 +25,6 @@ from clickspark.operators.events import (
 from clickspark.operators.rows import having, with_share
 from clickspark.operators.similarity import most_similar
 from clickspark.operators.timeline import with_nearest_mark
-from clickspark.workspace import materialize
 
 _ENGAGEMENT = {
     "views": PAGE_VIEW,

@@ -382,6 +382,7 @@ def _add_flags(parser: argparse.ArgumentParser, parameter: inspect.Parameter, ki
         parser.add_argument("--drain", action="store_true", help="handle what is there, then end")
         parser.add_argument("--interval", type=float, metavar="SECONDS", help="time between batches")
         parser.add_argument("--from-latest", action="store_true", help="skip a topic's backlog on the first run")
+        parser.add_argument("--retention", type=float, metavar="HOURS", help="forget older state; by default never")
     elif kind is Topic:
         parser.add_argument(flag, required=True, metavar="TOPIC", help="a folder or kafka://host:port/name")
     elif kind is bool:
@@ -401,6 +402,7 @@ def _argument(spark: SparkSession, flags: argparse.Namespace, name: str, kind: t
         return load_catalog(spark.read.parquet(flags.schemas)) if flags.schemas else STANDARD_CATALOG
     if kind is StreamOptions:
         interval = timedelta(seconds=flags.interval) if flags.interval else None
-        return StreamOptions(flags.checkpoint, flags.drain, interval, flags.from_latest)
+        retention = timedelta(hours=flags.retention) if flags.retention else None
+        return StreamOptions(flags.checkpoint, flags.drain, interval, flags.from_latest, retention)
     value = getattr(flags, name)
     return open_topic(spark, value) if kind is Topic else value

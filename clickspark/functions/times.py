@@ -34,6 +34,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A span in the form that triggers, windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A naive value means UTC, whatever the machine's own zone is."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)

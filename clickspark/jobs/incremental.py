@@ -17,6 +17,8 @@ class DailyUserCounts:
     `members` says who is counted on which day, `history` how each count grew, and `counts` what it is.
     """
 
+    FIELDS = ("event.customer_id", "event.timestamp", "metadata.timestamp")
+
     def __init__(self, spark: SparkSession, path: str):
         self.members = AppendTable(spark, f"{path}/members", "day_key string, customer_id bigint, arrival_date date")
         self.history = AppendTable(
@@ -56,6 +58,8 @@ class DailyUserCounts:
 class CustomerActivity:
     """One row per customer with totals, first and last activity, and the last page viewed."""
 
+    FIELDS = ("id", "type", "event.customer_id", "event.timestamp", "event.page")
+
     def __init__(self, spark: SparkSession, path: str):
         columns = (
             "customer_id bigint, events bigint, orders bigint, first_seen timestamp, last_seen timestamp, "

@@ -103,10 +103,10 @@ def replay_dead_letters(
     with cached(_not_yet_in(letters, ledger)) as pending:
         if not pending.isEmpty():
             ledger.append(repair_dead_letters(pending, schema), _new_load())
-    for load in ledger.loads():
-        if not (ledger.location(load) / _PUBLISHED).exists():
+    for load, folder in ledger.loads().items():
+        if not (folder / _PUBLISHED).exists():
             _publish_outcomes(ledger.read(load), raw, still_invalid, load)
-            (ledger.location(load) / _PUBLISHED).create_folder()
+            (folder / _PUBLISHED).create_folder()
 
 
 def _publish_outcomes(outcomes: DataFrame, raw: Topic, still_invalid: Topic, load: str) -> None:

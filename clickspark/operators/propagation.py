@@ -29,13 +29,18 @@ class Propagation:
     `links` has `source`, `target` and `weight`. `nodes` has each `node` with its starting `value` and
     an `own` constant. Every node gets a link to itself that carries this constant and has no weight,
     so it stays in the result without an outer join. A node with very many links is split into shards.
+    Nodes are numbered first, so that the steps shuffle no URLs.
     """
 
     def __init__(self, links: DataFrame, nodes: DataFrame, max_links_per_shard: int = MAX_LINKS_PER_SHARD):
         self._caller = links.sparkSession
         # A session of its own keeps the loop's settings away from the caller's other queries.
         spark = self._caller.newSession()
-        loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), "own", "value")
+        self._nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+        for end in ("source", "target"):
+            numbers = self._nodes.select(F.col("node").alias(end), "number")
+            links = links.join(numbers, end).drop(end).withColumnRenamed("number", end)
+        loops = self._nodes.select(F.col("number").alias("source"), F.col("number").alias("target"), "own", "value")
         table, size = materialize_and_measure(
             links.select("source", "target", "weight").unionByName(loops, allowMissingColumns=True),
             read_in=spark,
@@ -87,7 +92,8 @@ class Propagation:
 
     def result(self) -> DataFrame:
         """Each `node` with its `value` after all planned steps."""
-        return materialize(self._values.select(F.col("source").alias("node"), "value"), read_in=self._caller)
+        values = materialize(self._values.select(F.col("source").alias("number"), "value"), read_in=self._caller)
+        return self._nodes.select("number", "node").join(values, "number").drop("number")
 
     def _if_sharded(self, column: Column | str) -> list[Column | str]:
         return [column] if "shard" in self._keys else []

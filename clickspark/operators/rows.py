@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickspark.functions.times import interval_text
 from clickspark.workspace import materialize
 
 MAX_PUSHED_VALUES = 1000
@@ -68,14 +70,41 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(first_per_key, rows.schema)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], clock: str, retention: timedelta | None) -> DataFrame:
+    """The first row of each key in a stream.
+
+    Without `retention`, keys are remembered for ever and no row is too late. With it, a key is forgotten
+    that long after its `clock`, and rows that lag further than that behind the newest are dropped.
+    """
+    thinned = thin_copies(stream, keys)
+    if retention is None:
+        return thinned.dropDuplicates(list(keys))
+    return thinned.withWatermark(clock, interval_text(retention)).dropDuplicatesWithinWatermark(list(keys))
+
+
+def few_values(rows: DataFrame, column: Column | str) -> list | None:
+    """The distinct values of a column if they are few enough for a literal filter, else None."""
+    values = [row[0] for row in rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return values if len(values) <= MAX_PUSHED_VALUES else None
+
+
 def prune_to(stored: DataFrame, incoming: DataFrame, name: str) -> DataFrame:
     """Skip the stored rows whose value in one column, such as a date, no incoming row has.
 
     The values become a literal filter that prunes folders and row groups. If there are too many for
     that, all stored rows are returned, so this may only precede a join that does the exact matching.
     """
-    values = [row[0] for row in incoming.select(name).distinct().take(MAX_PUSHED_VALUES + 1)]
-    if len(values) > MAX_PUSHED_VALUES:
+    values = few_values(incoming, name)
+    if values is None:
         return stored
     wanted = F.col(name).isin([value for value in values if value is not None])
     return stored.where(wanted | F.col(name).isNull() if None in values else wanted)
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input among all cores before costly work on each row, such as parsing JSON.
+
+    A few large row groups would otherwise keep a few tasks busy. A large input is left unshuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < 2 * cores else scan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from clickspark.functions.sketches import audience_size, audience_sketch
 from clickspark.functions.times import day_key
 from clickspark.operators.ingest import parse_json, validate
 from clickspark.operators.messages import message_columns
-from clickspark.operators.rows import thin_copies
+from clickspark.operators.rows import first_sightings
 from clickspark.schemas import LONG, STRING, Field, RecordSchema
 
 # The only fields that the count needs, so that the others are never decoded or read.
@@ -19,21 +21,23 @@ COUNTED_FIELDS = ("event.customer_id", "event.timestamp")
 UPDATE = RecordSchema(0, "clickstream.unique.users", 1, (Field("TIMESTAMP", STRING), Field("UNIQUE_USERS", LONG)))
 
 
-def customer_days(events: DataFrame) -> DataFrame:
-    """The `day_key` and `customer_id` of each event of a known customer."""
+def customer_days(events: DataFrame, *keep: str) -> DataFrame:
+    """The `day_key` and `customer_id` of each event of a known customer, and the columns to `keep`."""
     known = events.where(F.col("event.customer_id").isNotNull())
-    return known.select(day_key(F.col("event.timestamp")).alias("day_key"), "event.customer_id")
+    return known.select(day_key(F.col("event.timestamp")).alias("day_key"), "event.customer_id", *keep)
 
 
-def count_daily_users(events: DataFrame) -> DataFrame:
-    """The exact number of distinct customers per day key, for a table or a stream.
+def count_daily_users(events: DataFrame, retention: timedelta | None = None) -> DataFrame:
+    """The exact number of distinct customers per day key, for a table or a stream with a `record_ts`.
 
-    A stream has no watermark, so no event is too late; its state holds every pair of day and customer.
+    A stream remembers every pair of day and customer, for ever unless a `retention` is given.
     """
-    visits = customer_days(events)
-    if visits.isStreaming:
-        visits = thin_copies(visits, visits.columns)
-    return visits.dropDuplicates().groupBy("day_key").agg(F.count("*").alias("unique_users"))
+    visit = ["day_key", "customer_id"]
+    if events.isStreaming:
+        visits = first_sightings(customer_days(events, "record_ts"), visit, "record_ts", retention)
+    else:
+        visits = customer_days(events).distinct()
+    return visits.groupBy("day_key").agg(F.count("*").alias("unique_users"))
 
 
 def estimate_daily_users(events: DataFrame) -> DataFrame:

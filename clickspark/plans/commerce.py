@@ -142,7 +142,7 @@ GROUP BY period_start, product QUALIFY place <= 3
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of cart additions without an order within an hour live, and show the final list."""
     playback = Playback(spark, data_dir)
-    events, carts = playback.events(), AbandonedCarts(spark, playback.path("carts"))
+    events, carts = playback.events(*AbandonedCarts.FIELDS), AbandonedCarts(spark, playback.path("carts"))
     playback.run(lambda options: carts.follow(events.stream(), options))
     return carts.read()
 

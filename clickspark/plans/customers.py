@@ -23,7 +23,7 @@ def _with_sessions_sql(source: str) -> str:
 def upsert_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one stored row per customer from successive loads, and show that table."""
     activity = CustomerActivity(spark, *scratch_paths(spark, "customers"))
-    for load, events in daily_loads(read_events(spark, data_dir)):
+    for load, events in daily_loads(read_events(spark, data_dir), activity.FIELDS):
         activity.apply(events, load)
     return activity.read()
 
@@ -52,7 +52,7 @@ FROM {_with_sessions_sql(sql.CUSTOMER_EVENTS)}
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain sessions from the live events, merging them as late ones arrive, and show the final table."""
     playback = Playback(spark, data_dir)
-    events, table = playback.events(), LiveSessions(spark, playback.path("sessions"))
+    events, table = playback.events(*LiveSessions.FIELDS), LiveSessions(spark, playback.path("sessions"))
     playback.run(lambda options: table.follow(events.stream(), options))
     return table.read()
 

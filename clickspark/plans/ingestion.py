@@ -12,6 +12,7 @@ from clickspark.jobs import ingest as ingest_jobs
 from clickspark.jobs import messages as message_jobs
 from clickspark.operators import ingest
 from clickspark.operators.messages import POSITION, decode_messages
+from clickspark.operators.rows import spread
 from clickspark.operators.unique_users import count_daily_users
 from clickspark.plans import sql
 from clickspark.plans.playback import Playback
@@ -158,7 +159,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_catalog(spark, data_dir)[RAW_SCHEMA_ID]
     raw, remaining, ledger_path = scratch_paths(spark, "raw", "still-invalid", "ledger")
     ledger = message_jobs.replay_ledger(spark, ledger_path)
-    letters = read_table(spark, data_dir, "invalid_messages")
+    letters = spread(read_table(spark, data_dir, "invalid_messages"), *POSITION)
     message_jobs.replay_dead_letters(letters, schema, FolderTopic(spark, raw), FolderTopic(spark, remaining), ledger)
     return ledger.read().select(
         *POSITION, "outcome", "correlation_id", "error", F.hex("repaired_value").alias("value_hex")
@@ -186,7 +187,8 @@ FROM {sql.judged(_REPAIRED_SQL)}
 
 
 def _requests_and_schema(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordSchema]:
-    return read_table(spark, data_dir, "collect_requests"), read_catalog(spark, data_dir)[RAW_SCHEMA_ID]
+    requests = spread(read_table(spark, data_dir, "collect_requests"), "request_id")
+    return requests, read_catalog(spark, data_dir)[RAW_SCHEMA_ID]
 
 
 def _routed(raw: FolderTopic, invalid: FolderTopic, origin: str) -> DataFrame:

@@ -23,7 +23,7 @@ from clickspark.sources.topics import FolderTopic
 from clickspark.streaming.enrichment import start_deduplication, start_enrichment, start_mirror
 from clickspark.streaming.runtime import start_query
 from clickspark.streaming.typed import typed_stream
-from clickspark.workspace import scratch_paths
+from clickspark.workspace import materialize, scratch_paths
 
 # When the new consumer of `stream_start_at_latest` joins its topic.
 CONSUMER_START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -128,30 +128,24 @@ def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The backlog is there at the first start. Each half of the later messages comes while it is stopped.
     """
-    messages = read_table(spark, data_dir, "raw_messages")
-    offset = F.col("msg_offset")
-    ends = messages.groupBy("msg_partition").agg(
-        F.max(F.when(F.col("record_ts") < instant(CONSUMER_START), offset)).alias("backlog_end"),
-        F.min(offset).alias("first"),
-        F.max(offset).alias("last"),
-        F.count("*").alias("messages"),
-    )
-    halfway = F.coalesce("backlog_end", "first") / 2 + F.col("last") / 2
-    part = F.when(offset <= F.col("backlog_end"), 0).when(offset <= halfway, 1).otherwise(2)
+    messages, offset = read_table(spark, data_dir, "raw_messages"), F.col("msg_offset")
+    backlog_end = F.max(F.when(F.col("record_ts") < instant(CONSUMER_START), offset))
+    halfway = F.coalesce(backlog_end, F.min(offset)) / 2 + F.max(offset) / 2
+    cuts = materialize(messages.groupBy("msg_partition").agg(backlog_end.alias("end"), halfway.alias("halfway")))
+    part = F.when(offset <= F.col("end"), 0).when(offset <= F.col("halfway"), 1).otherwise(2)
+    parts = messages.join(cuts, "msg_partition").select(*messages.columns, part.alias("part"))
+
     playback = Playback(spark, data_dir)
-    source = playback.topic("raw", messages.join(ends, "msg_partition").select(*messages.columns, part.alias("part")))
-    output = playback.output_topic("consumed")
+    source, output = playback.topic("raw_messages", parts), playback.output_topic("consumed")
     playback.run(lambda options: start_mirror(source, output, replace(options, from_latest=True)), runs=3)
 
-    written = output.read_at_origin().groupBy("msg_partition")
-    ranges = written.agg(F.count("*").alias("rows"), F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset"))
-    consumed = F.coalesce("rows", F.lit(0))
-    return ends.join(ranges, "msg_partition", "left").select(
-        "msg_partition",
-        (F.col("messages") - consumed).alias("skipped"),
-        consumed.alias("consumed"),
-        "first_offset",
-        "last_offset",
+    backlog = parts.where(F.col("part") == 0).select("msg_partition")
+    accounted = backlog.unionByName(output.read_at_origin().select(*POSITION), allowMissingColumns=True)
+    return accounted.groupBy("msg_partition").agg(
+        F.count_if(offset.isNull()).alias("skipped"),
+        F.count(offset).alias("consumed"),
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
     )
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickspark.functions.times import DAY, period_start
 from clickspark.operators.events import arrival_time
+from clickspark.operators.rows import spread
+from clickspark.schemas import ENRICHED_EVENT
 from clickspark.sources.captures import read_events, read_table
 from clickspark.sources.files import Location
 from clickspark.sources.tables import ROW_GROUP_BYTES, AppendTable
@@ -46,11 +49,15 @@ class Playback:
 
     def requests(self) -> AppendTable:
         """A table that will receive the requests."""
-        return self._table("requests", read_table(self._spark, self._data_dir, "collect_requests"), F.col("received_at"))
+        requests = read_table(self._spark, self._data_dir, "collect_requests")
+        parts = with_part(requests, F.col("received_at"), RUNS)
+        return AppendTable(self._spark, self._hold("requests", spread(parts, "request_id")), requests.schema)
 
-    def events(self) -> AppendTable:
-        """A table that will receive the enriched events in their order of arrival."""
-        return self._table("events", read_events(self._spark, self._data_dir), arrival_time())
+    def events(self, *fields: str) -> AppendTable:
+        """A table that will receive the enriched events in their order of arrival, or only some of their fields."""
+        events = read_events(self._spark, self._data_dir)
+        parts = _only(with_part(events, arrival_time(), RUNS), fields)
+        return AppendTable(self._spark, self._hold("events", parts), events.schema)
 
     def run(self, start: Callable[[StreamOptions], StreamingJob], runs: int = RUNS) -> None:
         """Deliver each part in turn, start the job, and let it work off what has arrived."""
@@ -62,9 +69,6 @@ class Playback:
                         held.move_to(self._inputs / table / f"part-{part}")
                 start(StreamOptions(self.path("checkpoint"), drain=True)).wait()
 
-    def _table(self, name: str, rows: DataFrame, clock: Column) -> AppendTable:
-        return AppendTable(self._spark, self._hold(name, with_part(rows, clock, RUNS)), rows.schema)
-
     def _hold(self, name: str, rows: DataFrame) -> str:
         _write_parts(rows, self._inputs / "held" / name)
         (self._inputs / name).create_folder()
@@ -72,12 +76,13 @@ class Playback:
         return (self._inputs / name).path
 
 
-def daily_loads(events: DataFrame, loads: int = 3) -> Iterator[tuple[str, DataFrame]]:
-    """Enriched events as named loads of whole arrival dates, oldest first, each in files of its own."""
+def daily_loads(events: DataFrame, fields: Sequence[str], loads: int = 3) -> Iterator[tuple[str, DataFrame]]:
+    """Some fields of enriched events as named loads of whole arrival dates, oldest first, each in its own files."""
     with scratch_folder(events.sparkSession, "loads") as folder:
-        _write_parts(with_part(events, F.date_trunc("day", arrival_time()), loads), folder)
+        _write_parts(_only(with_part(events, period_start(arrival_time(), DAY), loads), fields), folder)
         for part in range(loads):
-            yield f"load-{part}", AppendTable(events.sparkSession, (folder / f"part={part}").path, events.schema).read()
+            files = AppendTable(events.sparkSession, (folder / f"part={part}").path, events.schema)
+            yield f"load-{part}", files.read()
 
 
 def with_part(rows: DataFrame, clock: Column, parts: int) -> DataFrame:
@@ -89,5 +94,10 @@ def with_part(rows: DataFrame, clock: Column, parts: int) -> DataFrame:
     return rows.withColumn("part", F.coalesce(F.floor((moment - first) * parts / (last - first + 1)), F.lit(0)))
 
 
+def _only(parts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Leave out the fields that the job would not read anyway, so that they need not be copied."""
+    return parts.to(ENRICHED_EVENT.only(*fields).spark_type.add("part", "long")) if fields else parts
+
+
 def _write_parts(rows: DataFrame, folder: Location) -> None:
     rows.write.mode("append").partitionBy("part").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder.path)

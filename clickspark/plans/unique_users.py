@@ -72,7 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_offset DESC, msg_pa
 def incremental_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily counts from successive loads, and show how each count grew as events arrived."""
     counts = DailyUserCounts(spark, *scratch_paths(spark, "daily-users"))
-    for load, events in daily_loads(read_events(spark, data_dir)):
+    for load, events in daily_loads(read_events(spark, data_dir), counts.FIELDS):
         counts.apply(events, load)
     return counts.history.read()
 

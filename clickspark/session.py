@@ -18,6 +18,9 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lake files are small: writing them is bound by their number, and a task should read many at once.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Exact distinct state outgrows the heap; RocksDB keeps it on disk and uploads only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +28,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These change how all files are written or are fixed at start, so only `build_session` applies them.
+OWN_SESSION_SETTINGS = {
+    # Unlike the default type, this one has the statistics by which a time filter skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The stages of the flow together generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether every task of the session runs on this machine."""
@@ -49,7 +60,7 @@ def build_session(
     name: str = "clickspark", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a configured session. Without `master`, the one from spark-submit applies."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**OWN_SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

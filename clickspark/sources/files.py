@@ -39,7 +39,13 @@ class Location:
 
     def names(self, pattern: str = "[^_.]*") -> list[str]:
         """List the folder's entries that match a glob, by default the visible ones, in order."""
-        return sorted(entry.getPath().getName() for entry in self._glob(pattern))
+        entries = self._glob(pattern)
+        if not len(entries):
+            return []
+        # Joined inside the JVM, because fetching the entries one by one costs a call each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rsplit("/", 1)[-1] for path in joined.split("\0"))
 
     def count(self, pattern: str) -> int:
         """Count the folder's entries that match a glob without fetching their names."""
@@ -70,15 +76,18 @@ class Location:
         system.deleteOnExit(path)
         return folder
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _glob(self, pattern: str):
         system, path = self._hadoop()
         if not system.exists(path):
             return []
-        return system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
 
     def _write(self, text: str) -> None:
         system, path = self._hadoop()

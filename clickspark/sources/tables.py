@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +38,9 @@ class AppendTable:
         self.folder = Location(spark, path)
         self.columns = as_struct(columns)
 
-    def loads(self) -> list[str]:
-        """The names of the loads so far, oldest first."""
-        return [name[_DIGITS + 1 :] for name in self.folder.names(f"{_NUMBER}-*")]
+    def loads(self) -> dict[str, Location]:
+        """The folder of each load so far, oldest first."""
+        return {name[_DIGITS + 1 :]: self.folder / name for name in self.folder.names(f"{_NUMBER}-*")}
 
     def load_count(self) -> int:
         return self.folder.count(f"{_NUMBER}-*")
@@ -60,16 +60,12 @@ class AppendTable:
             draft.move_to(self.folder / f"{self.load_count():0{_DIGITS}d}-{load}")
         return True
 
-    def location(self, load: str) -> Location:
-        """The folder of a load."""
-        (name,) = self.folder.names(f"{_NUMBER}-{load}")
-        return self.folder / name
-
     def read(self, *loads: str) -> DataFrame:
         """The rows of these loads, or of the whole table. A table that was never written is empty."""
         reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
         if loads:
-            return reader.parquet(*(self.location(load).path for load in loads))
+            folders = self.loads()
+            return reader.parquet(*(folders[load].path for load in loads))
         return reader.parquet(self.folder.path) if self.folder.exists() else reader.parquet().limit(0)
 
     def stream(self) -> DataFrame:
@@ -85,6 +81,7 @@ class KeyedTable:
 
     A load writes only the rows that it changes, and reading picks the newest row of each key. Every
     `snapshot_every` loads the whole table is written instead, which bounds what a reader has to merge.
+    Files are ordered by the column `sort_by`, so that filters on it skip most of a large table.
     """
 
     DELETED = "deleted"
@@ -95,20 +92,31 @@ class KeyedTable:
         path: str,
         columns: str | T.StructType,
         keys: Sequence[str],
+        sort_by: str | None = None,
         snapshot_every: int = 16,
     ):
         declared = as_struct(columns)
         bookkeeping = [T.StructField(self.DELETED, T.BooleanType()), T.StructField("load_no", T.LongType())]
         self._log = AppendTable(spark, path, T.StructType([*declared.fields, *bookkeeping]))
-        self._names, self._keys, self._snapshot_every = declared.names, list(keys), snapshot_every
+        self._names, self._keys = declared.names, list(keys)
+        self._sort_by, self._snapshot_every = sort_by, snapshot_every
+
+    def is_new(self) -> bool:
+        return not self._log.load_count()
 
     def has(self, load: str) -> bool:
         return self._log.has(f"snapshot.{load}") or self._log.has(f"changes.{load}")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, a table of some key columns, only the rows found in it."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only some of them, which are then picked before anything is merged.
+
+        `matching` is a table of some key columns. `where` is a condition that, once it holds for a key,
+        also holds for all of that key's later changes.
+        """
         loads = self._live_loads()
         versions = self._log.read(*loads)
+        if where is not None:
+            versions = versions.where(where)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")
         return self._current(versions) if len(loads) > 1 else versions.select(self._names)
@@ -131,10 +139,11 @@ class KeyedTable:
     def _stamp(self, rows: DataFrame, load_no: int) -> DataFrame:
         deleted = F.col(self.DELETED) if self.DELETED in rows.columns else F.lit(False)
         stamped = rows.withColumns({self.DELETED: deleted, "load_no": F.lit(load_no)})
-        return stamped.select(*(F.col(field.name).cast(field.dataType) for field in self._log.columns))
+        typed = stamped.select(*(F.col(field.name).cast(field.dataType) for field in self._log.columns))
+        return typed.sortWithinPartitions(self._sort_by) if self._sort_by else typed
 
     def _live_loads(self) -> list[str]:
-        loads = self._log.loads()
+        loads = list(self._log.loads())
         snapshots = [place for place, load in enumerate(loads) if load.startswith("snapshot.")]
         return loads[max(snapshots, default=0) :]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickspark.operators.enrich import enrich
 from clickspark.operators.messages import POSITION, decode_messages, message_columns, rewrite_values, set_aside
-from clickspark.operators.rows import thin_copies
+from clickspark.operators.rows import first_sightings
 from clickspark.schemas import METADATA, RecordSchema
 from clickspark.sources.topics import Topic
 from clickspark.streaming.runtime import StreamingJob, StreamOptions, start_batches
@@ -51,7 +51,7 @@ def start_deduplication(
     messages = options.subscribe(source)
     readable = decode_messages(messages, versions, content).where(F.isnull("error"))
     digested = readable.select(*messages.columns, F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest"))
-    firsts = thin_copies(digested, ["digest"]).dropDuplicates(["digest"]).drop("digest")
+    firsts = first_sightings(digested, ["digest"], "record_ts", options.retention).drop("digest")
     return start_batches(firsts, target.publish, options)
 
 

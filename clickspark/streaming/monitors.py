@@ -1,17 +1,18 @@
 """Live tables by record time: the share of rejected events, and trending products.
 
-Neither uses a watermark, so a message that comes out of order still counts. Their state holds
+By default neither has a watermark, so a message that comes out of order still counts. Their state holds
 aggregates only, and map tasks combine rows before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.functions.times import hour_start
+from clickspark.functions.times import HOUR, hour_start, interval_text
 from clickspark.operators.messages import readable_records
 from clickspark.operators.rows import top_per_group
 from clickspark.schemas import RecordSchema
@@ -55,8 +56,8 @@ def start_trending_products(
     versions: Sequence[RecordSchema],
     options: StreamOptions,
     places: int = 3,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
+    length: timedelta = HOUR,
+    slide: timedelta = HOUR / 4,
 ) -> StreamingJob:
     """Keep the most active products of every sliding period current.
 
@@ -74,10 +75,12 @@ def start_trending_products(
             return rankings.apply(leaders(current), load)
 
     events = readable_records(options.subscribe(source), versions, versions[-1].only("event.product"))
+    if options.retention:
+        events = events.withWatermark("record_ts", interval_text(options.retention))
     counts = (
         events.select("record_ts", "event.product")
         .where(F.isnotnull("product"))
-        .groupBy(F.window("record_ts", length, slide), "product")
+        .groupBy(F.window("record_ts", interval_text(length), interval_text(slide)), "product")
         .agg(F.count("*").alias("events"))
         .select(F.col("window.start").alias("period_start"), "product", "events")
     )

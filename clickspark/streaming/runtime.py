@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickspark.functions.times import interval_text
 from clickspark.sources.files import Location
 from clickspark.sources.topics import Topic
 
@@ -26,12 +27,17 @@ class StreamOptions:
     `checkpoint` is the folder from which it resumes. With `drain` it handles what is there and ends;
     otherwise it starts a batch every `interval`, or at the job's own pace if that is None.
     `from_latest` makes the very first run skip the messages that already exist.
+
+    By default a job forgets nothing, so its results are exact however late an event comes, and its
+    state keeps growing. `retention` bounds the state of the jobs that deduplicate, count or rank: they
+    forget what arrived longer ago than that, and ignore messages that lag further behind.
     """
 
     checkpoint: str
     drain: bool = False
     interval: timedelta | None = None
     from_latest: bool = False
+    retention: timedelta | None = None
 
     def child(self, name: str) -> StreamOptions:
         """The same options for one part of the job, with a checkpoint folder of its own."""
@@ -90,7 +96,7 @@ def start_query(writer: DataStreamWriter, options: StreamOptions) -> StreamingJo
     if options.drain:
         writer = writer.trigger(availableNow=True)
     elif options.interval:
-        writer = writer.trigger(processingTime=f"{options.interval.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=interval_text(options.interval))
     return StreamingJob(writer.option("checkpointLocation", options.checkpoint).start())
 
 

@@ -12,7 +12,7 @@ from clickspark.functions.times import DAY, HOUR, hour_start, shifted
 from clickspark.operators import unique_users
 from clickspark.operators.events import arrival_time, event_time
 from clickspark.operators.messages import readable_records
-from clickspark.operators.rows import having, thin_copies
+from clickspark.operators.rows import first_sightings, having
 from clickspark.schemas import RecordSchema
 from clickspark.sources.tables import AppendTable, KeyedTable
 from clickspark.sources.topics import Topic
@@ -33,8 +33,11 @@ def start_daily_counts(
     """
     reader = versions[-1].only(*unique_users.COUNTED_FIELDS)
     events = readable_records(options.subscribe(source), versions, reader)
-    count = unique_users.estimate_daily_users if approximate else unique_users.count_daily_users
-    return start_batches(unique_users.to_changelog(count(events)), changelog.publish, options, "update")
+    if approximate:
+        counts = unique_users.estimate_daily_users(events)
+    else:
+        counts = unique_users.count_daily_users(events, options.retention)
+    return start_batches(unique_users.to_changelog(counts), changelog.publish, options, "update")
 
 
 class CurrentDailyCounts:
@@ -78,8 +81,8 @@ def start_hourly_counts(
     timed = having(timed, "hour_start", "arrived")
     is_late = F.col("arrived") > shifted(F.col("hour_start"), HOUR + grace)
 
-    visits = timed.where(~is_late).select("hour_start", "event.customer_id")
-    newcomers = thin_copies(visits, visits.columns).dropDuplicates()
+    visits = timed.where(~is_late).select("hour_start", "event.customer_id", "arrived")
+    newcomers = first_sightings(visits, ["hour_start", "customer_id"], "arrived", options.retention).drop("arrived")
     hourly = (
         newcomers.unionByName(timed.where(is_late).select("hour_start"), allowMissingColumns=True)
         .groupBy("hour_start")

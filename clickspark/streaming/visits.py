@@ -8,26 +8,33 @@ stored rows of its own customers, and written back as changes, so no event is ev
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickspark.analytics.sessions import SESSION_GAP
-from clickspark.functions.times import HOUR, period_start, shifted
+from clickspark.functions.times import DAY, HOUR, period_start, shifted
 from clickspark.operators.events import ADD_TO_CART, PLACED_ORDER, customer_events, is_type
-from clickspark.operators.rows import prune_to
+from clickspark.operators.rows import few_values, prune_to
 from clickspark.operators.timeline import number_sessions, session_pieces
 from clickspark.sources.tables import AppendTable, KeyedTable
 from clickspark.streaming.runtime import StreamingJob, StreamOptions, start_batches
 from clickspark.workspace import cached
 
+# A filter with more alternatives than this would prune little and plan slowly.
+_MAX_STRETCHES = 50
+
 
 class LiveSessions:
     """One row per customer session. Late events extend sessions and merge those that they bridge."""
 
+    FIELDS = ("type", "event.customer_id", "event.timestamp")
+
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         columns = "customer_id bigint, session_start timestamp, session_end timestamp, events bigint, orders bigint"
-        self._table = KeyedTable(spark, path, columns, ["customer_id", "session_start"])
+        self._table = KeyedTable(spark, path, columns, ["customer_id", "session_start"], sort_by="session_start")
         self._gap = gap
 
     def follow(self, events: DataFrame, options: StreamOptions) -> StreamingJob:
@@ -41,11 +48,25 @@ class LiveSessions:
     def _apply(self, activity: DataFrame, load: str) -> bool:
         measures = (F.count("*").alias("events"), F.count_if("order").alias("orders"))
         with cached(session_pieces(activity, ["customer_id"], "event_time", self._gap, *measures)) as news:
-            stored = self._table.read(matching=news.select("customer_id"))
+            stored = self._table.read(matching=news.select("customer_id"), where=self._near(news))
             stored = stored.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
             parts = news.unionByName(stored, allowMissingColumns=True)
             return self._table.apply(self._changes(number_sessions(parts, ["customer_id"], self._gap)), load)
 
+    def _near(self, news: DataFrame) -> Column | None:
+        """Whether a stored session comes close to a day with new events, so that older history stays unread."""
+        days = None if self._table.is_new() else few_values(news, F.to_date("piece"))
+        if not days:
+            return None
+        numbers = {day.toordinal() for day in days}
+        firsts, lasts = (sorted(day for day in days if day.toordinal() + step not in numbers) for step in (-1, 1))
+        stretches = (
+            (F.col("session_end") >= shifted(F.lit(first).cast("timestamp"), -self._gap))
+            & (F.col("session_start") <= shifted(F.lit(last).cast("timestamp"), DAY + self._gap))
+            for first, last in zip(firsts, lasts, strict=True)
+        )
+        return reduce(or_, stretches) if len(firsts) <= _MAX_STRETCHES else None
+
     @staticmethod
     def _changes(parts: DataFrame) -> DataFrame:
         """Upsert each session that has a new piece, and delete the stored sessions that it swallowed."""
@@ -71,6 +92,8 @@ class AbandonedCarts:
     per customer and period thus stand for all orders, and additions are never paired with each of them.
     """
 
+    FIELDS = ("type", "event.customer_id", "event.timestamp", "event.product")
+
     _ADDITION = ["customer_id", "product", "added_at"]
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = HOUR):

@@ -26,7 +26,8 @@ def test_a_load_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
     with pytest.raises(Exception, match="broken row"):
         table.append(spark.range(100).where(F.assert_true(F.col("id") < 99, "broken row").isNull()), "b")
     assert [table.append(spark.range(n, n + 1), load) for n, load in enumerate(["b", "a-b", "b"])] == [True, True, False]
-    assert (table.loads(), rows(table.read()), rows(table.read("a-b"))) == (["b", "a-b"], [(0,), (1,)], [(1,)])
+    assert list(table.loads()) == ["b", "a-b"]
+    assert (rows(table.read()), rows(table.read("a-b"))) == ([(0,), (1,)], [(1,)])
 
 
 def test_a_load_name_cannot_leave_its_table(spark, tmp_path):

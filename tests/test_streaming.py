@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickspark.functions.times import DAY
 from clickspark.operators.unique_users import changes_by_day
 from clickspark.schemas import ENRICHED_EVENT
 from clickspark.sources.captures import REQUEST_COLUMNS
@@ -244,3 +245,31 @@ def test_the_live_flow_carries_requests_through_to_all_lakes(spark, tmp_path, op
     assert rows(archive.read_dead_letter_archive(lakes.invalid), "payload") == [("5",)]
     counts = archive.read_changelog_archive(lakes.unique_users)
     assert rows(counts, "folder", "unique_users") == [("year=2024/month=12/day=30/hour=00", 2)]
+
+
+def test_a_retention_makes_deduplication_forget_old_events(options, source, target):
+    for days, ids in [(0, [1, 1]), (0.5, [1]), (5, [2]), (6, [1, 2])]:
+        deliver(source, *enriched(*map(event, ids), time=at(days=days)))
+        enrichment.start_deduplication(source, target, [CATALOG[2]], replace(options, retention=DAY)).wait()
+    assert rows(target.read(), "record_ts") == [(at(),), (at(days=5),), (at(days=6),)]
+
+
+def test_a_retention_bounds_the_state_but_keeps_published_results(spark, tmp_path, options, source, target, events):
+    rankings = monitors.trending_table(spark, f"{tmp_path}/rankings")
+    hours = unique_users.hourly_count_table(spark, f"{tmp_path}/hours")
+    late, bounded = AppendTable(spark, f"{tmp_path}/late", events.columns), replace(options, retention=DAY).child
+    for moment, customers in [(at(), 50), (at(days=5), 1)]:
+        records = [event(time=moment, arrived=moment, customer_id=n, product=n) for n in range(customers)]
+        deliver(source, *enriched(*records, time=moment))
+        arrive(events, *records)
+        jobs = [
+            unique_users.start_daily_counts(source, target, [CATALOG[2]], bounded("days")),
+            unique_users.start_hourly_counts(events.stream(), hours, late, bounded("hours")),
+            monitors.start_trending_products(source, rankings, [CATALOG[2]], bounded("trends")),
+        ]
+        for job in jobs:
+            job.wait()
+    held = [sum(state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators) for job in jobs]
+    assert held == [3, 3, 4]
+    assert rows(changes_by_day(target.read()), "unique_users") == rows(hours.read(), "unique_users") == [(1,), (50,)]
+    assert rankings.read().count() == 4 * 3 + 4
