@@ -115,17 +115,19 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
     of days only, and not on the number of events or customers.
     """
     days = materialize(summaries)
-    first = days.select(
-        F.col("day").alias("first_date"),
-        F.col("sketch").alias("first_sketch"),
-        days.agg(F.max("day")).scalar().alias("last_date"),
+    later_days = F.explode(F.sequence("first_date", "last_date"))
+    pairs = (
+        days.select(F.col("day").alias("first_date"), days.agg(F.max("day")).scalar().alias("last_date"))
+        .select("first_date", later_days.alias("second_date"))
+        .where(F.col("second_date") > F.col("first_date"))
+        .join(days.toDF("second_date", "second_sketch"), "second_date")
+        .join(days.toDF("first_date", "first_sketch"), "first_date")
     )
-    pairs = first.withColumn("day", F.explode(F.sequence("first_date", "last_date"))).join(days, "day")
-    sized = pairs.where(F.col("day") > F.col("first_date")).select(
+    sized = pairs.select(
         "first_date",
-        F.col("day").alias("second_date"),
-        sketches.union_size("first_sketch", "sketch").alias("approx_either"),
-        sketches.intersection_size("first_sketch", "sketch").alias("approx_both"),
+        "second_date",
+        sketches.union_size("first_sketch", "second_sketch").alias("approx_either"),
+        sketches.intersection_size("first_sketch", "second_sketch").alias("approx_both"),
     )
     return sized.withColumn("approx_both", F.least("approx_both", "approx_either"))
 

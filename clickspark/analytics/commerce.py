@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.text import search_term, url_host
@@ -24,7 +24,8 @@ from clickspark.operators.events import (
 )
 from clickspark.operators.rows import having, with_share
 from clickspark.operators.similarity import most_similar
-from clickspark.operators.timeline import with_nearest_mark
+from clickspark.operators.timeline import Direction, time_slices, with_nearest_mark
+from clickspark.workspace import materialize
 
 _ENGAGEMENT = {
     "views": PAGE_VIEW,
@@ -42,7 +43,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     """
     visit, time = ["customer_id", "event_date"], F.col("event_time")
 
-    def steps(condition):
+    def steps(condition: Column) -> DataFrame:
         return customer_events(events, only=condition).withColumn("event_date", F.to_date(time))
 
     bounds = (
@@ -102,10 +103,13 @@ def referrer_attribution(events: DataFrame, own_host: str, lookback: timedelta =
     rows = distinct_events(
         labelled.where(F.col("order") | F.isnotnull("host")), "customer_id", "event_time", "host", "order"
     )
-    orders = with_nearest_mark(rows.drop("id"), ["customer_id"], "event_time", "host", "before").where("order")
+    moments = rows.groupBy("customer_id", "event_time").agg(
+        F.min("host").alias("host"), F.count_if("order").alias("orders")
+    )
+    orders = _with_customers_nearest(moments, "host", "before").where(F.col("orders") > 0)
     credited = F.when(F.col("before.gap_micros") <= micros(lookback), F.col("before.mark"))
     counts = orders.groupBy(credited.alias("host")).agg(
-        F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers")
+        F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers")
     )
     return with_share(counts, "orders")
 
@@ -133,7 +137,8 @@ def order_baskets(events: DataFrame) -> DataFrame:
         F.when(is_type(ADD_TO_CART), 1).when(is_type(REMOVE_FROM_CART), -1).alias("change"),
         F.when(is_type(PLACED_ORDER), F.col("event_time")).alias("ordered_at"),
     )
-    assigned = with_nearest_mark(rows.drop("id"), ["customer_id"], "event_time", "ordered_at", "after")
+    moments = rows.groupBy("customer_id", "event_time", "product", "ordered_at").agg(F.sum("change").alias("change"))
+    assigned = _with_customers_nearest(moments, "ordered_at", "after")
     return (
         assigned.where(F.isnotnull("change") & F.isnotnull("after"))
         .groupBy("customer_id", F.col("after.mark").alias("ordered_at"), "product")
@@ -148,3 +153,9 @@ def related_products(events: DataFrame, places: int = 5, min_shared: int = 2) ->
     audiences = touches.select(F.col("product").alias("item"), F.col("customer_id").alias("member"))
     related = most_similar(audiences, places, min_shared)
     return related.toDF("product", "place", "related_product", "shared_customers", "similarity")
+
+
+def _with_customers_nearest(moments: DataFrame, mark: str, way: Direction) -> DataFrame:
+    # The lookup reads its input three times, and these rows are a small part of all events.
+    sliced = time_slices(materialize(moments), ["customer_id"], ["event_time"])
+    return with_nearest_mark(sliced, ["customer_id"], "event_time", mark, way)

@@ -11,7 +11,7 @@ from clickspark.functions.times import DAY, micros
 from clickspark.operators.components import connected_components
 from clickspark.operators.events import DEVICE, flatten, is_customer
 from clickspark.operators.rows import having
-from clickspark.operators.timeline import with_nearest_mark
+from clickspark.operators.timeline import time_slices, with_nearest_mark
 from clickspark.workspace import materialize
 
 
@@ -20,7 +20,8 @@ def stitch_anonymous(events: DataFrame, reach: timedelta = DAY) -> DataFrame:
     flat, moment = flatten(events), [*DEVICE, "event_time"]
     # Copies share one lookup, so that no number of them can pile up in one slice of time.
     sightings = having(flat, "event_time").select(*moment, "customer_id").distinct()
-    neighbours = with_nearest_mark(sightings, DEVICE, "event_time", "customer_id", "before", "after")
+    sliced = time_slices(sightings, DEVICE, ["event_time"])
+    neighbours = with_nearest_mark(sliced, DEVICE, "event_time", "customer_id", "before", "after")
     matches = (
         neighbours.where(~is_customer())
         .select(*moment, F.least("before", "after").alias("match"))

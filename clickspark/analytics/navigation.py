@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.analytics.sessions import SESSION_GAP
-from clickspark.functions.times import period_start, shifted
+from clickspark.functions.times import shifted
 from clickspark.operators import propagation
 from clickspark.operators.events import (
     PLACED_ORDER,
@@ -19,7 +19,7 @@ from clickspark.operators.events import (
     is_type,
 )
 from clickspark.operators.rows import having, top_per_group, with_share
-from clickspark.operators.timeline import SLICE, with_successor
+from clickspark.operators.timeline import time_slices, with_successor
 from clickspark.workspace import materialize
 
 
@@ -91,6 +91,6 @@ def order_probability(events: DataFrame, steps: int = 20) -> DataFrame:
 
 def _with_next_step(actions: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the customer's `next` action, or null if there is none within the session gap."""
-    time = F.col("event_time")
-    paired = with_successor(actions, ["customer_id"], order, period_start(time, SLICE))
-    return paired.withColumn("next", F.when(F.col("next.event_time") <= shifted(time, SESSION_GAP), F.col("next")))
+    paired = with_successor(time_slices(actions, ["customer_id"], order), ["customer_id"], order)
+    in_session = F.col("next.event_time") <= shifted(F.col("event_time"), SESSION_GAP)
+    return paired.withColumn("next", F.when(in_session, F.col("next")))

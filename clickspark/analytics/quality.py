@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.times import micros, micros_between
 from clickspark.operators.events import arrival_time, event_time, fingerprint, flatten, is_customer
 from clickspark.operators.rows import compute_once, having
 from clickspark.schemas import RAW_EVENT
+from clickspark.workspace import materialize
 
 # Each band of lateness with the delay that it stays below. Longer delays are 'older'.
 LATENESS_BANDS = {
@@ -35,7 +36,7 @@ def id_conflicts(events: DataFrame) -> DataFrame:
     rows = flatten(events).select("id", fingerprint().alias("fingerprint"), "customer_id", "correlation_id")
     spread = rows.groupBy("id").agg((F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"))
     return (
-        rows.join(spread.where("conflicting"), "id", "left_semi")
+        rows.join(materialize(spread.where("conflicting")), "id", "left_semi")
         .groupBy("id")
         .agg(
             F.count_distinct("fingerprint").alias("variants"),
@@ -105,7 +106,7 @@ def field_completeness(events: DataFrame) -> DataFrame:
     values = events.withColumns(optional).unpivot("type", list(optional), "field", "value")
     counts = values.groupBy("type", "field", "value").agg(F.count("*").alias("rows"))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     return counts.groupBy("type", "field").agg(

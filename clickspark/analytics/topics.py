@@ -43,8 +43,8 @@ def schema_usage(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of missing offsets in each source's partitions, with the record times on both sides."""
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    neighbours = with_successor(messages, ["source", "msg_partition"], ["msg_offset", "record_ts"], block)
+    blocks = messages.withColumn("slice", F.shiftright("msg_offset", _OFFSET_BLOCK_BITS))
+    neighbours = with_successor(blocks, ["source", "msg_partition"], ["msg_offset", "record_ts"])
     before, after = F.col("msg_offset"), F.col("next.msg_offset")
     return neighbours.where(after - 1 > before).select(
         "source",

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.text import client_name
-from clickspark.functions.times import DAY, HOUR, hour_start, shifted
+from clickspark.functions.times import DAY, HOUR, hour_start, period_start, shifted
 from clickspark.operators.events import DEVICE, PLACED_ORDER, distinct_events, flatten, is_type
 from clickspark.operators.rows import having
-from clickspark.operators.timeline import with_trailing_count
+from clickspark.operators.timeline import trailing_counts
 from clickspark.workspace import materialize
 
 BASELINE_DAYS = 7
@@ -59,17 +59,25 @@ def by_client(events: DataFrame) -> DataFrame:
 
 
 def burst_ips(events: DataFrame, min_events: int = 30, span: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """The addresses that sent at least `min_events` distinct events within `span`, with their peak."""
-    sent = distinct_events(having(flatten(events), "event_time"), "ip", "event_time", "customer_id")
-    counted = with_trailing_count(sent.drop("id"), ["ip"], "event_time", span)
+    """The addresses that sent at least `min_events` distinct events within `span`, with their peak.
+
+    Such a burst touches at most two fixed periods of that length, so one of them has half of its events.
+    A cheap count per period thus rules out nearly all addresses before anything is sorted.
+    """
+    timed = having(flatten(events), "event_time")
+    periods = timed.groupBy("ip", period_start(F.col("event_time"), span)).count()
+    suspects = materialize(periods.where(2 * F.col("count") >= min_events).select("ip").distinct())
+    sent = materialize(distinct_events(timed.join(suspects, "ip", "left_semi"), "ip", "event_time", "customer_id"))
+
     peak = F.min(F.struct((-F.col("trailing")).alias("negated"), "event_time"))
-    peaks = counted.groupBy("ip").agg(
-        (-peak["negated"]).alias("peak_events"),
-        peak["event_time"].alias("peak_at"),
-        F.count("*").alias("events"),
-        F.count_distinct("customer_id").alias("customers"),
+    peaks = (
+        trailing_counts(sent, ["ip"], "event_time", span)
+        .groupBy("ip")
+        .agg((-peak["negated"]).alias("peak_events"), peak["event_time"].alias("peak_at"))
+        .where(F.col("peak_events") >= min_events)
     )
-    return peaks.where(F.col("peak_events") >= min_events)
+    totals = sent.groupBy("ip").agg(F.count("*").alias("events"), F.count_distinct("customer_id").alias("customers"))
+    return peaks.join(totals, "ip")
 
 
 def hot_keys(events: DataFrame, fields: Sequence[str] = KEY_CANDIDATES, min_share: float = 0.0045) -> DataFrame:

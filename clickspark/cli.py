@@ -26,7 +26,7 @@ from clickspark.plans import named_queries
 from clickspark.schemas import ENRICHED_EVENT, ENRICHED_SCHEMA_ID, RAW_SCHEMA_ID, STANDARD_CATALOG, SchemaCatalog
 from clickspark.session import build_session
 from clickspark.sources.captures import load_catalog
-from clickspark.sources.inputs import read_requests
+from clickspark.sources.inputs import read_event_files, read_requests
 from clickspark.sources.lake import RECORDS_PER_FILE, Lake
 from clickspark.sources.tables import AppendTable
 from clickspark.sources.topics import Topic, open_topic
@@ -78,6 +78,23 @@ def collect(
     return collector.start_collector(stream, raw, invalid, catalog[schema_id], options, answer_table)
 
 
+@command
+def collect_files(
+    spark: SparkSession,
+    catalog: SchemaCatalog,
+    options: StreamOptions,
+    files: str,
+    raw: Topic,
+    invalid: Topic,
+    skipped: str,
+    schema_id: int = RAW_SCHEMA_ID,
+) -> StreamingJob:
+    """Watch a folder of JSON-lines event files and route the events of each new one."""
+    lines = read_event_files(spark, files, streaming=True)
+    skipped_table = ingest_jobs.skipped_line_table(spark, skipped)
+    return collector.start_file_collector(lines, raw, invalid, catalog[schema_id], options, skipped_table)
+
+
 @command
 def enrich(
     catalog: SchemaCatalog,

@@ -50,18 +50,18 @@ def ingest_requests(
     Only validation makes dead letters. A failed write fails the job, and running it again under the
     same `load` completes the outputs that are missing.
     """
-    route_requests(ingest.judge_requests(requests, schema), raw, invalid, load, answers)
+    route_requests(ingest.screen_requests(requests, schema), raw, invalid, load, answers)
 
 
 def route_requests(
-    judged: DataFrame, raw: Topic, invalid: Topic, load: str, answers: AppendTable | None = None
+    screened: DataFrame, raw: Topic, invalid: Topic, load: str, answers: AppendTable | None = None
 ) -> None:
-    """Write the result of `judge_requests`. A request is answered only once its events are safe."""
-    with cached(judged):
-        raw.publish(ingest.raw_messages(judged, "request_id", "pos"), load)
-        invalid.publish(ingest.dead_letters(judged, "request_id", "pos"), load)
+    """Write the result of `screen_requests`. A request is answered only once its events are safe."""
+    with cached(screened):
+        raw.publish(ingest.raw_messages(screened, "request_id", "pos"), load)
+        invalid.publish(ingest.dead_letters(screened, "request_id", "pos"), load)
         if answers:
-            answers.append(ingest.answers(judged), load)
+            answers.append(ingest.answers(screened), load)
 
 
 def ingest_event_files(
@@ -74,12 +74,19 @@ def ingest_event_files(
     skipped: AppendTable | None = None,
 ) -> LineCounts:
     """Publish the events of a folder of JSON-lines files. Lines that are not JSON are counted and skipped."""
-    with cached(ingest.judge_lines(read_event_files(spark, folder), schema)) as judged:
-        raw.publish(ingest.raw_messages(judged, "file_name"), load)
-        invalid.publish(ingest.dead_letters(judged, "file_name"), load)
+    return route_lines(ingest.screen_lines(read_event_files(spark, folder), schema), raw, invalid, load, skipped)
+
+
+def route_lines(
+    screened: DataFrame, raw: Topic, invalid: Topic, load: str, skipped: AppendTable | None = None
+) -> LineCounts:
+    """Write the result of `screen_lines`, and report what became of the lines."""
+    with cached(screened):
+        raw.publish(ingest.raw_messages(screened, "file_name"), load)
+        invalid.publish(ingest.dead_letters(screened, "file_name"), load)
         if skipped:
-            skipped.append(judged.where(F.isnotnull("skipped_text")).select("file_name", "skipped_text"), load)
-        lines, rejected, unparsed = judged.agg(F.count("*"), F.count("error"), F.count("skipped_text")).first()
+            skipped.append(screened.where(F.isnotnull("skipped_text")).select("file_name", "skipped_text"), load)
+        lines, rejected, unparsed = screened.agg(F.count("*"), F.count("error"), F.count("skipped_text")).first()
     counts = LineCounts(lines - rejected - unparsed, rejected, unparsed)
-    log.info("loaded %s: %s", folder, counts)
+    log.log(logging.WARNING if counts.skipped else logging.INFO, "load %s: %s", load, counts)
     return counts

@@ -109,8 +109,8 @@ def _deal_to_files(records: DataFrame, files: DataFrame, records_per_file: int)
     The source files of a date are laid end to end by their counts. The records of one file have
     consecutive ids, so their remainders by its count number them from 0 without holes.
     """
-    slices = F.pmod("source_file", F.lit(_FILE_SLICES))
-    ends = with_running_total(files, ["event_date"], slices, [F.col("source_file")], F.col("records"))
+    sliced = files.withColumn("slice", F.pmod("source_file", F.lit(_FILE_SLICES)))
+    ends = with_running_total(sliced, ["event_date"], [F.col("source_file")], F.col("records"))
     spans = ends.select("source_file", F.struct("records", "running_total").alias("span"))
     placed = records.withColumn("row_id", F.monotonically_increasing_id()).join(spans, "source_file")
     place = F.col("span.running_total") - 1 - F.col("row_id") % F.col("span.records")

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.times import micros_between, period_start
+from clickspark.functions.times import micros_between
 from clickspark.operators.events import DEVICE, PAGE_VIEW, distinct_events, flatten, is_customer, is_type
-from clickspark.operators.timeline import SLICE, with_successor
+from clickspark.operators.timeline import time_slices, with_successor
 from clickspark.workspace import materialize, materialize_and_measure
 
 # Each signal rises with automation. Only the last depends on speed, so slow crawlers stand out too.
@@ -85,9 +85,9 @@ def _measure_devices(events: DataFrame) -> DataFrame:
         .agg((F.count("*") / F.sum("views")).alias("no_revisits"), F.avg(-F.log("audience")).alias("obscure_pages"))
     )
 
-    time = F.col("event_time")
-    moments = with_successor(rows.where(time.isNotNull()), DEVICE, ["event_time"], period_start(time, SLICE))
-    pause = F.log(micros_between(time, F.col("next.event_time")))
+    times = rows.where(F.isnotnull("event_time")).select(*DEVICE, "event_time").distinct()
+    moments = with_successor(time_slices(times, DEVICE, ["event_time"]), DEVICE, ["event_time"])
+    pause = F.log(micros_between(F.col("event_time"), F.col("next.event_time")))
     pace = moments.groupBy(*DEVICE).agg((-F.stddev(pause)).alias("steady_pace"), (-F.avg(pause)).alias("fast_pace"))
     return habits.join(pages, list(DEVICE), "left").join(pace, list(DEVICE), "left")
 

@@ -76,6 +76,6 @@ def _rank_by_taste(products: DataFrame) -> DataFrame:
     """Every product under every taste, with its `rank` there. Those without any appeal come last."""
     listed = products.select("*", F.posexplode("appeal").alias("taste", "strength"))
     unappealing = 10_000 + F.pmod(F.hash("product"), F.lit(_NUMBERING_GROUPS))
-    band = F.coalesce(F.floor(-8 * F.log2("strength")), unappealing)
-    ranked = with_running_total(listed, ["taste"], band, [F.desc("strength"), F.asc("product")], F.lit(1))
+    bands = listed.withColumn("slice", F.coalesce(F.floor(-8 * F.log2("strength")), unappealing))
+    ranked = with_running_total(bands, ["taste"], [F.desc("strength"), F.asc("product")], F.lit(1))
     return ranked.select("taste", F.col("running_total").alias("rank"), "product", "appeal")

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.headers import CORRELATION_ID, ERROR_MESSAGE, append_header, no_headers
-from clickspark.functions.json_values import conform, faults, json_type, pick_fields
+from clickspark.functions.json_values import (
+    conform,
+    element_texts,
+    faults,
+    json_type,
+    pick_fields,
+    without_lone_surrogates,
+)
 from clickspark.functions.text import stable_id
 from clickspark.operators.messages import framed_record, message_columns
 from clickspark.operators.rows import compute_once
@@ -25,8 +32,8 @@ def parse_json(rows: DataFrame, text: Column, name: str, as_type: str = "variant
     parsed as the first item of a pair whose second item is its own hash. That item is only in its
     place if the parser got through the whole text and found one value there.
     """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal, content = F.xxhash64(text), without_lone_surrogates(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]")))
     whole = F.try_variant_get("sealed_pair", "$[1]", "long") == seal
     value = F.when(whole, F.try_variant_get("sealed_pair", "$[0]", as_type))
     return compute_once(rows.withColumn("sealed_pair", pair), name, value).drop("sealed_pair")
@@ -44,18 +51,18 @@ def split_requests(requests: DataFrame, keep_text: bool = False) -> DataFrame:
     if not keep_text:
         return parsed.select(*request, F.posexplode_outer("elements").alias("pos", "element"))
 
-    # Printing a variant turns 1.0 into 1, which could make a rejected event look valid. `from_json`
-    # keeps such numbers, key order and repeated keys, but it unquotes strings and drops nulls.
-    pairs = F.arrays_zip("elements", F.from_json("body", "array<string>").alias("texts"))
+    # Printing a variant turns 1.0 into 1, which could make a rejected event look valid. So only strings
+    # and nulls are printed from the variant.
+    pairs = F.arrays_zip("elements", element_texts(F.col("body")).alias("texts"))
     element = F.col("pair.elements")
-    text = F.when(json_type(element).isin("string", "null"), F.to_json(element)).otherwise(F.col("pair.texts"))
+    text = F.coalesce(F.when(json_type(element) != "string", F.col("pair.texts")), F.to_json(element))
     return parsed.select(*request, F.posexplode_outer(pairs).alias("pos", "pair")).select(
         *request, "pos", element.alias("element"), text.alias("text")
     )
 
 
 def validate(rows: DataFrame, schema: RecordSchema, picked: Column | None = None) -> DataFrame:
-    """Judge the variant in `element` against a schema.
+    """Check the variant in `element` against a schema.
 
     Adds `faults` (all of them), `error` (the first) and `record` (typed, null if there is a fault).
     All three are null where `element` is. `picked` replaces the element's own fields, for repairs.
@@ -63,8 +70,8 @@ def validate(rows: DataFrame, schema: RecordSchema, picked: Column | None = None
     element, fields = F.col("element"), F.col("picked")
     rows = compute_once(rows, "picked", pick_fields(element, schema.fields) if picked is None else picked)
     found = faults(element, fields, schema.fields)
-    judged = compute_once(rows, "error", F.when(element.isNotNull(), F.coalesce(*found)))
-    return judged.withColumns(
+    screened = compute_once(rows, "error", F.when(element.isNotNull(), F.coalesce(*found)))
+    return screened.withColumns(
         {
             "faults": F.when(F.col("error").isNotNull(), F.array(*found)),
             "record": F.when(F.col("error").isNull(), conform(fields, schema.fields)),
@@ -74,11 +81,11 @@ def validate(rows: DataFrame, schema: RecordSchema, picked: Column | None = None
 
 def valid_events(requests: DataFrame, schema: RecordSchema) -> DataFrame:
     """The valid events of all requests as typed columns, beside the request's own and `pos`."""
-    judged = validate(split_requests(requests).where(F.col("pos").isNotNull()), schema)
-    return judged.where(F.col("error").isNull()).select("request_id", "pos", "received_at", "record.*")
+    screened = validate(split_requests(requests).where(F.col("pos").isNotNull()), schema)
+    return screened.where(F.col("error").isNull()).select("request_id", "pos", "received_at", "record.*")
 
 
-def judge_requests(requests: DataFrame, schema: RecordSchema) -> DataFrame:
+def screen_requests(requests: DataFrame, schema: RecordSchema) -> DataFrame:
     """Split, validate and encode requests, ready for `raw_messages`, `dead_letters` and `answers`.
 
     The correlation id is derived from the request, so both routes agree on it even after a retry.
@@ -89,10 +96,10 @@ def judge_requests(requests: DataFrame, schema: RecordSchema) -> DataFrame:
         F.col("received_at").alias("record_ts"),
         "body",
     )
-    return with_message_value(validate(split_requests(tagged, keep_text=True), schema), schema)
+    return _with_message_value(validate(split_requests(tagged, keep_text=True), schema), schema)
 
 
-def judge_lines(lines: DataFrame, schema: RecordSchema) -> DataFrame:
+def screen_lines(lines: DataFrame, schema: RecordSchema) -> DataFrame:
     """Validate and encode the lines of event files. The events of one file share a correlation id.
 
     `skipped_text` holds a line that is not JSON; such a line takes neither route.
@@ -103,28 +110,28 @@ def judge_lines(lines: DataFrame, schema: RecordSchema) -> DataFrame:
     parsed = parse_json(tagged, F.col("text"), "element").withColumns(
         {"record_ts": F.current_timestamp(), "skipped_text": F.when(F.col("element").isNull(), F.col("text"))}
     )
-    return with_message_value(validate(parsed, schema), schema)
+    return _with_message_value(validate(parsed, schema), schema)
 
 
-def raw_messages(judged: DataFrame, *origin: str) -> DataFrame:
+def raw_messages(screened: DataFrame, *origin: str) -> DataFrame:
     """The keyless message of each valid event. `origin` names columns that say where it came from."""
-    return judged.where(F.col("error").isNull() & F.col("msg_value").isNotNull()).select(
+    return screened.where(F.col("error").isNull() & F.col("msg_value").isNotNull()).select(
         *message_columns(F.col("msg_value"), headers=_correlated()), "record_ts", *origin
     )
 
 
-def dead_letters(judged: DataFrame, *origin: str) -> DataFrame:
+def dead_letters(screened: DataFrame, *origin: str) -> DataFrame:
     """The message of each rejected element: its JSON text, the correlation id, then the error."""
     headers = append_header(_correlated(), ERROR_MESSAGE, F.col("error"))
-    return judged.where(F.col("error").isNotNull()).select(
+    return screened.where(F.col("error").isNotNull()).select(
         *message_columns(F.col("msg_value"), headers=headers), "record_ts", *origin
     )
 
 
-def answers(judged: DataFrame) -> DataFrame:
+def answers(screened: DataFrame) -> DataFrame:
     """The status of each request. Any array is OK, even an empty one or one full of rejects."""
     refused = F.col("batch_size").isNull()
-    return judged.where(is_first_of_request()).select(
+    return screened.where(is_first_of_request()).select(
         "request_id",
         "correlation_id",
         F.when(refused, STATUS_ERROR).otherwise(STATUS_OK).alias("status"),
@@ -137,11 +144,11 @@ def is_first_of_request() -> Column:
     return F.coalesce("pos", F.lit(0)) == 0
 
 
-def with_message_value(judged: DataFrame, schema: RecordSchema) -> DataFrame:
+def _with_message_value(screened: DataFrame, schema: RecordSchema) -> DataFrame:
     """Turn the columns of `validate` into `msg_value`: the framed record, or else the original `text`."""
     payload = F.when(F.col("error").isNotNull(), F.col("text").cast("binary"))
     value = F.coalesce(framed_record(schema), payload)
-    return judged.withColumn("msg_value", value).drop("element", "text", "faults", "record")
+    return screened.withColumn("msg_value", value).drop("element", "text", "faults", "record")
 
 
 def _correlated() -> Column:

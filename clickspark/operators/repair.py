@@ -30,9 +30,9 @@ def repair_dead_letters(letters: DataFrame, schema: RecordSchema) -> DataFrame:
     Adds its `correlation_id` and its `outcome`: replayed, with the framed event as `repaired_value`;
     invalid, with the first remaining fault as `error`; or not_json.
     """
-    judged = validate(parse_dead_letters(letters, schema), schema, _repaired(F.col("sent"), schema.fields))
+    validated = validate(parse_dead_letters(letters, schema), schema, _repaired(F.col("sent"), schema.fields))
     outcome = F.when(F.isnull("element"), NOT_JSON).when(F.isnull("error"), REPLAYED).otherwise(INVALID)
-    return judged.select(
+    return validated.select(
         *letters.columns,
         header_text(F.col("headers"), CORRELATION_ID).alias("correlation_id"),
         outcome.alias("outcome"),

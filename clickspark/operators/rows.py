@@ -82,7 +82,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], clock: str, retentio
     return thinned.withWatermark(clock, interval_text(retention)).dropDuplicatesWithinWatermark(list(keys))
 
 
-def few_values(rows: DataFrame, column: Column | str) -> list | None:
+def few_values(rows: DataFrame, column: Column) -> list | None:
     """The distinct values of a column if they are few enough for a literal filter, else None."""
     values = [row[0] for row in rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
     return values if len(values) <= MAX_PUSHED_VALUES else None
@@ -94,7 +94,8 @@ def prune_to(stored: DataFrame, incoming: DataFrame, name: str) -> DataFrame:
     The values become a literal filter that prunes folders and row groups. If there are too many for
     that, all stored rows are returned, so this may only precede a join that does the exact matching.
     """
-    values = few_values(incoming, name)
+    # As text, because a wrong clock can give a date that Python has no value for.
+    values = few_values(incoming, F.col(name).cast("string"))
     if values is None:
         return stored
     wanted = F.col(name).isin([value for value in values if value is not None])

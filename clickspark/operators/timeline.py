@@ -1,8 +1,10 @@
 """Order-dependent steps per key that stay parallel when one key holds much of the data.
 
 A window over a key sorts all of that key's rows in one task. Here each key's rows are cut into
-slices of its order, such as ten minutes of time. Windows over rows cover one slice only, and what a
-slice must know about the others reaches it through a summary that has one row per slice.
+slices of its order instead. Windows over rows cover one slice only, and what a slice must know about
+the others reaches it through a summary that has one row per slice.
+
+The steps that take `sliced` rows expect a column `slice` that never falls along the key's order.
 """
 
 from __future__ import annotations
@@ -11,92 +13,129 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickspark.functions.times import micros, micros_between, period_start, shifted
+from clickspark.operators.rows import top_per_group
+from clickspark.workspace import materialize, materialize_and_measure
 
-SLICE = timedelta(minutes=10)
+SLICE_WIDTH = timedelta(hours=1)
+ROWS_PER_LANDMARK = 25_000
 
 Direction = Literal["before", "after"]
 
+_MIN_CUTS = 8
+_CUT_BITS = 8
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
-def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> DataFrame:
-    """The `keys` and `order` columns of each row, and as `next` the order columns of the following row.
+def time_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    width: timedelta = SLICE_WIDTH,
+    rows_per_landmark: int = ROWS_PER_LANDMARK,
+) -> DataFrame:
+    """Add `slice` to rows whose `order` starts with a time: a period, or a part of a crowded one.
 
-    `slice_of` must be computed from the order columns and must never fall as they rise.
+    A burst or a stuck clock can put much of the data into one period of one key. To find such periods,
+    a hash marks one in `rows_per_landmark` places of the order as a landmark. A period that has more of
+    them than one task's share is cut at them, into at most 256 parts.
     """
-    sliced = rows.select(*keys, *order, slice_of.alias("slice"))
+    sliced = rows.withColumn("slice", F.unix_micros(period_start(F.col(order[0]), width)))
+    period, place = [*keys, "slice"], F.struct(*order)
+    is_landmark = F.xxhash64(*keys, *order) % rows_per_landmark == 0
+    landmarks, found = materialize_and_measure(
+        sliced.where(is_landmark).select(*period, place.alias("cut")).distinct(), landmarks=F.count("*")
+    )
+    share = max(_MIN_CUTS, found["landmarks"] // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    crowded = landmarks.groupBy(period).count().where(F.col("count") > share)
+    if found["landmarks"] <= share or crowded.isEmpty():
+        return sliced
+
+    chosen = top_per_group(landmarks.join(crowded, period, "left_semi"), period, [F.hash("cut")], 2**_CUT_BITS - 1)
+    cuts = materialize(chosen.groupBy(period).agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+    parted, part = sliced.join(cuts, period, "left").withColumn("part", F.lit(0)), F.col("part")
+    # A binary search among the cuts, spelled out step by step so that it runs as generated code.
+    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
+        parted = parted.withColumn("part", F.when(F.get("cuts", part + step - 1) <= place, part + step).otherwise(part))
+    return parted.select(*rows.columns, (F.col("slice") + part).alias("slice"))
+
+
+def with_successor(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The `keys` and `order` columns of each row, and as `next` the order columns of the following row."""
     earlier_slice = F.lag("slice").over(Window.partitionBy(*keys).orderBy("slice"))
     lent = (
         sliced.groupBy(*keys, "slice")
         .agg(F.min(F.struct(*order)).alias("head"))
-        .select(*keys, "head.*", earlier_slice.alias("slice"))
-        .where(F.col("slice").isNotNull())
+        .select(*keys, "head.*", earlier_slice.alias("slice"), F.lit(False).alias("own"))
+        .where(F.isnotnull("slice"))
     )
+    both = sliced.select(*keys, *order, "slice", F.lit(True).alias("own")).union(lent)
     following = F.lead(F.struct(*order)).over(Window.partitionBy(*keys, "slice").orderBy(*order))
-    return sliced.union(lent).withColumn("next", following).where(F.col("slice") == slice_of).drop("slice")
+    return both.withColumn("next", following).where("own").drop("slice", "own")
 
 
-def with_nearest_mark(
-    rows: DataFrame, keys: Sequence[str], time: str, mark: str, *directions: Direction, width: timedelta = SLICE
-) -> DataFrame:
+def with_nearest_mark(sliced: DataFrame, keys: Sequence[str], time: str, mark: str, *ways: Direction) -> DataFrame:
     """An as-of lookup: for each row, the nearest row of the same key whose `mark` is not null.
 
-    Each direction adds a struct column of its name with the distance `gap_micros` and that `mark`, or
-    null. A row at the same time counts in both directions, and ties go to the smallest mark.
+    Each of the `ways` adds a struct column of its name with the distance `gap_micros` and that `mark`,
+    or null. A row at the same time counts in both directions, and ties go to the smallest mark.
     """
-    sliced = rows.withColumn("slice", period_start(F.col(time), width))
     # Seen along these axes, the nearest mark is always the least one at or after the row.
-    axes = {way: F.unix_micros(time) * (-1 if way == "before" else 1) for way in directions}
-    marked = F.col(mark).isNotNull()
-    sliced = sliced.withColumns(
-        {way: F.when(marked, F.struct(axis.alias("at"), F.col(mark).alias("mark"))) for way, axis in axes.items()}
-    )
-
-    def towards(way: Direction, column: str, *partition: str) -> Window:
-        return Window.partitionBy(*partition).orderBy(F.asc(column) if way == "before" else F.desc(column))
+    axes = {way: F.unix_micros(time) * (-1 if way == "before" else 1) for way in ways}
 
-    summaries = sliced.groupBy(*keys, "slice").agg(*(F.min(way).alias(way) for way in directions))
-    beyond = summaries.withColumns(
-        {way: F.min(way).over(towards(way, "slice", *keys).rowsBetween(*_EARLIER_ROWS)) for way in directions}
-    ).where(F.coalesce(*directions).isNotNull())
+    def candidate(way: Direction) -> Column:
+        return F.when(F.isnotnull(mark), F.struct(axes[way].alias("at"), F.col(mark).alias("mark")))
 
-    def nearest(way: Direction) -> Column:
+    def towards(way: Direction, column: str, *partition: str) -> WindowSpec:
         # The summary rows have no time, so they come first in both directions.
-        order = F.asc_nulls_first(time) if way == "before" else F.desc_nulls_first(time)
-        return F.min(way).over(Window.partitionBy(*keys, "slice").orderBy(order))
+        order = F.asc_nulls_first(column) if way == "before" else F.desc_nulls_first(column)
+        return Window.partitionBy(*partition).orderBy(order)
 
     def described(way: Direction) -> Column:
         gap = (F.col(f"{way}.at") - axes[way]).alias("gap_micros")
-        return F.when(F.col(way).isNotNull(), F.struct(gap, f"{way}.mark"))
-
+        return F.when(F.isnotnull(way), F.struct(gap, f"{way}.mark"))
+
+    rows = sliced.withColumns({way: candidate(way) for way in ways})
+    beyond = (
+        rows.groupBy(*keys, "slice")
+        .agg(*(F.min(way).alias(way) for way in ways))
+        .withColumns({way: F.min(way).over(towards(way, "slice", *keys).rowsBetween(*_EARLIER_ROWS)) for way in ways})
+        .where(F.coalesce(*ways).isNotNull())
+    )
     return (
-        sliced.unionByName(beyond, allowMissingColumns=True)
-        .withColumns({way: nearest(way) for way in directions})
-        .where(F.col(time).isNotNull())
-        .withColumns({way: described(way) for way in directions})
+        rows.unionByName(beyond, allowMissingColumns=True)
+        .withColumns({way: F.min(way).over(towards(way, time, *keys, "slice")) for way in ways})
+        .where(F.isnotnull(time))
+        .withColumns({way: described(way) for way in ways})
         .drop("slice")
     )
 
 
-def with_trailing_count(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, width: timedelta = SLICE
-) -> DataFrame:
-    """Add `trailing`: the number of the key's rows at the row's time or less than `span` before it."""
-    width = max(width, span)
-    own, reached = period_start(F.col(time), width), period_start(shifted(F.col(time), span), width)
-    sliced = rows.withColumn("slice", F.explode(F.array_distinct(F.array(own, reached))))
-    in_order = Window.partitionBy(*keys, "slice").orderBy(F.unix_micros(time))
+def with_running_total(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], amount: Column) -> DataFrame:
+    """Add `running_total`: the sum of `amount` over the key's rows up to and including this one."""
+    rows = sliced.withColumns({"step": amount.cast("long"), "own": F.lit(True)})
+    before = F.sum("step").over(Window.partitionBy(*keys).orderBy("slice").rowsBetween(*_EARLIER_ROWS))
+    carried = rows.groupBy(*keys, "slice").agg(F.sum("step").alias("step"))
+    carried = carried.withColumns({"step": before, "own": F.lit(False)})
+    in_order = Window.partitionBy(*keys, "slice").orderBy("own", *order)
+    total = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totalled = rows.unionByName(carried, allowMissingColumns=True).withColumn("running_total", total)
+    return totalled.where("own").drop("slice", "step", "own")
+
 
-    def count_up_to(offset: int) -> Column:
-        return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
+    """As `trailing`, a key's rows at a time or less than `span` before it, for each time it may change at.
 
-    # Spark recounts a sliding frame for every row. Two growing frames take linear time instead.
-    counted = sliced.withColumn("trailing", count_up_to(0) - count_up_to(-micros(span)))
-    return counted.where(F.col("slice") == own).drop("slice")
+    Every row counts +1 at its time and -1 when it expires, so this is a running total. A sliding
+    window frame would be recounted for every row, which is quadratic in a burst.
+    """
+    moments = rows.select(*keys, F.posexplode(F.array(time, shifted(F.col(time), span))).alias("expires", time))
+    changes = moments.groupBy(*keys, time).agg(F.sum(1 - 2 * F.col("expires")).alias("change"))
+    totals = with_running_total(time_slices(changes, keys, [time]), keys, [F.col(time)], F.col("change"))
+    return totals.select(*keys, time, F.col("running_total").alias("trailing"))
 
 
 def session_pieces(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column) -> DataFrame:
@@ -118,17 +157,3 @@ def number_sessions(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> D
     return opened.withColumns(
         {"session_no": F.count("opens_at").over(in_order), "session_start": F.max("opens_at").over(in_order)}
     ).drop("opens_at")
-
-
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], slice_of: Column, order: Sequence[Column], amount: Column
-) -> DataFrame:
-    """Add `running_total`: the sum of `amount` up to this row, ordered by `slice_of` and then `order`."""
-    sliced = rows.withColumns({"slice": slice_of, "step": amount.cast("long"), "own": F.lit(True)})
-    before = F.sum("step").over(Window.partitionBy(*keys).orderBy("slice").rowsBetween(*_EARLIER_ROWS))
-    carried = sliced.groupBy(*keys, "slice").agg(F.sum("step").alias("step"))
-    carried = carried.withColumns({"step": before, "own": F.lit(False)})
-    in_order = Window.partitionBy(*keys, "slice").orderBy("own", *order)
-    total = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totalled = sliced.unionByName(carried, allowMissingColumns=True).withColumn("running_total", total)
-    return totalled.where("own").drop("slice", "step", "own")

@@ -55,9 +55,9 @@ def to_changelog(counts: DataFrame) -> DataFrame:
 
 def parse_changelog(messages: DataFrame) -> DataFrame:
     """Add the `record` (TIMESTAMP, UNIQUE_USERS) of each changelog message, or else an `error`."""
-    judged = validate(parse_json(messages, F.col("msg_value").cast("string"), "element"), UPDATE)
+    validated = validate(parse_json(messages, F.col("msg_value").cast("string"), "element"), UPDATE)
     unparsed = F.when(F.col("msg_value").isNull(), "null_value").when(F.col("element").isNull(), "not_json")
-    return judged.select(*messages.columns, "record", F.coalesce(unparsed, "error").alias("error"))
+    return validated.select(*messages.columns, "record", F.coalesce(unparsed, "error").alias("error"))
 
 
 def changes_by_day(messages: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def new_and_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 NEW_AND_RETURNING_USERS_SQL = f"""
 SELECT arrival_date, count(*) AS active_users, count(*) FILTER (pause IS NULL) AS new_users,
        count(*) FILTER (pause <= 7) AS returning_users, count(*) FILTER (pause > 7) AS revived_users
-FROM (SELECT arrival_date, arrival_date - lag(arrival_date) OVER (PARTITION BY customer_id ORDER BY arrival_date) AS pause
+FROM (SELECT *, arrival_date - lag(arrival_date) OVER (PARTITION BY customer_id ORDER BY arrival_date) AS pause
       FROM (SELECT DISTINCT customer_id, arrival_date FROM {sql.CUSTOMER_ARRIVALS}))
 GROUP BY ALL
 """
@@ -58,7 +58,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETENTION_COHORTS_SQL = f"""
-WITH weeks AS (SELECT DISTINCT customer_id, date_trunc('week', arrival_date)::DATE AS week FROM {sql.CUSTOMER_ARRIVALS}),
+WITH weeks AS (
+    SELECT DISTINCT customer_id, date_trunc('week', arrival_date)::DATE AS week FROM {sql.CUSTOMER_ARRIVALS}),
 cohorts AS (
     SELECT customer_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
     FROM weeks GROUP BY customer_id)

@@ -76,7 +76,8 @@ def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_ENGAGEMENT_SQL = f"""
 SELECT product, count(*) FILTER (type = 'page_view') AS views, count(*) FILTER (type = 'search_click') AS search_clicks,
-       count(*) FILTER (type = 'add_to_cart') AS cart_adds, count(*) FILTER (type = 'remove_from_cart') AS cart_removals,
+       count(*) FILTER (type = 'add_to_cart') AS cart_adds,
+       count(*) FILTER (type = 'remove_from_cart') AS cart_removals,
        count(DISTINCT customer_id) FILTER (type = 'page_view') AS viewers,
        count(DISTINCT customer_id) FILTER (type = 'page_view' AND carted) / nullif(viewers, 0) AS cart_rate
 FROM (SELECT *, bool_or(type = 'add_to_cart') OVER (PARTITION BY product, customer_id) AS carted

@@ -81,7 +81,7 @@ INGEST_EVENT_FILES_SQL = f"""
 SELECT file_name, CASE WHEN element IS NULL THEN 'skipped' WHEN error IS NULL THEN 'raw' ELSE 'invalid' END AS route,
        if(route = 'raw', id, NULL) AS id, error,
        if(route = 'raw', {sql.framed_hex(1, sql.RAW_LAYOUT)}, NULL) AS value_hex
-FROM {sql.judged(sql.members(f"(SELECT file_name, {sql.strict_json('line_text')} AS element FROM event_lines)"))}
+FROM {sql.validated(sql.members(f"(SELECT file_name, {sql.strict_json('line_text')} AS element FROM event_lines)"))}
 """
 
 
@@ -91,7 +91,9 @@ def conform_request_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("request_id", "pos", "received_at", "id", "type", "event.*")
 
 
-CONFORM_REQUEST_EVENTS_SQL = f"SELECT request_id, pos, received_at, {sql.FIELDS} FROM {sql.ELEMENTS} WHERE error IS NULL"
+CONFORM_REQUEST_EVENTS_SQL = f"""
+SELECT request_id, pos, received_at, {sql.FIELDS} FROM {sql.ELEMENTS} WHERE error IS NULL
+"""
 
 
 def request_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,8 @@ def _unquoted_sql(value: str) -> str:
 
 
 _REPAIRED_SQL = f"""(
-    SELECT * REPLACE ({", ".join(_unquoted_sql(f"{name}_json") for name in ("id", "customer_id", "product", "position"))})
+    SELECT * REPLACE ({_unquoted_sql("id_json")}, {_unquoted_sql("customer_id_json")},
+                      {_unquoted_sql("product_json")}, {_unquoted_sql("position_json")})
     FROM (SELECT * REPLACE (coalesce(user_agent_json, {sql.member("event_json", "user-agent")}) AS user_agent_json,
                             coalesce(customer_id_json, {sql.member("event_json", "customer-id")}) AS customer_id_json)
           FROM {sql.DEAD_LETTERS}))"""
@@ -182,7 +185,7 @@ SELECT msg_partition, msg_offset,
        CASE WHEN element IS NULL THEN 'not_json' WHEN error IS NULL THEN 'replayed' ELSE 'invalid' END AS outcome,
        {sql.CORRELATION_ID} AS correlation_id, error,
        if(outcome = 'replayed', {sql.framed_hex(1, sql.RAW_LAYOUT)}, NULL) AS value_hex
-FROM {sql.judged(_REPAIRED_SQL)}
+FROM {sql.validated(_REPAIRED_SQL)}
 """
 
 

@@ -196,7 +196,8 @@ FROM {sql.EVENTS} GROUP BY ALL
 def read_lake_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored events by hour, and fetch a time range from only the folders that can hold it."""
     records = _hourly_lake(spark, data_dir).read_range(ENRICHED_EVENT.spark_type, event_time(), RANGE_START, RANGE_END)
-    return records.select("folder", event_time().alias("event_time"), "id", "type", "event.*", "metadata.correlation_id")
+    timed = records.withColumn("event_time", event_time())
+    return timed.select("folder", "event_time", "id", "type", "event.*", "metadata.correlation_id")
 
 
 READ_LAKE_TIME_RANGE_SQL = f"""

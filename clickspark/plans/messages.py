@@ -230,5 +230,6 @@ def _select_from_stream(
     name, output = f"enriched_events_{uuid.uuid4().hex}", playback.path("selected")
     with typed_stream(name, messages, read_catalog(spark, data_dir), ENRICHED_SCHEMA_ID, fields):
         selected = spark.sql(f"SELECT {', '.join(columns)} FROM {name}")
-        playback.run(lambda options: start_query(selected.writeStream.format("parquet").option("path", output), options))
+        writer = selected.writeStream.format("parquet").option("path", output)
+        playback.run(lambda options: start_query(writer, options))
     return spark.read.schema(selected.schema).parquet(output)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickspark.models import automation, forecast, intents, orders, recommendations, segments
 from clickspark.sources.captures import read_events
 
-# Models learn from the arrivals before these times, so that the later ones can judge them.
+# Models learn from the arrivals before these times, so that the later ones can test them.
 TWO_WEEK_CUTOFF = datetime(2024, 12, 30, tzinfo=UTC)
 ONE_WEEK_CUTOFF = datetime(2025, 1, 6, tzinfo=UTC)
 

@@ -76,11 +76,12 @@ def json_as(value: str, kind: str) -> str:
 
 def members(source: str) -> str:
     """`source` with the JSON value of `event` and of each event field of its `element`."""
-    found = (f"{member('element' if name in _TOP_FIELDS else 'event_json', name)} AS {name}_json" for name in RAW_LAYOUT)
+    parents = {name: "element" if name in _TOP_FIELDS else "event_json" for name in RAW_LAYOUT}
+    found = (f"{member(parent, name)} AS {name}_json" for name, parent in parents.items())
     return f"(SELECT *, {', '.join(found)} FROM (SELECT *, {member('element', 'event')} AS event_json FROM {source}))"
 
 
-def judged(source: str) -> str:
+def validated(source: str) -> str:
     """`members` with the typed fields, all `faults` and the first `error`."""
 
     def fault(name: str, parent: str, path: str) -> str:
@@ -195,7 +196,7 @@ BATCHES = f"""(
     SELECT request_id, received_at, if(json_type(parsed) = 'ARRAY', json_extract(parsed, '$[*]'), NULL) AS elements
     FROM (SELECT request_id, {RECEIVED_AT} AS received_at, {strict_json("body")} AS parsed FROM collect_requests))"""
 
-ELEMENTS = judged(
+ELEMENTS = validated(
     members(f"""(
     SELECT request_id, received_at, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS pos
     FROM {BATCHES})""")

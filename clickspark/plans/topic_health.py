@@ -37,7 +37,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOPIC_OFFSET_GAPS_SQL = f"""
 SELECT source, msg_partition, msg_offset + 1 AS first_missing, lead(msg_offset) OVER in_order - 1 AS last_missing,
-       last_missing - msg_offset AS missing, {sql.RECORD_TS} AS before_ts, lead({sql.RECORD_TS}) OVER in_order AS after_ts
+       last_missing - msg_offset AS missing, {sql.RECORD_TS} AS before_ts,
+       lead({sql.RECORD_TS}) OVER in_order AS after_ts
 FROM (SELECT 'raw' AS source, * FROM raw_messages UNION ALL SELECT 'invalid', * FROM invalid_messages
       UNION ALL SELECT 'enriched', * FROM enriched_messages)
 WINDOW in_order AS (PARTITION BY source, msg_partition ORDER BY msg_offset)

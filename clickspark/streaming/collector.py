@@ -1,11 +1,11 @@
-"""The collector: requests in; framed events, dead letters and answers out."""
+"""The collector: requests or event files in, framed events and dead letters out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clickspark.jobs.ingest import route_requests
-from clickspark.operators.ingest import judge_requests
+from clickspark.jobs.ingest import route_lines, route_requests
+from clickspark.operators.ingest import screen_lines, screen_requests
 from clickspark.schemas import RecordSchema
 from clickspark.sources.tables import AppendTable
 from clickspark.sources.topics import Topic
@@ -22,7 +22,23 @@ def start_collector(
 ) -> StreamingJob:
     """Validate a stream of requests and route their events. Each batch is parsed once for all outputs."""
 
-    def route(judged: DataFrame, load: str) -> None:
-        route_requests(judged, raw, invalid, load, answers)
+    def route(screened: DataFrame, load: str) -> None:
+        route_requests(screened, raw, invalid, load, answers)
 
-    return start_batches(judge_requests(requests, schema), route, options)
+    return start_batches(screen_requests(requests, schema), route, options)
+
+
+def start_file_collector(
+    lines: DataFrame,
+    raw: Topic,
+    invalid: Topic,
+    schema: RecordSchema,
+    options: StreamOptions,
+    skipped: AppendTable | None = None,
+) -> StreamingJob:
+    """Validate and route the lines of event files as the files appear."""
+
+    def route(screened: DataFrame, load: str) -> None:
+        route_lines(screened, raw, invalid, load, skipped)
+
+    return start_batches(screen_lines(lines, schema), route, options)

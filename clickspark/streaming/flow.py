@@ -28,9 +28,10 @@ class Topics:
 
     @classmethod
     def under(cls, spark: SparkSession, address: str) -> Topics:
-        """The topics by their usual names, in a folder or at `kafka://host:port`."""
+        """The topics by their usual names, in a folder or at `kafka://host:port[?option=value]`."""
         names = ("raw.events", "invalid.events", "latest.events", "quarantined.events", "unique.users")
-        return cls(*(open_topic(spark, f"{address}/clickstream.{name}") for name in names))
+        place, mark, options = address.partition("?")
+        return cls(*(open_topic(spark, f"{place}/clickstream.{name}{mark}{options}") for name in names))
 
 
 @dataclass(frozen=True)

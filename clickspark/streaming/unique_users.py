@@ -73,7 +73,7 @@ def start_hourly_counts(
 ) -> StreamingJob:
     """Count distinct customers per hour of event time, and set aside events that miss the grace period.
 
-    Lateness is judged by each event's own arrival time. A watermark would judge by the greatest event
+    Lateness goes by each event's own arrival time. A watermark would go by the greatest event
     time so far, and one client clock set to the far future would make everything else late.
     """
     known = events.where(F.isnotnull("event.customer_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickspark.analytics.sessions import SESSION_GAP
-from clickspark.functions.times import DAY, HOUR, period_start, shifted
+from clickspark.functions.times import DAY, HOUR, micros, period_start, shifted
 from clickspark.operators.events import ADD_TO_CART, PLACED_ORDER, customer_events, is_type
 from clickspark.operators.rows import few_values, prune_to
 from clickspark.operators.timeline import number_sessions, session_pieces
@@ -55,17 +55,16 @@ class LiveSessions:
 
     def _near(self, news: DataFrame) -> Column | None:
         """Whether a stored session comes close to a day with new events, so that older history stays unread."""
-        days = None if self._table.is_new() else few_values(news, F.to_date("piece"))
-        if not days:
+        days = None if self._table.is_new() else few_values(news, F.unix_date(F.to_date("piece")))
+        firsts, lasts = (sorted(day for day in days or () if day + step not in days) for step in (-1, 1))
+        if not 0 < len(firsts) <= _MAX_STRETCHES:
             return None
-        numbers = {day.toordinal() for day in days}
-        firsts, lasts = (sorted(day for day in days if day.toordinal() + step not in numbers) for step in (-1, 1))
         stretches = (
-            (F.col("session_end") >= shifted(F.lit(first).cast("timestamp"), -self._gap))
-            & (F.col("session_start") <= shifted(F.lit(last).cast("timestamp"), DAY + self._gap))
+            (F.col("session_end") >= F.timestamp_micros(F.lit(micros(first * DAY - self._gap))))
+            & (F.col("session_start") <= F.timestamp_micros(F.lit(micros((last + 1) * DAY + self._gap))))
             for first, last in zip(firsts, lasts, strict=True)
         )
-        return reduce(or_, stretches) if len(firsts) <= _MAX_STRETCHES else None
+        return reduce(or_, stretches)
 
     @staticmethod
     def _changes(parts: DataFrame) -> DataFrame:

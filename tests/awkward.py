@@ -18,10 +18,13 @@ LONG_MAX, LONG_MIN = 2**63 - 1, -(2**63)
 _TYPES = ["page_view"] * 8 + ["search", "search_click", "add_to_cart", "placed_order"] * 2
 _TYPES += ["remove_from_cart", "Page_View", "page_view ", ""]
 _CUSTOMERS = [7, 7, 7, 7, None, None, None, 0, -1, 2**53 + 1, 2**53, LONG_MAX, LONG_MIN]
-_PAGES = ["https://shop.example/", "https://shop.example/?a#b", "/a", "/a#x?y", "/A", "/a/", "/é", "/😀", "/\uffff", "", None]
+_PAGES = ["https://shop.example/", "https://shop.example/?a#b", "/a", "/a#x?y", "/A", "/a/"]
+_PAGES += ["/é", "/😀", "/￿", "", None]
 _QUERIES = [" Oak\t\r\nStool ", "oak stool", "oak\u00a0stool", "ΟΔΟΣ", "İz", "", " \n", None]
 _REFERRERS = ["https://Find.example:80/x", "x://b.example?y://c", "https://SHOP.example/", "://", "junk", None, None]
-_JUNK_TIMES = ["", "unset", "12:30:00", "2024-02-30", "2024-12-30T24:00:00", "2024-12-30T12:00", "2024-12-30\n", "😀" * 11]
+_JUNK_TIMES = ["", "unset", "12:30:00", "2024-02-30", "2024-12-30T24:00:00", "2024-12-30T12:00"]
+_JUNK_TIMES += ["2024-12-30\n", "😀" * 11]
+_FILE_NAMES = ["a.jsonl", "_b c+%20é.json.gz", "007"]
 _ODD_TIMES = ["2024-12-31", "1969-12-31T23:59:59.9999999", "2036-01-01 00:00:00Z", "2024-12-31T23:30:00-02:30"]
 _HEADERS = [
     None,
@@ -55,12 +58,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"request_id": number - 5, "received_at": _record_time(rng), "body": _body(rng)} for number in range(150)
         ],
         "event_lines": [
-            {"file_name": rng.choice(["a.jsonl", "_b c+%20é.json.gz", "007"]), "line_no": number, "line_text": _line(rng)}
+            {"file_name": rng.choice(_FILE_NAMES), "line_no": number, "line_text": _line(rng)}
             for number in range(1, 200)
         ],
         "raw_messages": list(_messages(rng, (_value(rng, row, [1, 3]) for row in events[:200]))),
         "enriched_messages": list(_messages(rng, (_value(rng, row, [2]) for row in events[:150] + resent))),
-        "invalid_messages": list(_messages(rng, [None, b"\x00\n\xe2\x80\xa8", *(_line(rng).encode() for _ in range(200))])),
+        "invalid_messages": list(
+            _messages(rng, [None, b"\x00\n\xe2\x80\xa8", *(_line(rng).encode() for _ in range(200))])
+        ),
         "unique_user_messages": [
             row | {"msg_key": rng.choice([b"", b"2024-12-30", b"2024-12-31", b"unset", b"a", b"b", b"c"])}
             for row in _messages(rng, (_update(rng) for _ in range(80)))
@@ -134,7 +139,8 @@ def _body(rng: random.Random) -> str | None:
 
 
 def _value(rng: random.Random, record: dict, schema_ids: list[int]) -> bytes | None:
-    extended = record | {"event": record["event"] | {"channel": rng.choice(["app", ""]), "quantity": rng.choice([None, 2])}}
+    added = {"channel": rng.choice(["app", ""]), "quantity": rng.choice([None, 2])}
+    extended = record | {"event": record["event"] | added}
     value = framed(extended, rng.choice(schema_ids))
     flipped = bytearray(value)
     flipped[rng.randrange(5, len(value))] = rng.choice([0xFF, 0x81, 0xC0])

@@ -76,12 +76,14 @@ def raw_event(id: int = 1, type: str = "page_view", time: datetime | str = START
     """A valid event with all nine details, some of them overridden."""
     stamp = time if isinstance(time, str) else time.isoformat()
     blank = dict.fromkeys(field["name"] for field in _DETAILS)
-    return {"id": id, "type": type, "event": blank | {"user_agent": "A/1", "ip": "10.0.0.1", "timestamp": stamp} | details}
+    required = {"user_agent": "A/1", "ip": "10.0.0.1", "timestamp": stamp}
+    return {"id": id, "type": type, "event": blank | required | details}
 
 
 def event(*args, arrived: datetime | str = START, request: str = "request", **details) -> dict:
     """An enriched event."""
-    return raw_event(*args, **details) | {"metadata": {"correlation_id": request, "timestamp": str(arrived), "schema_id": 1}}
+    metadata = {"correlation_id": request, "timestamp": str(arrived), "schema_id": 1}
+    return raw_event(*args, **details) | {"metadata": metadata}
 
 
 def varint(number: int) -> bytes:
@@ -183,4 +185,5 @@ def _same(one, other) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(0, 0) if value is None else (1, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
+    coarse = (float(f"{value:.6g}") if isinstance(value, float) else value for value in row)
+    return [(0, 0) if value is None else (1, value) for value in coarse]

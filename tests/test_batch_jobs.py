@@ -29,7 +29,8 @@ TAGGED = [("X-Correlation-ID", "request")]
 
 
 def test_a_backfill_adds_only_the_messages_that_are_new(spark, tmp_path):
-    events, failures = jobs.enriched_table(spark, f"{tmp_path}/ok", CATALOG[2]), jobs.failure_table(spark, f"{tmp_path}/bad")
+    events = jobs.enriched_table(spark, f"{tmp_path}/events", CATALOG[2])
+    failures = jobs.failure_table(spark, f"{tmp_path}/failures")
     broken = message(0, b"\1broken", TAGGED)
     for offsets in ([5, 6], [5, 6], [1, 6]):
         messages = messages_frame(spark, [broken, *(message(n, framed(raw_event(), 1), TAGGED) for n in offsets)])
@@ -40,7 +41,8 @@ def test_a_backfill_adds_only_the_messages_that_are_new(spark, tmp_path):
 
 def test_an_upgrade_keeps_the_envelope_and_is_stable(spark, tmp_path):
     once, twice, unreadable = (FolderTopic(spark, f"{tmp_path}/{name}") for name in "abc")
-    original = messages_frame(spark, [message(1, framed(raw_event(), 1), TAGGED * 2, time=at(hours=1)), message(2, None)])
+    old = message(1, framed(raw_event(), 1), TAGGED * 2, time=at(hours=1))
+    original = messages_frame(spark, [old, message(2, None)])
     jobs.upgrade_messages(original, CATALOG.versions(1), once, unreadable, "first")
     jobs.upgrade_messages(once.read(), CATALOG.versions(1), twice, unreadable, "second")
     for topic in (once, twice):
@@ -53,7 +55,8 @@ def test_a_replay_publishes_each_letter_once_even_after_a_failure(spark, tmp_pat
     raw, remaining = FolderTopic(spark, f"{tmp_path}/raw"), FolderTopic(spark, f"{tmp_path}/remaining")
     ledger = jobs.replay_ledger(spark, f"{tmp_path}/ledger")
     # Made-up client mistakes: hyphenated keys and quoted numbers.
-    mendable = json.dumps(raw_event("-007", customer_id="12")).replace("user_", "user-").replace("customer_", "customer-")
+    quoted = json.dumps(raw_event("-007", customer_id="12"))
+    mendable = quoted.replace("user_agent", "user-agent").replace("customer_id", "customer-id")
     letters = messages_frame(spark, [message(1, mendable.encode(), TAGGED), message(2, b"{cut", TAGGED)])
 
     with pytest.raises(ConnectionError):
@@ -68,10 +71,11 @@ def test_a_replay_publishes_each_letter_once_even_after_a_failure(spark, tmp_pat
 
 def test_a_merge_leaves_stored_files_alone_and_inserts_once(spark, tmp_path):
     path = str(tmp_path / "table")
-    lake_jobs.create_event_table(events_frame(spark, [event(1), event(2, time=at(days=-1)), event(3, time="junk")]), path)
+    undated = event(3, time="junk")
+    lake_jobs.create_event_table(events_frame(spark, [event(1), event(2, time=at(days=-1)), undated]), path)
     before = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
 
-    load = events_frame(spark, [event(1, request="resent"), event(1, page=""), event(1, page=""), event(3, time="junk")])
+    load = events_frame(spark, [event(1, request="resent"), event(1, page=""), event(1, page=""), undated])
     assert rows(lake_jobs.merge_events(load, path)) == [(None, 0, 1), (at().date(), 1, 2)]
     assert rows(lake_jobs.merge_events(load, path)) == [(None, 0, 1), (at().date(), 0, 3)]
 
@@ -94,7 +98,7 @@ def test_compaction_makes_the_fewest_files_of_the_same_records(spark, tmp_path,
     today, tomorrow = at().date(), at(days=1).date()
     sizes = compacted.groupBy("event_date", "_metadata.file_path").count()
     assert rows(sizes, "event_date", "count") == [(None, 1), (None, 100), *[(today, 100)] * 3, (tomorrow, 1)]
-    assert rows(report, "event_date", "records", "source_folders") == [(None, 101, 1), (today, 300, 4), (tomorrow, 1, 1)]
+    assert rows(report.drop("source_files")) == [(None, 101, 1), (today, 300, 4), (tomorrow, 1, 1)]
     columns = ("id", "event.*", "metadata.*")
     assert rows(compacted, *columns) == rows(hourly_lake.read(ENRICHED_EVENT.spark_type), *columns)
     with pytest.raises(FileExistsError):

@@ -24,7 +24,8 @@ def count(spark, tmp_path):
 def inbox(tmp_path):
     """One request with two valid events and one whose id is quoted."""
     (tmp_path / "inbox").mkdir()
-    body = [raw_event(1, customer_id=1), raw_event(2, "add_to_cart", customer_id=2, product=7), raw_event("3", customer_id=3)]
+    valid = [raw_event(1, customer_id=1), raw_event(2, "add_to_cart", customer_id=2, product=7)]
+    body = [*valid, raw_event("3", customer_id=3)]
     (tmp_path / "inbox" / "request.json").write_text(json.dumps(body))
     return "--requests @inbox --request-format text"
 
@@ -48,7 +49,8 @@ def test_the_flow_and_the_jobs_that_read_its_outputs(spark, tmp_path, run, count
     run("current-counts --source @topics/clickstream.unique.users --table @counts --checkpoint @follow --drain")
     run("compact --lake @lakes/raw --target @daily")
     run("extract --lake @lakes/raw --start 2024-12-30T13:00+01:00 --end 2024-12-31 --output @range")
-    assert rows(CurrentDailyCounts(spark, f"{tmp_path}/counts").read(), "day_key", "unique_users") == [("2024-12-30", 2)]
+    counts = CurrentDailyCounts(spark, f"{tmp_path}/counts").read()
+    assert rows(counts, "day_key", "unique_users") == [("2024-12-30", 2)]
     assert count("daily") == count("range") == 2
 
 

@@ -23,12 +23,13 @@ def test_only_whole_real_times_are_parsed(spark):
         "2024-12-31T23:30:00-02:00": datetime(2025, 1, 1, 1, 30),
     }
     junk = ["", "12:30:00", "2023-02-29", "2024-1-1", "2024-12-30T12:00", " 2024-12-30", "2024-12-30\n", "2024-12-30Z"]
-    junk += ["2024-12-30T24:00:00", "2024-12-30T23:59:60", "2024-12-30T12:00:00.", "2024-12-30T12:00:00+01", "0000-01-01"]
+    junk += ["0000-01-01", *(f"2024-12-30T{time}" for time in ("24:00:00", "23:59:60", "12:00:00.", "12:00:00+01"))]
     assert evaluate(spark, times.parse_time, [*expected, *junk]) == expected | dict.fromkeys(junk)
 
 
 def test_periods_before_the_epoch_start_earlier_too(spark):
-    starts = evaluate(spark, lambda value: times.period_start(times.parse_time(value), times.HOUR), ["1969-12-31T23:59:59"])
+    last_second = datetime(1969, 12, 31, 23, 59, 59)
+    starts = evaluate(spark, lambda time: times.period_start(time, times.HOUR), [last_second], "timestamp")
     assert list(starts.values()) == [datetime(1969, 12, 31, 23)]
 
 
@@ -59,12 +60,14 @@ def test_headers_are_appended_in_order_and_blank_ones_are_skipped(spark):
 def test_the_last_header_with_the_exact_key_counts(spark, entries, found, mapped):
     column = F.col("headers")
     table = messages_frame(spark, [message(0, None, entries)])
-    row = table.select(headers.header_text(column, "k"), headers.header_map(column), headers.header_count(column)).first()
+    lookups = headers.header_text(column, "k"), headers.header_map(column), headers.header_count(column)
+    row = table.select(*lookups).first()
     assert tuple(row) == (found, mapped, len(entries or []))
 
 
 def test_schema_ids_are_unsigned_and_need_a_whole_frame(spark):
-    expected = {b"\0\0\0\1\2": 258, b"\0\xff\xff\xff\xffbody": 2**32 - 1, b"\0\0\0\1": None, b"\1\0\0\0\1": None, None: None}
+    unframed = dict.fromkeys([b"\0\0\0\1", b"\1\0\0\0\1", None])
+    expected = {b"\0\0\0\1\2": 258, b"\0\xff\xff\xff\xffbody": 2**32 - 1} | unframed
     assert evaluate(spark, frames.frame_schema_id, expected, "binary") == expected
 
 

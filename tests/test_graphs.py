@@ -27,12 +27,14 @@ def test_components_of_a_long_chain_and_a_hub_are_found_across_many_chunks(spark
 @pytest.mark.parametrize("max_links_per_shard", [4, 1000])
 def test_stationary_shares_solve_the_linear_system(spark, max_links_per_shard):
     # Node 0 is a hub, 1 and 2 trap a visitor between them, and the nodes from 6 on are dead ends.
-    links = [(0, n, 1 / 11) for n in range(1, 12)] + [(1, 2, 1.0), (2, 1, 1.0), (3, 0, 0.75), (3, 4, 0.25), (4, 0, 1.0), (5, 3, 1.0)]
+    links = [(0, n, 1 / 11) for n in range(1, 12)]
+    links += [(1, 2, 1.0), (2, 1, 1.0), (3, 0, 0.75), (3, 4, 0.25), (4, 0, 1.0), (5, 3, 1.0)]
     matrix = np.zeros((12, 12))
     for source, target, weight in links:
         matrix[target, source] = weight
     limit = np.linalg.solve(np.eye(12) - 0.85 * matrix, np.ones(12))
-    shares = stationary_shares(frame(spark, "source long, target long, weight double", links), 0.85, 1e-9, max_links_per_shard)
+    table = frame(spark, "source long, target long, weight double", links)
+    shares = stationary_shares(table, 0.85, 1e-9, max_links_per_shard)
     assert_same_rows(shares.collect(), enumerate((limit / limit.sum()).tolist()))
 
 
@@ -58,7 +60,8 @@ def brute_force_neighbours(memberships, places, min_shared):
 def test_similar_sets_are_exact_however_many_members_count_as_wide(spark, wide_above, min_shared):
     rng = random.Random(5)
     widths = [80, 70, 50, 30] + [rng.randrange(1, 7) for _ in range(120)]
-    memberships = [(item, 2**60 - member) for member, width in enumerate(widths) for item in rng.sample(range(80), width)]
+    baskets = {2**60 - member: rng.sample(range(80), width) for member, width in enumerate(widths)}
+    memberships = [(item, member) for member, items in baskets.items() for item in items]
     found = most_similar(frame(spark, "item long, member long", memberships * 2), 5, min_shared, wide_above)
     assert_same_rows(found.collect(), brute_force_neighbours(memberships, 5, min_shared))
 
@@ -67,4 +70,5 @@ def test_members_of_every_set_do_not_make_all_pairs(spark):
     # All pairs of these items would be five billion rows.
     memberships = spark.range(300_000).selectExpr("id div 3 AS item", "id % 3 AS member")
     found = most_similar(memberships, places=2)
-    assert rows(found.groupBy("place", "other", "shared").count()) == [(1, 0, 3, 99_999), (1, 1, 3, 1), (2, 1, 3, 99_998), (2, 2, 3, 2)]
+    expected = [(1, 0, 3, 99_999), (1, 1, 3, 1), (2, 1, 3, 99_998), (2, 2, 3, 2)]
+    assert rows(found.groupBy("place", "other", "shared").count()) == expected

@@ -21,7 +21,7 @@ def topics(spark, tmp_path):
 def test_only_a_body_that_is_exactly_one_array_is_ok(spark):
     arrays = ["[]", " \n[1]\t", f"[{VALID}]"]
     others = [None, "", VALID, "null", '"[]"', "[1", "[1,]", "['a']", "[NaN]", "[1] junk", "[1]]", "[1],[2]", "[1][2]"]
-    answers = ingest.answers(ingest.judge_requests(requests_frame(spark, arrays + others), CATALOG[1]))
+    answers = ingest.answers(ingest.screen_requests(requests_frame(spark, arrays + others), CATALOG[1]))
     expected = [("OK", None)] * len(arrays) + [("error", "Payload must be a JSON array.")] * len(others)
     assert [row[1:] for row in rows(answers, "request_id", "status", "message")] == expected
 
@@ -31,7 +31,7 @@ def test_the_first_fault_in_schema_order_is_reported(spark):
         "null": "$: expected record",
         json.dumps(VALID): "$: expected record",
         "{}": "id: missing",
-        **{VALID.replace('"id": 1', f'"id": {bad}'): "id: expected long" for bad in ('"1"', "1.0", "1e2", "true", "null", 2**63)},
+        **{f'{{"id": {bad}}}': "id: expected long" for bad in ('"1"', "1.0", "1e2", "true", "null", 2**63)},
         '{"id": 1, "type": 5}': "type: expected string",
         '{"id": 1, "type": ""}': "event: missing",
         '{"id": 1, "type": "", "event": []}': "event: expected record",
@@ -88,7 +88,8 @@ def test_written_event_files_keep_their_lines_in_order(spark, tmp_path):
     write_event_files(frame(spark, "file_name string, line_no long, line_text string", lines), f"{tmp_path}/out")
     parts = sorted((tmp_path / "out" / "file_name=big").glob("part-*"))
     assert "".join(part.read_text() for part in parts).splitlines() == [f"line {n}" for n in range(1, 201)]
-    assert rows(read_event_files(spark, f"{tmp_path}/out"), "file_name", "line_text") == sorted(row[::2] for row in lines)
+    read_back = read_event_files(spark, f"{tmp_path}/out")
+    assert rows(read_back, "file_name", "line_text") == sorted((name, text) for name, _, text in lines)
 
 
 def test_a_text_file_is_one_request(spark, tmp_path):
@@ -97,3 +98,9 @@ def test_a_text_file_is_one_request(spark, tmp_path):
     events = ingest.valid_events(read_requests(spark, str(tmp_path), "text"), CATALOG[1])
     assert rows(events, "id", "pos") == [(1, 0), (2, 1), (3, 0)]
     assert len(set(rows(events, "request_id"))) == 2
+
+
+def test_escapes_that_name_no_character_cannot_stop_the_job(spark):
+    hostile = raw_event(page="\ud83d😀\\ud800\ude00") | {"\ud800": 1, "\ud801": 2, "?": 3}
+    events = ingest.valid_events(requests_frame(spark, [json.dumps([hostile] * 2000)]), CATALOG[1])
+    assert rows(events, "event.page") == [("?😀\\ud800?",)] * 2000

@@ -34,7 +34,13 @@ RAW_LAYOUT = arrow_layout(CATALOG[1].fields)
 
 longs = st.integers(-(2**63), 2**63 - 1)
 raw_events = st.builds(
-    raw_event, longs, st.text(), st.text(), customer_id=st.none() | longs, page=st.none() | st.text(), position=st.none() | longs
+    raw_event,
+    longs,
+    st.text(),
+    st.text(),
+    customer_id=st.none() | longs,
+    page=st.none() | st.text(),
+    position=st.none() | longs,
 )
 
 

@@ -59,7 +59,7 @@ def test_recommendations_beat_the_bestsellers(events, data_root):
 
 
 def test_the_forecast_beats_repeating_last_week(events):
-    actual, last_week, forecast = np.array(rows(forecast_traffic(events, ONE_WEEK_CUTOFF), "actual", "last_week", "forecast")).T
+    _, actual, last_week, forecast = np.array(rows(forecast_traffic(events, ONE_WEEK_CUTOFF))).T
     assert np.abs(forecast - actual).mean() <= 0.8 * np.abs(last_week - actual).mean()
 
 
@@ -89,7 +89,8 @@ def test_events_from_the_cutoff_on_change_no_prediction(spark, data_root, model,
 
 def test_declared_bots_and_a_slow_crawler_are_flagged_but_customers_are_not(spark, events):
     # A made-up crawler that fetches one page every ten minutes under a browser's name.
-    slow = [event(n, time=at(minutes=10 * n), ip="192.0.2.7", page=f"https://shop.example/product/{100200 + n}") for n in range(80)]
+    pages = (f"https://shop.example/product/{100200 + n}" for n in range(80))
+    slow = [event(n, time=at(minutes=10 * n), ip="192.0.2.7", page=page) for n, page in enumerate(pages)]
     scored = score_devices(events.unionByName(events_frame(spark, slow))).collect()
     assert {row.automated for row in scored if "bot/" in row.user_agent or row.ip == "192.0.2.7"} == {True}
     assert np.mean([row.automated for row in scored if row.signed_in]) < 0.002

@@ -36,9 +36,10 @@ def capture(request, spark, data_root, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, capture):
     """The selected queries, run a few at a time on one session as a scheduler would run them."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_query_result"]
+    tests = (item for item in request.session.items if item.originalname == "test_query_result")
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, capture).collect(), QUERIES[name]) for name in dict.fromkeys(selected)}
+    yield {name: pool.submit(lambda query: query(spark, capture).collect(), QUERIES[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -111,7 +112,8 @@ def period_users_from_summaries(result, fetch):
 
 @check
 def audience_overlap_approx(result, fetch):
-    days = {day: set(ids) for day, ids in fetch(f"SELECT arrival_date, list(customer_id) FROM {sql.CUSTOMER_ARRIVALS} GROUP BY 1")}
+    audiences = fetch(f"SELECT arrival_date, list(customer_id) FROM {sql.CUSTOMER_ARRIVALS} GROUP BY 1")
+    days = {day: set(customers) for day, customers in audiences}
     assert sorted(row[:2] for row in result) == sorted((one, other) for one in days for other in days if one < other)
     for first, second, either, both in result:
         union = len(days[first] | days[second])
@@ -161,7 +163,8 @@ def predict_customer_orders(result, fetch):
 
 @check
 def segment_customers(result, fetch):
-    counts = ", ".join(f"count(*) FILTER (type = '{kind}')" for kind in ("page_view", "search", "add_to_cart", "placed_order"))
+    kinds = ("page_view", "search", "add_to_cart", "placed_order")
+    counts = ", ".join(f"count(*) FILTER (type = '{kind}')" for kind in kinds)
     expected = fetch(f"SELECT customer_id, {counts} FROM {sql.EVENTS} WHERE customer_id IS NOT NULL GROUP BY 1")
     assert_same_rows([row[:-1] for row in result], expected)
     assert {row.segment for row in result} <= {0, 1, 2, 3}
@@ -189,7 +192,8 @@ def recommend_products(result, fetch):
 @check
 def forecast_hourly_traffic(result, fetch):
     expected = fetch(f"""
-        WITH counts AS (SELECT date_trunc('hour', arrival_time) AS hour, count(*) AS events FROM {sql.EVENTS} GROUP BY 1)
+        WITH counts AS (
+            SELECT date_trunc('hour', arrival_time) AS hour, count(*) AS events FROM {sql.EVENTS} GROUP BY 1)
         SELECT range, coalesce(now.events, 0), coalesce(earlier.events, 0)
         FROM range(TIMESTAMP '2025-01-06', TIMESTAMP '2025-01-13', INTERVAL 1 HOUR)
         LEFT JOIN counts AS now ON now.hour = range

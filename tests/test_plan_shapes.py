@@ -26,7 +26,7 @@ def largest_generated_method(data, capsys) -> int:
 
 def test_ingestion_is_one_compiled_pass_without_python(spark, capture, capsys):
     requests = read_table(spark, capture, "collect_requests")
-    for result in (ingest.judge_requests(requests, CATALOG[1]), ingest.valid_events(requests, CATALOG[1])):
+    for result in (ingest.screen_requests(requests, CATALOG[1]), ingest.valid_events(requests, CATALOG[1])):
         plan = physical_plan(result)
         assert "Exchange" not in plan and "Python" not in plan
         assert plan.count("parseJson") == 1
@@ -54,7 +54,8 @@ def test_the_daily_count_reads_two_fields_and_pushes_its_filter(spark, capture,
 
 
 @pytest.mark.parametrize(
-    "name", ["rolling_active_users", "retention_cohorts", "sessionize_events", "conversion_funnel", "product_engagement"]
+    "name",
+    ["rolling_active_users", "retention_cohorts", "sessionize_events", "conversion_funnel", "product_engagement"],
 )
 def test_reports_leave_long_texts_unread_and_parse_times_once_per_scan(spark, capture, capsys, name):
     result = QUERIES[name](spark, capture)

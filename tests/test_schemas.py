@@ -27,7 +27,8 @@ def test_versions_are_those_of_the_same_subject():
 
 def test_narrowing_keeps_schema_order():
     narrow = ENRICHED_EVENT.only("metadata", "event.timestamp", "event.customer_id")
-    assert [path for path, _ in narrow.leaves()][:3] == ["event.customer_id", "event.timestamp", "metadata.correlation_id"]
+    paths = [path for path, _ in narrow.leaves()]
+    assert paths[:3] == ["event.customer_id", "event.timestamp", "metadata.correlation_id"]
     with pytest.raises(SchemaError, match="no such field: colour"):
         ENRICHED_EVENT.only("event.colour")
 

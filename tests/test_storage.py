@@ -25,7 +25,8 @@ def test_a_load_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert rows(table.read()) == []
     with pytest.raises(Exception, match="broken row"):
         table.append(spark.range(100).where(F.assert_true(F.col("id") < 99, "broken row").isNull()), "b")
-    assert [table.append(spark.range(n, n + 1), load) for n, load in enumerate(["b", "a-b", "b"])] == [True, True, False]
+    appended = [table.append(spark.range(n, n + 1), load) for n, load in enumerate(["b", "a-b", "b"])]
+    assert appended == [True, True, False]
     assert list(table.loads()) == ["b", "a-b"]
     assert (rows(table.read()), rows(table.read("a-b"))) == ([(0,), (1,)], [(1,)])
 
@@ -45,7 +46,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
             model.pop(key, None) if deleted else model.update({key: value})
         assert rows(table.read()) == sorted(model.items())
     assert not table.apply(frame(spark, "key long, value long", [(99, 0)]), "1")
-    assert rows(table.read(matching=spark.range(3).toDF("key"))) == sorted(item for item in model.items() if item[0] < 3)
+    assert dict(rows(table.read(matching=spark.range(3).toDF("key")))) == {key: model[key] for key in model if key < 3}
 
 
 def test_folder_topics_give_later_loads_greater_offsets(spark, tmp_path):
@@ -59,8 +60,8 @@ def test_folder_topics_give_later_loads_greater_offsets(spark, tmp_path):
 
 
 def test_kafka_addresses_become_connector_options(spark):
-    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/raw.events")
-    servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
+    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/raw.events?kafka.security.protocol=SSL")
+    servers = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
     reading = {"subscribe": "raw.events", "includeHeaders": "true", "startingOffsets": "latest"}
     assert topic.read_options(from_latest=True) == servers | reading
     assert topic.write_options() == servers | {"topic": "raw.events", "kafka.compression.type": "snappy"}
@@ -77,7 +78,8 @@ def test_kafka_rows_map_to_messages_and_back(spark):
 def test_lake_folders_follow_utc_and_files_are_cut(spark, tmp_path, file_format):
     lake = Lake(spark, str(tmp_path), file_format)
     events = [event(n, time="2024-12-30T05:00:00") for n in range(2500)]
-    lake.write(events_frame(spark, [*events, event(time="2024-12-31T23:30:00-02:00"), event(time="junk")]), event_time())
+    events += [event(time="2024-12-31T23:30:00-02:00"), event(time="junk")]
+    lake.write(events_frame(spark, events), event_time())
     files = lake.read(COLUMNS).groupBy("folder", "_metadata.file_path").count()
     assert rows(files, "folder", "count") == [
         (None, 1),

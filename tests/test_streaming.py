@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickspark.functions.times import DAY
+from clickspark.jobs.lake import merge_events, read_daily_table
 from clickspark.operators.unique_users import changes_by_day
 from clickspark.schemas import ENRICHED_EVENT
 from clickspark.sources.captures import REQUEST_COLUMNS
+from clickspark.sources.inputs import read_event_files
 from clickspark.sources.lake import Lake
 from clickspark.sources.tables import AppendTable
 from clickspark.sources.topics import FolderTopic
 from clickspark.streaming import archive, enrichment, monitors, unique_users
-from clickspark.streaming.collector import start_collector
+from clickspark.streaming.collector import start_collector, start_file_collector
 from clickspark.streaming.flow import Lakes, Topics, start_flow
 from clickspark.streaming.runtime import StreamOptions
 from clickspark.streaming.typed import typed_stream
@@ -195,7 +197,8 @@ def test_a_product_outside_the_ranking_keeps_its_count(spark, tmp_path, options,
     for products in ([1, 1, 1, 2, 2, 3, 3, 3, 3], [2, 2, 4]):
         deliver(source, *enriched(*(event(product=product) for product in products)))
         monitors.start_trending_products(source, rankings, [CATALOG[2]], options, places=2).wait()
-    assert rows(rankings.read()) == [(at(minutes=n), *place) for n in (-45, -30, -15, 0) for place in [(1, 2, 4), (2, 3, 4)]]
+    periods = [at(minutes=n) for n in (-45, -30, -15, 0)]
+    assert rows(rankings.read()) == [(start, *place) for start in periods for place in [(1, 2, 4), (2, 3, 4)]]
 
 
 def test_an_archive_outlives_a_crash_and_a_new_schema_version(spark, tmp_path, options, source, target):
@@ -212,7 +215,8 @@ def test_an_archive_outlives_a_crash_and_a_new_schema_version(spark, tmp_path, o
 
 
 def test_a_running_archive_closes_its_files_every_two_minutes(spark, tmp_path, options, source):
-    job = archive.start_dead_letter_archive(source, Lake(spark, f"{tmp_path}/lake", "json"), replace(options, drain=False))
+    lake = Lake(spark, f"{tmp_path}/lake", "json")
+    job = archive.start_dead_letter_archive(source, lake, replace(options, drain=False))
     (query,) = job.queries
     interval = query._jsq.streamingQuery().trigger().intervalMs()
     job.request_stop()
@@ -235,7 +239,8 @@ def test_the_live_flow_carries_requests_through_to_all_lakes(spark, tmp_path, op
     live = replace(options, drain=False, interval=timedelta(milliseconds=200))
     job = start_flow(requests.stream(), Topics.under(spark, f"{tmp_path}/topics"), lakes, CATALOG, live)
     try:
-        requests.append(requests_frame(spark, [json.dumps([raw_event(customer_id=1), raw_event(customer_id=2), 5])]), "one")
+        body = json.dumps([raw_event(customer_id=1), raw_event(customer_id=2), 5])
+        requests.append(requests_frame(spark, [body]), "one")
         for query in job.queries:
             query.processAllAvailable()
         assert all(query.isActive for query in job.queries)
@@ -273,3 +278,25 @@ def test_a_retention_bounds_the_state_but_keeps_published_results(spark, tmp_pat
     assert held == [3, 3, 4]
     assert rows(changes_by_day(target.read()), "unique_users") == rows(hours.read(), "unique_users") == [(1,), (50,)]
     assert rankings.read().count() == 4 * 3 + 4
+
+
+def test_each_event_file_is_collected_once(spark, tmp_path, options, source, target):
+    (tmp_path / "files").mkdir()
+    for number in range(2):
+        (tmp_path / "files" / f"{number}.jsonl").write_text(f"{json.dumps(raw_event(number))}\n{number}\nnot JSON\n")
+        lines = read_event_files(spark, f"{tmp_path}/files", streaming=True)
+        start_file_collector(lines, source, target, CATALOG[1], options).wait()
+    assert rows(source.read(), "msg_value") == [(framed(raw_event(number), 1),) for number in range(2)]
+    assert rows(target.read(), "msg_value") == [(b"0",), (b"1",)]
+
+
+def test_clocks_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path, options, events):
+    extremes = ("0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00")
+    tables = [LiveSessions(spark, f"{tmp_path}/sessions"), AbandonedCarts(spark, f"{tmp_path}/carts")]
+    for _ in range(2):
+        arrive(events, *(event(1, "add_to_cart", text, customer_id=1, product=1) for text in extremes))
+        merge_events(events.read(), f"{tmp_path}/merged")
+        for number, table in enumerate(tables):
+            table.follow(events.stream(), options.child(str(number))).wait()
+    assert [table.read().count() for table in tables] == [2, 2]
+    assert read_daily_table(spark, f"{tmp_path}/merged").count() == 2

@@ -7,18 +7,20 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from clickspark.functions.times import micros, period_start
+from clickspark.functions.times import micros
 from clickspark.operators import timeline
 from clickspark.operators.rows import MAX_PUSHED_VALUES, prune_to, thin_copies
 from tests.support import at, frame, rows
 
-WIDTHS = [timedelta(minutes=1), timedelta(minutes=10), timedelta(days=30)]
+# Period widths and landmark spacings: tiny periods, one period, and one that is crowded and gets cut.
+SLICINGS = [(timedelta(minutes=1), 10**6), (timedelta(days=365), 10**6), (timedelta(days=365), 3)]
 
 
 @pytest.fixture(scope="module")
 def points():
     rng = random.Random(3)
-    times = (at(minutes=rng.choice([1, 1, 30, 600]) * rng.randrange(12), microseconds=rng.randrange(-1, 2)) for _ in range(300))
+    minutes = (rng.choice([1, 1, 30, 600]) * rng.randrange(12) for _ in range(300))
+    times = (at(minutes=minute, microseconds=rng.randrange(-1, 2)) for minute in minutes)
     return [(n, rng.choice("aaabc"), time, rng.choice([None] * 8 + [1, 2, 3])) for n, time in enumerate(times)]
 
 
@@ -27,44 +29,59 @@ def table(spark, points):
     return frame(spark, "n long, key string, time timestamp, mark long", points)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_successors(table, points, width):
+@pytest.mark.parametrize("slicing", SLICINGS)
+def test_successors(table, points, slicing):
     def successor(n, key, time):
         return min(((t, m) for m, k, t, _ in points if k == key and (t, m) > (time, n)), default=None)
 
-    found = timeline.with_successor(table, ["key"], ["time", "n"], period_start(F.col("time"), width))
+    sliced = timeline.time_slices(table, ["key"], ["time", "n"], *slicing)
+    found = timeline.with_successor(sliced, ["key"], ["time", "n"])
     assert rows(found, "n", "next") == [(n, successor(n, key, time)) for n, key, time, _ in points]
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_nearest_marks(table, points, width):
+@pytest.mark.parametrize("slicing", SLICINGS)
+def test_nearest_marks(table, points, slicing):
     def nearest(key, time, sign):
         marks = ((sign * micros(t - time), mark) for _, k, t, mark in points if k == key and mark is not None)
         return min((found for found in marks if found[0] >= 0), default=None)
 
-    found = timeline.with_nearest_mark(table, ["key"], "time", "mark", "before", "after", width=width)
+    sliced = timeline.time_slices(table, ["key"], ["time"], *slicing)
+    found = timeline.with_nearest_mark(sliced, ["key"], "time", "mark", "before", "after")
     expected = [(n, nearest(key, time, -1), nearest(key, time, 1)) for n, key, time, _ in points]
     assert rows(found, "n", "before", "after") == expected
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_trailing_counts(table, points, width):
-    span = timedelta(minutes=2)
-    expected = [(n, sum(k == key and time - span < t <= time for _, k, t, _ in points)) for n, key, time, _ in points]
-    assert rows(timeline.with_trailing_count(table, ["key"], "time", span, width), "n", "trailing") == expected
+def test_a_key_with_a_stuck_clock_is_still_cut_into_small_ordered_slices(spark):
+    stuck = spark.range(1_000_000).withColumns({"key": F.lit("hot"), "time": F.lit(at())})
+    slices = timeline.time_slices(stuck, ["key"], ["time", "id"]).groupBy("slice").agg(F.min("id"), F.max("id"))
+    ranges = [row[1:] for row in rows(slices)]
+    assert [first for first, _ in ranges[1:]] == [last + 1 for _, last in ranges[:-1]]
+    assert max(last - first for first, last in ranges) < 200_000
+
+
+@pytest.mark.parametrize("span", [timedelta(minutes=2), timedelta(hours=2)])
+def test_trailing_counts(table, points, span):
+    def trailing(key, time):
+        return sum(k == key and time - span < t <= time for _, k, t, _ in points)
+
+    expected = {(key, t, trailing(key, t)) for _, key, time, _ in points for t in (time, time + span)}
+    assert rows(timeline.trailing_counts(table, ["key"], "time", span)) == sorted(expected)
 
 
 @pytest.mark.parametrize("gap", [timedelta(minutes=1), timedelta(minutes=30)])
 def test_sessions(table, points, gap):
-    starts = {(key, time) for _, key, time, _ in points if not any(k == key and time - gap <= t < time for _, k, t, _ in points)}
+    def follows_another(key, time):
+        return any(k == key and time - gap <= t < time for _, k, t, _ in points)
+
+    starts = {(key, time) for _, key, time, _ in points if not follows_another(key, time)}
     expected = [(key, sum(k == key and t <= time for k, t in starts), time) for key, time in starts]
     pieces = timeline.number_sessions(timeline.session_pieces(table, ["key"], "time", gap), ["key"], gap)
     assert rows(pieces.select("key", "session_no", "session_start").distinct()) == sorted(expected)
 
 
 def test_running_totals_continue_across_slices_and_null_keys(spark):
-    numbers = spark.range(50).withColumn("key", F.lit(None).cast("string"))
-    totals = timeline.with_running_total(numbers, ["key"], F.col("id") % 7, [F.desc("id")], F.col("id"))
+    numbers = spark.range(50).withColumns({"key": F.lit(None).cast("string"), "slice": F.col("id") % 7})
+    totals = timeline.with_running_total(numbers, ["key"], [F.desc("id")], F.col("id"))
     order = sorted(range(50), key=lambda n: (n % 7, -n))
     assert rows(totals, "id", "running_total") == sorted(zip(order, accumulate(order)))
 
