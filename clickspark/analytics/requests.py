@@ -67,3 +67,30 @@ def schema_drift(requests: DataFrame, schema: RecordSchema) -> DataFrame:
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
+
+
+def schema_change_impact(requests: DataFrame, current: RecordSchema, candidate: RecordSchema) -> DataFrame:
+    """How real traffic would fare under another schema: the elements per pair of first faults.
+
+    A row with no `current_error` but a `candidate_error` counts events that the change would reject.
+    """
+    elements = split_requests(requests).where(F.isnotnull("pos"))
+    today = validate(elements, current).select("request_id", "element", F.col("error").alias("current_error"))
+    verdicts = validate(today, candidate).groupBy("current_error", F.col("error").alias("candidate_error"))
+    return verdicts.agg(F.count("*").alias("elements"), F.count_distinct("request_id").alias("requests"))
+
+
+def resent_requests(requests: DataFrame) -> DataFrame:
+    """The bodies that were received more than once, each under its first request.
+
+    A retry gets a correlation id of its own, so this is where the copies in the topics come from.
+    Bodies are compared by their SHA-256 digest and never shuffled.
+    """
+    bodies = requests.where(F.octet_length("body") > 0).groupBy(F.unhex(F.sha2("body", 256)).alias("digest"))
+    sends = bodies.agg(
+        F.min(F.struct("received_at", "request_id"))["request_id"].alias("first_request_id"),
+        F.count("*").alias("sends"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    return sends.where(F.col("sends") > 1).drop("digest")

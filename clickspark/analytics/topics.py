@@ -11,11 +11,11 @@ from clickspark.functions.frames import frame_schema_id
 from clickspark.functions.headers import CORRELATION_ID, ERROR_MESSAGE, header_text
 from clickspark.functions.json_values import strictly
 from clickspark.functions.text import mask_quoted
-from clickspark.operators.messages import readable_records
+from clickspark.operators.messages import POSITION, readable_records
 from clickspark.operators.repair import parse_dead_letters, spellings
 from clickspark.operators.rows import having, with_share
 from clickspark.operators.timeline import with_successor
-from clickspark.operators.unique_users import COUNTED_FIELDS, customer_days
+from clickspark.operators.unique_users import COUNTED_FIELDS, changes_by_day, customer_days
 from clickspark.schemas import LONG, STRING, RecordSchema
 
 # A partition's offsets are examined in blocks of 2^16, so that a large partition spreads over tasks.
@@ -101,3 +101,27 @@ def lost_users(raw: DataFrame, invalid: DataFrame, versions: list[RecordSchema])
         lost.alias("lost_users"),
         (lost / F.count("*")).alias("lost_share"),
     )
+
+
+def falling_counts(changelog: DataFrame) -> DataFrame:
+    """The updates that lowered a day's count. A distinct count can only rise, so each marks lost state."""
+    order = ["msg_offset", "msg_partition", "unique_users", "updated_at"]
+    changes = changes_by_day(changelog).withColumn("slice", F.shiftright("msg_offset", _OFFSET_BLOCK_BITS))
+    falls = with_successor(changes, ["day_key"], order).where(F.col("next.unique_users") < F.col("unique_users"))
+    return falls.select("day_key", "next.*", F.col("unique_users").alias("previous_users"))
+
+
+def audit_delivery(messages: DataFrame, **outputs: DataFrame) -> DataFrame:
+    """Per partition, the messages of a topic, how many each output holds, and how many are lost or repeated.
+
+    Outputs carry the positions of their messages. Together they should hold every position exactly once.
+    """
+    tables = {"messages": messages, **outputs}
+    positions = by_source(**{name: rows.select(*POSITION) for name, rows in tables.items()}).groupBy(*POSITION)
+    copies = positions.agg(*(F.count_if(F.col("source") == name).alias(name) for name in tables))
+    surplus = sum(F.col(name) for name in outputs) - F.col("messages")
+    return copies.groupBy("msg_partition").agg(
+        *(F.sum(name).alias(name) for name in tables),
+        F.count_if(surplus < 0).alias("lost"),
+        F.count_if(surplus > 0).alias("repeated"),
+    )

@@ -24,7 +24,7 @@ from clickspark.schemas import RecordSchema
 from clickspark.sources.captures import MESSAGE_COLUMNS
 from clickspark.sources.tables import AppendTable, as_struct
 from clickspark.sources.topics import Topic
-from clickspark.workspace import cached
+from clickspark.workspace import cached, materialize_and_measure
 
 _PUBLISHED = "_published"
 
@@ -58,16 +58,15 @@ def backfill_enriched(
     Messages that either table already holds are skipped, so runs may repeat, overlap or be cut short.
     """
     pending = _not_yet_in(messages, events, failures)
+    if pending is None:
+        return
     # The bytes of a message that was enriched are of no further use, and would double the cache.
     outcomes = enrich(pending, versions, target).withColumns(
         {name: F.when(F.isnotnull("error"), F.col(name)) for name in ("msg_value", "headers")}
     )
     with cached(outcomes):
-        enriched, failed = outcomes.agg(F.count("record"), F.count("error")).first()
-        if enriched:
-            events.append(outcomes.where(F.isnull("error")).select(*POSITION, "record.*"), _new_load())
-        if failed:
-            failures.append(outcomes.where(F.isnotnull("error")).drop("record"), _new_load())
+        events.append(outcomes.where(F.isnull("error")).select(*POSITION, "record.*"), _new_load())
+        failures.append(outcomes.where(F.isnotnull("error")).drop("record"), _new_load())
 
 
 def republish_events(events: DataFrame, target: Topic, schema: RecordSchema, load: str) -> None:
@@ -100,9 +99,9 @@ def replay_dead_letters(
     Outcomes go to the ledger first and are published from there. A letter in the ledger is never
     judged again, and a run that was cut short is finished by the next one.
     """
-    with cached(_not_yet_in(letters, ledger)) as pending:
-        if not pending.isEmpty():
-            ledger.append(repair_dead_letters(pending, schema), _new_load())
+    pending = _not_yet_in(letters, ledger)
+    if pending is not None:
+        ledger.append(repair_dead_letters(pending, schema), _new_load())
     for load, folder in ledger.loads().items():
         if not (folder / _PUBLISHED).exists():
             _publish_outcomes(ledger.read(load), raw, still_invalid, load)
@@ -118,10 +117,19 @@ def _publish_outcomes(outcomes: DataFrame, raw: Topic, still_invalid: Topic, loa
     still_invalid.publish(set_aside(remaining), load)
 
 
-def _not_yet_in(messages: DataFrame, *tables: AppendTable) -> DataFrame:
+def _not_yet_in(messages: DataFrame, *tables: AppendTable) -> DataFrame | None:
+    """The messages whose position none of the tables holds, or None if it is certain that there are none.
+
+    Positions are compared on their own first. After an earlier run few are left, and those pick their
+    messages without a shuffle of all payloads.
+    """
+    if not any(table.load_count() for table in tables):
+        return messages
+    positions = messages.select(*POSITION)
     for table in tables:
-        messages = messages.join(table.read().select(*POSITION), list(POSITION), "left_anti")
-    return messages
+        positions = positions.join(table.read(), list(POSITION), "left_anti")
+    positions, left = materialize_and_measure(positions, messages=F.count("*"))
+    return messages.join(positions, list(POSITION), "left_semi") if left["messages"] else None
 
 
 def _new_load() -> str:

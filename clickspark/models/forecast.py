@@ -20,8 +20,8 @@ def forecast_traffic(events: DataFrame, cutoff: datetime, history_weeks: int = 1
     """For each hour of the week from `cutoff`, the `forecast` beside the `actual` and `last_week` counts.
 
     The model is a weekly shape times a level with a damped trend, both learned from the arrivals in
-    the weeks before the cutoff. It works on square roots of counts, which evens out their noise and
-    keeps a crawler's burst from bending the shape.
+    the weeks before the cutoff. It works on square roots of counts, which evens out their noise, and
+    with medians, so that a past burst or outage bends nothing.
     """
     hour = F.col("hour")
     hours = compute_once(events, "hour", F.floor(micros_between(instant(cutoff), arrival_time()) / micros(HOUR)))
@@ -51,8 +51,7 @@ def _learn(history: DataFrame) -> DataFrame:
     root, slot = F.sqrt("events"), F.col("slot")
 
     def factor(expected: str, within: Column) -> Column:
-        group = Window.partitionBy(within)
-        return F.try_divide(F.sum(root).over(group), F.sum(expected).over(group))
+        return F.median(F.try_divide(root, expected)).over(Window.partitionBy(within))
 
     fitted = (
         history.withColumn("daily", F.median(root).over(Window.partitionBy(slot % DAY_HOURS)))

@@ -156,6 +156,37 @@ FROM entries GROUP BY ALL
 """
 
 
+def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the elements of all requests fare under the current raw schema and under its newest version."""
+    requests, current = _requests_and_schema(spark, data_dir)
+    newest = read_catalog(spark, data_dir).versions(RAW_SCHEMA_ID)[-1]
+    return request_reports.schema_change_impact(requests, current, newest)
+
+
+SCHEMA_CHANGE_IMPACT_SQL = f"""
+SELECT error AS current_error,
+       CASE WHEN error IS NOT NULL THEN error WHEN json_type(channel) <> 'VARCHAR' THEN 'event.channel: expected string'
+            WHEN json_type(quantity) <> 'NULL' AND {sql.json_as("quantity", "long")} IS NULL
+            THEN 'event.quantity: expected long' END AS candidate_error,
+       count(*) AS elements, count(DISTINCT request_id) AS requests
+FROM (SELECT *, {sql.member("event_json", "channel")} AS channel, {sql.member("event_json", "quantity")} AS quantity
+      FROM {sql.ELEMENTS})
+GROUP BY ALL
+"""
+
+
+def resent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request bodies that clients sent more than once."""
+    return request_reports.resent_requests(read_table(spark, data_dir, "collect_requests"))
+
+
+RESENT_REQUESTS_SQL = f"""
+SELECT first(request_id ORDER BY received_at, request_id) AS first_request_id, count(*) AS sends,
+       min({sql.RECEIVED_AT}) AS first_at, max({sql.RECEIVED_AT}) AS last_at
+FROM collect_requests WHERE body <> '' GROUP BY body HAVING sends > 1
+"""
+
+
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the dead letters, republish those that now pass, and tell the outcome of each."""
     schema = read_catalog(spark, data_dir)[RAW_SCHEMA_ID]

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.analytics.topics import by_source
+from clickspark.analytics.topics import audit_delivery, by_source
 from clickspark.functions.headers import CORRELATION_ID, ERROR_MESSAGE, header_count, header_text
 from clickspark.functions.times import instant
 from clickspark.jobs import lake as lake_jobs
@@ -34,7 +34,7 @@ RANGE_END = datetime(2025, 1, 2, 14, 15, tzinfo=UTC)
 
 def archive_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw stream as Avro by event hour, and list the lake's records."""
-    records = _archive_events(spark, data_dir, "raw_messages", RAW_SCHEMA_ID)
+    records, _ = _archive_events(spark, data_dir, "raw_messages", RAW_SCHEMA_ID)
     headers = F.col("headers")
     return records.select(
         *POSITION,
@@ -54,9 +54,22 @@ FROM {sql.RAW} WHERE error IS NULL
 """
 
 
+def audit_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw stream, and check per partition that each message was archived or set aside once."""
+    archived, set_aside = _archive_events(spark, data_dir, "raw_messages", RAW_SCHEMA_ID)
+    return audit_delivery(read_table(spark, data_dir, "raw_messages"), archived=archived, set_aside=set_aside)
+
+
+AUDIT_RAW_ARCHIVE_SQL = f"""
+SELECT msg_partition, count(*) AS messages, count(*) - count(error) AS archived, count(error) AS set_aside,
+       0::BIGINT AS lost, 0::BIGINT AS repeated
+FROM {sql.RAW} GROUP BY msg_partition
+"""
+
+
 def archive_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the enriched stream by event hour, and sum up each folder of the lake."""
-    records = _archive_events(spark, data_dir, "enriched_messages", ENRICHED_SCHEMA_ID)
+    records, _ = _archive_events(spark, data_dir, "enriched_messages", ENRICHED_SCHEMA_ID)
     return records.groupBy("folder").agg(
         F.count("*").alias("records"),
         F.count_distinct("event.customer_id").alias("customers"),
@@ -206,13 +219,14 @@ FROM {sql.EVENTS} WHERE event_time >= TIMESTAMP '2024-12-31 17:30:00' AND event_
 """
 
 
-def _archive_events(spark: SparkSession, data_dir: str, table: str, schema_id: int) -> DataFrame:
+def _archive_events(spark: SparkSession, data_dir: str, table: str, schema_id: int) -> tuple[DataFrame, DataFrame]:
+    """Archive a message table as a stream, and return the lake's records and the messages set aside."""
     versions = read_catalog(spark, data_dir).versions(schema_id)
     playback = Playback(spark, data_dir)
     source, unreadable = playback.topic(table), playback.output_topic("unreadable")
     lake = Lake(spark, playback.path("lake"), "avro")
     playback.run(lambda options: archive.start_event_archive(source, lake, versions, options, unreadable))
-    return archive.read_event_archive(lake, versions[-1])
+    return archive.read_event_archive(lake, versions[-1]), unreadable.read_at_origin()
 
 
 def _hourly_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -96,6 +96,19 @@ FROM shown WHERE day_key IS NOT NULL AND customer_id IS NOT NULL GROUP BY day_ke
 """
 
 
+def falling_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates in the changelog that lowered a day's customer count."""
+    return topics.falling_counts(read_table(spark, data_dir, "unique_user_messages"))
+
+
+FALLING_DAILY_COUNTS_SQL = f"""
+SELECT decode(msg_key) AS day_key, msg_offset, msg_partition, unique_users, {sql.RECORD_TS} AS updated_at,
+       lag(unique_users) OVER (PARTITION BY msg_key ORDER BY msg_offset, msg_partition) AS previous_users
+FROM {sql.UPDATES} WHERE usable OR msg_value IS NULL
+QUALIFY unique_users < previous_users
+"""
+
+
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the raw and the dead-letter stream together, and show each hour's share of rejections."""
     playback = Playback(spark, data_dir)

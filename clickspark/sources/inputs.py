@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickspark.session import configure
 from clickspark.sources.captures import REQUEST_COLUMNS
@@ -26,7 +27,7 @@ def read_requests(
     if file_format == "parquet":
         table = AppendTable(spark, path, REQUEST_COLUMNS)
         return table.stream() if streaming else table.read()
-    reader = configure(spark).readStream if streaming else configure(spark).read
+    reader = _reader(spark, streaming)
     return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("request_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -39,7 +40,7 @@ def read_event_files(spark: SparkSession, path: str, streaming: bool = False) ->
 
     The folder holds either plain files or, as `write_event_files` leaves them, files in parts.
     """
-    reader = configure(spark).readStream if streaming else configure(spark).read
+    reader = _reader(spark, streaming)
     if Location(spark, path).count("file_name=*"):
         return reader.schema("line_text string, file_name string").text(path)
     lines = reader.text(path, recursiveFileLookup=True)
@@ -56,3 +57,8 @@ def write_event_files(lines: DataFrame, path: str) -> None:
     order = ("file_name", "line_no")
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.select("line_text", "file_name").write.partitionBy("file_name").text(path)
+
+
+def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+    # A stream would otherwise ignore a file that is moved in with a modification time over a week old.
+    return configure(spark).readStream.option("maxFileAge", "36500d") if streaming else configure(spark).read

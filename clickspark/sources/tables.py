@@ -36,7 +36,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, columns: str | T.StructType):
         self.spark = configure(spark)
         self.folder = Location(spark, path)
-        self.columns = as_struct(columns)
+        self.columns = as_struct(columns).toNullable()
 
     def loads(self) -> dict[str, Location]:
         """The folder of each load so far, oldest first."""
@@ -66,7 +66,10 @@ class AppendTable:
         if loads:
             folders = self.loads()
             return reader.parquet(*(folders[load].path for load in loads))
-        return reader.parquet(self.folder.path) if self.folder.exists() else reader.parquet().limit(0)
+        if self.folder.exists():
+            return reader.parquet(self.folder.path)
+        # With the limit, the optimizer knows that there are no rows and removes joins against them.
+        return self.spark.range(0).limit(0).select().to(self.columns)
 
     def stream(self) -> DataFrame:
         """The rows as a stream. A backlog is worked off in batches that fit the cluster."""

@@ -119,7 +119,7 @@ class KafkaTopic:
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **self.read_options(from_latest)))
 
     def publish(self, messages: DataFrame, load: str) -> bool:
-        to_kafka_columns(messages).write.save(format="kafka", **self.write_options())
+        to_kafka_columns(messages).write.save(format="kafka", mode="append", **self.write_options())
         return True
 
 

@@ -120,6 +120,7 @@ def _element(rng: random.Random) -> str:
         return rng.choice([*_WRONG_VALUES, json.dumps(json.dumps(raw_event()))])
     source = _event(rng)
     details = {key: json.dumps(value, ensure_ascii=rng.random() < 0.5) for key, value in source["event"].items()}
+    details |= rng.choice([{}, {}, {"channel": '"app"'}, {rng.choice(["channel", "quantity"]): "1.5"}])
     return damaged({"id": str(source["id"]), "type": json.dumps(source["type"]), "event": damaged(details)})
 
 

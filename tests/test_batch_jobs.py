@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from clickspark.analytics.topics import audit_delivery
 from clickspark.jobs import lake as lake_jobs
 from clickspark.jobs import messages as jobs
 from clickspark.jobs.incremental import CustomerActivity, DailyUserCounts
@@ -134,3 +135,10 @@ def test_customer_activity_ignores_retries_and_the_order_of_loads(spark, tmp_pat
     for events, load in [(newer, "newer"), (older, "older"), (newer, "newer")]:
         activity.apply(events, load)
     assert rows(activity.read()) == [(1, 2, 0, at(), at(hours=1), "/new"), (2, 1, 1, None, None, None)]
+
+
+def test_an_audit_finds_lost_and_repeated_messages(spark):
+    topic, archived, set_aside = (
+        messages_frame(spark, [message(n, None) for n in offsets]) for offsets in ([1, 2, 3, 4], [1, 2], [2, 3])
+    )
+    assert rows(audit_delivery(topic, archived=archived, set_aside=set_aside)) == [(0, 4, 2, 2, 1, 1)]

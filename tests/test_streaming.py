@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, repeated batches and late data."""
 
 import json
+import os
 import uuid
 from dataclasses import replace
 from datetime import timedelta
@@ -280,10 +281,12 @@ def test_a_retention_bounds_the_state_but_keeps_published_results(spark, tmp_pat
     assert rankings.read().count() == 4 * 3 + 4
 
 
-def test_each_event_file_is_collected_once(spark, tmp_path, options, source, target):
+def test_each_event_file_is_collected_once_however_old(spark, tmp_path, options, source, target):
     (tmp_path / "files").mkdir()
     for number in range(2):
-        (tmp_path / "files" / f"{number}.jsonl").write_text(f"{json.dumps(raw_event(number))}\n{number}\nnot JSON\n")
+        file = tmp_path / "files" / f"{number}.jsonl"
+        file.write_text(f"{json.dumps(raw_event(number))}\n{number}\nnot JSON\n")
+        os.utime(file, (0, at(days=-30 * number).timestamp()))
         lines = read_event_files(spark, f"{tmp_path}/files", streaming=True)
         start_file_collector(lines, source, target, CATALOG[1], options).wait()
     assert rows(source.read(), "msg_value") == [(framed(raw_event(number), 1),) for number in range(2)]
