@@ -34,7 +34,7 @@ def most_similar(
     members = F.lit(masked).cast(T.ArrayType(memberships.schema["member"].dataType))
     bits = F.map_from_arrays(members, F.lit([1 << place for place in range(len(masked))]).cast("array<long>"))
     mask = F.coalesce(F.bit_or(bits[F.col("member")]), F.lit(0))
-    items = memberships.groupBy("item").agg(F.count("*").alias("size"), mask.alias("mask"))
+    items = materialize(memberships.groupBy("item").agg(F.count("*").alias("size"), mask.alias("mask")))
 
     narrow = memberships.where(~F.col("member").isin(masked))
     if len(widest) > len(masked):
@@ -42,20 +42,27 @@ def most_similar(
         overlaps = _count_overlaps(narrow.join(parts, "member", "left").fillna({"parts": 1}))
     else:
         overlaps = _count_overlaps(narrow.withColumn("parts", F.lit(1)))
-    overlaps = _both_ways(overlaps.where(F.col("shared") + len(masked) >= min_shared))
-    if len(masked) >= min_shared:
-        unseen = _linked_by_masks(items, places, min_shared).withColumn("shared", F.lit(0))
-        overlaps = overlaps.unionByName(unseen).groupBy("item", "other").agg(F.max("shared").alias("shared"))
-
-    scored = (
-        overlaps.join(_as_other(items), "other")
-        .join(items, "item")
-        .withColumn("shared", F.col("shared") + F.bit_count(_common_bits()))
-        .where(F.col("shared") >= min_shared)
-        .withColumn("similarity", F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared")))
-    )
-    ranked = top_per_group(scored, ["item"], [F.desc("similarity"), F.asc("other")], places)
-    return ranked.select("item", "place", "other", "shared", "similarity")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        ranked = top_per_group(pairs, ["item"], [F.desc("similarity"), F.asc("other")], places)
+        return ranked.select("item", "place", "other", "shared", "similarity")
+
+    promising = overlaps.where(F.col("shared") + len(masked) >= min_shared)
+    found = best(_both_ways(_scored(promising, items, min_shared)))
+    if len(masked) < min_shared:
+        return found
+    unseen = _scored(_linked_by_masks(items, places, min_shared).withColumn("shared", F.lit(0)), items, min_shared)
+    # A pair that was found both ways has its full count where its narrow members were counted too.
+    pairs = found.drop("place").unionByName(unseen).groupBy("item", "other")
+    return best(pairs.agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity")))
+
+
+def _scored(pairs: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+    """Add the wide members to each pair's `shared`, and give the pairs that share enough a `similarity`."""
+    shared = F.col("shared") + F.bit_count(_common_bits())
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
+    sized = pairs.join(_as_other(items), "other").join(items, "item").where(shared >= min_shared)
+    return sized.select("item", "other", shared.alias("shared"), similarity.alias("similarity"))
 
 
 def _count_overlaps(memberships: DataFrame) -> DataFrame:
@@ -109,4 +116,4 @@ def _as_other(items: DataFrame) -> DataFrame:
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     turned = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("item", "other"), turned)), "shared")
+    return pairs.select(F.inline(F.array(F.struct("item", "other"), turned)), "shared", "similarity")
