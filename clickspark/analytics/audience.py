@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions import sketches
 from clickspark.operators.events import customer_events, flatten
+from clickspark.operators.rows import spread
 from clickspark.sources.tables import AppendTable
 from clickspark.workspace import materialize
 
@@ -120,7 +121,7 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
         days.select(F.col("day").alias("first_date"), days.agg(F.max("day")).scalar().alias("last_date"))
         .select("first_date", later_days.alias("second_date"))
         .where(F.col("second_date") > F.col("first_date"))
-        .join(days.toDF("second_date", "second_sketch"), "second_date")
+        .join(spread(days, "day").toDF("second_date", "second_sketch"), "second_date")
         .join(days.toDF("first_date", "first_sketch"), "first_date")
     )
     sized = pairs.select(

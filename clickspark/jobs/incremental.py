@@ -86,6 +86,7 @@ class CustomerActivity:
             self._table.apply(self._combine(news.unionByName(stored)), load)
 
     def read(self) -> DataFrame:
+        """The current row of every customer."""
         return self._table.read().withColumn("last_address", F.col("last_view.address")).drop("last_view")
 
     @staticmethod

@@ -97,7 +97,7 @@ def replay_dead_letters(
     """Republish the dead letters that are valid after repair, under their original correlation id.
 
     Outcomes go to the ledger first and are published from there. A letter in the ledger is never
-    judged again, and a run that was cut short is finished by the next one.
+    looked at again, and a run that was cut short is finished by the next one.
     """
     pending = _not_yet_in(letters, ledger)
     if pending is not None:

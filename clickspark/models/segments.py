@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.operators.events import ADD_TO_CART, PAGE_VIEW, PLACED_ORDER, SEARCH, flatten, is_customer, is_type
-from clickspark.workspace import materialize_and_measure
+from clickspark.workspace import materialize
 
 _COUNTED_TYPES = {"views": PAGE_VIEW, "searches": SEARCH, "cart_adds": ADD_TO_CART, "orders": PLACED_ORDER}
 
@@ -18,23 +20,27 @@ def segment_customers(events: DataFrame, segments: int = 4, seed: int = 0) -> Da
 
     Counts are compared on a logarithmic scale, so that a few huge accounts do not get a segment each.
     """
-    by_customer = flatten(events).where(is_customer()).groupBy("customer_id")
-    customers, seen = materialize_and_measure(
-        by_customer.agg(*(F.count_if(is_type(kind)).alias(name) for name, kind in _COUNTED_TYPES.items())),
-        customers=F.count("*"),
-    )
-    if not seen["customers"]:
-        return customers.withColumn("segment", F.lit(0))
+    counts = (F.count_if(is_type(kind)).alias(name) for name, kind in _COUNTED_TYPES.items())
+    customers = materialize(flatten(events).where(is_customer()).groupBy("customer_id").agg(*counts))
 
     # Most customers have the same few small counts, so each iteration visits weighted points instead.
     point = [F.log1p(name) for name in _COUNTED_TYPES]
-    points = customers.groupBy(*_COUNTED_TYPES).count().withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, weightCol="count", maxIter=60, tol=2e-3, seed=seed).fit(points)
+    points = customers.groupBy(*_COUNTED_TYPES).count().withColumn("features", F.array(*point))
     distances = F.array(
         *(
             sum((axis - float(coordinate)) ** 2 for axis, coordinate in zip(point, centre, strict=True))
-            for centre in sorted(model.clusterCenters(), key=sum)
+            for centre in sorted(_centres(points, segments, seed), key=lambda centre: (sum(centre), *centre))
         )
     )
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return customers.withColumn("distances", distances).withColumn("segment", nearest.cast("int")).drop("distances")
+    measured = customers.withColumn("distances", distances.cast("array<double>"))
+    return measured.withColumn("segment", nearest.cast("int")).drop("distances")
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[Sequence[float]]:
+    """The k-means centres of weighted points, or the points themselves if there are no more than segments."""
+    first_points = points.select("features").take(segments + 1)
+    if len(first_points) <= segments:
+        return [row.features for row in first_points]
+    learner = KMeans(k=segments, weightCol="count", maxIter=60, tol=2e-3, seed=seed)
+    return learner.fit(points.withColumn("features", array_to_vector(F.col("features")))).clusterCenters()

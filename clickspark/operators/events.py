@@ -24,14 +24,17 @@ DEVICE = ("ip", "user_agent")
 
 
 def is_type(*types: str) -> Column:
+    """Whether an event has exactly one of these types."""
     return F.col("type").isin(*types)
 
 
 def is_customer() -> Column:
+    """Whether a flat event is not anonymous."""
     return F.col("customer_id").isNotNull()
 
 
 def is_page_view() -> Column:
+    """Whether a flat event is the view of a known page, and so has an `address`."""
     return is_type(PAGE_VIEW) & F.col("page").isNotNull()
 
 

@@ -13,6 +13,7 @@ STEPS_PER_CHECKPOINT = 10
 MAX_LINKS_PER_SHARD = 1_000_000
 
 _MIN_LINKS_PER_TASK = 20_000
+_MAX_BROADCAST_HUBS = 100_000
 
 _LOOP_SETTINGS = {
     # The links are partitioned once. Re-planning or broadcasting in every step would only undo that.
@@ -54,12 +55,9 @@ class Propagation:
             spark.conf.set(key, value)
 
         self._keys = ["source"]
-        hubs = table.groupBy("source").agg(F.ceil(F.count("*") / max_links_per_shard).alias("shards"))
-        hubs = hubs.where(F.col("shards") > 1)
-        if size["links"] > max_links_per_shard and not hubs.isEmpty():
-            # At most one link in `max_links_per_shard` can add a hub, which bounds the broadcast.
-            table = table.join(F.broadcast(hubs), "source", "left").fillna({"shards": 1})
-            table = table.withColumn("shard", F.pmod(F.xxhash64("target"), "shards"))
+        if size["links"] > max_links_per_shard:
+            table = _shard_hubs(table, max_links_per_shard)
+        if "shard" in table.columns:
             self._keys.append("shard")
         self._values = table.where(is_own_link()).select("source", "value", *self._if_sharded("shards"))
         self._links = table.drop("value").repartition(tasks, *self._keys).sortWithinPartitions(self._keys)
@@ -104,6 +102,16 @@ def is_own_link() -> Column:
     return F.isnull("weight")
 
 
+def _shard_hubs(links: DataFrame, max_links_per_shard: int) -> DataFrame:
+    """If any source has too many links for one task, add each source's `shards` and each link's `shard`."""
+    sources = links.groupBy("source").agg(F.ceil(F.count("*") / max_links_per_shard).alias("shards"))
+    hubs, found = materialize_and_measure(sources.where(F.col("shards") > 1), hubs=F.count("*"))
+    if not found["hubs"]:
+        return links
+    sharded = links.join(F.broadcast(hubs) if found["hubs"] <= _MAX_BROADCAST_HUBS else hubs, "source", "left")
+    return sharded.fillna({"shards": 1}).withColumn("shard", F.pmod(F.xxhash64("target"), "shards"))
+
+
 def linear_steps(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """Repeat: each node's value becomes its `own` constant plus the weighted sum of its sources' values."""
     new_value = F.sum(F.coalesce(F.col("weight") * F.col("value"), "own"))

@@ -39,6 +39,7 @@ class Playback:
         return (self._outputs / name).path
 
     def output_topic(self, name: str) -> FolderTopic:
+        """A new topic for one of the job's outputs."""
         return FolderTopic(self._spark, self.path(name))
 
     def topic(self, table: str, messages: DataFrame | None = None) -> FolderTopic:

@@ -43,6 +43,7 @@ def parsed_time(text: str) -> str:
 
 
 def hour_folder(time: str) -> str:
+    """The lake folder of a time."""
     return f"strftime({time}, 'year=%Y/month=%m/day=%d/hour=%H')"
 
 
@@ -52,6 +53,7 @@ def lower(text: str) -> str:
 
 
 def header(name: str) -> str:
+    """The text of the last header with that key."""
     return f"decode(list_filter(headers, lambda entry: entry.key = '{name}')[-1].value)"
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickspark.functions.times import HOUR, instant, period_start
 from clickspark.session import configure
+from clickspark.sources.files import Location
 from clickspark.sources.tables import as_struct
 
 # The levels of the folder path and their date patterns.
@@ -35,6 +36,8 @@ class Lake:
 
     def write(self, records: DataFrame, time: Column) -> None:
         """Add records to the folders of their `time`."""
+        if (Location(self.spark, self.path) / "_spark_metadata").exists():
+            raise ValueError(f"a stream writes {self.path}, and readers would not see files added beside it")
         self._set_up(self._arrange(records, time).write).mode("append").save()
 
     def stream_writer(self, records: DataFrame, time: Column) -> DataStreamWriter:

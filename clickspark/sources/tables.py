@@ -2,7 +2,8 @@
 
 Each load is a folder. It is written out of sight and then renamed into place, so readers see all of
 it or none. Like Spark's own checkpoints, this needs a file system with atomic renames, and a table
-has one writer at a time. Published folders are never changed or removed.
+has one writer at a time. Published folders are never changed or removed here; expiring old ones is left
+to the file system's retention rules.
 """
 
 from __future__ import annotations
@@ -43,9 +44,12 @@ class AppendTable:
         return {name[_DIGITS + 1 :]: self.folder / name for name in self.folder.names(f"{_NUMBER}-*")}
 
     def load_count(self) -> int:
-        return self.folder.count(f"{_NUMBER}-*")
+        """How many loads there have been, counting those that were expired since."""
+        names = self.folder.names(f"{_NUMBER}-*")
+        return int(names[-1][:_DIGITS]) + 1 if names else 0
 
     def has(self, load: str) -> bool:
+        """Whether a load of that name is in the table."""
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-': {load!r}")
         return self.folder.count(f"{_NUMBER}-{load}") > 0
@@ -105,9 +109,11 @@ class KeyedTable:
         self._sort_by, self._snapshot_every = sort_by, snapshot_every
 
     def is_new(self) -> bool:
+        """Whether no load was applied yet."""
         return not self._log.load_count()
 
     def has(self, load: str) -> bool:
+        """Whether a load of that name was applied."""
         return self._log.has(f"snapshot.{load}") or self._log.has(f"changes.{load}")
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:

@@ -106,10 +106,12 @@ class KafkaTopic:
         self._options = {"kafka.bootstrap.servers": brokers, **(options or {})}
 
     def read_options(self, from_latest: bool = False) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
         start = "latest" if from_latest else "earliest"
         return {"subscribe": self.name, "includeHeaders": "true", "startingOffsets": start, **self._options}
 
     def write_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
         return {"topic": self.name, "kafka.compression.type": "snappy", **self._options}
 
     def read(self) -> DataFrame:

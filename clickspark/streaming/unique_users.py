@@ -55,6 +55,7 @@ class CurrentDailyCounts:
         return start_batches(unique_users.changes_by_day(options.subscribe(changelog)), self._apply, options)
 
     def read(self) -> DataFrame:
+        """The days that have a count, each with the position and time of the message that set it."""
         return self._table.read().where(F.isnotnull("unique_users"))
 
     def _apply(self, changes: DataFrame, load: str) -> bool:

@@ -2,7 +2,7 @@
 
 Spark's session windows and stream joins give a result only after a watermark has passed, and drop
 what comes later. Here the stored table is the state instead: each batch is reduced, merged with the
-stored rows of its own customers, and written back as changes, so no event is ever too late.
+stored rows of its own customers and days, and written back as changes, so no event is ever too late.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickspark.analytics.sessions import SESSION_GAP
 from clickspark.functions.times import DAY, HOUR, micros, period_start, shifted
 from clickspark.operators.events import ADD_TO_CART, PLACED_ORDER, customer_events, is_type
-from clickspark.operators.rows import few_values, prune_to
+from clickspark.operators.rows import few_values
 from clickspark.operators.timeline import number_sessions, session_pieces
 from clickspark.sources.tables import AppendTable, KeyedTable
 from clickspark.streaming.runtime import StreamingJob, StreamOptions, start_batches
@@ -26,6 +26,8 @@ from clickspark.workspace import cached
 # A filter with more alternatives than this would prune little and plan slowly.
 _MAX_STRETCHES = 50
 
+Stretches = list[tuple[Column, Column]]
+
 
 class LiveSessions:
     """One row per customer session. Late events extend sessions and merge those that they bridge."""
@@ -43,28 +45,17 @@ class LiveSessions:
         return start_batches(activity, self._apply, options)
 
     def read(self) -> DataFrame:
+        """All sessions so far, those still open included."""
         return self._table.read()
 
-    def _apply(self, activity: DataFrame, load: str) -> bool:
+    def _apply(self, activity: DataFrame, load: str) -> None:
         measures = (F.count("*").alias("events"), F.count_if("order").alias("orders"))
         with cached(session_pieces(activity, ["customer_id"], "event_time", self._gap, *measures)) as news:
-            stored = self._table.read(matching=news.select("customer_id"), where=self._near(news))
+            stretches = [] if self._table.is_new() else _active_stretches(news, "piece", self._gap)
+            stored = self._table.read(news.select("customer_id"), _touches(stretches, "session_start", "session_end"))
             stored = stored.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
             parts = news.unionByName(stored, allowMissingColumns=True)
-            return self._table.apply(self._changes(number_sessions(parts, ["customer_id"], self._gap)), load)
-
-    def _near(self, news: DataFrame) -> Column | None:
-        """Whether a stored session comes close to a day with new events, so that older history stays unread."""
-        days = None if self._table.is_new() else few_values(news, F.unix_date(F.to_date("piece")))
-        firsts, lasts = (sorted(day for day in days or () if day + step not in days) for step in (-1, 1))
-        if not 0 < len(firsts) <= _MAX_STRETCHES:
-            return None
-        stretches = (
-            (F.col("session_end") >= F.timestamp_micros(F.lit(micros(first * DAY - self._gap))))
-            & (F.col("session_start") <= F.timestamp_micros(F.lit(micros((last + 1) * DAY + self._gap))))
-            for first, last in zip(firsts, lasts, strict=True)
-        )
-        return reduce(or_, stretches)
+            self._table.apply(self._changes(number_sessions(parts, ["customer_id"], self._gap)), load)
 
     @staticmethod
     def _changes(parts: DataFrame) -> DataFrame:
@@ -93,12 +84,12 @@ class AbandonedCarts:
 
     FIELDS = ("type", "event.customer_id", "event.timestamp", "event.product")
 
-    _ADDITION = ["customer_id", "product", "added_at"]
+    _ADDITION = ("customer_id", "product", "added_at")
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = HOUR):
         additions = "customer_id bigint, product bigint, added_at timestamp"
-        orders = "customer_id bigint, period timestamp, day date, last_inside timestamp, first_after timestamp"
-        self._open = KeyedTable(spark, f"{path}/open", additions, self._ADDITION)
+        orders = "customer_id bigint, period timestamp, last_inside timestamp, first_after timestamp"
+        self._open = KeyedTable(spark, f"{path}/open", additions, self._ADDITION, sort_by="added_at")
         self._orders = AppendTable(spark, f"{path}/orders", orders)
         self._patience = patience
 
@@ -109,43 +100,67 @@ class AbandonedCarts:
         return start_batches(activity, self._apply, options)
 
     def read(self) -> DataFrame:
+        """The additions that are unsettled now, the most recent ones included."""
         return self._open.read()
 
     def _apply(self, activity: DataFrame, load: str) -> None:
         with cached(activity):
             orders = activity.where(is_type(PLACED_ORDER))
             self._orders.append(self._order_periods(orders), load)
+            stretches = [] if self._open.is_new() else _active_stretches(activity, "event_time", 2 * self._patience)
             added = activity.where(is_type(ADD_TO_CART)).withColumnRenamed("event_time", "added_at")
-            listed = self._open.read(matching=orders.select("customer_id")).withColumn("listed", F.lit(True))
+            listed = self._open.read(orders.select("customer_id"), _touches(stretches, "added_at", "added_at"))
             candidates = (
                 added.select(*self._ADDITION, F.lit(False).alias("listed"))
-                .unionByName(listed)
+                .unionByName(listed.withColumn("listed", F.lit(True)))
                 .groupBy(*self._ADDITION)
                 .agg(F.max("listed").alias("listed"))
-                .withColumn("period", period_start(F.col("added_at"), self._patience))
-                .withColumn("day", F.to_date("period"))
             )
-            with cached(candidates):
-                self._open.apply(self._changes(candidates), load)
+            known_orders = self._orders.read().where(_touches(stretches, "period", "period"))
+            self._open.apply(self._changes(candidates, known_orders), load)
 
     def _order_periods(self, orders: DataFrame) -> DataFrame:
         time = F.col("event_time")
         own = period_start(time, self._patience)
         reach = orders.withColumn("period", F.explode(F.array(own, shifted(own, -self._patience))))
-        periods = reach.groupBy("customer_id", "period", F.to_date("period").alias("day")).agg(
+        periods = reach.groupBy("customer_id", "period").agg(
             F.max(F.when(F.col("period") == own, time)).alias("last_inside"),
             F.min(F.when(F.col("period") < own, time)).alias("first_after"),
         )
-        return periods.sortWithinPartitions("day")
+        return periods.sortWithinPartitions("period")
 
-    def _changes(self, candidates: DataFrame) -> DataFrame:
-        orders = (
-            prune_to(self._orders.read(), candidates, "day")
-            .groupBy("customer_id", "period")
-            .agg(F.max("last_inside").alias("last_inside"), F.min("first_after").alias("first_after"))
+    def _changes(self, candidates: DataFrame, orders: DataFrame) -> DataFrame:
+        """List the new additions that no order settles, and delete the listed ones that one does."""
+        periods = orders.groupBy("customer_id", "period").agg(
+            F.max("last_inside").alias("last_inside"), F.min("first_after").alias("first_after")
         )
         added_at = F.col("added_at")
         settled = (F.col("last_inside") >= added_at) | (F.col("first_after") <= shifted(added_at, self._patience))
-        judged = candidates.join(orders, ["customer_id", "period"], "left")
-        judged = judged.withColumn(KeyedTable.DELETED, F.coalesce(settled, F.lit(False)))
-        return judged.where(F.col(KeyedTable.DELETED) == F.col("listed"))
+        return (
+            candidates.withColumn("period", period_start(added_at, self._patience))
+            .join(periods, ["customer_id", "period"], "left")
+            .withColumn(KeyedTable.DELETED, F.coalesce(settled, F.lit(False)))
+            .where(F.col(KeyedTable.DELETED) == F.col("listed"))
+        )
+
+
+def _active_stretches(rows: DataFrame, time: str, margin: timedelta) -> Stretches:
+    """The runs of days on which a batch has rows, widened by `margin`; none if they are too many to list."""
+    days = set(few_values(rows, F.unix_date(F.to_date(time))) or ())
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+    if len(firsts) > _MAX_STRETCHES:
+        return []
+    return [
+        (_since_epoch(first * DAY - margin), _since_epoch((last + 1) * DAY + margin))
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
+
+
+def _touches(stretches: Stretches, first: str, last: str) -> Column:
+    """Whether a stored row may concern the batch. The scan skips the rest of the history by this filter."""
+    overlaps = [(F.col(last) >= start) & (F.col(first) <= end) for start, end in stretches]
+    return reduce(or_, overlaps) if overlaps else F.lit(True)
+
+
+def _since_epoch(span: timedelta) -> Column:
+    return F.timestamp_micros(F.lit(micros(span)))

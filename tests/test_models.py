@@ -41,6 +41,11 @@ def test_segments_are_tight_and_numbered_by_activity(events):
     assert list(means.sum(axis=1)) == sorted(means.sum(axis=1))
 
 
+def test_fewer_kinds_of_customers_than_segments_get_one_each(spark):
+    few = events_frame(spark, [event(customer_id=customer) for customer in (1, 1, 2, 3)])
+    assert rows(segment_customers(few), "customer_id", "segment") == [(1, 1), (2, 0), (3, 0)]
+
+
 def test_recommendations_beat_the_bestsellers(events, data_root):
     with connect(f"{data_root}/sf0.1") as database:
         touches = database.sql(f"""

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from clickspark import configure
+from clickspark.analytics.identity import stitch_anonymous
+from clickspark.analytics.sessions import sessionize
 from clickspark.operators import ingest
 from clickspark.operators.enrich import enrich
 from clickspark.operators.messages import encode_events, rewrite_values
 from clickspark.plans import named_queries
+from clickspark.schemas import ENRICHED_EVENT
 from clickspark.sources.captures import read_events, read_table
+from clickspark.workspace import materialize
 from tests.support import CATALOG, physical_plan
 
 QUERIES = named_queries()
@@ -73,3 +78,17 @@ def test_row_level_windows_cover_one_slice_of_a_key(spark, capture, name):
 
 def test_top_lists_are_cut_before_their_shuffle(spark, capture):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(QUERIES["top_pages_daily"](spark, capture)))
+
+
+@pytest.mark.parametrize("report", [sessionize, stitch_anonymous])
+def test_the_join_back_to_many_copies_of_one_event_is_split(spark, report):
+    session = configure(spark.newSession())
+    small_scale = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "autoBroadcastJoinThreshold": "-1"}
+    for key, value in (small_scale | {"adaptive.advisoryPartitionSizeInBytes": "1k"}).items():
+        session.conf.set(f"spark.sql.{key}", value)
+    details = "struct('' AS ip, '' AS user_agent, nullif(id % 2, 0) AS customer_id, '2024-12-30' AS timestamp) AS event"
+    copies = session.range(200_000, numPartitions=8).selectExpr("1L AS id", details).to(ENRICHED_EVENT.spark_type)
+    labelled = report(materialize(copies))
+    result = labelled.groupBy(labelled.columns).count()
+    assert [row["count"] for row in result.collect()] == [100_000]
+    assert "skew=true" in physical_plan(result)

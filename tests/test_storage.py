@@ -117,3 +117,10 @@ def test_only_scratch_folders_that_were_made_here_are_removed(spark, tmp_path):
     with Location(spark, str(tmp_path)).new_scratch_folder("own") as own, ScratchFolder(spark, str(tmp_path)):
         assert Path(own.path).is_dir()
     assert tmp_path.is_dir() and not Path(own.path).exists()
+
+
+def test_load_numbers_keep_rising_after_old_loads_have_expired(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/0000000041-last-survivor")
+    table = AppendTable(spark, str(tmp_path), "id long")
+    table.append(spark.range(1), "next")
+    assert (list(table.loads()), table.load_count()) == (["last-survivor", "next"], 43)

@@ -213,6 +213,8 @@ def test_an_archive_outlives_a_crash_and_a_new_schema_version(spark, tmp_path, o
     archived = archive.read_event_archive(lake, CATALOG[3])
     assert rows(archived, "id", "event.channel", "headers") == [(1, "web", entries), (2, "app", entries)]
     assert [header_pairs(row) for row in target.read().collect()] == [[("X-Error-Message", "bad_magic")]]
+    with pytest.raises(ValueError, match="a stream writes"):
+        lake.write(archived, archived["record_ts"])
 
 
 def test_a_running_archive_closes_its_files_every_two_minutes(spark, tmp_path, options, source):
