@@ -12,7 +12,7 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -301,10 +301,12 @@ def compact(
     target: str,
     schema_id: int = RAW_SCHEMA_ID,
     records_per_file: int = lake_jobs.COMPACT_RECORDS_PER_FILE,
+    days: str = "",
 ) -> None:
-    """Rewrite an archive of events as few large files per day."""
+    """Rewrite an archive of events, or only some comma-separated days, as few large files per day."""
     columns = archive.event_archive_columns(catalog.versions(schema_id)[-1])
-    lake_jobs.compact_lake(Lake(spark, lake), columns, target, records_per_file).orderBy("event_date").show()
+    chosen = [date.fromisoformat(day) for day in days.split(",") if day]
+    lake_jobs.compact_lake(Lake(spark, lake), columns, target, records_per_file, chosen).orderBy("event_date").show()
 
 
 @command

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,9 +61,13 @@ def merge_events(incoming: DataFrame, path: str) -> DataFrame:
 
 
 def compact_lake(
-    source: Lake, columns: T.StructType, path: str, records_per_file: int = COMPACT_RECORDS_PER_FILE
+    source: Lake,
+    columns: T.StructType,
+    path: str,
+    records_per_file: int = COMPACT_RECORDS_PER_FILE,
+    days: Sequence[date] = (),
 ) -> DataFrame:
-    """Rewrite an hourly lake as the fewest possible Parquet files per day, in a new folder.
+    """Rewrite an hourly lake, or some of its `days`, as the fewest possible Parquet files per day, in a new folder.
 
     The result appears at `path` only after its record counts were checked against the source, which
     is left as it is. Returns the `records`, `source_folders` and `source_files` of each date.
@@ -74,6 +81,8 @@ def compact_lake(
         F.concat_ws("-", "year", "month", "day").try_cast("date").alias("event_date"),
         F.xxhash64("_metadata.file_path").alias("source_file"),
     )
+    if days:
+        records = records.where(F.col("event_date").isin(*days))
     files, totals = materialize_and_measure(
         records.groupBy("event_date", "folder", "source_file").agg(F.count("*").alias("records")),
         records=F.coalesce(F.sum("records"), F.lit(0)),

@@ -46,11 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. Every reader in `clickspark.sources` calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    preferred = dict(PREFERRED_SETTINGS)
-    if is_single_machine(spark):
-        # Stateful streams never coalesce partitions, and 200 state stores would swamp one machine.
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in preferred.items():
+    for key, value in {**PREFERRED_SETTINGS, "spark.sql.shuffle.partitions": _shuffle_partitions(spark)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -64,3 +60,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """Spark's fixed 200 would leave a large cluster idle, and swamp one machine with state stores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(200, 3 * cores)

@@ -106,6 +106,15 @@ def test_compaction_makes_the_fewest_files_of_the_same_records(spark, tmp_path,
         lake_jobs.compact_lake(hourly_lake, ENRICHED_EVENT.spark_type, f"{tmp_path}/daily")
 
 
+def test_compacting_one_day_opens_no_other(tmp_path, hourly_lake):
+    # Files that must not be opened are deliberately ruined.
+    for file in tmp_path.glob("hourly/*/*/day=30/*/*.avro"):
+        file.write_text("not Avro")
+    day = at(days=1).date()
+    report = lake_jobs.compact_lake(hourly_lake, ENRICHED_EVENT.spark_type, f"{tmp_path}/daily", days=[day])
+    assert rows(report) == [(day, 1, 1, 1)]
+
+
 def test_a_compaction_that_lost_records_is_not_published(tmp_path, hourly_lake, monkeypatch):
     deal = lake_jobs._deal_to_files
     monkeypatch.setattr(lake_jobs, "_deal_to_files", lambda *arguments: deal(*arguments).where("id <> 77"))

@@ -47,7 +47,7 @@ def test_a_named_query_is_listed_and_written(run, count, data_root, capsys):
 def test_the_flow_and_the_jobs_that_read_its_outputs(spark, tmp_path, run, count, inbox):
     run(f"flow {inbox} --topics @topics --lakes @lakes --checkpoint @flow --drain")
     run("current-counts --source @topics/clickstream.unique.users --table @counts --checkpoint @follow --drain")
-    run("compact --lake @lakes/raw --target @daily")
+    run("compact --lake @lakes/raw --target @daily --days 2024-12-30,2024-12-31")
     run("extract --lake @lakes/raw --start 2024-12-30T13:00+01:00 --end 2024-12-31 --output @range")
     counts = CurrentDailyCounts(spark, f"{tmp_path}/counts").read()
     assert rows(counts, "day_key", "unique_users") == [("2024-12-30", 2)]

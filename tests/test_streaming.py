@@ -193,6 +193,18 @@ def test_orders_settle_additions_whichever_is_delivered_first(spark, tmp_path, o
     assert after("add_to_cart", at(minutes=10), at(minutes=70), *outside) == outside
 
 
+def test_stored_rows_just_across_midnight_are_not_pruned_away(spark, tmp_path, options, events):
+    sessions, carts = LiveSessions(spark, f"{tmp_path}/sessions"), AbandonedCarts(spark, f"{tmp_path}/carts")
+    before, after = at(hours=11, minutes=45), at(hours=12, minutes=15)
+    steps = [("add_to_cart", before), ("placed_order", after)]
+    for batch in (steps, steps[::-1]):
+        arrive(events, *(event(1, *step, customer_id=customer, product=9) for customer, step in enumerate(batch)))
+        sessions.follow(events.stream(), options.child("sessions")).wait()
+        carts.follow(events.stream(), options.child("carts")).wait()
+    assert rows(sessions.read()) == [(customer, before, after, 2, 1) for customer in (0, 1)]
+    assert rows(carts.read()) == []
+
+
 def test_a_product_outside_the_ranking_keeps_its_count(spark, tmp_path, options, source):
     rankings = monitors.trending_table(spark, f"{tmp_path}/rankings")
     for products in ([1, 1, 1, 2, 2, 3, 3, 3, 3], [2, 2, 4]):
