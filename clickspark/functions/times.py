@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # A date, alone or followed by a time of day with an optional fraction and an optional zone.
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
@@ -39,10 +38,14 @@ def interval_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same moment in UTC. A naive value already means UTC, whatever the machine's own zone is."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal. A naive value means UTC, whatever the machine's own zone is."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit(micros(aware - _EPOCH)))
+    """A timestamp literal."""
+    return F.timestamp_micros(F.lit(micros(in_utc(moment) - EPOCH)))
 
 
 def shifted(time: Column, span: timedelta) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from clickspark.operators.timeline import with_running_total
 from clickspark.schemas import ENRICHED_EVENT, RAW_EVENT
 from clickspark.session import configure
 from clickspark.sources.files import Location
-from clickspark.sources.lake import Lake
+from clickspark.sources.lake import Lake, folder_date
 from clickspark.workspace import cached, materialize, materialize_and_measure
 
 COMPACT_RECORDS_PER_FILE = 1_000_000
@@ -65,7 +65,7 @@ def compact_lake(
     columns: T.StructType,
     path: str,
     records_per_file: int = COMPACT_RECORDS_PER_FILE,
-    days: Sequence[date] = (),
+    days: Collection[date] | None = None,
 ) -> DataFrame:
     """Rewrite an hourly lake, or some of its `days`, as the fewest possible Parquet files per day, in a new folder.
 
@@ -75,14 +75,12 @@ def compact_lake(
     spark, target = source.spark, Location(source.spark, path)
     if target.exists():
         raise FileExistsError(path)
-    records = source.read(columns).select(
+    records = source.read(columns, days).select(
         *columns.names,
         "folder",
-        F.concat_ws("-", "year", "month", "day").try_cast("date").alias("event_date"),
+        folder_date().alias("event_date"),
         F.xxhash64("_metadata.file_path").alias("source_file"),
     )
-    if days:
-        records = records.where(F.col("event_date").isin(*days))
     files, totals = materialize_and_measure(
         records.groupBy("event_date", "folder", "source_file").agg(F.count("*").alias("records")),
         records=F.coalesce(F.sum("records"), F.lit(0)),

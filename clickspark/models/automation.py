@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.times import micros_between
-from clickspark.operators.events import DEVICE, PAGE_VIEW, distinct_events, flatten, is_customer, is_type
+from clickspark.operators.events import DEVICE, PAGE_VIEW, distinct_events, flatten, is_customer, is_page_view, is_type
 from clickspark.operators.timeline import time_slices, with_successor
 from clickspark.workspace import materialize, materialize_and_measure
 
@@ -59,37 +59,39 @@ def score_devices(events: DataFrame) -> DataFrame:
 
 def _measure_devices(events: DataFrame) -> DataFrame:
     """One row per device with its number of distinct `events` and the raw value of each signal."""
+    # Devices and pages go through the shuffles as hashes; a collision could only blur a score.
+    flat = flatten(events).withColumn("device", F.xxhash64(*DEVICE))
     rows = materialize(
         distinct_events(
-            flatten(events),
-            *DEVICE,
+            flat,
+            "device",
             "event_time",
-            "address",
-            is_customer().alias("signed_in"),
+            F.when(is_page_view(), F.xxhash64("address")).alias("page"),
             is_type(PAGE_VIEW).alias("view"),
             F.isnull("referrer").alias("unreferred"),
         ).drop("id")
     )
-    habits = rows.groupBy(*DEVICE).agg(
+    habits = rows.groupBy("device").agg(
         F.count("*").alias("events"),
-        F.bool_or("signed_in").alias("signed_in"),
         (F.count_if("view") / F.count("*")).alias("only_views"),
         (F.count_if("unreferred") / F.count("*")).alias("no_referrers"),
     )
 
-    visits = rows.where(F.isnotnull("address")).groupBy(*DEVICE, "address").agg(F.count("*").alias("views"))
-    audiences = visits.groupBy("address").agg(F.count("views").alias("audience"))
+    visits = rows.where(F.isnotnull("page")).groupBy("device", "page").agg(F.count("*").alias("views"))
+    audiences = visits.groupBy("page").agg(F.count("*").alias("audience"))
     pages = (
-        visits.join(audiences, "address")
-        .groupBy(*DEVICE)
+        visits.join(audiences, "page")
+        .groupBy("device")
         .agg((F.count("*") / F.sum("views")).alias("no_revisits"), F.avg(-F.log("audience")).alias("obscure_pages"))
     )
 
-    times = rows.where(F.isnotnull("event_time")).select(*DEVICE, "event_time").distinct()
-    moments = with_successor(time_slices(times, DEVICE, ["event_time"]), DEVICE, ["event_time"])
+    times = rows.where(F.isnotnull("event_time")).select("device", "event_time").distinct()
+    moments = with_successor(time_slices(times, ["device"], ["event_time"]), ["device"], ["event_time"])
     pause = F.log(micros_between(F.col("event_time"), F.col("next.event_time")))
-    pace = moments.groupBy(*DEVICE).agg((-F.stddev(pause)).alias("steady_pace"), (-F.avg(pause)).alias("fast_pace"))
-    return habits.join(pages, list(DEVICE), "left").join(pace, list(DEVICE), "left")
+    pace = moments.groupBy("device").agg((-F.stddev(pause)).alias("steady_pace"), (-F.avg(pause)).alias("fast_pace"))
+
+    devices = flat.groupBy("device", *DEVICE).agg(F.bool_or(is_customer()).alias("signed_in"))
+    return devices.join(habits, "device").join(pages, "device", "left").join(pace, "device", "left")
 
 
 def _if_trusted(value: Column) -> Column:

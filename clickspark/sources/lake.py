@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickspark.functions.times import HOUR, instant, period_start
+from clickspark.functions.times import EPOCH, HOUR, in_utc, instant, period_start
 from clickspark.session import configure
 from clickspark.sources.files import Location
 from clickspark.sources.tables import as_struct
@@ -36,7 +37,7 @@ class Lake:
 
     def write(self, records: DataFrame, time: Column) -> None:
         """Add records to the folders of their `time`."""
-        if (Location(self.spark, self.path) / "_spark_metadata").exists():
+        if self._is_streamed():
             raise ValueError(f"a stream writes {self.path}, and readers would not see files added beside it")
         self._set_up(self._arrange(records, time).write).mode("append").save()
 
@@ -44,24 +45,40 @@ class Lake:
         """Spark's file sink for a stream of records. Its commit log shows readers each record once."""
         return self._set_up(self._arrange(records, time).writeStream)
 
-    def read(self, columns: str | T.StructType) -> DataFrame:
-        """All records with these declared columns, the folder levels, and the whole path as `folder`."""
+    def read(self, columns: str | T.StructType, days: Collection[date] | None = None) -> DataFrame:
+        """The records with these declared columns, the folder levels, and the whole path as `folder`.
+
+        With `days`, the folders of other days are not even listed.
+        """
         levels = [T.StructField(level, T.StringType()) for level in FOLDER_LEVELS]
-        declared = T.StructType([*as_struct(columns).fields, *levels])
-        records = configure(self.spark).read.load(self.path, _SPARK_FORMATS[self.file_format], declared)
+        reader = configure(self.spark).read.format(_SPARK_FORMATS[self.file_format])
+        reader = reader.schema(T.StructType([*as_struct(columns).fields, *levels]))
+        if days is None:
+            records = reader.load(self.path)
+        elif self._is_streamed():
+            # Only the commit log knows which files count, and it is consulted only through the root.
+            records = reader.load(self.path).where(folder_date().isin(*days))
+        else:
+            root = Location(self.spark, self.path)
+            folders = (root / f"year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in set(days))
+            records = reader.load([folder.path for folder in folders if folder.exists()], basePath=self.path)
         path = F.format_string("/".join(f"{level}=%s" for level in FOLDER_LEVELS), *FOLDER_LEVELS)
         return records.withColumn("folder", F.when(F.col("year").isNotNull(), path))
 
     def read_range(self, columns: str | T.StructType, time: Column, start: datetime, end: datetime) -> DataFrame:
         """The records whose `time` lies from `start` up to `end`. Other folders are not opened."""
-        pattern = "".join(FOLDER_LEVELS.values())
         first, last = (
-            F.date_format(period_start(instant(moment), self.folder_width), pattern)
-            for moment in (start, end - timedelta(microseconds=1))
+            moment - (moment - EPOCH) % self.folder_width
+            for moment in (in_utc(start), in_utc(end) - timedelta(microseconds=1))
         )
-        near = self.read(columns).where(F.concat(*FOLDER_LEVELS).between(first, last))
+        days = [date.fromordinal(number) for number in range(first.toordinal(), last.toordinal() + 1)]
+        hours = (f"{moment.year:04}{moment:%m%d%H}" for moment in (first, last))
+        near = self.read(columns, days).where(F.concat(*FOLDER_LEVELS).between(*hours))
         return near.where((time >= instant(start)) & (time < instant(end)))
 
+    def _is_streamed(self) -> bool:
+        return (Location(self.spark, self.path) / "_spark_metadata").exists()
+
     def _arrange(self, records: DataFrame, time: Column) -> DataFrame:
         # Rebalancing gathers each folder's records, which keeps files full, but splits a hot folder.
         gathered = records.withColumn("folder_start", period_start(time, self.folder_width))
@@ -71,3 +88,8 @@ class Lake:
     def _set_up(self, writer):
         writer = writer.format(_SPARK_FORMATS[self.file_format]).partitionBy(*FOLDER_LEVELS)
         return writer.options(path=self.path, maxRecordsPerFile=self.records_per_file)
+
+
+def folder_date() -> Column:
+    """The date of the folder that a record was read from; null for the folder of records without a time."""
+    return F.concat_ws("-", "year", "month", "day").try_cast("date")

@@ -14,6 +14,7 @@ from clickspark.sources import topics
 from clickspark.sources.files import Location, ScratchFolder
 from clickspark.sources.lake import Lake
 from clickspark.sources.tables import AppendTable, KeyedTable
+from clickspark.streaming.runtime import StreamOptions, start_batches
 from clickspark.workspace import materialize, shared_folder
 from tests.support import at, event, events_frame, frame, message, messages_frame, rows
 
@@ -31,6 +32,15 @@ def test_a_load_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert (rows(table.read()), rows(table.read("a-b"))) == ([(0,), (1,)], [(1,)])
 
 
+def test_a_draft_that_a_crash_left_behind_is_invisible(spark, tmp_path):
+    spark.range(5, 9).write.parquet(f"{tmp_path}/table/_staging/load-abandoned")
+    table, streamed = AppendTable(spark, f"{tmp_path}/table", "id long"), []
+    table.append(spark.range(1), "whole")
+    options = StreamOptions(f"{tmp_path}/checkpoint", drain=True)
+    start_batches(table.stream(), lambda batch, _: streamed.extend(rows(batch)), options).wait()
+    assert rows(table.read()) == streamed == [(0,)]
+
+
 def test_a_load_name_cannot_leave_its_table(spark, tmp_path):
     with pytest.raises(ValueError, match="may hold only"):
         AppendTable(spark, str(tmp_path), "id long").append(spark.range(1), "../elsewhere")
@@ -101,6 +111,14 @@ def test_a_range_read_opens_no_other_folder(spark, tmp_path, hours):
     assert rows(lake.read_range(COLUMNS, event_time(), at(minutes=90), at(minutes=360)), "id") == [(90,), (359,)]
 
 
+def test_other_days_are_not_even_listed(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.write(events_frame(spark, [event(time=at(days=n)) for n in range(3)]), event_time())
+    assert len(lake.read(COLUMNS, [at(days=2).date(), at(days=9).date()]).inputFiles()) == 1
+    for start, end in [(at(days=8), at(days=9)), (at(days=2), at())]:
+        assert rows(lake.read_range(COLUMNS, event_time(), start, end)) == []
+
+
 def test_intermediate_results_live_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert rows(stored) == [(0,), (1,), (2,)]
