@@ -46,7 +46,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     def steps(condition: Column) -> DataFrame:
         return customer_events(events, only=condition).withColumn("event_date", F.to_date(time))
 
-    bounds = (
+    bounds = materialize(
         steps((is_type(PAGE_VIEW) & F.isnotnull("product")) | is_type(PLACED_ORDER))
         .groupBy(visit)
         .agg(
@@ -55,7 +55,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("first_view"))
     )
-    additions = steps(is_type(ADD_TO_CART)).select(*visit, "event_time")
+    additions = steps(is_type(ADD_TO_CART)).select(*visit, "event_time").distinct()
     carted = (
         additions.join(bounds, visit)
         .where(time >= F.col("first_view"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.times import DAY, micros
 from clickspark.operators.components import connected_components
 from clickspark.operators.events import DEVICE, flatten, is_customer
-from clickspark.operators.rows import having
+from clickspark.operators.rows import having, join_totals
 from clickspark.operators.timeline import time_slices, with_nearest_mark
 from clickspark.workspace import materialize
 
@@ -39,7 +39,7 @@ def identity_clusters(events: DataFrame) -> DataFrame:
 
     # Tying a device's customers to one of them connects them all, with one edge each instead of all pairs.
     owners = uses.where(F.isnotnull("device")).groupBy("device").agg(F.min("customer_id").alias("owner"))
-    owned = materialize(uses.join(owners, "device", "left").drop("device"))
+    owned = materialize(join_totals(uses, owners, ["device"], "left").drop("device"))
     ties = owned.where(F.col("customer_id") != F.col("owner")).toDF("a", "b").distinct()
     components = connected_components(ties).withColumnRenamed("node", "customer_id")
 
@@ -51,4 +51,4 @@ def identity_clusters(events: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_customers"),
         F.sum("devices").alias("cluster_devices"),
     )
-    return placed.join(clusters, "component").drop("component", "devices")
+    return join_totals(placed, clusters, ["component"]).drop("component", "devices")

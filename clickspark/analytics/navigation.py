@@ -18,7 +18,7 @@ from clickspark.operators.events import (
     is_page_view,
     is_type,
 )
-from clickspark.operators.rows import having, top_per_group, with_share
+from clickspark.operators.rows import having, join_totals, top_per_group, with_share
 from clickspark.operators.timeline import time_slices, with_successor
 from clickspark.workspace import materialize
 
@@ -77,7 +77,7 @@ def order_probability(events: DataFrame, steps: int = 20) -> DataFrame:
         )
     )
     pages = outcomes.groupBy("target").agg(F.sum("times").alias("views"), F.sum("orders").alias("orders"))
-    links = outcomes.where(F.isnotnull("source")).join(pages, "target")
+    links = join_totals(outcomes.where(F.isnotnull("source")), pages, ["target"])
     chances = propagation.linear_steps(
         links.withColumn("weight", F.col("times") / F.col("views")),
         pages.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.times import micros_between
 from clickspark.operators.events import DEVICE, PAGE_VIEW, distinct_events, flatten, is_customer, is_page_view, is_type
+from clickspark.operators.rows import join_totals
 from clickspark.operators.timeline import time_slices, with_successor
 from clickspark.workspace import materialize, materialize_and_measure
 
@@ -80,7 +81,7 @@ def _measure_devices(events: DataFrame) -> DataFrame:
     visits = rows.where(F.isnotnull("page")).groupBy("device", "page").agg(F.count("*").alias("views"))
     audiences = visits.groupBy("page").agg(F.count("*").alias("audience"))
     pages = (
-        visits.join(audiences, "page")
+        join_totals(visits, audiences, ["page"])
         .groupBy("device")
         .agg((F.count("*") / F.sum("views")).alias("no_revisits"), F.avg(-F.log("audience")).alias("obscure_pages"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickspark.analytics.commerce import searches
 from clickspark.operators.events import DEVICE, SEARCH, SEARCH_CLICK, is_type
-from clickspark.operators.rows import top_per_group
+from clickspark.operators.rows import join_totals, top_per_group
 from clickspark.workspace import materialize, materialize_and_measure
 
 # A term needs clicks from this many devices before they outweigh its wording.
@@ -52,7 +52,7 @@ def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
     )
     most_used = F.min(F.struct(-(F.col("searches") + F.col("clicks")), "term"))["term"]
     names = placed.groupBy("label").agg(most_used.alias("intent"), F.count("*").alias("intent_terms"))
-    return placed.join(names, "label", "left").select(
+    return join_totals(placed, names, ["label"], "left").select(
         "term",
         F.coalesce("intent", "term").alias("intent"),
         F.coalesce("intent_terms", F.lit(1)).alias("intent_terms"),
@@ -65,7 +65,7 @@ def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
 def _propagate(clicks: DataFrame, total_weight: float, passes: int) -> DataFrame:
     """Each clicked term with its `term_weight` and `label`. At first the label is its favourite product."""
     reach = clicks.groupBy("product").agg(F.sum("weight").alias("product_weight"))
-    links = materialize(clicks.select("term", "product", "weight").join(reach, "product"))
+    links = materialize(join_totals(clicks.select("term", "product", "weight"), reach, ["product"]))
     favourite = F.max(F.struct("weight", "product_weight", "product"))["product"]
     terms = materialize(links.groupBy("term").agg(F.sum("weight").alias("term_weight"), favourite.alias("label")))
     for _ in range(passes):
@@ -87,12 +87,13 @@ def _relabel(terms: DataFrame, links: DataFrame, total_weight: float) -> DataFra
     surplus = F.col("votes") - F.col("term_weight") * by_others("volume", "term_weight") / total_weight
     # All terms move at once, so two of them would swap labels if the larger could join the smaller.
     allowed = F.struct("volume", "label") >= F.struct("term_weight", "old_label")
-    return (
-        labelled.withColumnRenamed("label", "old_label")
-        .join(leading, "product")
+    ballots = (
+        join_totals(labelled.withColumnRenamed("label", "old_label"), leading, ["product"])
         .groupBy("term", "term_weight", "old_label", "label")
         .agg(votes.alias("votes"))
-        .join(volumes, "label")
+    )
+    return (
+        join_totals(ballots, volumes, ["label"])
         .groupBy("term", "term_weight")
         .agg(F.max(F.struct(allowed, F.round(surplus, 9), "label"))["label"].alias("label"))
     )
@@ -107,5 +108,5 @@ def _follow_words(terms: DataFrame, known: DataFrame) -> DataFrame:
     words = uses.groupBy("word").agg(
         leading["label"].alias("label"), (leading["uses"] / (F.sum("uses") + MIN_CLICKERS)).alias("share")
     )
-    telling = terms.select("term", word).join(words.where(F.col("share") > MIN_WORD_SHARE), "word")
+    telling = join_totals(terms.select("term", word), words.where(F.col("share") > MIN_WORD_SHARE), ["word"])
     return telling.groupBy("term").agg(F.max(F.struct("share", "label"))["label"].alias("word_label"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickspark.operators.rows import join_totals
 from clickspark.workspace import materialize, materialize_and_measure
 
 EDGES_PER_CHUNK = 1_000_000
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     components = levels.pop()
     for level in reversed(levels):
         merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        resolved = level.join(merged, "component", "left")
+        resolved = join_totals(level, merged, ["component"], "left")
         components = resolved.select("node", F.coalesce("merged_into", "component").alias("component"))
     return components
 

@@ -41,6 +41,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by their keys in such a way that a hot key can be split across tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate that is
+    already partitioned by the keys would get none. Dealing out its few rows first is a small price.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
+
+
 def with_share(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `share`: the row's part of the total amount of its group, or of all rows.
 
@@ -51,7 +60,7 @@ def with_share(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> Data
     totals = rows.groupBy(*within).agg(F.sum(amount).alias("total"))
     if not within:
         return rows.withColumn("share", F.col(amount) / totals.scalar())
-    return rows.join(totals, list(within)).withColumn("share", F.col(amount) / F.col("total")).drop("total")
+    return join_totals(rows, totals, within).withColumn("share", F.col(amount) / F.col("total")).drop("total")
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

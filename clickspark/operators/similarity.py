@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickspark.operators.rows import top_per_group
+from clickspark.operators.rows import join_totals, top_per_group
 from clickspark.workspace import materialize
 
 WIDE_ABOVE = 256
@@ -39,7 +39,7 @@ def most_similar(
     narrow = memberships.where(~F.col("member").isin(masked))
     if len(widest) > len(masked):
         parts = wide.select("member", F.ceil(F.col("items") / wide_above).alias("parts"))
-        overlaps = _count_overlaps(narrow.join(parts, "member", "left").fillna({"parts": 1}))
+        overlaps = _count_overlaps(join_totals(narrow, parts, ["member"], "left").fillna({"parts": 1}))
     else:
         overlaps = _count_overlaps(narrow.withColumn("parts", F.lit(1)))
 

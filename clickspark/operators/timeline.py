@@ -41,7 +41,7 @@ def time_slices(
 
     A burst or a stuck clock can put much of the data into one period of one key. To find such periods,
     a hash marks one in `rows_per_landmark` places of the order as a landmark. A period that has more of
-    them than one task's share is cut at them, into at most 256 parts.
+    them than one task's share is cut at them, into at most 256 parts. Every row is kept either way.
     """
     sliced = rows.withColumn("slice", F.unix_micros(period_start(F.col(order[0]), width)))
     period, place = [*keys, "slice"], F.struct(*order)

@@ -1,4 +1,13 @@
-"""A capture: a folder with one Parquet table for each stage of the clickstream."""
+"""A capture: a folder with one Parquet table, `<name>.parquet`, for each stage of the clickstream.
+
+- `schema_versions`: the registered Avro schemas.
+- `collect_requests`: the requests to the collector, each meant to hold a JSON array of events.
+- `event_lines`: the lines of exported JSON-lines event files.
+- `raw_messages`, `enriched_messages`: the framed Avro events before and after enrichment.
+- `invalid_messages`: the dead letters, as JSON with the error in a header.
+- `unique_user_messages`: the changelog of daily customer counts.
+- `latest_events`: the enriched events, decoded.
+"""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickspark.operators.rows import join_totals
 from clickspark.session import configure
 from clickspark.sources.files import Location
 
@@ -127,7 +128,7 @@ class KeyedTable:
         if where is not None:
             versions = versions.where(where)
         if matching is not None:
-            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
+            versions = join_totals(versions, matching.distinct(), matching.columns, "left_semi")
         return self._current(versions) if len(loads) > 1 else versions.select(self._names)
 
     def apply(self, changes: DataFrame, load: str) -> bool:

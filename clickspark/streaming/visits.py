@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickspark.analytics.sessions import SESSION_GAP
 from clickspark.functions.times import DAY, HOUR, micros, period_start, shifted
 from clickspark.operators.events import ADD_TO_CART, PLACED_ORDER, customer_events, is_type
-from clickspark.operators.rows import few_values
+from clickspark.operators.rows import few_values, join_totals
 from clickspark.operators.timeline import number_sessions, session_pieces
 from clickspark.sources.tables import AppendTable, KeyedTable
 from clickspark.streaming.runtime import StreamingJob, StreamOptions, start_batches
@@ -136,9 +136,9 @@ class AbandonedCarts:
         )
         added_at = F.col("added_at")
         settled = (F.col("last_inside") >= added_at) | (F.col("first_after") <= shifted(added_at, self._patience))
+        placed = candidates.withColumn("period", period_start(added_at, self._patience))
         return (
-            candidates.withColumn("period", period_start(added_at, self._patience))
-            .join(periods, ["customer_id", "period"], "left")
+            join_totals(placed, periods, ["customer_id", "period"], "left")
             .withColumn(KeyedTable.DELETED, F.coalesce(settled, F.lit(False)))
             .where(F.col(KeyedTable.DELETED) == F.col("listed"))
         )

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickspark import configure
 from clickspark.analytics.identity import stitch_anonymous
@@ -10,6 +12,7 @@ from clickspark.analytics.sessions import sessionize
 from clickspark.operators import ingest
 from clickspark.operators.enrich import enrich
 from clickspark.operators.messages import encode_events, rewrite_values
+from clickspark.operators.rows import join_totals
 from clickspark.plans import named_queries
 from clickspark.schemas import ENRICHED_EVENT
 from clickspark.sources.captures import read_events, read_table
@@ -80,12 +83,27 @@ def test_top_lists_are_cut_before_their_shuffle(spark, capture):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(QUERIES["top_pages_daily"](spark, capture)))
 
 
+@pytest.fixture
+def session(spark):
+    """A session in which small tables are planned like huge ones."""
+    scaled = configure(spark.newSession())
+    scaled.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    scaled.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return scaled
+
+
+@pytest.mark.parametrize(("join", "split"), [(join_totals, True), (DataFrame.join, False)])
+def test_a_hot_key_is_split_only_by_the_join_made_for_totals(session, join, split):
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 100 = 0, id, 0) AS key")
+    totals = rows.groupBy("key").agg(F.count("*").alias("total"))
+    result = join(rows, totals, ["key"]).agg(F.max(F.col("id") + F.col("total")))
+    assert result.collect()[0][0] == 99_999 + 99_001
+    assert ("skew=true" in physical_plan(result)) == split
+
+
 @pytest.mark.parametrize("report", [sessionize, stitch_anonymous])
-def test_the_join_back_to_many_copies_of_one_event_is_split(spark, report):
-    session = configure(spark.newSession())
-    small_scale = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "autoBroadcastJoinThreshold": "-1"}
-    for key, value in (small_scale | {"adaptive.advisoryPartitionSizeInBytes": "1k"}).items():
-        session.conf.set(f"spark.sql.{key}", value)
+def test_the_join_back_to_many_copies_of_one_event_is_split(session, report):
     details = "struct('' AS ip, '' AS user_agent, nullif(id % 2, 0) AS customer_id, '2024-12-30' AS timestamp) AS event"
     copies = session.range(200_000, numPartitions=8).selectExpr("1L AS id", details).to(ENRICHED_EVENT.spark_type)
     labelled = report(materialize(copies))
