@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     # Lake files are small: writing them is bound by their number, and a task should read many at once.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Validating a wide schema can generate a method that is too large for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Exact distinct state outgrows the heap; RocksDB keeps it on disk and uploads only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
