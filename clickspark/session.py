@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Validating a wide schema can generate a method that is too large for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ten thousand long texts in one Arrow batch would cost a Python worker gigabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Exact distinct state outgrows the heap; RocksDB keeps it on disk and uploads only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -113,6 +113,9 @@ class ScratchFolder(Location):
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
         system, path = self._hadoop()
         # Only folders that this application created are registered, so nothing else can be removed.
         if system.cancelDeleteOnExit(path):

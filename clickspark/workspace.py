@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,16 +14,23 @@ from clickspark.session import is_single_machine
 from clickspark.sources.files import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_FOLDER_VARIABLE = "CLICKSPARK_SCRATCH_DIR"
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that the cluster names for checkpoints, which every executor can reach."""
+    """The folder that the cluster names for checkpoints, which every executor can reach.
+
+    A single machine may leave it unset, and then uses `$CLICKSPARK_SCRATCH_DIR` or else its warehouse.
+    """
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="clickspark-")
-        spark.sparkContext.setCheckpointDir(path)
+        path = os.environ.get(SINGLE_MACHINE_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return Location(spark, path)
 
 
@@ -41,12 +49,16 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     """Compute `rows` once and return them without their lineage, optionally in another session.
 
     They are written as a Parquet table, so later steps read only the columns they need, and the
-    planner chooses joins by the table's real size instead of an estimate.
+    planner chooses joins by the table's real size instead of an estimate. Nothing can need the step's
+    shuffle files after that, so they go at once. The table stays until `release` or the application's end.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step").path
-    rows.write.mode("append").parquet(path)
-    return (read_in or spark).read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.mode("append").parquet(folder.path)
+    table = (read_in or spark).read.schema(rows.schema).parquet(folder.path)
+    _step_folders[table] = folder
+    return table
 
 
 def materialize_and_measure(
@@ -58,6 +70,13 @@ def materialize_and_measure(
     return materialize(observed, read_in), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if folder := _step_folders.pop(table, None):
+            folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for one block. Their lineage stays, so lost parts are rebuilt."""
@@ -66,3 +85,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for one block, unless the session has a value of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -12,11 +12,12 @@ from clickspark import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     # PySpark hands timestamps to Python in the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
