@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.mode("append").parquet(folder.path)
     table = (read_in or spark).read.schema(rows.schema).parquet(folder.path)
     _step_folders[table] = folder
@@ -88,7 +88,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a setting for one block, unless the session has a value of its own."""
     if spark.conf.get(key, None) is not None:
         yield
