@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.documents import DEFAULT_FIELDS, DOC_KEY, Fields, join_findings, let, with_results
-from clickspark.llm.set_join import BLOCK, COUNTERS, earlier_matches
-from clickspark.workspace import materialize, release
+from clickspark.llm.set_join import BLOCK, earlier_matches
+from clickspark.workspace import materialize, materialize_and_measure, release
+
+MAX_COUNTERS = 1 << 20
+
+_BYTES_PER_COUNTER = 128
 
 
 def dedupe_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     words_per_token: int = 1,
-    counters: int = COUNTERS,
+    max_counters: int = MAX_COUNTERS,
     block: int = BLOCK,
     fields: Fields = DEFAULT_FIELDS,
 ) -> DataFrame:
@@ -24,7 +28,7 @@ def dedupe_lines(
     line feed. Words are separated by ASCII white space and compared unchanged. A token is a word, or a
     shingle of `words_per_token` words, which keeps tokens rare in a corpus that has outgrown its vocabulary.
     Earlier means in an earlier document or further up in the same one, and lines are judged on the input,
-    so a removed line still removes its own later matches. `counters` and `block` affect only the cost.
+    so a removed line still removes its own later matches. `max_counters` and `block` affect only the cost.
 
     Lines without words always stay, a null text stays null, and a document that loses every line stays
     with an empty text. See `documents` for null and repeated ids and for other columns.
@@ -36,10 +40,13 @@ def dedupe_lines(
 
     # Copies of a line collapse on the map side; only the first can stay, so only it enters the join.
     numbered = docs.select(*fields.key(), _plain_spaces(fields.content()).alias("whole"))
-    numbered = numbered.select(*DOC_KEY, F.posexplode(F.split("whole", "\n")).alias("line", "text"))
+    numbered = numbered.select(*DOC_KEY, F.posexplode_outer(F.split("whole", "\n")).alias("line", "text"))
     distinct = numbered.where(F.trim("text") != "").groupBy("text").agg(F.min(F.struct(*DOC_KEY, "line")).alias("place"))
-    lines = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
+    lines, size = materialize_and_measure(
+        distinct.withColumn("item", F.monotonically_increasing_id()), bytes=F.sum(F.octet_length("text"))
+    )
 
+    counters = 1 << min(max_counters - 1, (size["bytes"] or 0) // _BYTES_PER_COUNTER).bit_length()
     matched = earlier_matches(lines, tokenize, threshold, counters, block)
     survivors = lines.join(matched, "item", "left_anti").select("place.*")
     kept = materialize(survivors.groupBy(*DOC_KEY).agg(F.collect_list("line").alias("lines")))

@@ -22,31 +22,29 @@ from pyspark.sql import functions as F
 
 from clickspark.operators.rows import compute_once
 from clickspark.operators.skew import HotKeys, join_salted
-from clickspark.workspace import materialize, materialize_and_measure, release
+from clickspark.workspace import materialize, materialize_and_measure, release, setting
 
 Tokenize = Callable[[Column], Column]
 
-# Tokens are counted in this many hashed counters, which every task gets as one byte each.
-COUNTERS = 1 << 20
 # No join key has more than about this many sets to compare a set with.
 BLOCK = 4096
 
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2.5
-_COUNTERS_PER_PAGE = 1024
 _ROUND_GROWTH = 16
 # The widths of the bitmaps in 64-bit words: a narrow one for all sets, and a wide one for those that it lets through.
 _SCREEN_WORDS = 2
 _PAIR_WORDS = 8
+# Spark refuses all subqueries in lambdas for the sake of correlated ones. Ours is one constant array.
+_SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 
-def earlier_matches(
-    items: DataFrame, tokenize: Tokenize, threshold: float, counters: int = COUNTERS, block: int = BLOCK
-) -> DataFrame:
+def earlier_matches(items: DataFrame, tokenize: Tokenize, threshold: float, counters: int, block: int) -> DataFrame:
     """Each `item` that is at least `threshold` similar to an earlier one, with one such `other`.
 
     `items` is a stored table of a unique long `item`, a unique sortable `place` and a `text` with at least
-    one token. The earlier set may itself have a match.
+    one token. The earlier set may itself have a match. Rarity is counted in a fixed number of hashed
+    `counters`, a power of two, which every task receives as 8 bytes each.
 
     A set needs only one match, so it meets the sets of each prefix token in widening rounds: the earliest,
     then 15 more, then 240, until it has a match or has met them all. A group of near copies therefore
@@ -57,13 +55,14 @@ def earlier_matches(
     ratio = Fraction(threshold).limit_denominator(10_000)
     levels = _frequency_levels(items, tokenize, counters)
 
-    everything = _prefix_entries(items.select("item", "text"), tokenize, levels, ratio, _SCREEN_WORDS)
-    hopeful = materialize(_screen(everything, ratio, block))
-    texts = materialize(items.join(hopeful, "item", "left_semi"))
-    entries = _prefix_entries(texts, tokenize, levels, ratio, _PAIR_WORDS)
-    entries = materialize(entries.join(hopeful, ["item", "token"], "left_semi"))
+    with setting(items.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
+        everything = _prefix_entries(items.select("item", "text"), tokenize, levels, ratio, _SCREEN_WORDS)
+        hopeful = materialize(_screen(everything, ratio, block))
+        texts = materialize(items.join(hopeful.hint("shuffle_hash"), "item"))
+        entries = _prefix_entries(texts, tokenize, levels, ratio, _PAIR_WORDS)
+        entries = materialize(entries.where(F.col("rest").between(F.col("fewest"), F.col("most"))).drop("fewest", "most"))
     queue, found = materialize_and_measure(_with_turns(entries), crowd=F.max("count"))
-    release(hopeful, entries)
+    release(levels, hopeful, entries)
 
     rounds = [items.select("item", F.col("item").alias("other")).limit(0)]
     waiting, first, last = queue.where(F.col("turn") > 0), 0, 1
@@ -78,43 +77,41 @@ def earlier_matches(
     return reduce(DataFrame.union, rounds)
 
 
-def _token_hash(token: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS)
-
-
-def _frequency_levels(items: DataFrame, tokenize: Tokenize, counters: int) -> bytes:
-    """For each hashed counter, the scaled logarithm of how often its tokens occur in all the sets."""
-    tokens = items.select(F.explode(tokenize(F.col("text"))).alias("token"))
-    counts = tokens.groupBy((_token_hash(F.col("token")) % counters).alias("counter")).count()
+def _frequency_levels(items: DataFrame, tokenize: Tokenize, counters: int) -> DataFrame:
+    """One array, with the scaled logarithm of each hashed counter's count in the bits above a token's hash."""
+    tokens = items.select(F.explode_outer(tokenize(F.col("text"))).alias("token"))
+    hits = tokens.select(F.hash("token").bitwiseAND(counters - 1).cast("long").alias("counter"))
+    counts = hits.union(items.sparkSession.range(counters)).groupBy("counter").count()
     level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
-    pages = counts.groupBy(F.floor(F.col("counter") / _COUNTERS_PER_PAGE))
-    levels = bytearray(counters)
-    for page in pages.agg(F.collect_list(F.col("counter") * 128 + level).alias("codes")).collect():
-        for code in page.codes:
-            levels[code // 128] = code % 128
-    return bytes(levels)
+    codes = F.sort_array(F.collect_list(F.col("counter") * 128 + level))
+    return materialize(counts.agg(F.transform(codes, lambda code: F.shiftleft(code % 128, _HASH_BITS)).alias("levels")))
 
 
-def _prefix_entries(items: DataFrame, tokenize: Tokenize, levels: bytes, ratio: Fraction, words: int) -> DataFrame:
-    """One row per `token` in a set's prefix, with the set's `size`, its bitmap, and the `rest` from that token on."""
+def _prefix_entries(items: DataFrame, tokenize: Tokenize, levels: DataFrame, ratio: Fraction, words: int) -> DataFrame:
+    """One row per `token` in a set's prefix, with the set's `size`, its bitmap, and the `rest` from that token on.
+
+    Tokens whose hashes collide stay separate members of a set, so a collision only adds candidates.
+    """
+    last_counter = levels.select(F.size("levels") - 1).first()[0]
 
-    def rank(hashed: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), (hashed % len(levels) + 1).cast("int"), 1).cast("string"))
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(hashed)
+    def rank(token: Column) -> Column:
+        level = F.get(levels.scalar(), F.hash(token).bitwiseAND(last_counter))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
 
     def parity(word: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-            return F.when(token.bitwiseAND(64 * (words - 1)) == 64 * word, bits.bitwiseXOR(bit)).otherwise(bits)
+        def flip(bits: Column, hashed: Column) -> Column:
+            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed))
+            return F.when(hashed.bitwiseAND(64 * (words - 1)) == 64 * word, flipped).otherwise(bits)
 
-        return F.aggregate("ranks", F.lit(0).cast("long"), flip)
+        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
-    hashes = F.array_distinct(F.transform(tokenize(F.col("text")), _token_hash))
-    sets = compute_once(items, "ranks", F.sort_array(F.transform(hashes, rank))).drop("text")
-    sets = sets.withColumns({"size": F.size("ranks").cast("long"), **{f"bits{w}": parity(w) for w in range(words)}})
+    sets = items.withColumn("tokens", F.array_distinct(tokenize(F.col("text")))).drop("text")
+    hashed = {"ranks": F.sort_array(F.transform("tokens", rank)), "hashes": F.transform("tokens", lambda t: F.hash(t))}
+    bitmap = {f"bits{word}": parity(word) for word in range(words)}
+    sets = sets.withColumns(hashed).withColumns({"size": F.size("ranks").cast("long"), **bitmap})
     spare = F.floor(F.col("size") * (ratio.denominator - ratio.numerator) / ratio.denominator).cast("int")
     entries = sets.select("*", F.posexplode_outer(F.slice("ranks", 1, spare + 1)).alias("position", "token"))
-    return entries.withColumn("rest", F.col("size") - F.col("position")).drop("ranks", "position")
+    return entries.withColumn("rest", F.col("size") - F.col("position")).drop("tokens", "position", *hashed)
 
 
 def _could_match(ratio: Fraction, words: int) -> Column:
@@ -134,17 +131,19 @@ def _as_other(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _screen(entries: DataFrame, ratio: Fraction, block: int) -> DataFrame:
-    """The `item` and `token` of the entries that could match some other entry.
+    """Each `item` with entries that could match another's, and the `fewest` and `most` tokens that those have left.
 
-    A semi join stops at the first partner and emits no pairs. Entries of a token that may have more than
-    `block` of them pass unseen, each under a key of its own, and are left to the rounds.
+    A semi join stops at the first partner and emits no pairs, and both its sides read one shuffle. Entries of a
+    token that may have more than `block` of them pass unseen, under a key of their item's, and are left to the rounds.
     """
     crowded = F.col("token") >= int(math.log2(block) * _LEVELS_PER_DOUBLING) << _HASH_BITS
-    keyed = entries.withColumn("alone", F.when(crowded, F.col("item")).otherwise(-1))
-    keys = ["token", "alone"]
-    partnered = _could_match(ratio, _SCREEN_WORDS) & ((F.col("item") != F.col("other_item")) | (F.col("alone") >= 0))
-    same_key = [F.col(key) == F.col(f"other_{key}") for key in keys]
-    return keyed.join(_as_other(keyed, []).hint("merge"), [*same_key, partnered], "left_semi").select("item", "token")
+    keyed = entries.withColumn("token", F.when(crowded, -1 - F.col("item")).otherwise(F.col("token")))
+    # With nullable columns, each side would get null checks of its own, and so a shuffle of its own.
+    keyed = keyed.fillna(0)
+    partnered = _could_match(ratio, _SCREEN_WORDS) & ((F.col("item") != F.col("other_item")) | (F.col("token") < 0))
+    others = _as_other(keyed, []).hint("merge")
+    hopeful = keyed.join(others, (F.col("token") == F.col("other_token")) & partnered, "left_semi")
+    return hopeful.groupBy("item").agg(F.min("rest").alias("fewest"), F.max("rest").alias("most"))
 
 
 def _with_turns(entries: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def _with_turns(entries: DataFrame) -> DataFrame:
     """
     tokens = entries.groupBy("token").agg(F.count("*").alias("count"), F.min("place").alias("earliest"))
     queue = join_salted(entries, tokens.where(F.col("count") > 1), ["token"], ["item"])
-    luck = _token_hash(F.col("item")) % (1 << 40) / (1 << 40)
+    luck = F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / (1 << 40)
     turn = F.when(F.col("place") == F.col("earliest"), 0).otherwise(1 + F.floor(luck * (F.col("count") - 1)))
     return queue.withColumn("turn", turn).drop("earliest")
 
