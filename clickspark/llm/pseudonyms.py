@@ -24,9 +24,9 @@ _FEISTEL_ROUNDS = 10
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
 
-# A value is not part of a longer word or of a longer dotted number.
+# A value is not part of a longer word or of a longer dotted number, but a time of day may follow a date.
 _OPENS = r"(?<![0-9A-Za-z])(?<!\d\.)"
-_CLOSES = r"(?![0-9A-Za-z]|\.\d)"
+_CLOSES = r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
 
 
 @dataclass(frozen=True)
@@ -187,7 +187,7 @@ def _iban() -> Format:
         return F.aggregate(F.transform(rotated, lambda sign: F.conv(sign, 36, 10).cast("int")), F.lit(0), append)
 
     def mend(text: Column) -> Column:
-        return F.overlay(text, F.format_string("%02d", 98 - remainder(text)), 3)
+        return F.overlay(text, F.format_string("%02d", 98 - remainder(F.overlay(text, F.lit("00"), 3))), 3)
 
     pattern = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)"
     return _decimal_format("iban", pattern, lambda text: remainder(text) == 1, lambda _: F.lit(2), 0, mend)
