@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from clickspark.llm.batches import Memo, PerWorker, binary_array, expand, flat_bytes, offsets_of
 from clickspark.llm.documents import DEFAULT_FIELDS, Fields
 from clickspark.llm.pretokens import Pretokenizer, read_vocabulary
+from clickspark.llm.word_merges import ID_BYTES
 from clickspark.session import configure
 
 BYTES_PER_POOL = 8_000_000
 
 # A piece costs a pool about as much as this many bytes of text, which bounds a pool of tiny documents.
 _BYTES_PER_PIECE = 200
-_ID_BYTES = 4
 _PIECE_COLUMNS = "id bigint, start bigint, length bigint, doc_tokens bigint, tokens binary"
 
 
@@ -55,10 +55,10 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(encoder.get().encode(batch["text"]))
-            sizes = np.diff(offsets) // _ID_BYTES
+            sizes = np.diff(offsets) // ID_BYTES
             owner, number = expand(-(-sizes // capacity))
-            bounds = np.append(offsets[owner] + number * capacity * _ID_BYTES, len(data))
-            piece = {"id": batch["id"].take(owner), "start": number * capacity, "length": np.diff(bounds) // _ID_BYTES}
+            bounds = np.append(offsets[owner] + number * capacity * ID_BYTES, len(data))
+            piece = {"id": batch["id"].take(owner), "start": number * capacity, "length": np.diff(bounds) // ID_BYTES}
             yield pa.record_batch({**piece, "doc_tokens": sizes[owner], "tokens": binary_array(data, bounds)})
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -84,7 +84,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "tokens")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     tokens = F.aggregate(F.col("pieces.tokens"), F.lit(b""), lambda head, piece: F.concat(head, piece))
-    padded = F.rpad(tokens, capacity * _ID_BYTES, F.lit(struct.pack("<I", pad_id)))
+    padded = F.rpad(tokens, capacity * ID_BYTES, F.lit(struct.pack("<I", pad_id)))
     return sequences.select("sequence_id", padded.alias("tokens"), F.col("pieces.length").alias("piece_lengths"))
 
 
@@ -136,9 +136,9 @@ class _Encoder:
     """Turns texts into their ids and the end id, through one worker's cache of pre-tokens."""
 
     def __init__(self, definition: bytes, end_id: int):
-        self._pretokenizer = pretokenizer = Pretokenizer(definition)
+        self._pretokenizer = Pretokenizer(definition)
         self._end = struct.pack("<I", end_id)
-        self._cache = Memo(lambda parts: [struct.pack(f"<{len(ids)}I", *ids) for ids in pretokenizer.encode(parts)])
+        self._cache = Memo(self._pretokenizer.encode)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pretokens, offsets = self._pretokenizer.cut(texts)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import product
+import struct
+from itertools import batched, product
 from pathlib import Path
 from string import ascii_letters, digits
 
@@ -12,6 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from clickspark.llm.batches import WHITE_SPACE, binary_array, byte_set, flat_bytes
+from clickspark.llm.word_merges import WordMerger
 
 _IS_SPACE = byte_set(WHITE_SPACE)
 _ENDS_WORD = byte_set((ascii_letters + digits).encode())
@@ -45,18 +48,29 @@ class Pretokenizer:
         # White space before a special string ends its stretch of text, and is not split like that before a word.
         self._begins_word = ~byte_set(_MAY_BEGIN_SPACE + b"".join(token.content.encode()[:1] for token in self._added))
         self.cuts_texts = self._respects_cuts()
+        self._merger = WordMerger(json.loads(definition)["model"], self._split) if self.cuts_texts else None
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of some UTF-8 texts, and every text's offset among them."""
         return self._cut(texts) if self.cuts_texts else (texts, np.arange(len(texts) + 1))
 
-    def encode(self, pretokens: list[bytes]) -> list[list[int]]:
-        """The library's ids for each pre-token, without begin or end ids."""
-        ids = []
-        for start in range(0, len(pretokens), _PRETOKENS_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in pretokens[start : start + _PRETOKENS_PER_CALL]]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return ids
+    def encode(self, pretokens: list[bytes]) -> list[bytes]:
+        """The ids of each pre-token as little-endian 32-bit numbers, without begin or end ids."""
+        texts = pa.array([piece.decode(errors="replace") for piece in pretokens], pa.string())
+        encoded = np.empty(len(texts), object)
+        plain = self._merger.is_plain(texts) if self._merger else np.zeros(len(texts), bool)
+        if plain.any():
+            encoded[plain] = self._merger.encode(texts.filter(plain)).to_numpy(zero_copy_only=False)
+        for rows in batched(np.flatnonzero(~plain), _PRETOKENS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(texts.take(list(rows)).to_pylist(), add_special_tokens=False)
+            for row, encoding in zip(rows, encodings, strict=True):
+                encoded[row] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        return encoded.tolist()
+
+    def _split(self, text: str) -> list[str]:
+        """The tokenizer's own pre-tokens."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut before the last white space ahead of a word, after a line feed there, and between a word and a stop."""
@@ -72,17 +86,15 @@ class Pretokenizer:
 
     def _respects_cuts(self) -> bool:
         """Whether the tokenizer has a boundary at each of our cuts, in every short mix of the kinds of character."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def pieces(text: str) -> list[str]:
             return [piece.decode() for piece in self._cut(pa.array([text.encode()]))[0].to_pylist()]
 
-        def split(text: str) -> list[str]:
-            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
-
         for token in self._added:
-            spaced = token.content.split() != [token.content]
-            if token.lstrip or token.rstrip or token.single_word or spaced or len(pieces(token.content)) > 1:
+            wordlike = token.content.isalpha() or token.content.split() != [token.content]
+            if token.lstrip or token.rstrip or token.single_word or wordlike or len(pieces(token.content)) > 1:
                 return False
+        if self._tokenizer.pre_tokenizer is None:
+            return False
         probe = "".join(map("".join, product("s1é.' \n", repeat=4)))
-        return splitter is not None and split(probe) == [word for piece in pieces(probe) for word in split(piece)]
+        return self._split(probe) == [word for piece in pieces(probe) for word in self._split(piece)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickspark.llm.batches import Memo, PerWorker, flat_bytes, offsets_of
 from clickspark.llm.documents import DEFAULT_FIELDS, Fields, with_results
 from clickspark.llm.pretokens import Pretokenizer, read_vocabulary
+from clickspark.llm.word_merges import ID_BYTES
 from clickspark.session import configure
 
 TABLE_ENTRIES = 65_535
@@ -44,7 +45,7 @@ def count_tokens(
     spark = configure(docs.sparkSession)
     definition = read_vocabulary(tokenizer_path)
     frequent = frequent_pretokens(docs, definition, table_entries, fields)
-    lengths = [len(ids) for ids in Pretokenizer(definition).encode(frequent)]
+    lengths = [len(ids) // ID_BYTES for ids in Pretokenizer(definition).encode(frequent)]
     counter = PerWorker(spark, _Counter, definition, *LengthTable.build(frequent, lengths).arrays)
 
     @F.arrow_udf("long")
@@ -147,7 +148,7 @@ class _Counter:
     def __init__(self, definition: bytes, *table: np.ndarray):
         self._pretokenizer = pretokenizer = Pretokenizer(definition)
         self._table = LengthTable(*table)
-        self._cache = Memo(lambda pretokens: [len(ids) for ids in pretokenizer.encode(pretokens)])
+        self._cache = Memo(lambda pretokens: [len(ids) // ID_BYTES for ids in pretokenizer.encode(pretokens)])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pretokens, offsets = self._pretokenizer.cut(texts)
