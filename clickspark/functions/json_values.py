@@ -28,27 +28,6 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
-# Everything up to the next escaped half of a surrogate pair that lacks its other half, and that escape.
-_LONE_SURROGATE = r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u\p{XDigit}{4}"
-
-
-def without_lone_surrogates(text: Column) -> Column:
-    """JSON text with '?' for each escape that names no character.
-
-    Spark makes the same substitution, but so late that two keys of one object can become equal, and it
-    then fails the task. A single such request would stop a stream for good.
-    """
-    suspect = text.contains("\\ud") | text.contains("\\uD")
-    return F.when(suspect, F.regexp_replace(text, _LONE_SURROGATE, "$1?")).otherwise(text)
-
-
-def element_texts(array_text: Column) -> Column:
-    """The JSON text of each element of an array, with its key order, repeated keys and decimal points.
-
-    Fractions are kept at double precision. A string element comes unquoted and a null as null.
-    """
-    return F.coalesce(F.from_json(array_text, "array<string>"), F.array())
-
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, long, number, string, array and object."""

@@ -6,14 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.headers import CORRELATION_ID, ERROR_MESSAGE, append_header, no_headers
-from clickspark.functions.json_values import (
-    conform,
-    element_texts,
-    faults,
-    json_type,
-    pick_fields,
-    without_lone_surrogates,
-)
+from clickspark.functions.json_text import element_texts, within_parser_limits, without_lone_surrogates
+from clickspark.functions.json_values import conform, faults, pick_fields
 from clickspark.functions.text import stable_id
 from clickspark.operators.messages import framed_record, message_columns
 from clickspark.operators.rows import compute_once
@@ -24,16 +18,28 @@ STATUS_OK = "OK"
 STATUS_ERROR = "error"
 NOT_AN_ARRAY = "Payload must be a JSON array."
 
+# No shorter text can exceed a limit of the JSON parser.
+_SHORTEST_OVERSIZED = 1000
+
 
 def parse_json(rows: DataFrame, text: Column, name: str, as_type: str = "variant") -> DataFrame:
     """Add a column with the parsed text; null unless the text is exactly one JSON value of that type.
 
     Spark's parser stops after the first value, so it would accept '[1] junk'. The text is therefore
     parsed as the first item of a pair whose second item is its own hash. That item is only in its
-    place if the parser got through the whole text and found one value there.
+    place if the parser got through the whole text and found one value there. A text that the parser refuses
+    gets a second try without what merely exceeds the parser's limits.
     """
-    seal, content = F.xxhash64(text), without_lone_surrogates(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal = F.xxhash64(text)
+
+    def sealed(content: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def parse(content: Column) -> Column:
+        may_be_oversized = F.octet_length(content) >= _SHORTEST_OVERSIZED
+        return F.coalesce(sealed(content), F.when(may_be_oversized, sealed(within_parser_limits(content))))
+
+    pair = F.transform(F.array(without_lone_surrogates(text)), parse)[0]
     whole = F.try_variant_get("sealed_pair", "$[1]", "long") == seal
     value = F.when(whole, F.try_variant_get("sealed_pair", "$[0]", as_type))
     return compute_once(rows.withColumn("sealed_pair", pair), name, value).drop("sealed_pair")
@@ -43,7 +49,7 @@ def split_requests(requests: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per element of each request's body, as `pos` and `element`.
 
     `batch_size` is null for a body that is not a JSON array. Such a request, and one with an empty
-    array, keeps a single row with a null `pos`. With `keep_text`, `text` is the element as JSON.
+    array, keeps a single row with a null `pos`. With `keep_text`, `text` is the element as it was sent.
     """
     parsed = parse_json(requests, F.col("body"), "elements", "array<variant>")
     request = [*(name for name in requests.columns if name != "body"), "batch_size"]
@@ -51,13 +57,9 @@ def split_requests(requests: DataFrame, keep_text: bool = False) -> DataFrame:
     if not keep_text:
         return parsed.select(*request, F.posexplode_outer("elements").alias("pos", "element"))
 
-    # Printing a variant turns 1.0 into 1, which could make a rejected event look valid. So only strings
-    # and nulls are printed from the variant.
-    pairs = F.arrays_zip("elements", element_texts(F.col("body")).alias("texts"))
-    element = F.col("pair.elements")
-    text = F.coalesce(F.when(json_type(element) != "string", F.col("pair.texts")), F.to_json(element))
+    pairs = F.arrays_zip("elements", element_texts(F.col("body"), F.col("batch_size")).alias("texts"))
     return parsed.select(*request, F.posexplode_outer(pairs).alias("pos", "pair")).select(
-        *request, "pos", element.alias("element"), text.alias("text")
+        *request, "pos", F.col("pair.elements").alias("element"), F.col("pair.texts").alias("text")
     )
 
 

@@ -37,7 +37,8 @@ def test_ingestion_is_one_compiled_pass_without_python(spark, capture, capsys):
     for result in (ingest.screen_requests(requests, CATALOG[1]), ingest.valid_events(requests, CATALOG[1])):
         plan = physical_plan(result)
         assert "Exchange" not in plan and "Python" not in plan
-        assert plan.count("parseJson") == 1
+        # Two of the three parsers run only on a body that the first has refused.
+        assert plan.count("parseJson") == 3 and "from_json" not in plan
         assert largest_generated_method(result, capsys) < 8000
 
 
