@@ -22,10 +22,13 @@ _UTF8 = (
 
 
 def decode(bodies: pa.Array, layout: pa.StructType, wanted: pa.StructType) -> pa.StructArray:
-    """Decode the `wanted` part of each body. A body without a whole, well-formed record gives null."""
+    """Decode the `wanted` part of each body. A body without a whole, well-formed record gives null.
+
+    The other fields are checked but not built. `wanted` lists its fields in the order of `layout`.
+    """
     cursors = _Cursors(bodies)
-    columns = cursors.fields(layout, cursors.intact.copy())
-    return _select(pa.StructArray.from_arrays(columns, layout.names, mask=pa.array(~cursors.intact)), wanted)
+    columns = cursors.fields(layout, wanted, cursors.intact.copy())
+    return pa.StructArray.from_arrays(columns, wanted.names, mask=pa.array(~cursors.intact))
 
 
 class _Cursors:
@@ -39,20 +42,23 @@ class _Cursors:
         self.at, self.end = bounds[:-1].copy(), bounds[1:]
         self.intact = np.array(bodies.is_valid())
 
-    def fields(self, layout: pa.StructType, active: np.ndarray) -> list[pa.Array]:
-        return [self._field(field, active) for field in layout]
+    def fields(self, layout: pa.StructType, wanted: pa.StructType | None, active: np.ndarray) -> list[pa.Array]:
+        kept = {field.name: field.type for field in wanted or ()}
+        columns = [self._field(field, kept.get(field.name), active) for field in layout]
+        return [column for column in columns if column is not None]
 
-    def _field(self, field: pa.Field, active: np.ndarray) -> pa.Array:
+    def _field(self, field: pa.Field, wanted: pa.DataType | None, active: np.ndarray) -> pa.Array | None:
         if field.nullable:
             branch = self._longs(active)
             self.intact &= (branch == 0) | (branch == 1)
             active = active & (branch != int(field.metadata[NULL_BRANCH]))
         if pa.types.is_struct(field.type):
-            columns = self.fields(field.type, active)
-            return pa.StructArray.from_arrays(columns, field.type.names, mask=pa.array(~active))
+            columns = self.fields(field.type, wanted, active)
+            return None if wanted is None else pa.StructArray.from_arrays(columns, wanted.names, mask=pa.array(~active))
         if pa.types.is_string(field.type):
-            return self._strings(active)
-        return pa.array(self._longs(active), mask=~active)
+            return self._strings(active, build=wanted is not None)
+        numbers = self._longs(active)
+        return None if wanted is None else pa.array(numbers, mask=~active)
 
     def _longs(self, active: np.ndarray) -> np.ndarray:
         zigzag = np.zeros(len(active), np.uint64)
@@ -73,7 +79,7 @@ class _Cursors:
         self.intact[rows] = False
         return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64)
 
-    def _strings(self, active: np.ndarray) -> pa.Array:
+    def _strings(self, active: np.ndarray, build: bool) -> pa.Array | None:
         lengths = self._longs(active)
         self.intact &= (lengths >= 0) & (lengths <= self.end - self.at)
         starts, self.at = self.at, self.at + lengths * self.intact
@@ -81,18 +87,18 @@ class _Cursors:
         offsets = np.append(np.column_stack([starts, self.at]), len(self.data))
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-        texts = pieces.take(pa.array(np.arange(0, len(pieces), 2), mask=~active))
+        if build:
+            return self._checked(pieces.take(pa.array(np.arange(0, len(pieces), 2), mask=~active)), slice(None))
+        # ASCII is seen to be well formed where it lies, so only the other texts are copied out.
+        rows = np.flatnonzero(~np.array(pc.string_is_ascii(pieces.view(pa.large_string())))[::2])
+        self._checked(pieces.take(2 * rows), rows)
+        return None
+
+    def _checked(self, texts: pa.Array, rows: np.ndarray | slice) -> pa.Array:
+        """The bytes of some rows as strings. A row whose bytes are not UTF-8 is no longer intact."""
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             well_formed = pc.match_substring_regex(texts, _UTF8).fill_null(True)
-            self.intact &= np.array(well_formed)
+            self.intact[rows] &= np.array(well_formed)
             return pc.if_else(well_formed, texts, None).cast(pa.string())
-
-
-def _select(records: pa.StructArray, wanted: pa.StructType) -> pa.StructArray:
-    columns = [
-        _select(records.field(f.name), f.type) if pa.types.is_struct(f.type) else records.field(f.name)
-        for f in wanted
-    ]
-    return pa.StructArray.from_arrays(columns, wanted.names, mask=records.is_null())

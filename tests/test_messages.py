@@ -167,3 +167,14 @@ def test_enrichment_describes_the_input_message(spark):
         (2, "missing_correlation_id", None),
         (3, "null_value", None),
     ]
+
+
+def test_a_narrow_reader_copies_no_other_text_yet_finds_its_faults(monkeypatch):
+    checked, copied = avro_arrays._Cursors._checked, []
+    monkeypatch.setattr(avro_arrays._Cursors, "_checked", lambda *a: copied.extend(a[1].to_pylist()) or checked(*a))
+    whole = avro_bytes(raw_event(time="now", customer_id=7, page="/cafe"), AVRO[1])
+    bodies = pa.array([whole, whole.replace(b"cafe", b"caf\xff")])
+    narrow = arrow_layout(CATALOG[1].only("event.customer_id", "event.timestamp").fields)
+    decoded = avro_arrays.decode(bodies, RAW_LAYOUT, narrow)
+    assert decoded.to_pylist() == [{"event": {"customer_id": 7, "timestamp": "now"}}, None]
+    assert copied == [b"now", b"now", b"/caf\xff"]
