@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickspark.functions.headers import CORRELATION_ID, append_header, no_headers
+from clickspark.functions.headers import CORRELATION_ID
 from clickspark.operators.enrich import check_enrichable, enrich
 from clickspark.operators.messages import (
     POSITION,
@@ -102,15 +103,15 @@ def replay_dead_letters(
     pending = _not_yet_in(letters, ledger)
     if pending is not None:
         ledger.append(repair_dead_letters(pending, schema), _new_load())
-    for load, folder in ledger.loads().items():
-        if not (folder / _PUBLISHED).exists():
-            _publish_outcomes(ledger.read(load), raw, still_invalid, load)
-            (folder / _PUBLISHED).create_folder()
+    published = ledger.folder / _PUBLISHED
+    for load in reversed(list(takewhile(lambda load: not (published / load).exists(), ledger.recent_loads()))):
+        _publish_outcomes(ledger.read(load), raw, still_invalid, load)
+        (published / load).create_folder()
 
 
 def _publish_outcomes(outcomes: DataFrame, raw: Topic, still_invalid: Topic, load: str) -> None:
     recovered = F.col("outcome") == REPLAYED
-    headers = append_header(no_headers(), CORRELATION_ID, F.col("correlation_id"))
+    headers = F.slice(F.filter("headers", lambda entry: entry["key"] == CORRELATION_ID), -1, 1)
     events = outcomes.where(recovered).select(*message_columns(F.col("repaired_value"), headers=headers), *POSITION)
     raw.publish(events, load)
     remaining = outcomes.where(~recovered).withColumn("error", F.coalesce("error", "outcome"))

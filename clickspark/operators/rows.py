@@ -14,6 +14,13 @@ from clickspark.functions.times import interval_text
 from clickspark.workspace import materialize
 
 MAX_PUSHED_VALUES = 1000
+# `monotonically_increasing_id` keeps a row's number within its task in this many low bits.
+ROW_BITS = 33
+
+
+def number_in_task() -> Column:
+    """A row's place among those of its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -79,16 +86,17 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(first_per_key, rows.schema)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], clock: str, retention: timedelta | None) -> DataFrame:
-    """The first row of each key in a stream.
+def first_sightings(stream: DataFrame, keys: Sequence[str], retention: timedelta | None) -> DataFrame:
+    """The first row of each key in a stream. However late that row is, it is never dropped.
 
-    Without `retention`, keys are remembered for ever and no row is too late. With it, a key is forgotten
-    that long after its `clock`, and rows that lag further than that behind the newest are dropped.
+    Without `retention`, keys are remembered for ever. With it, a key is forgotten that long after the batch
+    that brought it, so a still later copy passes again. The clock is the job's own, behind which no row can lag.
     """
     thinned = thin_copies(stream, keys)
     if retention is None:
         return thinned.dropDuplicates(list(keys))
-    return thinned.withWatermark(clock, interval_text(retention)).dropDuplicatesWithinWatermark(list(keys))
+    timed = thinned.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", interval_text(retention))
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("seen_at")
 
 
 def few_values(rows: DataFrame, column: Column) -> list | None:

@@ -21,20 +21,20 @@ COUNTED_FIELDS = ("event.customer_id", "event.timestamp")
 UPDATE = RecordSchema(0, "clickstream.unique.users", 1, (Field("TIMESTAMP", STRING), Field("UNIQUE_USERS", LONG)))
 
 
-def customer_days(events: DataFrame, *keep: str) -> DataFrame:
-    """The `day_key` and `customer_id` of each event of a known customer, and the columns to `keep`."""
+def customer_days(events: DataFrame) -> DataFrame:
+    """The `day_key` and `customer_id` of each event of a known customer."""
     known = events.where(F.col("event.customer_id").isNotNull())
-    return known.select(day_key(F.col("event.timestamp")).alias("day_key"), "event.customer_id", *keep)
+    return known.select(day_key(F.col("event.timestamp")).alias("day_key"), "event.customer_id")
 
 
 def count_daily_users(events: DataFrame, retention: timedelta | None = None) -> DataFrame:
-    """The exact number of distinct customers per day key, for a table or a stream with a `record_ts`.
+    """The exact number of distinct customers per day key, for a table or a stream.
 
     A stream remembers every pair of day and customer, for ever unless a `retention` is given.
     """
     visit = ["day_key", "customer_id"]
     if events.isStreaming:
-        visits = first_sightings(customer_days(events, "record_ts"), visit, "record_ts", retention)
+        visits = first_sightings(customer_days(events), visit, retention)
     else:
         visits = customer_days(events).distinct()
     return visits.groupBy("day_key").agg(F.count("*").alias("unique_users"))

@@ -23,11 +23,6 @@ class Location:
         system, path = self._hadoop()
         return Location(self.spark, system.makeQualified(path).getParent().toString())
 
-    def uri(self) -> str:
-        """The full, escaped form of the path, as Spark reports it in `_metadata.file_path`."""
-        system, path = self._hadoop()
-        return Location(self.spark, system.makeQualified(path).toString())._hadoop()[1].toUri().toString()
-
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -66,7 +61,15 @@ class Location:
             draft = self / f"_{name}-{uuid.uuid4().hex}"
             draft._write(first_value())
             draft.move_to(note)
-        return note._read()
+        return note.read_text()
+
+    def read_text(self) -> str:
+        system, path = self._hadoop()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def new_scratch_folder(self, label: str) -> ScratchFolder:
         """Create a subfolder with a new name, which lasts no longer than the application."""
@@ -97,14 +100,6 @@ class Location:
         finally:
             stream.close()
 
-    def _read(self) -> str:
-        system, path = self._hadoop()
-        stream = system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
 
 class ScratchFolder(Location):
     """A folder from `new_scratch_folder`. Used in a `with` block, it goes when the block ends."""

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from clickspark.operators.rows import number_in_task
 from clickspark.session import configure
 from clickspark.sources.captures import REQUEST_COLUMNS
 from clickspark.sources.files import Location
-from clickspark.sources.tables import AppendTable
+from clickspark.sources.tables import ANY_FILE_AGE, AppendTable
+from clickspark.workspace import materialize
 
 RequestFormat = Literal["parquet", "text"]
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_requests(
     spark: SparkSession, path: str, file_format: RequestFormat = "parquet", streaming: bool = False
@@ -38,7 +42,8 @@ def read_requests(
 def read_event_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read every line of a folder of JSON-lines files as `file_name` and `line_text`.
 
-    The folder holds either plain files or, as `write_event_files` leaves them, files in parts.
+    The folder holds either plain files or, as `write_event_files` leaves them, files in parts. A byte order
+    mark that opens a file names its encoding, and is not part of its first line.
     """
     reader = _reader(spark, streaming)
     if Location(spark, path).count("file_name=*"):
@@ -48,17 +53,23 @@ def read_event_files(spark: SparkSession, path: str, streaming: bool = False) ->
     return lines.select(F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("line_text"))
 
 
-def write_event_files(lines: DataFrame, path: str) -> None:
-    """Write lines as text files, in `line_no` order.
+def write_event_files(lines: DataFrame, path: str, split: bool = True) -> None:
+    """Write lines in `line_no` order, as text files from which exactly the same lines are read.
 
-    Each file becomes a folder `file_name=<name>` of consecutive parts, so that many tasks can share
-    a large one.
+    Each file becomes a folder `file_name=<name>`. It holds consecutive parts, so that many tasks can share
+    a large file, or without `split` a single part.
     """
-    order = ("file_name", "line_no")
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("line_text", "file_name").write.partitionBy("file_name").text(path)
+    order, text = ("file_name", "line_no"), F.col("line_text")
+    marked = text.startswith(_BYTE_ORDER_MARK)
+    openers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), F.min_by(marked, "line_no").alias("opens"))
+    lines = lines.join(materialize(openers.where("opens")), list(order), "left")
+    dealt = lines.repartitionByRange(*order) if split else lines.repartition("file_name")
+    ordered = dealt.sortWithinPartitions(*order)
+    # Readers drop one mark from the start of each part, so a line that has one of its own needs another there.
+    exposed = (number_in_task() == 0) & marked | F.col("opens")
+    guarded = F.when(exposed, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    ordered.select(guarded.alias("line_text"), "file_name").write.partitionBy("file_name").text(path)
 
 
 def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
-    # A stream would otherwise ignore a file that is moved in with a modification time over a week old.
-    return configure(spark).readStream.option("maxFileAge", "36500d") if streaming else configure(spark).read
+    return configure(spark).readStream.option("maxFileAge", ANY_FILE_AGE) if streaming else configure(spark).read

@@ -2,16 +2,17 @@
 
 Each load is a folder. It is written out of sight and then renamed into place, so readers see all of
 it or none. Like Spark's own checkpoints, this needs a file system with atomic renames, and a table
-has one writer at a time. Published folders are never changed or removed here; expiring old ones is left
-to the file system's retention rules.
+has one writer at a time. Writers never list a table, and its record of loads is kept apart from the
+data, so old folders can be moved away at any time. Nothing published is changed or removed here.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,10 +22,10 @@ from clickspark.sources.files import Location
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 ROW_GROUP_BYTES = 16 * 2**20
+# By default, a stream silently ignores a file that is moved in with a modification time over a week old.
+ANY_FILE_AGE = "36500d"
 
-_LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
-_DIGITS = 10
-_NUMBER = "[0-9]" * _DIGITS
+_LOAD_NAME = re.compile(r"\w[\w.-]*", re.ASCII)
 
 
 def as_struct(columns: str | T.StructType) -> T.StructType:
@@ -40,39 +41,46 @@ class AppendTable:
         self.folder = Location(spark, path)
         self.columns = as_struct(columns).toNullable()
 
-    def loads(self) -> dict[str, Location]:
-        """The folder of each load so far, oldest first."""
-        return {name[_DIGITS + 1 :]: self.folder / name for name in self.folder.names(f"{_NUMBER}-*")}
-
     def load_count(self) -> int:
-        """How many loads there have been, counting those that were expired since."""
-        names = self.folder.names(f"{_NUMBER}-*")
-        return int(names[-1][:_DIGITS]) + 1 if names else 0
+        """How many loads there have been. Their numbers have no gaps, so a few probes find the last."""
+        bound = 1
+        while self._entry(bound - 1).exists():
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self._entry(number).exists())
+
+    def recent_loads(self) -> Iterator[str]:
+        """The names of the loads, newest first. Only as many are fetched as the caller takes."""
+        seen = set()
+        for number in reversed(range(self.load_count())):
+            # A load that was cut short and tried again has two numbers.
+            if (load := self._entry(number).read_text()) not in seen and self.has(load):
+                seen.add(load)
+                yield load
 
     def has(self, load: str) -> bool:
-        """Whether a load of that name is in the table."""
-        if not _LOAD_NAME.fullmatch(load):
-            raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-': {load!r}")
-        return self.folder.count(f"{_NUMBER}-{load}") > 0
+        """Whether a load of that name was added."""
+        return self._files(load).exists() or (self.folder / "_added" / load).exists()
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add `rows` as a load. If that load is already there, nothing is computed and False is returned."""
         if self.has(load):
             return False
+        written = Observation()
         with (self.folder / "_staging").new_scratch_folder("load") as draft:
+            writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
             # Small row groups let the next job split even a single file across its tasks.
-            rows.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(draft.path)
-            draft.move_to(self.folder / f"{self.load_count():0{_DIGITS}d}-{load}")
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(draft.path)
+            (self.folder / "_order").remember(str(self.load_count()), lambda: load)
+            if written.get["rows"]:
+                draft.move_to(self._files(load))
+        (self.folder / "_added" / load).create_folder()
         return True
 
     def read(self, *loads: str) -> DataFrame:
         """The rows of these loads, or of the whole table. A table that was never written is empty."""
-        reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
-        if loads:
-            folders = self.loads()
-            return reader.parquet(*(folders[load].path for load in loads))
-        if self.folder.exists():
-            return reader.parquet(self.folder.path)
+        paths = [folder.path for folder in list(map(self._files, loads)) or [self.folder] if folder.exists()]
+        if paths:
+            return self.spark.read.schema(self.columns).parquet(*paths, recursiveFileLookup=True)
         # With the limit, the optimizer knows that there are no rows and removes joins against them.
         return self.spark.range(0).limit(0).select().to(self.columns)
 
@@ -80,9 +88,17 @@ class AppendTable:
         """The rows as a stream. A backlog is worked off in batches that fit the cluster."""
         self.folder.create_folder()
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(self.columns)
+        reader = self.spark.readStream.schema(self.columns).option("maxFileAge", ANY_FILE_AGE)
         return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(self.folder.path)
 
+    def _files(self, load: str) -> Location:
+        if not _LOAD_NAME.fullmatch(load):
+            raise ValueError(f"a load's name may hold only letters, digits, '_', and later '.' and '-': {load!r}")
+        return self.folder / f"load-{load}"
+
+    def _entry(self, number: int) -> Location:
+        return self.folder / "_order" / str(number)
+
 
 class KeyedTable:
     """A table with one current row per key, changed by upserts and deletions.
@@ -111,7 +127,7 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether no load was applied yet."""
-        return not self._log.load_count()
+        return not any(self._log.recent_loads())
 
     def has(self, load: str) -> bool:
         """Whether a load of that name was applied."""
@@ -138,12 +154,12 @@ class KeyedTable:
         """
         if self.has(load):
             return False
-        load_no = self._log.load_count()
+        load_no, live = self._log.load_count(), self._live_loads()
         rows = self._stamp(changes, load_no)
-        if load_no % self._snapshot_every:
+        if 0 < len(live) < self._snapshot_every:
             return self._log.append(rows, f"changes.{load}")
-        if load_no:
-            rows = self._stamp(self._current(self._log.read(*self._live_loads()).union(rows)), load_no)
+        if live:
+            rows = self._stamp(self._current(self._log.read(*live).union(rows)), load_no)
         return self._log.append(rows.where(~F.col(self.DELETED)), f"snapshot.{load}")
 
     def _stamp(self, rows: DataFrame, load_no: int) -> DataFrame:
@@ -153,9 +169,13 @@ class KeyedTable:
         return typed.sortWithinPartitions(self._sort_by) if self._sort_by else typed
 
     def _live_loads(self) -> list[str]:
-        loads = list(self._log.loads())
-        snapshots = [place for place, load in enumerate(loads) if load.startswith("snapshot.")]
-        return loads[max(snapshots, default=0) :]
+        """The loads from the newest back to the last snapshot."""
+        live = []
+        for load in self._log.recent_loads():
+            live.append(load)
+            if load.startswith("snapshot."):
+                break
+        return live
 
     def _current(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("load_no")))

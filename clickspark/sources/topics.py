@@ -14,6 +14,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickspark.operators.rows import ROW_BITS, number_in_task
 from clickspark.session import configure
 from clickspark.sources.captures import MESSAGE_COLUMNS
 from clickspark.sources.files import Location
@@ -21,9 +22,6 @@ from clickspark.sources.tables import AppendTable
 
 ORIGIN_COLUMNS = "origin_partition int, origin_offset bigint"
 
-# `monotonically_increasing_id` keeps a row's number within its task in this many low bits.
-_ROW_BITS = 33
-
 # Message columns by the names that Spark's Kafka connector gives them.
 _KAFKA_NAMES = {
     "offset": "msg_offset",
@@ -74,17 +72,13 @@ class FolderTopic:
         messages = self._table.stream()
         if not from_latest:
             return messages
-        folder = self._table.folder
-        backlog = Location(self.spark, checkpoint).remember(
-            f"backlog-{self.name}", lambda: json.dumps([(folder / name).uri() for name in folder.names()])
-        )
-        # A filter on the file's path is applied while listing, so the backlog is not even opened.
-        entry = F.substring_index("_metadata.file_path", "/", folder.uri().count("/") + 2)
-        return messages.where(~entry.isin(json.loads(backlog)))
+        ends = json.loads(Location(self.spark, checkpoint).remember(f"backlog-ends-{self.name}", self._end_offsets))
+        by_partition = F.map_from_arrays(*(F.lit(ends[key]).cast("array<long>") for key in ("partitions", "offsets")))
+        end = F.try_element_at(by_partition, F.col("msg_partition"))
+        return messages.where(end.isNull() | (F.col("msg_offset") > end))
 
     def publish(self, messages: DataFrame, load: str) -> bool:
         # Each task is a partition, and offsets rise from load to load, which keeps updates in order.
-        row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
         placed = messages.withColumnsRenamed(
             {"msg_partition": "origin_partition", "msg_offset": "origin_offset"}
         ).withColumns(
@@ -92,11 +86,16 @@ class FolderTopic:
                 "topic": F.lit(self.name),
                 "record_ts": F.col("record_ts") if "record_ts" in messages.columns else F.current_timestamp(),
                 "msg_partition": F.spark_partition_id(),
-                "msg_offset": row_no + (self._table.load_count() << _ROW_BITS),
+                "msg_offset": number_in_task() + (self._table.load_count() << ROW_BITS),
             }
         )
         return self._table.append(placed, load)
 
+    def _end_offsets(self) -> str:
+        """The greatest offset of each partition, as JSON."""
+        ends = dict(self.read().groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+        return json.dumps({"partitions": list(ends), "offsets": list(ends.values())})
+
 
 class KafkaTopic:
     """A Kafka topic. It needs Spark's `spark-sql-kafka-0-10` package, which delivers at least once."""

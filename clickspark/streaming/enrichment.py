@@ -51,7 +51,7 @@ def start_deduplication(
     messages = options.subscribe(source)
     readable = decode_messages(messages, versions, content).where(F.isnull("error"))
     digested = readable.select(*messages.columns, F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest"))
-    firsts = first_sightings(digested, ["digest"], "record_ts", options.retention).drop("digest")
+    firsts = first_sightings(digested, ["digest"], options.retention).drop("digest")
     return start_batches(firsts, target.publish, options)
 
 

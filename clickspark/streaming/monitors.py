@@ -1,6 +1,6 @@
 """Live tables by record time: the share of rejected events, and trending products.
 
-By default neither has a watermark, so a message that comes out of order still counts. Their state holds
+Neither has a watermark, so a message that comes out of order still counts. Their state holds
 aggregates only, and map tasks combine rows before the shuffle.
 """
 
@@ -75,8 +75,6 @@ def start_trending_products(
             return rankings.apply(leaders(current), load)
 
     events = readable_records(options.subscribe(source), versions, versions[-1].only("event.product"))
-    if options.retention:
-        events = events.withWatermark("record_ts", interval_text(options.retention))
     counts = (
         events.select("record_ts", "event.product")
         .where(F.isnotnull("product"))

@@ -29,8 +29,8 @@ class StreamOptions:
     `from_latest` makes the very first run skip the messages that already exist.
 
     By default a job forgets nothing, so its results are exact however late an event comes, and its
-    state keeps growing. `retention` bounds the state of the jobs that deduplicate, count or rank: they
-    forget what arrived longer ago than that, and ignore messages that lag further behind.
+    state keeps growing. `retention` bounds the state of the jobs that deduplicate or count customers:
+    they forget what they handled longer ago than that, so a still later copy counts again. No row is dropped.
     """
 
     checkpoint: str

@@ -82,8 +82,8 @@ def start_hourly_counts(
     timed = having(timed, "hour_start", "arrived")
     is_late = F.col("arrived") > shifted(F.col("hour_start"), HOUR + grace)
 
-    visits = timed.where(~is_late).select("hour_start", "event.customer_id", "arrived")
-    newcomers = first_sightings(visits, ["hour_start", "customer_id"], "arrived", options.retention).drop("arrived")
+    visits = timed.where(~is_late).select("hour_start", "event.customer_id")
+    newcomers = first_sightings(visits, ["hour_start", "customer_id"], options.retention)
     hourly = (
         newcomers.unionByName(timed.where(is_late).select("hour_start"), allowMissingColumns=True)
         .groupBy("hour_start")

@@ -104,3 +104,52 @@ def test_escapes_that_name_no_character_cannot_stop_the_job(spark):
     hostile = raw_event(page="\ud83d😀\\ud800\ude00") | {"\ud800": 1, "\ud801": 2, "?": 3}
     events = ingest.valid_events(requests_frame(spark, [json.dumps([hostile] * 2000)]), CATALOG[1])
     assert rows(events, "event.page") == [("?😀\\ud800?",)] * 2000
+
+
+def routed(spark, bodies):
+    """Per request, its status and the error and value of each of its messages."""
+    screened = ingest.screen_requests(requests_frame(spark, bodies), CATALOG[1])
+    found = rows(screened, "request_id", "pos", "batch_size", "error", "msg_value")
+    refused = {request for request, _, size, *_ in found if size is None}
+    return [None if n in refused else [row[3:] for row in found if row[0] == n] for n in range(len(bodies))]
+
+
+OVERSIZED = ["1" * 1001, "-0." + "1" * 2000, "[" * 999 + "]" * 999, '{"a": [' * 1300 + '"]"' + "]}" * 1300]
+OVERSIZED += [json.dumps({"k" * 50_001: 1, "é" * 50_001: "7" * 2000})]
+
+
+def test_an_element_beyond_the_parsers_limits_is_judged_alone(spark):
+    found = routed(spark, [f" [{VALID}, {element} ,{VALID}]" for element in OVERSIZED])
+    for element, (first, (error, payload), last) in zip(OVERSIZED, found, strict=True):
+        assert first == last == (None, framed(raw_event(), 1))
+        assert (error, payload.decode()) == ("id: missing" if element[0] == "{" else "$: expected record", element)
+
+
+def test_an_oversized_value_of_an_unknown_key_does_no_harm(spark):
+    record = raw_event(page="7" * 60_000)
+    bodies = [f'[{json.dumps(record)[:-1]}, "more": {value}}}]' for value in (*OVERSIZED, '"' + "x" * 20_000_001 + '"')]
+    assert routed(spark, bodies) == [[(None, framed(record, 1))]] * len(bodies)
+
+
+def test_an_oversized_body_that_is_malformed_is_still_refused_whole(spark):
+    broken = ["0" * 1001, "[" * 1200 + "1,]" + "]" * 1199, "[" * 1200 + "}" + "]" * 1199, "[" * 1200 + "]" * 1199]
+    broken += ["[" * 1200 + "]" * 1201, '{"' + "k" * 50_001 + '\\x": 1}', "1" * 1001 + "]" * 500 + "[" * 500]
+    assert routed(spark, [f"[{VALID}, {element}]" for element in broken]) == [None] * len(broken)
+
+
+@pytest.mark.parametrize("depth", [1, 30])
+def test_a_dead_letter_is_the_text_that_was_sent(spark, depth):
+    elements = ["1e999", "9007199254740993.0", r'"a\ud800b"', "null", r'"\"],\\"', '{ "b" : 1.50,\n"a":[{}, ","] }']
+    elements.append("[ " * depth + "1, 2" + "]" * depth)
+    (letters,) = routed(spark, ["\n[ " + " ,\t".join(elements) + " ] "])
+    assert [payload.decode() for _, payload in letters] == elements
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_byte_order_mark_stays_on_its_line_wherever_a_part_begins(spark, tmp_path, parts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", parts)
+    lines = [(name, number, "﻿" + VALID) for name in "ab" for number in range(1, 200)]
+    write_event_files(frame(session, "file_name string, line_no long, line_text string", lines), f"{tmp_path}/out")
+    assert rows(read_event_files(spark, f"{tmp_path}/out"), "line_text") == [("﻿" + VALID,)] * len(lines)

@@ -15,7 +15,7 @@ from clickspark.sources.files import Location, ScratchFolder
 from clickspark.sources.lake import Lake
 from clickspark.sources.tables import AppendTable, KeyedTable
 from clickspark.streaming.runtime import StreamOptions, start_batches
-from clickspark.workspace import materialize, shared_folder
+from clickspark.workspace import materialize, release, shared_folder
 from tests.support import at, event, events_frame, frame, message, messages_frame, rows
 
 COLUMNS = ENRICHED_EVENT.spark_type
@@ -28,7 +28,7 @@ def test_a_load_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
         table.append(spark.range(100).where(F.assert_true(F.col("id") < 99, "broken row").isNull()), "b")
     appended = [table.append(spark.range(n, n + 1), load) for n, load in enumerate(["b", "a-b", "b"])]
     assert appended == [True, True, False]
-    assert list(table.loads()) == ["b", "a-b"]
+    assert list(table.recent_loads()) == ["a-b", "b"]
     assert (rows(table.read()), rows(table.read("a-b"))) == ([(0,), (1,)], [(1,)])
 
 
@@ -137,8 +137,37 @@ def test_only_scratch_folders_that_were_made_here_are_removed(spark, tmp_path):
     assert tmp_path.is_dir() and not Path(own.path).exists()
 
 
-def test_load_numbers_keep_rising_after_old_loads_have_expired(spark, tmp_path):
-    spark.range(1).write.parquet(f"{tmp_path}/0000000041-last-survivor")
+def test_a_load_that_was_moved_away_keeps_its_number_and_is_not_added_again(spark, tmp_path):
+    table = AppendTable(spark, f"{tmp_path}/table", "id long")
+    table.append(spark.range(1), "old")
+    (tmp_path / "table" / "load-old").rename(tmp_path / "consumed")
+    assert [table.append(spark.range(1, 2), load) for load in ("old", "next")] == [False, True]
+    assert (list(table.recent_loads()), table.load_count(), rows(table.read())) == (["next", "old"], 2, [(1,)])
+
+
+def test_an_empty_load_is_remembered_but_leaves_no_folder(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id long")
-    table.append(spark.range(1), "next")
-    assert (list(table.loads()), table.load_count()) == (["last-survivor", "next"], 43)
+    assert [table.append(spark.range(size), "load") for size in (0, 1)] == [True, False]
+    assert table.folder.names() == rows(table.read("load")) == []
+
+
+def test_publishing_to_a_long_topic_lists_nothing(spark, tmp_path, monkeypatch):
+    (tmp_path / "_order").mkdir()
+    for number in range(5000):
+        (tmp_path / "_order" / str(number)).write_text(f"batch-{number}")
+    exists, probes = Location.exists, []
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    monkeypatch.delattr(Location, "_glob")
+    topic = topics.FolderTopic(spark, str(tmp_path))
+    topic.publish(messages_frame(spark, [message(1, None)]), "batch-5000")
+    assert len(probes) < 70
+    assert rows(topic.read(), "msg_offset") == [(5000 << 33,)]
+
+
+def test_released_results_free_their_files(spark):
+    stored = materialize(spark.range(3))
+    files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+    release(stored.select("id"))
+    assert files and all(file.exists() for file in files)
+    release(stored)
+    assert not any(file.exists() for file in files)

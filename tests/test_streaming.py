@@ -40,6 +40,8 @@ from tests.support import (
     rows,
 )
 
+MOMENT = timedelta(milliseconds=1)
+
 
 @pytest.fixture
 def options(tmp_path):
@@ -268,31 +270,45 @@ def test_the_live_flow_carries_requests_through_to_all_lakes(spark, tmp_path, op
 
 
 def test_a_retention_makes_deduplication_forget_old_events(options, source, target):
-    for days, ids in [(0, [1, 1]), (0.5, [1]), (5, [2]), (6, [1, 2])]:
+    for ids in ([1, 1], [2], [3], [1]):
+        deliver(source, *enriched(*map(event, ids)))
+        enrichment.start_deduplication(source, target, [CATALOG[2]], replace(options, retention=MOMENT)).wait()
+    assert rows(target.read(), "msg_value") == sorted((framed(event(id), 2),) for id in (1, 2, 3, 1))
+
+
+def test_a_retention_drops_no_message_for_lagging(options, source, target):
+    for days, ids in [(50, [1]), (60, [2]), (0, [1, 3])]:
         deliver(source, *enriched(*map(event, ids), time=at(days=days)))
         enrichment.start_deduplication(source, target, [CATALOG[2]], replace(options, retention=DAY)).wait()
-    assert rows(target.read(), "record_ts") == [(at(),), (at(days=5),), (at(days=6),)]
+    assert rows(target.read(), "record_ts") == [(at(),), (at(days=50),), (at(days=60),)]
 
 
 def test_a_retention_bounds_the_state_but_keeps_published_results(spark, tmp_path, options, source, target, events):
-    rankings = monitors.trending_table(spark, f"{tmp_path}/rankings")
     hours = unique_users.hourly_count_table(spark, f"{tmp_path}/hours")
-    late, bounded = AppendTable(spark, f"{tmp_path}/late", events.columns), replace(options, retention=DAY).child
+    late, bounded = AppendTable(spark, f"{tmp_path}/late", events.columns), replace(options, retention=MOMENT).child
     for moment, customers in [(at(), 50), (at(days=5), 1)]:
-        records = [event(time=moment, arrived=moment, customer_id=n, product=n) for n in range(customers)]
+        records = [event(time=moment, arrived=moment, customer_id=n) for n in range(customers)]
         deliver(source, *enriched(*records, time=moment))
         arrive(events, *records)
         jobs = [
             unique_users.start_daily_counts(source, target, [CATALOG[2]], bounded("days")),
             unique_users.start_hourly_counts(events.stream(), hours, late, bounded("hours")),
-            monitors.start_trending_products(source, rankings, [CATALOG[2]], bounded("trends")),
         ]
         for job in jobs:
             job.wait()
     held = [sum(state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators) for job in jobs]
-    assert held == [3, 3, 4]
+    assert held == [3, 3]
     assert rows(changes_by_day(target.read()), "unique_users") == rows(hours.read(), "unique_users") == [(1,), (50,)]
-    assert rankings.read().count() == 4 * 3 + 4
+
+
+def test_old_files_and_new_ones_in_known_folders_are_consumed_once(options, source, target):
+    today = FolderTopic(source.spark, f"{source.path}/today")
+    for offset, age in [(1, 0), (2, 0), (3, 30), (4, 0)]:
+        deliver(today, message(offset, None), message(9 - offset, None, partition=offset))
+        newest = max(Path(today.path).glob("*.parquet"), key=os.path.getmtime)
+        os.utime(newest, (0, newest.stat().st_mtime - age * DAY.total_seconds()))
+        enrichment.start_mirror(source, target, replace(options, from_latest=True)).wait()
+    assert rows(target.read_at_origin(), "msg_partition", "msg_offset") == [(0, 2), (0, 3), (0, 4), (2, 7), (3, 6), (4, 5)]
 
 
 def test_each_event_file_is_collected_once_however_old(spark, tmp_path, options, source, target):
