@@ -15,13 +15,16 @@ from clickspark.workspace import materialize_and_measure
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
 
+# Medians take whole weights: this many for the latest week, and never less than one.
+_VOTES = 1000
 
-def forecast_traffic(events: DataFrame, cutoff: datetime, history_weeks: int = 12) -> DataFrame:
+
+def forecast_traffic(events: DataFrame, cutoff: datetime, half_life_weeks: float = 8) -> DataFrame:
     """For each hour of the week from `cutoff`, the `forecast` beside the `actual` and `last_week` counts.
 
-    The model is a weekly shape times a level with a damped trend, both learned from the arrivals in
-    the weeks before the cutoff. It works on square roots of counts, which evens out their noise, and
-    with medians, so that a past burst or outage bends nothing.
+    The model is a weekly shape times a level with a damped trend. Both are learned from every week before
+    the cutoff that has arrivals, with a weight that halves every `half_life_weeks`. It works on square roots of
+    counts, which evens out their noise, and with medians, so that a past burst or outage bends nothing.
     """
     hour = F.col("hour")
     hours = compute_once(events, "hour", F.floor(micros_between(instant(cutoff), arrival_time()) / micros(HOUR)))
@@ -29,10 +32,10 @@ def forecast_traffic(events: DataFrame, cutoff: datetime, history_weeks: int = 1
         hours.where(hour < WEEK_HOURS).groupBy("hour").agg(F.count("*").alias("events")),
         first_hour=F.least(F.min("hour"), F.lit(0)),
     )
-    first_hour = max(seen["first_hour"], -history_weeks * WEEK_HOURS)
-    calendar = events.sparkSession.range(first_hour, WEEK_HOURS, numPartitions=1).toDF("hour")
-    series = calendar.join(counts, "hour", "left").fillna(0)
-    series = series.withColumns({"week": F.floor(hour / WEEK_HOURS), "slot": F.pmod(hour, F.lit(WEEK_HOURS))})
+    weeks = counts.select(F.floor(hour / WEEK_HOURS).alias("week")).union(events.sparkSession.range(-1, 1)).distinct()
+    calendar = weeks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+    calendar = calendar.withColumn("hour", F.col("week") * WEEK_HOURS + F.col("slot")).where(hour >= seen["first_hour"])
+    series = calendar.join(counts, "hour", "left").fillna(0).withColumn("weight", 2 ** (F.col("week") / half_life_weeks))
 
     def count_in(week: int) -> Column:
         return F.sum(F.when(F.col("week") == week, F.col("events")).otherwise(0))
@@ -48,23 +51,30 @@ def forecast_traffic(events: DataFrame, cutoff: datetime, history_weeks: int = 1
 
 def _learn(history: DataFrame) -> DataFrame:
     """The `forecast` for each `slot` of week 0, from hourly `events` in earlier weeks."""
-    root, slot = F.sqrt("events"), F.col("slot")
+    root, slot, week, level = F.sqrt("events"), F.col("slot"), F.col("week"), F.col("level")
+
+    def typical(value: Column, within: Column | None = None) -> Column:
+        """A weighted median, smoothed by the quantiles beside it."""
+        middle = F.percentile(value, [0.4, 0.5, 0.6], F.floor(_VOTES * F.col("weight")) + 1)
+        middle = middle if within is None else middle.over(Window.partitionBy(within))
+        return F.aggregate(middle, F.lit(0.0), lambda total, quantile: total + quantile) / 3
 
-    def factor(expected: str, within: Column) -> Column:
-        return F.median(F.try_divide(root, expected)).over(Window.partitionBy(within))
+    def mean(value: Column) -> Column:
+        weight = F.when(F.isnotnull("level"), F.col("weight"))
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
 
     fitted = (
-        history.withColumn("daily", F.median(root).over(Window.partitionBy(slot % DAY_HOURS)))
-        .withColumn("shape", F.col("daily") * factor("daily", F.floor(slot / DAY_HOURS)))
-        .withColumn("level", factor("shape", F.col("week")))
+        history.withColumn("daily", typical(root, slot % DAY_HOURS))
+        .withColumn("shape", F.col("daily") * typical(F.try_divide(root, "daily"), F.floor(slot / DAY_HOURS)))
+        .withColumn("level", typical(F.try_divide(root, "shape"), week))
         .withColumn("residual", F.try_divide(root, "level") - F.col("shape"))
     )
-    fitted, levels = materialize_and_measure(
-        fitted, latest=F.max_by("level", "week"), trend=F.regr_intercept("level", "week")
-    )
+    spread = F.nullifzero(F.round(mean(week * week) - mean(week) ** 2, 9))
+    slope = (mean(week * level) - mean(week) * mean(level)) / spread
+    fitted, levels = materialize_and_measure(fitted, latest=F.max_by(level, week), trend=mean(level) - slope * mean(week))
     slots = fitted.groupBy("slot").agg(
         F.max("shape").alias("shape"),
-        F.median("residual").alias("habit"),
+        typical(F.col("residual")).alias("habit"),
         (F.avg("residual") ** 2).alias("signal"),
         (F.var_samp("residual") / F.count("*")).alias("noise"),
     )

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from clickspark.analytics.commerce import searches
 from clickspark.operators.events import DEVICE, SEARCH, SEARCH_CLICK, is_type
-from clickspark.operators.rows import join_totals, top_per_group
-from clickspark.workspace import materialize, materialize_and_measure
+from clickspark.operators.rows import join_totals
+from clickspark.workspace import materialize, materialize_and_measure, release
 
 # A term needs clicks from this many devices before they outweigh its wording.
 MIN_CLICKERS = 3
 # The share of a word's uses that must fall in one intent for the word to stand for it.
 MIN_WORD_SHARE = 0.5
-# A product may serve several intents. With only one, synonyms would split their products and never meet.
-INTENTS_PER_PRODUCT = 4
+# A term's products must point to its intent at least this strongly, relative to those of its other terms.
+MIN_RELATIVE_PULL = 0.5
 
 
-def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
+def cluster_intents(events: DataFrame) -> DataFrame:
     """Each search term with its `intent`, which is named after the intent's most used term.
 
     Terms and the products clicked for them are clustered together by label propagation that raises
-    bipartite modularity (Barber, 2007); terms are never compared in pairs. Rare terms have too few clicks
-    to go by, so they follow the words that they share with well-known ones. `basis` says which evidence
-    placed a term: 'clicks', 'words' or, for a term that stays alone, 'none'.
+    bipartite modularity (Barber, 2007) until no pass raises it further; terms are never compared in pairs.
+    A term whose clicks scatter over many intents belongs to none. Rare terms have too few clicks to go by, so
+    they follow the words that they share with well-known ones. `basis` says which evidence placed a term:
+    'clicks', 'words' or, for a term that stays alone, 'none'.
     """
     clicked = F.when(is_type(SEARCH_CLICK), F.col("product"))
     usage, totals = materialize_and_measure(
@@ -38,13 +39,13 @@ def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
         ),
         weight=F.coalesce(F.sum(F.when(F.isnotnull("product"), F.col("weight"))), F.lit(1.0)),
     )
-    by_clicks = _propagate(usage.where(F.isnotnull("product")), totals["weight"], passes)
+    by_clicks = _propagate(usage.where(F.isnotnull("product")), totals["weight"])
     terms = usage.groupBy("term").agg(F.sum("searches").alias("searches"), F.sum("clicks").alias("clicks"))
     well_known = F.col("term_weight") >= MIN_CLICKERS
-    by_words = _follow_words(terms, by_clicks.where(well_known))
+    by_words = _follow_words(terms, by_clicks.where(well_known & F.isnotnull("label")))
 
-    basis = F.when(well_known, "clicks").when(F.isnotnull("word_label"), "words").when(F.isnotnull("label"), "clicks")
-    label = F.coalesce(F.when(well_known, F.col("label")), "word_label", "label")
+    label = F.coalesce(F.when(well_known, F.col("label")), "word_label")
+    basis = F.when(well_known & F.isnotnull("label"), "clicks").when(F.isnotnull("word_label"), "words")
     placed = materialize(
         terms.join(by_clicks, "term", "left")
         .join(by_words, "term", "left")
@@ -62,23 +63,43 @@ def cluster_intents(events: DataFrame, passes: int = 3) -> DataFrame:
     )
 
 
-def _propagate(clicks: DataFrame, total_weight: float, passes: int) -> DataFrame:
-    """Each clicked term with its `term_weight` and `label`. At first the label is its favourite product."""
+def _propagate(clicks: DataFrame, total_weight: float) -> DataFrame:
+    """Each clicked term with its `term_weight` and its `label`, which is null if its clicks support none.
+
+    At first a term's label is its favourite product.
+    """
     reach = clicks.groupBy("product").agg(F.sum("weight").alias("product_weight"))
     links = materialize(join_totals(clicks.select("term", "product", "weight"), reach, ["product"]))
     favourite = F.max(F.struct("weight", "product_weight", "product"))["product"]
     terms = materialize(links.groupBy("term").agg(F.sum("weight").alias("term_weight"), favourite.alias("label")))
-    for _ in range(passes):
-        terms = materialize(_relabel(terms, links, total_weight))
-    return terms
+    modularity = -float("inf")
+    while True:
+        ballots, outcome = materialize_and_measure(
+            _relabel(terms, links, total_weight),
+            moved=F.count_if(F.col("label") != F.col("old_label")),
+            modularity=F.round(F.sum("surplus") / total_weight, 9),
+        )
+        release(terms)
+        terms = ballots
+        if not outcome["moved"] or outcome["modularity"] <= modularity:
+            break
+        modularity = outcome["modularity"]
+    release(links)
+
+    usual = terms.groupBy("label").agg((F.sum("surplus") / F.sum("term_weight")).alias("usual_pull"))
+    pull = F.col("surplus") / F.col("term_weight")
+    belongs = (pull > 0) & (pull >= MIN_RELATIVE_PULL * F.col("usual_pull"))
+    return join_totals(terms, usual, ["label"]).select("term", "term_weight", F.when(belongs, F.col("label")).alias("label"))
 
 
 def _relabel(terms: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
-    """Give each term the label that the other terms of its products hold most in excess of chance."""
-    labelled = links.join(terms, "term")
-    held = labelled.groupBy("product", "label").agg(F.sum("weight").alias("held"))
-    leading = top_per_group(held, ["product"], [F.desc("held"), F.desc("label")], INTENTS_PER_PRODUCT)
+    """Give each term the label that the other terms of its products hold most in excess of chance, by `surplus`."""
+    labelled = links.join(terms.select("term", "term_weight", "label"), "term")
     volumes = terms.groupBy("label").agg(F.sum("term_weight").alias("volume"))
+    held = labelled.groupBy("product", "product_weight", "label").agg(F.sum("weight").alias("held"))
+    # A product votes for every label that has at least its chance share there, which some label always has.
+    voting = F.col("held") * total_weight >= F.col("product_weight") * F.col("volume")
+    leading = join_totals(held, volumes, ["label"]).where(voting).drop("product_weight")
 
     def by_others(total: str, own: str) -> Column:
         return F.col(total) - F.when(F.col("label") == F.col("old_label"), F.col(own)).otherwise(0)
@@ -87,21 +108,19 @@ def _relabel(terms: DataFrame, links: DataFrame, total_weight: float) -> DataFra
     surplus = F.col("votes") - F.col("term_weight") * by_others("volume", "term_weight") / total_weight
     # All terms move at once, so two of them would swap labels if the larger could join the smaller.
     allowed = F.struct("volume", "label") >= F.struct("term_weight", "old_label")
-    ballots = (
+    best = F.max(F.struct(allowed, F.round(surplus, 9).alias("surplus"), "label"))
+    return (
         join_totals(labelled.withColumnRenamed("label", "old_label"), leading, ["product"])
-        .groupBy("term", "term_weight", "old_label", "label")
+        .groupBy("term", "term_weight", "old_label", "label", "volume")
         .agg(votes.alias("votes"))
-    )
-    return (
-        join_totals(ballots, volumes, ["label"])
-        .groupBy("term", "term_weight")
-        .agg(F.max(F.struct(allowed, F.round(surplus, 9), "label"))["label"].alias("label"))
+        .groupBy("term", "term_weight", "old_label")
+        .agg(best["label"].alias("label"), best["surplus"].alias("surplus"))
     )
 
 
 def _follow_words(terms: DataFrame, known: DataFrame) -> DataFrame:
     """Each term with the `word_label` of its most telling word, learned from the `known` terms."""
-    word = F.explode(F.array_distinct(F.split("term", " "))).alias("word")
+    word = F.explode(F.array_distinct(F.regexp_extract_all("term", F.lit(r"(?U)\S+"), 0))).alias("word")
     uses = known.select(word, "label", "term_weight").groupBy("word", "label").agg(F.sum("term_weight").alias("uses"))
     leading = F.max(F.struct("uses", "label"))
     # The added constant keeps a word that was seen with just one rare term from looking certain.

@@ -13,7 +13,8 @@ from clickspark.functions.times import DAY, instant, micros, micros_between
 from clickspark.operators.events import ADD_TO_CART, PLACED_ORDER, SEARCH, customer_events, is_type
 from clickspark.workspace import materialize_and_measure
 
-LOOKBACK_DAYS = 56
+# All of a customer's past counts, with a weight that halves in this many days.
+HALF_LIFE_DAYS = 56
 
 _COUNTED_TYPES = {"orders": PLACED_ORDER, "cart_adds": ADD_TO_CART, "searches": SEARCH}
 
@@ -42,10 +43,11 @@ def _snapshot(days: DataFrame, today: int, horizon_days: int, first_day: int) ->
     """The `features` of the customers known on a day, and whether they `ordered` in the horizon after it."""
     day = F.col("day")
     # Rates rather than counts, since the snapshot for training has a shorter past than the one scored.
-    horizons = max(1, min(LOOKBACK_DAYS, today - first_day)) / horizon_days
+    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
+    horizons = (1 - decay ** max(1, today - first_day)) / (1 - decay) / horizon_days
 
     def rate(amount: Column) -> Column:
-        return F.sum(F.when(day.between(today - LOOKBACK_DAYS, today - 1), amount).otherwise(0)) / horizons
+        return F.sum(F.when(day < today, amount * decay ** (today - 1 - day)).otherwise(0)) / horizons
 
     last_seen = F.max(F.when(day < today, day))
     features = F.array(

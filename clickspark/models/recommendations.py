@@ -3,30 +3,31 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.times import instant
 from clickspark.operators.events import customer_events
 from clickspark.operators.rows import top_per_group
+from clickspark.operators.skew import join_salted
 from clickspark.operators.timeline import with_running_total
-from clickspark.workspace import materialize, materialize_and_measure
+from clickspark.workspace import materialize, materialize_and_measure, release
 
 TASTES = 16
-TASTES_PER_CUSTOMER = 2
 
 _PAIRS_PER_BLOCK = (20_000, 5_000_000)
 _NUMBERING_GROUPS = 1009
+_PRODUCTS_PER_SHELF = 32
+_DEPTH_GROWTH = 8
 
 
 def recommend_products(events: DataFrame, cutoff: datetime, places: int = 10, seed: int = 0) -> DataFrame:
     """Suggest new products to each customer, learned only from events that arrived before `cutoff`.
 
-    Implicit ALS (Hu et al., 2008) with non-negative factors finds tastes. Scoring all products for all
-    customers would be quadratic, so each taste ranks the products once, and a customer draws candidates
-    from the top of their main tastes, far enough down to get past everything that they already know.
+    Implicit ALS (Hu et al., 2008) with non-negative factors finds tastes, and `best_products` picks by them.
     """
     touches = customer_events(events, "arrival_time", only=F.isnotnull("product"))
     history, seen = materialize_and_measure(
@@ -35,20 +36,57 @@ def recommend_products(events: DataFrame, cutoff: datetime, places: int = 10, se
     )
     if not seen["pairs"]:
         return history.select("customer_id", F.lit(1).alias("place"), "product")
-    customers, products = _learn_tastes(history, seen["pairs"], seed)
-
-    strengths = F.transform("liking", lambda liking, taste: F.struct(-liking, taste.alias("taste")))
-    wishes = customers.withColumn("taste", F.explode(F.slice(F.sort_array(strengths), 1, TASTES_PER_CUSTOMER)["taste"]))
-    wishes = wishes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("pairs") + places)))
-    score = sum(F.col("liking")[taste] * F.col("appeal")[taste] for taste in range(TASTES))
-    candidates = (
-        wishes.join(_rank_by_taste(products), ["taste", "rank"])
-        .groupBy("customer_id", "product")
-        .agg(F.max(score).alias("score"), F.min("rank").alias("rank"))
-        .join(history, ["customer_id", "product"], "left_anti")
-    )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), F.asc("rank"), F.asc("product")], places)
-    return best.select("customer_id", "place", "product")
+    return best_products(*_learn_tastes(history, seen["pairs"], seed), history, places)
+
+
+def best_products(customers: DataFrame, products: DataFrame, history: DataFrame, places: int) -> DataFrame:
+    """Each customer's exact top products by `liking` times `appeal`, among those not in their `history`.
+
+    Ties go to the product with more `pairs`, then to the smaller. Scoring everything would be quadratic, so each
+    taste ranks the products once, and a customer reads ever deeper into the lists of all the tastes they like.
+    No unread product can beat the strengths at which those lists stand, and a customer whose last place does is
+    settled (Fagin et al., 2003). One more list, by popularity, settles ties.
+    """
+    shelves = _shelve(products)
+    waiting = materialize(customers.select("customer_id", "liking"))
+    settled, leaders, first, last = [], None, 0, 1
+    while True:
+        liked = F.filter(F.sequence(F.lit(0), F.lit(TASTES)), lambda taste: F.coalesce(F.get("liking", taste) > 0, F.lit(True)))
+        wishes = waiting.withColumn("taste", F.explode(liked))
+        wishes = wishes.withColumn("shelf", F.explode(F.sequence(F.lit(first), F.lit(last - 1)).cast("array<long>")))
+        read = join_salted(wishes, shelves, ["taste", "shelf"], ["customer_id"])
+        scored = read.select("customer_id", "liking", F.inline("products")).withColumn("score", _liked(F.col("appeal")))
+        fresh = scored.drop("liking", "appeal").distinct().join(history, ["customer_id", "product"], "left_anti")
+        field = fresh if leaders is None else fresh.union(leaders.where(~F.col("done")).select(fresh.columns)).distinct()
+        best = top_per_group(field, ["customer_id"], [F.desc("score"), F.desc("pairs"), F.asc("product")], places)
+
+        previous, leaders = leaders, materialize(_judged(best, waiting, shelves, last, places))
+        settled.append(materialize(leaders.where("done").select("customer_id", "place", "product")))
+        unsettled = waiting.join(settled[-1], "customer_id", "left_anti")
+        served, (waiting, left) = waiting, materialize_and_measure(unsettled, customers=F.count("*"))
+        release(served, *([] if previous is None else [previous]))
+        if not left["customers"] or shelves.where(F.col("shelf") == last).isEmpty():
+            release(shelves, waiting, leaders)
+            return reduce(DataFrame.union, settled)
+        first, last = last, last * _DEPTH_GROWTH
+
+
+def _liked(strengths: Column) -> Column:
+    return sum(F.col("liking")[taste].cast("double") * strengths[taste] for taste in range(TASTES))
+
+
+def _judged(best: DataFrame, waiting: DataFrame, shelves: DataFrame, unread: int, places: int) -> DataFrame:
+    """Add `done`: whether nothing from the shelf `unread` on can change the customer's places."""
+    heads = shelves.where(F.col("shelf") == unread).select("taste", F.col("products")[0].alias("head"))
+    heads = dict(heads.take(TASTES + 1))
+    if not heads:
+        return best.withColumn("done", F.lit(True))
+    ceiling = _liked(F.lit([heads[taste].appeal[taste] if taste in heads else 0.0 for taste in range(TASTES)]))
+    rival = heads[TASTES]
+    wins_ties = (F.col("pairs") > rival.pairs) | (F.col("pairs") == rival.pairs) & (F.col("product") < rival.product)
+    safe = (F.col("place") == places) & ((F.col("score") > ceiling) | (F.col("score") == ceiling) & wins_ties)
+    judged = best.join(waiting, "customer_id").withColumn("done", F.bool_or(safe).over(Window.partitionBy("customer_id")))
+    return judged.drop("liking")
 
 
 def _learn_tastes(history: DataFrame, pairs: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -72,10 +110,17 @@ def _numbered(history: DataFrame, key: str, name: str) -> DataFrame:
     return materialize(history.groupBy(key).agg(F.count("*").alias("pairs")).withColumn(name, number))
 
 
-def _rank_by_taste(products: DataFrame) -> DataFrame:
-    """Every product under every taste, with its `rank` there. Those without any appeal come last."""
-    listed = products.select("*", F.posexplode("appeal").alias("taste", "strength"))
-    unappealing = 10_000 + F.pmod(F.hash("product"), F.lit(_NUMBERING_GROUPS))
-    bands = listed.withColumn("slice", F.coalesce(F.floor(-8 * F.log2("strength")), unappealing))
-    ranked = with_running_total(bands, ["taste"], [F.desc("strength"), F.asc("product")], F.lit(1))
-    return ranked.select("taste", F.col("running_total").alias("rank"), "product", "appeal")
+def _shelve(products: DataFrame) -> DataFrame:
+    """The list of each `taste`, and last that of popularity, cut into shelves of `products`, the strongest first."""
+    strengths = F.array_append(F.col("appeal").cast("array<double>"), F.col("pairs").cast("double"))
+    listed = products.select("product", "pairs", "appeal", F.posexplode(strengths).alias("taste", "strength"))
+    order = [F.desc("strength"), F.asc("product")]
+    # A product without any appeal to a taste is left out of its list, whose end then stands for a strength of 0.
+    ranges = materialize(listed.where(F.col("strength") > 0)).repartitionByRange("taste", *order)
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    ranked = with_running_total(sliced, ["taste"], order, F.lit(1))
+    shelf = F.floor((F.col("running_total") - 1) / _PRODUCTS_PER_SHELF).alias("shelf")
+    entries = F.sort_array(F.collect_list(F.struct("running_total", F.struct("product", "pairs", "appeal").alias("entry"))))
+    shelves = materialize(ranked.groupBy("taste", shelf).agg(entries["entry"].alias("products")))
+    release(sliced)
+    return shelves

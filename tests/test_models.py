@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and that nothing after a cutoff shapes them."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -11,13 +12,13 @@ from clickspark.models.automation import score_devices
 from clickspark.models.forecast import forecast_traffic
 from clickspark.models.intents import cluster_intents
 from clickspark.models.orders import predict_orders
-from clickspark.models.recommendations import recommend_products
+from clickspark.models.recommendations import TASTES, best_products, recommend_products
 from clickspark.models.segments import segment_customers
 from clickspark.operators.events import arrival_time
 from clickspark.plans import sql
 from clickspark.plans.models import ONE_WEEK_CUTOFF, TWO_WEEK_CUTOFF
 from clickspark.sources.captures import read_events
-from tests.support import at, connect, event, events_frame, rows
+from tests.support import at, connect, event, events_frame, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +115,40 @@ def test_synonyms_share_an_intent_although_they_share_no_word(spark):
     expected = {term: intent for intent, terms in groups.items() for term in terms}
     found = dict(rows(cluster_intents(events_frame(spark, clicks + unclicked)), "term", "intent"))
     assert found == expected | {"red couch": "sofa", "opening hours": "opening hours"}
+
+
+def test_junk_terms_stay_alone_and_odd_spaces_part_words(events):
+    intents = dict(rows(cluster_intents(events), "term", "intent"))
+    assert (intents["null"], intents["100% wool"]) == ("null", "100% wool")
+    assert intents["oak\u00a0stool"] == intents["stool"]
+    assert sum(size > 10 for size in Counter(intents.values()).values()) == 16
+
+
+def test_the_oldest_of_twenty_weeks_still_counts(spark):
+    rng = random.Random(3)
+    kinds = ["page_view"] * 60 + ["placed_order"]
+    history = [
+        event(1, rng.choice(kinds), arrived=at(hours=hour), customer_id=int(40 ** rng.random()))
+        for hour in range(-20 * 168, 0)
+        for _ in range(rng.randrange(1, 4))
+    ]
+    oldest = [record for record in history if record["metadata"]["timestamp"] < str(at(weeks=-19))]
+    usual, busier = events_frame(spark, history), events_frame(spark, history + oldest * 3)
+    assert rows(forecast_traffic(usual, at())) != rows(forecast_traffic(busier, at()))
+    assert rows(predict_orders(usual, at())) != rows(predict_orders(busier, at()))
+
+
+def test_recommendations_are_the_models_exact_top_ten(spark):
+    random = np.random.default_rng(4)
+    liking, appeal = (random.integers(0, 9, (size, TASTES)) * (random.random((size, TASTES)) < 0.2) for size in (60, 400))
+    liking[0], liking[1], pairs = 0, 1, random.integers(1, 5, 400).tolist()
+    known = {2: range(400), 3: range(395), 4: np.argsort(-appeal @ liking[4])[:300].tolist()}
+    expected = []
+    for customer, scores in enumerate(liking @ appeal.T):
+        unknown = sorted(set(range(400)) - set(known.get(customer, ())), key=lambda p: (-scores[p], -pairs[p], p))
+        expected += [(customer, place, product) for place, product in enumerate(unknown[:10], 1)]
+
+    customers = frame(spark, "customer_id long, liking array<float>", enumerate(liking.tolist()))
+    products = frame(spark, "product long, pairs long, appeal array<float>", zip(range(400), pairs, appeal.tolist()))
+    history = frame(spark, "customer_id long, product long", [(c, p) for c, touched in known.items() for p in touched])
+    assert rows(best_products(customers, products, history, 10)) == expected
