@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.operators.rows import join_totals
-from clickspark.workspace import materialize, materialize_and_measure
+from clickspark.workspace import materialize, materialize_and_measure, release
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -24,15 +24,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges of a hub may be spread over any number of tasks.
     """
     levels = []
+    # A frame of our own, so that releasing it leaves the caller's table alone.
+    edges = edges.select("a", "b")
     while True:
         stars = materialize(_merge_locally(edges, edges_per_chunk, seed=len(levels)))
-        chosen = stars.groupBy("node").agg(F.min("root").alias("component"))
-        levels.append(chosen)
-        ties = stars.join(chosen, "node").where(F.col("root") != F.col("component"))
+        release(edges)
+        levels.append(materialize(stars.groupBy("node").agg(F.min("root").alias("component"))))
+        ties = stars.join(levels[-1], "node").where(F.col("root") != F.col("component"))
         edges, size = materialize_and_measure(
             ties.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct(), edges=F.count("*")
         )
+        release(stars)
         if not size["edges"]:
+            release(edges)
             break
 
     components = levels.pop()

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.workspace import materialize, materialize_and_measure
+from clickspark.workspace import materialize, materialize_and_measure, release
 
 STEPS_PER_CHECKPOINT = 10
 MAX_LINKS_PER_SHARD = 1_000_000
@@ -54,6 +54,7 @@ class Propagation:
         for key, value in {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}.items():
             spark.conf.set(key, value)
 
+        self._stored_links, self._stored_values = table, []
         self._keys = ["source"]
         if size["links"] > max_links_per_shard:
             table = _shard_hubs(table, max_links_per_shard)
@@ -68,6 +69,7 @@ class Propagation:
 
     def __exit__(self, *failure: object) -> None:
         self._links.unpersist()
+        release(self._stored_links, *self._stored_values)
 
     def step(self, new_value: Column, only: Column | None = None) -> None:
         """Plan one step. `new_value` aggregates a node's incoming links, each with its source's `value`."""
@@ -86,6 +88,8 @@ class Propagation:
     def checkpoint(self, **measures: Column) -> dict[str, Any]:
         """Run the planned steps, store their result, and aggregate the nodes' `value` and `previous`."""
         self._values, measured = materialize_and_measure(self._values, nodes=F.count("*"), **measures)
+        release(*self._stored_values)
+        self._stored_values = [self._values]
         return measured
 
     def result(self) -> DataFrame:

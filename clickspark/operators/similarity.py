@@ -1,68 +1,148 @@
-"""Exact nearest neighbours of sets by Jaccard similarity, safe against members who are in every set."""
+"""Exact nearest neighbours of sets by Jaccard similarity, safe against members who are in very many sets.
+
+A member of n items links n^2 pairs, so overlaps are counted by a join only for narrow members. Wide members
+become bits of a mask on each item, and what two items share of them is the AND of their masks. Pairs that
+share nothing else are looked for only where they could still reach an item's top places.
+
+Where wide members make up most of the sets and differ at random, nothing can rule such pairs out unseen.
+Their masks are then still compared inside a join, in quadratic time, but few of the pairs become rows.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickspark.operators.rows import join_totals, top_per_group
-from clickspark.workspace import materialize
+from clickspark.operators.skew import join_salted
+from clickspark.workspace import materialize, materialize_and_measure, release
 
 WIDE_ABOVE = 256
 
-_MASK_BITS = 62
-_SALTS = 16
+# A wide member also causes more than this part of all pairs, so a mask never needs more bits than that.
+_PARTS_OF_ALL_PAIRS = 2048
+_BITS_PER_WORD = 62
+_FIRST_ROUND = 128
+_ROUND_GROWTH = 6
+_ROUNDING = 1e-9
 
 
-def most_similar(
-    memberships: DataFrame, places: int, min_shared: int = 2, wide_above: int = WIDE_ABOVE
-) -> DataFrame:
+def most_similar(memberships: DataFrame, places: int, min_shared: int = 2, wide_above: int = WIDE_ABOVE) -> DataFrame:
     """For each `item` of (item, member) rows, the `other` items with the most similar sets of members.
 
-    Returns `place`, `shared` and `similarity`; ties go to the smaller item. Nothing is sampled.
-
-    A member of n items links n^2 pairs, so overlaps are counted by a join only for narrow members. The
-    widest ones become bits of a mask on each item, and what two items share of them is the AND of their
-    masks. Items that share nothing but wide members are found by `_linked_by_masks`.
+    Returns `place`, `shared` and `similarity`; ties go to the smaller item. Nothing is sampled, and
+    `wide_above` affects only the cost.
     """
     memberships = materialize(memberships.select("item", "member").distinct())
-    wide = memberships.groupBy("member").agg(F.count("*").alias("items")).where(F.col("items") > wide_above)
-    widest = [row.member for row in wide.orderBy(F.desc("items"), "member").take(_MASK_BITS + 1)]
-    masked = widest[:_MASK_BITS]
-
-    members = F.lit(masked).cast(T.ArrayType(memberships.schema["member"].dataType))
-    bits = F.map_from_arrays(members, F.lit([1 << place for place in range(len(masked))]).cast("array<long>"))
-    mask = F.coalesce(F.bit_or(bits[F.col("member")]), F.lit(0))
-    items = materialize(memberships.groupBy("item").agg(F.count("*").alias("size"), mask.alias("mask")))
-
-    narrow = memberships.where(~F.col("member").isin(masked))
-    if len(widest) > len(masked):
-        parts = wide.select("member", F.ceil(F.col("items") / wide_above).alias("parts"))
-        overlaps = _count_overlaps(join_totals(narrow, parts, ["member"], "left").fillna({"parts": 1}))
-    else:
-        overlaps = _count_overlaps(narrow.withColumn("parts", F.lit(1)))
+    widths, total = materialize_and_measure(
+        memberships.groupBy("member").agg(F.count("*").alias("items")), pairs=F.sum(F.col("items") ** 2)
+    )
+    is_wide = F.col("items") > max(wide_above, ((total["pairs"] or 0) / _PARTS_OF_ALL_PAIRS) ** 0.5)
+    wide = [row.member for row in widths.where(is_wide).orderBy(F.desc("items"), "member").take(_PARTS_OF_ALL_PAIRS)]
+    masks = _Masks(len(wide) // _BITS_PER_WORD + 1)
+    bit = F.array_position(F.lit(wide), F.col("member")) - 1 if wide else F.lit(-1)
+    items = materialize(memberships.groupBy("item").agg(F.count("*").alias("size"), masks.gather(bit).alias("mask")))
 
     def best(pairs: DataFrame) -> DataFrame:
         ranked = top_per_group(pairs, ["item"], [F.desc("similarity"), F.asc("other")], places)
         return ranked.select("item", "place", "other", "shared", "similarity")
 
-    promising = overlaps.where(F.col("shared") + len(masked) >= min_shared)
-    found = best(_both_ways(_scored(promising, items, min_shared)))
-    if len(masked) < min_shared:
+    parts = widths.where(~is_wide).select("member", F.ceil(F.col("items") / wide_above).alias("parts"))
+    overlaps = _count_overlaps(join_totals(memberships.where(~F.col("member").isin(wide)), parts, ["member"]))
+    sized = overlaps.where(F.col("shared") + len(wide) >= min_shared).join(_as_other(items), "other").join(items, "item")
+    found = best(_both_ways(_scored(sized, F.col("shared") + masks.shared(), min_shared)))
+    if len(wide) < min_shared:
         return found
-    unseen = _scored(_linked_by_masks(items, places, min_shared).withColumn("shared", F.lit(0)), items, min_shared)
+
+    found = materialize(found)
+    floors = found.where(F.col("place") == places).select("item", F.col("similarity").alias("floor"))
+    eligible = items.where(masks.members("mask") >= min_shared)
+    hopeful = eligible.join(floors, "item", "left").fillna({"floor": 0})
+    hopeful = hopeful.where(masks.members("mask") / F.col("size") >= F.col("floor"))
+    # One place more, as the item itself may be among its mask's best.
+    by_masks = _best_by_masks(hopeful, eligible, masks, places + 1, min_shared)
+    unseen = join_salted(hopeful, by_masks, ["mask", "size"], ["item"]).where(F.col("item") != F.col("other"))
     # A pair that was found both ways has its full count where its narrow members were counted too.
-    pairs = found.drop("place").unionByName(unseen).groupBy("item", "other")
+    pairs = found.unionByName(unseen, allowMissingColumns=True).groupBy("item", "other")
     return best(pairs.agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity")))
 
 
-def _scored(pairs: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
-    """Add the wide members to each pair's `shared`, and give the pairs that share enough a `similarity`."""
-    shared = F.col("shared") + F.bit_count(_common_bits())
+@dataclass(frozen=True)
+class _Masks:
+    """Expressions over the arrays of bits `mask` and `other_mask`. The widest member has bit 0."""
+
+    words: int
+
+    def gather(self, bit: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % _BITS_PER_WORD).cast("int"))
+        in_word = (F.when(F.floor(bit / _BITS_PER_WORD) == word, one).otherwise(0) for word in range(self.words))
+        return F.array(*map(F.bit_or, in_word))
+
+    def members(self, name: str) -> Column:
+        return sum(F.bit_count(F.col(name)[word]) for word in range(self.words))
+
+    def shared(self, from_bit: Column | None = None) -> Column:
+        """How many bits both masks have, of all or of those from one on."""
+        counts = []
+        for word in range(self.words):
+            common = F.col("mask")[word].bitwiseAND(F.col("other_mask")[word])
+            if from_bit is not None:
+                below = F.least(F.greatest(from_bit - word * _BITS_PER_WORD, F.lit(0)), F.lit(_BITS_PER_WORD))
+                common = F.call_function("shiftright", common, below)
+            counts.append(F.bit_count(common))
+        return sum(counts)
+
+    def join_bits(self, name: str, needed: Column) -> Column:
+        """One row per bit that can be the highest of `needed` common ones: never the widest members'."""
+
+        def is_set(bit: Column) -> Column:
+            return F.bit_get(F.get(name, (bit / _BITS_PER_WORD).cast("int")), bit % _BITS_PER_WORD) == 1
+
+        bits = self.words * _BITS_PER_WORD
+        return F.explode(F.slice(F.filter(F.sequence(F.lit(0), F.lit(bits - 1)), is_set), needed.cast("int"), bits))
+
+
+def _best_by_masks(hopeful: DataFrame, items: DataFrame, masks: _Masks, places: int, min_shared: int) -> DataFrame:
+    """For each `mask` and `size` of the hopeful items, the others that wide members alone make most similar.
+
+    Of the others with one mask, only the smallest sets can win. They are met in rounds of growing random
+    shares, and each round raises the floors that prune the next.
+    """
+    kind = ["mask", "size"]
+    smallest = top_per_group(_as_other(items), ["other_mask"], [F.asc("other_size"), F.asc("other")], places)
+    others, counted = materialize_and_measure(smallest.drop("place"), others=F.count("*"))
+    seekers = materialize(hopeful.groupBy(*kind).agg(F.min("floor").alias("floor")))
+    turn = F.pmod(F.xxhash64("other"), F.lit(counted["others"] or 1))
+    leaders, first, last = [], 0, _FIRST_ROUND
+    while True:
+        met = _meet_masks(seekers, others.where(turn.between(first, last - 1)), masks, min_shared)
+        for earlier in leaders:
+            met = met.unionByName(earlier.drop("place"))
+        ranked = materialize(top_per_group(met, kind, [F.desc("similarity"), F.asc("other")], places))
+        release(*leaders)
+        if last >= counted["others"]:
+            release(others, seekers)
+            return ranked
+        reached = ranked.where(F.col("place") == places).select(*kind, "similarity")
+        served, seekers = seekers, materialize(seekers.union(reached).groupBy(*kind).agg(F.max("floor").alias("floor")))
+        release(served)
+        leaders, first, last = [ranked], last, last * _ROUND_GROWTH
+
+
+def _meet_masks(seekers: DataFrame, others: DataFrame, masks: _Masks, min_shared: int) -> DataFrame:
+    """The pairs that reach the seeker's floor, each once: under the highest bit that they share."""
+    needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _ROUNDING), F.lit(min_shared))
+    probes = seekers.withColumn("bit", masks.join_bits("mask", needed))
+    met = join_salted(probes, others.withColumn("bit", masks.join_bits("other_mask", F.lit(min_shared))), ["bit"], ["mask"])
+    scored = _scored(met, masks.shared(), min_shared).where(F.col("similarity") >= F.col("floor"))
+    return scored.where(masks.shared(F.col("bit")) == 1).select("mask", "size", "other", "shared", "similarity")
+
+
+def _scored(pairs: DataFrame, shared: Column, min_shared: int) -> DataFrame:
     similarity = shared / (F.col("size") + F.col("other_size") - shared)
-    sized = pairs.join(_as_other(items), "other").join(items, "item").where(shared >= min_shared)
-    return sized.select("item", "other", shared.alias("shared"), similarity.alias("similarity"))
+    return pairs.where(shared >= min_shared).withColumns({"shared": shared.cast("long"), "similarity": similarity})
 
 
 def _count_overlaps(memberships: DataFrame) -> DataFrame:
@@ -77,39 +157,6 @@ def _count_overlaps(memberships: DataFrame) -> DataFrame:
     return pairs.where(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
-def _linked_by_masks(items: DataFrame, places: int, min_shared: int) -> DataFrame:
-    """The few (item, other) pairs that can reach the top places through wide members alone.
-
-    Among the others that share equally many wide members with an item, a smaller set is always more
-    similar. So masks are matched instead of items, and only the smallest sets of each are kept; one
-    more than `places`, as the item itself may be among them.
-    """
-    smallest_first = [F.asc("other_size"), F.asc("other")]
-    eligible = items.where(F.bit_count("mask") >= min_shared)
-    masks = eligible.select("mask").distinct().withColumn("salt", F.pmod(F.hash("mask"), F.lit(_SALTS)))
-    leaders = top_per_group(_as_other(eligible), ["other_mask"], smallest_first, places + 1)
-    leaders = leaders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    matched = (
-        masks.withColumn("bit", _join_bits("mask", min_shared))
-        .join(leaders.withColumn("bit", _join_bits("other_mask", min_shared)), ["bit", "salt"])
-        .where(F.call_function("shiftright", _common_bits(), F.col("bit")) == 1)
-        .withColumn("common", F.bit_count(_common_bits()))
-    )
-    best = top_per_group(matched, ["mask", "common"], smallest_first, places + 1)
-    return eligible.join(best, "mask").where(F.col("item") != F.col("other")).select("item", "other")
-
-
-def _join_bits(name: str, min_shared: int) -> Column:
-    """One row per bit that can be the highest of `min_shared` common ones: never the widest members'."""
-    mask = F.col(name)
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.bit_get(mask, bit) == 1)
-    return F.explode(F.slice(set_bits, min_shared, _MASK_BITS))
-
-
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
-
-
 def _as_other(items: DataFrame) -> DataFrame:
     return items.withColumnsRenamed({"item": "other", "size": "other_size", "mask": "other_mask"})
 

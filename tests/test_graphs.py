@@ -6,9 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from clickspark.operators import similarity
 from clickspark.operators.components import connected_components
 from clickspark.operators.propagation import hop_counts, stationary_shares
 from clickspark.operators.similarity import most_similar
+from clickspark.workspace import shared_folder
 from tests.support import assert_same_rows, frame, rows
 
 
@@ -72,3 +74,28 @@ def test_members_of_every_set_do_not_make_all_pairs(spark):
     found = most_similar(memberships, places=2)
     expected = [(1, 0, 3, 99_999), (1, 1, 3, 1), (2, 1, 3, 99_998), (2, 2, 3, 2)]
     assert rows(found.groupBy("place", "other", "shared").count()) == expected
+
+
+@pytest.mark.parametrize("wide_members", [40, 100])
+def test_differing_wide_members_cost_candidates_in_proportion_to_the_items(spark, monkeypatch, wide_members):
+    meet, candidates = similarity._meet_masks, defaultdict(int)
+
+    def counted(*arguments):
+        candidates[items] += meet(*arguments).count()
+        return meet(*arguments)
+
+    monkeypatch.setattr(similarity, "_meet_masks", counted)
+    rng = random.Random(6)
+    for items in (1500, 375):
+        widths = [items // 2] * wide_members + [rng.randrange(1, 6) for _ in range(items)]
+        memberships = [(item, member) for member, width in enumerate(widths) for item in rng.sample(range(items), width)]
+        found = most_similar(frame(spark, "item long, member long", memberships), 5, wide_above=100)
+    assert_same_rows(found.collect(), brute_force_neighbours(memberships, 5, 2))
+    assert candidates[1500] < 8 * candidates[375] and candidates[1500] < 1500**2 / 8
+
+
+def test_a_long_iteration_keeps_only_its_latest_step(spark):
+    before = shared_folder(spark).count("*")
+    links = frame(spark, "source string, target string", [(str(n), str(n + 1)) for n in range(35)])
+    hop_counts(links, frame(spark, "node string", [(str(n),) for n in range(36)]), "0")
+    assert shared_folder(spark).count("*") - before <= 2
