@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.documents import DEFAULT_FIELDS, DOC_KEY, Fields, join_findings, let, with_results
-from clickspark.llm.set_join import BLOCK, earlier_matches
+from clickspark.llm.set_join import BLOCK, earlier_matches, token_hashes
 from clickspark.workspace import materialize, materialize_and_measure, release
 
 MAX_COUNTERS = 1 << 20
 
-_BYTES_PER_COUNTER = 128
+_TOKENS_PER_COUNTER = 16
 
 
 def dedupe_lines(
@@ -38,23 +38,32 @@ def dedupe_lines(
         words = F.array_remove(F.split(line, " "), "")
         return words if words_per_token == 1 else let(words, lambda bound: _shingles(bound, words_per_token))
 
+    texts = docs.select(*fields.key(), fields.content().alias("whole"))
+    split = F.split(_plain_spaces(F.col("whole")), "\n")
+
+    def with_text(lines: DataFrame) -> DataFrame:
+        wanted = lines.groupBy(*(f"place.{name}" for name in DOC_KEY)).agg(F.collect_list(F.struct("*")).alias("wanted"))
+        found = let(split, lambda all_: F.transform("wanted", lambda row: row.withField("text", all_[row["place"]["line"]])))
+        return texts.join(wanted.hint("shuffle_hash"), DOC_KEY).select(F.inline_outer(found)).distinct()
+
     # Copies of a line collapse on the map side; only the first can stay, so only it enters the join.
-    numbered = docs.select(*fields.key(), _plain_spaces(fields.content()).alias("whole"))
-    numbered = numbered.select(*DOC_KEY, F.posexplode_outer(F.split("whole", "\n")).alias("line", "text"))
-    distinct = numbered.where(F.trim("text") != "").groupBy("text").agg(F.min(F.struct(*DOC_KEY, "line")).alias("place"))
-    lines, size = materialize_and_measure(
-        distinct.withColumn("item", F.monotonically_increasing_id()), bytes=F.sum(F.octet_length("text"))
+    numbered = texts.select(*DOC_KEY, F.posexplode_outer(split).alias("line", "text")).where(F.trim("text") != "")
+    distinct = numbered.groupBy("text").agg(F.min(F.struct(*DOC_KEY, "line")).alias("place"))
+    hashes = token_hashes(F.col("text"), tokenize).alias("hashes")
+    sets, size = materialize_and_measure(
+        distinct.select(F.monotonically_increasing_id().alias("item"), "place", hashes), tokens=F.sum(F.size("hashes"))
     )
 
-    counters = 1 << min(max_counters - 1, (size["bytes"] or 0) // _BYTES_PER_COUNTER).bit_length()
-    matched = earlier_matches(lines, tokenize, threshold, counters, block)
-    survivors = lines.join(matched, "item", "left_anti").select("place.*")
-    kept = materialize(survivors.groupBy(*DOC_KEY).agg(F.collect_list("line").alias("lines")))
-    release(lines)
+    counters = 1 << min(max_counters - 1, (size["tokens"] or 0) // _TOKENS_PER_COUNTER).bit_length()
+    matched = earlier_matches(sets, with_text, tokenize, threshold, counters, block)
+    both = sets.select("place.*").unionByName(matched.select("place.*").toDF(*DOC_KEY, "matched"), allowMissingColumns=True)
+    survivors = F.array_except(F.collect_list("line"), F.collect_list("matched"))
+    kept = materialize(both.groupBy(*DOC_KEY).agg(survivors.alias("lines")))
+    release(sets)
 
     joined, findings = join_findings(docs, kept, fields)
     numbers = F.coalesce(F.col(findings)["lines"], F.array().cast("array<int>"))
-    cleaned = let(F.split(fields.content(), "\n"), lambda split: _keep_lines(F.col(fields.text), split, numbers))
+    cleaned = let(F.split(fields.content(), "\n"), lambda lines: _keep_lines(F.col(fields.text), lines, numbers))
     return with_results(joined, cleaned, {"text": fields.text}).drop(findings)
 
 

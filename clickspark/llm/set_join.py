@@ -29,7 +29,8 @@ Tokenize = Callable[[Column], Column]
 # No join key has more than about this many sets to compare a set with.
 BLOCK = 4096
 
-_HASH_BITS = 56
+# A rank is a frequency level above a signed 32-bit hash.
+_LEVEL_SHIFT = 33
 _LEVELS_PER_DOUBLING = 2.5
 _ROUND_GROWTH = 16
 # The widths of the bitmaps in 64-bit words: a narrow one for all sets, and a wide one for those that it lets through.
@@ -39,12 +40,24 @@ _PAIR_WORDS = 8
 _SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 
-def earlier_matches(items: DataFrame, tokenize: Tokenize, threshold: float, counters: int, block: int) -> DataFrame:
-    """Each `item` that is at least `threshold` similar to an earlier one, with one such `other`.
+def token_hashes(text: Column, tokenize: Tokenize) -> Column:
+    """A set as the join reads it. Tokens whose hashes collide stay separate members, so that only adds candidates."""
+    return F.transform(F.array_distinct(tokenize(text)), lambda token: F.hash(token))
 
-    `items` is a stored table of a unique long `item`, a unique sortable `place` and a `text` with at least
-    one token. The earlier set may itself have a match. Rarity is counted in a fixed number of hashed
-    `counters`, a power of two, which every task receives as 8 bytes each.
+
+def earlier_matches(
+    sets: DataFrame,
+    with_text: Callable[[DataFrame], DataFrame],
+    tokenize: Tokenize,
+    threshold: float,
+    counters: int,
+    block: int,
+) -> DataFrame:
+    """The `place` of each set that is at least `threshold` similar to an earlier one, which may itself have a match.
+
+    `sets` is a stored table of a unique `item` from 0 up, a unique sortable `place`, and the `hashes` of at least
+    one token. `with_text` adds the `text` to the few rows that need verifying. Rarity is counted in a fixed
+    number of hashed `counters`, a power of two, which every task receives as 8 bytes each.
 
     A set needs only one match, so it meets the sets of each prefix token in widening rounds: the earliest,
     then 15 more, then 240, until it has a match or has met them all. A group of near copies therefore
@@ -53,18 +66,15 @@ def earlier_matches(items: DataFrame, tokenize: Tokenize, threshold: float, coun
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    levels = _frequency_levels(items, tokenize, counters)
-
-    with setting(items.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
-        everything = _prefix_entries(items.select("item", "text"), tokenize, levels, ratio, _SCREEN_WORDS)
-        hopeful = materialize(_screen(everything, ratio, block))
-        texts = materialize(items.join(hopeful.hint("shuffle_hash"), "item"))
-        entries = _prefix_entries(texts, tokenize, levels, ratio, _PAIR_WORDS)
-        entries = materialize(entries.where(F.col("rest").between(F.col("fewest"), F.col("most"))).drop("fewest", "most"))
-    queue, found = materialize_and_measure(_with_turns(entries), crowd=F.max("count"))
-    release(levels, hopeful, entries)
-
-    rounds = [items.select("item", F.col("item").alias("other")).limit(0)]
+    levels = _frequency_levels(sets, counters)
+    with setting(sets.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
+        hopeful = materialize(_screen(_prefix_entries(sets, levels, counters, ratio), ratio, block))
+    involved = materialize(sets.join(hopeful.select("item").distinct().hint("shuffle_hash"), "item"))
+    texts = materialize(with_text(involved.select("item", "place")))
+    queue, found = materialize_and_measure(_queue(hopeful, involved), crowd=F.max("count"))
+    release(levels, hopeful, involved)
+
+    rounds = [sets.select("item", "place").limit(0)]
     waiting, first, last = queue.where(F.col("turn") > 0), 0, 1
     while first < (found["crowd"] or 0):
         pairs = materialize(_candidates(waiting, queue, first, last, ratio, block))
@@ -74,44 +84,46 @@ def earlier_matches(items: DataFrame, tokenize: Tokenize, threshold: float, coun
         release(pairs, served)
         first, last = last, last * _ROUND_GROWTH
     release(texts, queue, waiting)
-    return reduce(DataFrame.union, rounds)
+    return reduce(DataFrame.union, rounds).select("place")
 
 
-def _frequency_levels(items: DataFrame, tokenize: Tokenize, counters: int) -> DataFrame:
+def _frequency_levels(sets: DataFrame, counters: int) -> DataFrame:
     """One array, with the scaled logarithm of each hashed counter's count in the bits above a token's hash."""
-    tokens = items.select(F.explode_outer(tokenize(F.col("text"))).alias("token"))
-    hits = tokens.select(F.hash("token").bitwiseAND(counters - 1).cast("long").alias("counter"))
-    counts = hits.union(items.sparkSession.range(counters)).groupBy("counter").count()
+    tokens = sets.select(F.explode_outer("hashes").alias("hashed"))
+    # One extra hit each gives every counter a row.
+    hits = tokens.select(F.col("hashed").bitwiseAND(counters - 1).alias("counter")).union(sets.sparkSession.range(counters))
     level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
     codes = F.sort_array(F.collect_list(F.col("counter") * 128 + level))
-    return materialize(counts.agg(F.transform(codes, lambda code: F.shiftleft(code % 128, _HASH_BITS)).alias("levels")))
+    levels = F.transform(codes, lambda code: F.shiftleft(code % 128, _LEVEL_SHIFT) + 2**31)
+    return materialize(hits.groupBy("counter").count().agg(levels.alias("levels")))
 
 
-def _prefix_entries(items: DataFrame, tokenize: Tokenize, levels: DataFrame, ratio: Fraction, words: int) -> DataFrame:
-    """One row per `token` in a set's prefix, with the set's `size`, its bitmap, and the `rest` from that token on.
+def _bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed)
 
-    Tokens whose hashes collide stay separate members of a set, so a collision only adds candidates.
-    """
-    last_counter = levels.select(F.size("levels") - 1).first()[0]
 
-    def rank(token: Column) -> Column:
-        level = F.get(levels.scalar(), F.hash(token).bitwiseAND(last_counter))
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
+def _prefix_entries(sets: DataFrame, levels: DataFrame, counters: int, ratio: Fraction) -> DataFrame:
+    """One row per `token` in a set's prefix, with the set's `size`, its bitmap, and the `rest` from that token on.
 
-    def parity(word: int) -> Column:
-        def flip(bits: Column, hashed: Column) -> Column:
-            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed))
-            return F.when(hashed.bitwiseAND(64 * (words - 1)) == 64 * word, flipped).otherwise(bits)
+    Spark interprets lambdas for every token of the corpus, so these are as short as they can be.
+    """
 
-        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
+    def parity(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseXOR(_bit(hashed)))
 
-    sets = items.withColumn("tokens", F.array_distinct(tokenize(F.col("text")))).drop("text")
-    hashed = {"ranks": F.sort_array(F.transform("tokens", rank)), "hashes": F.transform("tokens", lambda t: F.hash(t))}
-    bitmap = {f"bits{word}": parity(word) for word in range(words)}
-    sets = sets.withColumns(hashed).withColumns({"size": F.size("ranks").cast("long"), **bitmap})
-    spare = F.floor(F.col("size") * (ratio.denominator - ratio.numerator) / ratio.denominator).cast("int")
-    entries = sets.select("*", F.posexplode_outer(F.slice("ranks", 1, spare + 1)).alias("position", "token"))
-    return entries.withColumn("rest", F.col("size") - F.col("position")).drop("tokens", "position", *hashed)
+    ranks = F.transform("hashes", lambda hashed: F.get(levels.scalar(), hashed.bitwiseAND(counters - 1)) + hashed)
+    sketches = sets.select(
+        "item",
+        ranks.alias("ranks"),
+        parity(F.col("hashes")).alias("both"),
+        parity(F.filter("hashes", lambda hashed: hashed < 0)).alias("bits0"),
+    )
+    size = F.size("ranks").cast("long")
+    spare = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator).cast("int")
+    prefix = F.posexplode_outer(F.slice(F.sort_array("ranks"), 1, spare + 1)).alias("position", "token")
+    entries = sketches.select("item", "both", "bits0", size.alias("size"), prefix)
+    others = {"bits1": F.col("both").bitwiseXOR(F.col("bits0")), "rest": F.col("size") - F.col("position")}
+    return entries.withColumns(others).drop("both", "position")
 
 
 def _could_match(ratio: Fraction, words: int) -> Column:
@@ -131,32 +143,39 @@ def _as_other(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _screen(entries: DataFrame, ratio: Fraction, block: int) -> DataFrame:
-    """Each `item` with entries that could match another's, and the `fewest` and `most` tokens that those have left.
+    """The `item`, `token` and `rest` of the entries that could match another item's.
 
     A semi join stops at the first partner and emits no pairs, and both its sides read one shuffle. Entries of a
-    token that may have more than `block` of them pass unseen, under a key of their item's, and are left to the rounds.
+    token that may have more than `block` of them pass unseen, under scattered negative keys, and are left to the rounds.
     """
-    crowded = F.col("token") >= int(math.log2(block) * _LEVELS_PER_DOUBLING) << _HASH_BITS
-    keyed = entries.withColumn("token", F.when(crowded, -1 - F.col("item")).otherwise(F.col("token")))
+    token = F.col("token")
+    scattered = F.bitwise_not(token.bitwiseXOR(F.col("item")))
+    crowded = token >= int(math.log2(block) * _LEVELS_PER_DOUBLING) << _LEVEL_SHIFT
     # With nullable columns, each side would get null checks of its own, and so a shuffle of its own.
-    keyed = keyed.fillna(0)
-    partnered = _could_match(ratio, _SCREEN_WORDS) & ((F.col("item") != F.col("other_item")) | (F.col("token") < 0))
-    others = _as_other(keyed, []).hint("merge")
-    hopeful = keyed.join(others, (F.col("token") == F.col("other_token")) & partnered, "left_semi")
-    return hopeful.groupBy("item").agg(F.min("rest").alias("fewest"), F.max("rest").alias("most"))
+    keyed = entries.withColumn("token", F.when(crowded, scattered).otherwise(token)).fillna(0)
+    partnered = (token < 0) | _could_match(ratio, _SCREEN_WORDS) & (F.col("item") != F.col("other_item"))
+    hopeful = keyed.join(_as_other(keyed, []).hint("merge"), (token == F.col("other_token")) & partnered, "left_semi")
+    return hopeful.select("item", F.when(token < 0, scattered).otherwise(token).alias("token"), "rest")
 
 
-def _with_turns(entries: DataFrame) -> DataFrame:
-    """Add each token's `count` of entries and a `turn` below it. Only the earliest entry has turn 0.
+def _queue(hopeful: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give entries their set's `place`, `size` and wide bitmap, their token's `count` of entries, and a `turn` below it.
 
-    The other turns come from a hash of the item, so no token's entries are ever sorted in one task, and two
-    sets that share many tokens tend to meet in just one round.
+    Only the earliest entry has turn 0. The other turns come from a hash of the item, so no token's entries are
+    ever sorted in one task, and two sets that share many tokens tend to meet in just one round.
     """
-    tokens = entries.groupBy("token").agg(F.count("*").alias("count"), F.min("place").alias("earliest"))
-    queue = join_salted(entries, tokens.where(F.col("count") > 1), ["token"], ["item"])
+    placed = hopeful.join(sets.select("item", "place"), "item")
+    tokens = placed.groupBy("token").agg(F.count("*").alias("count"), F.min_by("item", "place").alias("earliest"))
+    queue = join_salted(hopeful, tokens.where(F.col("count") > 1), ["token"], ["item"])
     luck = F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / (1 << 40)
-    turn = F.when(F.col("place") == F.col("earliest"), 0).otherwise(1 + F.floor(luck * (F.col("count") - 1)))
-    return queue.withColumn("turn", turn).drop("earliest")
+    turn = F.when(F.col("item") == F.col("earliest"), 0).otherwise(1 + F.floor(luck * (F.col("count") - 1)))
+
+    hashed = F.col("hashed")
+    word = F.shiftright(hashed, 6).bitwiseAND(_PAIR_WORDS - 1)
+    bitmap = (F.bit_xor(F.when(word == w, _bit(hashed)).otherwise(0)).alias(f"bits{w}") for w in range(_PAIR_WORDS))
+    members = sets.select("item", F.explode_outer("hashes").alias("hashed"))
+    profiles = members.groupBy("item").agg(F.count("*").alias("size"), *bitmap).join(sets.select("item", "place"), "item")
+    return queue.withColumn("turn", turn).drop("earliest").join(profiles, "item")
 
 
 def _candidates(waiting: DataFrame, queue: DataFrame, first: int, last: int, ratio: Fraction, block: int) -> DataFrame:
@@ -171,11 +190,11 @@ def _candidates(waiting: DataFrame, queue: DataFrame, first: int, last: int, rat
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, tokenize: Tokenize, ratio: Fraction) -> DataFrame:
-    """One pair for each item among those whose Jaccard similarity reaches the threshold."""
+    """The `item` and `place` of the sets that have a pair whose Jaccard similarity reaches the threshold."""
     others = texts.select(F.col("item").alias("other"), F.col("text").alias("other_text"))
-    both = join_salted(pairs, others, ["other"], ["item"]).join(texts.select("item", "text"), "item")
+    both = join_salted(pairs, others, ["other"], ["item"]).join(texts, "item")
     sets = F.array(*(F.array_distinct(tokenize(F.col(name))) for name in ("text", "other_text")))
     one, two = F.col("sets")[0], F.col("sets")[1]
     shared = F.size(F.array_intersect(one, two)).cast("long")
     similar = shared * ratio.denominator >= (F.size(one) + F.size(two) - shared) * ratio.numerator
-    return compute_once(both, "sets", sets).where(similar).groupBy("item").agg(F.min("other").alias("other"))
+    return compute_once(both, "sets", sets).where(similar).select("item", "place").distinct()
