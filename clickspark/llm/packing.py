@@ -89,18 +89,22 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Group the places of `lengths` into near-equal windows, none of which exceeds the capacity.
+    """Group the places of `lengths`, each at most `capacity`, into near-equal windows that do not exceed it.
 
-    The first try has the fewest windows that could hold everything. Whenever one overflows, the count rises
-    by what the overflow needs. Differencing with a window per item overflows none, so this ends.
+    Differencing starts with the fewest windows that could hold everything, so at least one of them fits. The items
+    of those that overflow are differenced again, over as many more windows as they need, until none is left.
     """
-    count = -(-sum(lengths) // capacity)
-    while True:
-        windows = differencing(lengths, count)
-        overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return [members for _, members in windows]
-        count += max(-(-overflow // capacity), count // 500)
+    filled, waiting = [], list(range(len(lengths)))
+    while waiting:
+        sizes, overflowing = [lengths[place] for place in waiting], []
+        for load, members in differencing(sizes, -(-sum(sizes) // capacity)):
+            places = [waiting[member] for member in members]
+            if load > capacity:
+                overflowing += places
+            else:
+                filled.append(places)
+        waiting = overflowing
+    return filled
 
 
 def differencing(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
