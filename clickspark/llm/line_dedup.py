@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.documents import DEFAULT_FIELDS, DOC_KEY, Fields, join_findings, let, with_results
-from clickspark.llm.set_join import BLOCK, earlier_matches, token_hashes
-from clickspark.workspace import materialize, materialize_and_measure, release
+from clickspark.llm.set_join import without_earlier_match
+from clickspark.llm.set_screens import ArrayScreen, Screen
+from clickspark.session import configure
 
 MAX_COUNTERS = 1 << 20
-
-_TOKENS_PER_COUNTER = 16
+# No join key has more than about this many lines to compare a line with.
+BLOCK = 4096
 
 
 def dedupe_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     words_per_token: int = 1,
+    vectorized: bool = False,
     max_counters: int = MAX_COUNTERS,
     block: int = BLOCK,
     fields: Fields = DEFAULT_FIELDS,
@@ -28,38 +32,34 @@ def dedupe_lines(
     line feed. Words are separated by ASCII white space and compared unchanged. A token is a word, or a
     shingle of `words_per_token` words, which keeps tokens rare in a corpus that has outgrown its vocabulary.
     Earlier means in an earlier document or further up in the same one, and lines are judged on the input,
-    so a removed line still removes its own later matches. `max_counters` and `block` affect only the cost.
+    so a removed line still removes its own later matches.
+
+    All steps are DataFrame functions, unless `vectorized` moves the first screen of the join to Arrow batches,
+    which saves about a third of the CPU time. Neither that nor `max_counters` and `block` affect the result.
 
     Lines without words always stay, a null text stays null, and a document that loses every line stays
     with an empty text. See `documents` for null and repeated ids and for other columns.
     """
-
-    def tokenize(line: Column) -> Column:
-        words = F.array_remove(F.split(line, " "), "")
-        return words if words_per_token == 1 else let(words, lambda bound: _shingles(bound, words_per_token))
-
+    if not 0.0001 <= threshold <= 1 or words_per_token < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and a token needs a word")
+    configure(docs.sparkSession)
+    exact_threshold = Fraction(threshold).limit_denominator(10_000)
+    screen = (ArrayScreen if vectorized else Screen)(exact_threshold, words_per_token, max_counters, block)
     texts = docs.select(*fields.key(), fields.content().alias("whole"))
     split = F.split(_plain_spaces(F.col("whole")), "\n")
 
-    def with_text(lines: DataFrame) -> DataFrame:
-        wanted = lines.groupBy(*(f"place.{name}" for name in DOC_KEY)).agg(F.collect_list(F.struct("*")).alias("wanted"))
-        found = let(split, lambda all_: F.transform("wanted", lambda row: row.withField("text", all_[row["place"]["line"]])))
-        return texts.join(wanted.hint("shuffle_hash"), DOC_KEY).select(F.inline_outer(found)).distinct()
+    def with_text(places: DataFrame) -> DataFrame:
+        def fetch(lines: Column) -> Column:
+            return F.transform("wanted", lambda row: row.withField("text", lines[row["place"]["line"]]))
+
+        wanted = places.groupBy("place.doc", "place.stamp").agg(F.collect_list(F.struct("*")).alias("wanted"))
+        return texts.join(wanted, DOC_KEY).select(F.inline_outer(let(split, fetch))).distinct()
 
     # Copies of a line collapse on the map side; only the first can stay, so only it enters the join.
     numbered = texts.select(*DOC_KEY, F.posexplode_outer(split).alias("line", "text")).where(F.trim("text") != "")
     distinct = numbered.groupBy("text").agg(F.min(F.struct(*DOC_KEY, "line")).alias("place"))
-    hashes = token_hashes(F.col("text"), tokenize).alias("hashes")
-    sets, size = materialize_and_measure(
-        distinct.select(F.monotonically_increasing_id().alias("item"), "place", hashes), tokens=F.sum(F.size("hashes"))
-    )
-
-    counters = 1 << min(max_counters - 1, (size["tokens"] or 0) // _TOKENS_PER_COUNTER).bit_length()
-    matched = earlier_matches(sets, with_text, tokenize, threshold, counters, block)
-    both = sets.select("place.*").unionByName(matched.select("place.*").toDF(*DOC_KEY, "matched"), allowMissingColumns=True)
-    survivors = F.array_except(F.collect_list("line"), F.collect_list("matched"))
-    kept = materialize(both.groupBy(*DOC_KEY).agg(survivors.alias("lines")))
-    release(sets)
+    survivors = without_earlier_match(distinct, with_text, screen).select("place.*")
+    kept = survivors.groupBy(*DOC_KEY).agg(F.collect_list("line").alias("lines"))
 
     joined, findings = join_findings(docs, kept, fields)
     numbers = F.coalesce(F.col(findings)["lines"], F.array().cast("array<int>"))
@@ -73,12 +73,6 @@ def _plain_spaces(text: Column) -> Column:
     return text
 
 
-def _shingles(words: Column, length: int) -> Column:
-    """Every run of `length` words, or all the words if there are fewer."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-
-
 def _keep_lines(original: Column, lines: Column, numbers: Column) -> Column:
     """The text that the numbered lines and the blank ones make, with the counts of lines."""
 

@@ -46,7 +46,8 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose words are at least 80% those of an earlier line."""
-    return dedupe_lines(read_corpus_table(spark, data_dir)).select("doc_id", "n_lines", "n_removed_lines", "text")
+    cleaned = dedupe_lines(read_corpus_table(spark, data_dir), vectorized=True)
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
 LINE_DEDUP_SQL = r"""
@@ -82,7 +83,8 @@ windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS size FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
 judged AS (
-    SELECT *, size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeated FROM windows),
+    SELECT *, size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeated
+    FROM windows),
 covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
@@ -143,7 +145,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, pages = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "pages")
     model = TextModel.fit(documents)
     prose = pages.withColumn("text", visible_text(F.col("html")))
-    of_pages = identify_languages(prose, model, F.col("url"), declared_language(F.col("html")), fields=Fields("page_id"))
+    declared = declared_language(F.col("html"))
+    of_pages = identify_languages(prose, model, F.col("url"), declared, fields=Fields("page_id"))
     both = identify_languages(documents, model, F.col("source")).unionByName(of_pages, allowMissingColumns=True)
     confidence = F.round("confidence", 6).alias("confidence")
     return both.select("doc_id", "page_id", "language", confidence, "text_language", F.col("accepted").alias("kept"))
@@ -175,7 +178,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_DEDUP_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = max(doc_id) OVER same AS kept, sha256(content) AS text_sha256
-FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+FROM (SELECT doc_id,
+             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
       FROM documents)
 WINDOW same AS (PARTITION BY content)
 """

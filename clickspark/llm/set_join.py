@@ -1,4 +1,4 @@
-"""An exact set-similarity self-join in DataFrame functions (PPJoin: Xiao et al., 2008).
+"""An exact set-similarity self-join (PPJoin: Xiao et al., 2008).
 
 With all tokens in one order, rarest first, two sets can only reach a Jaccard threshold if
 
@@ -7,194 +7,96 @@ With all tokens in one order, rarest first, two sets can only reach a Jaccard th
 - their sizes are close (length filter), and
 - their parity bitmaps differ in few bits, since each unshared token flips one (Sandes et al., 2020).
 
-Pairs that pass are verified on the tokens themselves. The order decides only the cost, never the result.
+A screen first discards the prefix entries that pass these filters with no other. The rest are paired here, and
+the pairs are verified on the tokens themselves. The order decides only the cost, never the result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickspark.llm.set_screens import Screen, as_other, bit_of
 from clickspark.operators.rows import compute_once
 from clickspark.operators.skew import HotKeys, join_salted
-from clickspark.workspace import materialize, materialize_and_measure, release, setting
+from clickspark.workspace import materialize, materialize_and_measure, release
 
-Tokenize = Callable[[Column], Column]
+_ROUND_GROWTH = 16
+# The few sets that a screen lets through can afford bitmaps of this many 64-bit words.
+_BITMAP_WORDS = 8
 
-# No join key has more than about this many sets to compare a set with.
-BLOCK = 4096
 
-# A rank is a frequency level above a signed 32-bit hash.
-_LEVEL_SHIFT = 33
-_LEVELS_PER_DOUBLING = 2.5
-_ROUND_GROWTH = 16
-# The widths of the bitmaps in 64-bit words: a narrow one for all sets, and a wide one for those that it lets through.
-_SCREEN_WORDS = 2
-_PAIR_WORDS = 8
-# Spark refuses all subqueries in lambdas for the sake of correlated ones. Ours is one constant array.
-_SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
-
-
-def token_hashes(text: Column, tokenize: Tokenize) -> Column:
-    """A set as the join reads it. Tokens whose hashes collide stay separate members, so that only adds candidates."""
-    return F.transform(F.array_distinct(tokenize(text)), lambda token: F.hash(token))
-
-
-def earlier_matches(
-    sets: DataFrame,
-    with_text: Callable[[DataFrame], DataFrame],
-    tokenize: Tokenize,
-    threshold: float,
-    counters: int,
-    block: int,
-) -> DataFrame:
-    """The `place` of each set that is at least `threshold` similar to an earlier one, which may itself have a match.
-
-    `sets` is a stored table of a unique `item` from 0 up, a unique sortable `place`, and the `hashes` of at least
-    one token. `with_text` adds the `text` to the few rows that need verifying. Rarity is counted in a fixed
-    number of hashed `counters`, a power of two, which every task receives as 8 bytes each.
-
-    A set needs only one match, so it meets the sets of each prefix token in widening rounds: the earliest,
-    then 15 more, then 240, until it has a match or has met them all. A group of near copies therefore
-    costs a few pairs per member instead of all pairs.
+def without_earlier_match(texts: DataFrame, with_text: Callable[[DataFrame], DataFrame], screen: Screen) -> DataFrame:
+    """The stored `place` of each set that is similar to no earlier one, whether or not that has a match itself.
+
+    `texts` has a unique, sortable `place` and a `text`. It is read once; `with_text` must add the `text` again
+    to the few places that need verifying.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    levels = _frequency_levels(sets, counters)
-    with setting(sets.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
-        hopeful = materialize(_screen(_prefix_entries(sets, levels, counters, ratio), ratio, block))
-    involved = materialize(sets.join(hopeful.select("item").distinct().hint("shuffle_hash"), "item"))
-    texts = materialize(with_text(involved.select("item", "place")))
-    queue, found = materialize_and_measure(_queue(hopeful, involved), crowd=F.max("count"))
-    release(levels, hopeful, involved)
-
-    rounds = [sets.select("item", "place").limit(0)]
+    numbered = screen.hashed(texts).withColumn("item", F.monotonically_increasing_id())
+    sets, total = materialize_and_measure(numbered, tokens=F.sum("size"))
+    hopeful, places = screen.hopeful(sets, total["tokens"] or 0), sets.select("item", "place")
+    involved = materialize(with_text(places.join(hopeful.select("item").distinct(), "item")))
+    queue, found = materialize_and_measure(_queue(hopeful, involved, screen), crowd=F.max("count"))
+    release(hopeful)
+
+    # A set needs only one match, so it meets the sets of each prefix token in widening rounds: the earliest, then
+    # 15 more, then 240, until it has a match or has met them all. Near copies cost a few pairs each, not all pairs.
+    rounds = [sets.select("item").limit(0)]
     waiting, first, last = queue.where(F.col("turn") > 0), 0, 1
     while first < (found["crowd"] or 0):
-        pairs = materialize(_candidates(waiting, queue, first, last, ratio, block))
-        rounds.append(materialize(_verify(pairs, texts, tokenize, ratio)))
+        pairs = materialize(_candidates(waiting, queue, first, last, screen))
+        rounds.append(materialize(_verify(pairs, involved, screen)))
         unmatched = waiting.where(F.col("count") > last).join(rounds[-1], "item", "left_anti")
         served, (waiting, found) = waiting, materialize_and_measure(unmatched, crowd=F.max("count"))
         release(pairs, served)
         first, last = last, last * _ROUND_GROWTH
-    release(texts, queue, waiting)
-    return reduce(DataFrame.union, rounds).select("place")
-
-
-def _frequency_levels(sets: DataFrame, counters: int) -> DataFrame:
-    """One array, with the scaled logarithm of each hashed counter's count in the bits above a token's hash."""
-    tokens = sets.select(F.explode_outer("hashes").alias("hashed"))
-    # One extra hit each gives every counter a row.
-    hits = tokens.select(F.col("hashed").bitwiseAND(counters - 1).alias("counter")).union(sets.sparkSession.range(counters))
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
-    codes = F.sort_array(F.collect_list(F.col("counter") * 128 + level))
-    levels = F.transform(codes, lambda code: F.shiftleft(code % 128, _LEVEL_SHIFT) + 2**31)
-    return materialize(hits.groupBy("counter").count().agg(levels.alias("levels")))
-
-
-def _bit(hashed: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed)
-
-
-def _prefix_entries(sets: DataFrame, levels: DataFrame, counters: int, ratio: Fraction) -> DataFrame:
-    """One row per `token` in a set's prefix, with the set's `size`, its bitmap, and the `rest` from that token on.
-
-    Spark interprets lambdas for every token of the corpus, so these are as short as they can be.
-    """
-
-    def parity(hashes: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseXOR(_bit(hashed)))
-
-    ranks = F.transform("hashes", lambda hashed: F.get(levels.scalar(), hashed.bitwiseAND(counters - 1)) + hashed)
-    sketches = sets.select(
-        "item",
-        ranks.alias("ranks"),
-        parity(F.col("hashes")).alias("both"),
-        parity(F.filter("hashes", lambda hashed: hashed < 0)).alias("bits0"),
-    )
-    size = F.size("ranks").cast("long")
-    spare = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator).cast("int")
-    prefix = F.posexplode_outer(F.slice(F.sort_array("ranks"), 1, spare + 1)).alias("position", "token")
-    entries = sketches.select("item", "both", "bits0", size.alias("size"), prefix)
-    others = {"bits1": F.col("both").bitwiseXOR(F.col("bits0")), "rest": F.col("size") - F.col("position")}
-    return entries.withColumns(others).drop("both", "position")
-
-
-def _could_match(ratio: Fraction, words: int) -> Column:
-    """The bitmap, length and positional filters, for two entries of one token."""
-    share, whole = ratio.numerator, ratio.denominator
-    sizes = F.col("size") + F.col("other_size")
-    unshared = [F.bit_count(F.col(f"bits{w}").bitwiseXOR(F.col(f"other_bits{w}"))) for w in range(words)]
-    return (
-        (reduce(lambda a, b: a + b, unshared) * (whole + share) <= sizes * (whole - share))
-        & (F.least("size", "other_size") * whole >= F.greatest("size", "other_size") * share)
-        & (F.least("rest", "other_rest") * (whole + share) >= sizes * share)
-    )
-
-
-def _as_other(entries: DataFrame, keys: list[str]) -> DataFrame:
-    return entries.withColumnsRenamed({name: f"other_{name}" for name in entries.columns if name not in keys})
-
-
-def _screen(entries: DataFrame, ratio: Fraction, block: int) -> DataFrame:
-    """The `item`, `token` and `rest` of the entries that could match another item's.
-
-    A semi join stops at the first partner and emits no pairs, and both its sides read one shuffle. Entries of a
-    token that may have more than `block` of them pass unseen, under scattered negative keys, and are left to the rounds.
-    """
-    token = F.col("token")
-    scattered = F.bitwise_not(token.bitwiseXOR(F.col("item")))
-    crowded = token >= int(math.log2(block) * _LEVELS_PER_DOUBLING) << _LEVEL_SHIFT
-    # With nullable columns, each side would get null checks of its own, and so a shuffle of its own.
-    keyed = entries.withColumn("token", F.when(crowded, scattered).otherwise(token)).fillna(0)
-    partnered = (token < 0) | _could_match(ratio, _SCREEN_WORDS) & (F.col("item") != F.col("other_item"))
-    hopeful = keyed.join(_as_other(keyed, []).hint("merge"), (token == F.col("other_token")) & partnered, "left_semi")
-    return hopeful.select("item", F.when(token < 0, scattered).otherwise(token).alias("token"), "rest")
+    unique = materialize(places.join(reduce(DataFrame.union, rounds), "item", "left_anti").select("place"))
+    release(sets, involved, queue, waiting, *rounds)
+    return unique
 
 
-def _queue(hopeful: DataFrame, sets: DataFrame) -> DataFrame:
-    """Give entries their set's `place`, `size` and wide bitmap, their token's `count` of entries, and a `turn` below it.
+def _queue(hopeful: DataFrame, texts: DataFrame, screen: Screen) -> DataFrame:
+    """Give entries their set's `place`, `size` and bitmap, their token's `count` of entries, and a `turn` below it.
 
     Only the earliest entry has turn 0. The other turns come from a hash of the item, so no token's entries are
     ever sorted in one task, and two sets that share many tokens tend to meet in just one round.
     """
-    placed = hopeful.join(sets.select("item", "place"), "item")
-    tokens = placed.groupBy("token").agg(F.count("*").alias("count"), F.min_by("item", "place").alias("earliest"))
+    places = texts.select("item", "place")
+    by_token = hopeful.join(places, "item").groupBy("token")
+    tokens = by_token.agg(F.count("*").alias("count"), F.min_by("item", "place").alias("earliest"))
     queue = join_salted(hopeful, tokens.where(F.col("count") > 1), ["token"], ["item"])
     luck = F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / (1 << 40)
     turn = F.when(F.col("item") == F.col("earliest"), 0).otherwise(1 + F.floor(luck * (F.col("count") - 1)))
 
-    hashed = F.col("hashed")
-    word = F.shiftright(hashed, 6).bitwiseAND(_PAIR_WORDS - 1)
-    bitmap = (F.bit_xor(F.when(word == w, _bit(hashed)).otherwise(0)).alias(f"bits{w}") for w in range(_PAIR_WORDS))
-    members = sets.select("item", F.explode_outer("hashes").alias("hashed"))
-    profiles = members.groupBy("item").agg(F.count("*").alias("size"), *bitmap).join(sets.select("item", "place"), "item")
+    members = texts.select("item", F.explode_outer(screen.tokens(F.col("text"))).alias("member"))
+    hashed = F.hash("member")
+    word = F.shiftright(hashed, 6).bitwiseAND(_BITMAP_WORDS - 1)
+    bitmap = (F.bit_xor(F.when(word == w, bit_of(hashed)).otherwise(0)).alias(f"bits{w}") for w in range(_BITMAP_WORDS))
+    profiles = members.groupBy("item").agg(F.count("*").alias("size"), *bitmap).join(places, "item")
     return queue.withColumn("turn", turn).drop("earliest").join(profiles, "item")
 
 
-def _candidates(waiting: DataFrame, queue: DataFrame, first: int, last: int, ratio: Fraction, block: int) -> DataFrame:
+def _candidates(waiting: DataFrame, queue: DataFrame, first: int, last: int, screen: Screen) -> DataFrame:
     """The pairs that pass all filters, of a waiting entry and an earlier one whose turn is in [first, last)."""
-    keys = ["token", "block"]
-    blocks = F.sequence(F.lit(first // block).cast("long"), F.floor((F.least("count", F.lit(last)) - 1) / block))
+    keys, size = ["token", "block"], screen.block
+    blocks = F.sequence(F.lit(first // size).cast("long"), F.floor((F.least("count", F.lit(last)) - 1) / size))
     probes = waiting.withColumn("block", F.explode(blocks))
-    due = queue.where(F.col("turn").between(first, last - 1)).withColumn("block", F.floor(F.col("turn") / block))
-    met = join_salted(probes, _as_other(due, keys), keys, ["item"], hot=HotKeys.of(waiting, ["token"]))
-    passed = met.where(_could_match(ratio, _PAIR_WORDS) & (F.col("other_place") < F.col("place")))
+    due = queue.where(F.col("turn").between(first, last - 1)).withColumn("block", F.floor(F.col("turn") / size))
+    met = join_salted(probes, as_other(due, *keys), keys, ["item"], hot=HotKeys.of(waiting, ["token"]))
+    passed = met.where(screen.could_match(_BITMAP_WORDS) & (F.col("other_place") < F.col("place")))
     return passed.select("item", F.col("other_item").alias("other")).distinct()
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, tokenize: Tokenize, ratio: Fraction) -> DataFrame:
-    """The `item` and `place` of the sets that have a pair whose Jaccard similarity reaches the threshold."""
+def _verify(pairs: DataFrame, texts: DataFrame, screen: Screen) -> DataFrame:
+    """Each `item` that has a pair whose Jaccard similarity reaches the threshold."""
     others = texts.select(F.col("item").alias("other"), F.col("text").alias("other_text"))
     both = join_salted(pairs, others, ["other"], ["item"]).join(texts, "item")
-    sets = F.array(*(F.array_distinct(tokenize(F.col(name))) for name in ("text", "other_text")))
+    sets = F.array(screen.tokens(F.col("text")), screen.tokens(F.col("other_text")))
     one, two = F.col("sets")[0], F.col("sets")[1]
     shared = F.size(F.array_intersect(one, two)).cast("long")
-    similar = shared * ratio.denominator >= (F.size(one) + F.size(two) - shared) * ratio.numerator
-    return compute_once(both, "sets", sets).where(similar).select("item", "place").distinct()
+    share, whole = screen.threshold.as_integer_ratio()
+    similar = shared * (whole + share) >= (F.size(one) + F.size(two)).cast("long") * share
+    return compute_once(both, "sets", sets).where(similar).select("item").distinct()
