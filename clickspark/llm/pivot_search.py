@@ -168,7 +168,8 @@ def expand_annuli(block: pa.Table, page: pa.Table, pivots: np.ndarray, k: int, s
             if skip_own_id:
                 scores[query_ids[active, None] == ids[rows]] = np.nan
             bar = best_scores[active, -1:]
-            gains = ((scores > bar) | (scores == bar) & (tie_order[rows] < tie_order[best_rows[active, -1:]])).any(axis=1)
+            wins_tie = tie_order[rows] < tie_order[best_rows[active, -1:]]
+            gains = ((scores > bar) | (scores == bar) & wins_tie).any(axis=1)
             active = active[gains]
             scores = np.hstack([best_scores[active], scores[gains]])
             rivals = np.hstack([best_rows[active], np.tile(rows, (len(active), 1))])
@@ -240,7 +241,10 @@ def _choose_pivots(points: np.ndarray, count: int) -> np.ndarray:
         return np.zeros((1, points.shape[1]))
     random = np.random.default_rng(0)
     chosen, apart = [0], np.full(len(points), np.inf)
-    while len(chosen) < count and (apart := np.minimum(apart, np.square(points - points[chosen[-1]]).sum(axis=1))).any():
+    while len(chosen) < count:
+        apart = np.minimum(apart, np.square(points - points[chosen[-1]]).sum(axis=1))
+        if not apart.any():
+            break
         chosen.append(np.argmax(apart / random.exponential(size=len(points))))
     pivots = points[chosen]
     for _ in range(_CENTERING_PASSES):

@@ -72,8 +72,10 @@ def pseudonymize(
     def result(new_text: Column, found: Column) -> Column:
         return F.struct(new_text.alias("text"), found.alias("pii_kinds"))
 
-    changes = F.transform(_find_all(text, pattern), lambda value: _pseudonym(value, formats, secret))
-    changed = let(changes, lambda all_: result(_refill(text, pattern, all_["text"]), F.filter(all_["kind"], F.isnotnull)))
+    def apply(changes: Column) -> Column:
+        return result(_refill(text, pattern, changes["text"]), F.filter(changes["kind"], F.isnotnull))
+
+    changed = let(F.transform(_find_all(text, pattern), lambda value: _pseudonym(value, formats, secret)), apply)
     # Most texts hold no digit and no at sign, and skip the long pattern.
     rewritten = F.when(text.rlike("[0-9@]"), changed).otherwise(result(text, F.array().cast("array<string>")))
     return with_results(docs, rewritten, {"text": fields.text})

@@ -56,7 +56,9 @@ def count_tokens(
     return with_results(docs, F.struct(n_bytes.alias("n_bytes"), token_count(fields.utf8()).alias("n_tokens")))
 
 
-def frequent_pretokens(docs: DataFrame, definition: bytes, entries: int, fields: Fields = DEFAULT_FIELDS) -> list[bytes]:
+def frequent_pretokens(
+    docs: DataFrame, definition: bytes, entries: int, fields: Fields = DEFAULT_FIELDS
+) -> list[bytes]:
     """At most `entries` short pre-tokens, among them all that exceed a share of 1 / (entries + 1) in the corpus."""
     pretokenizer = PerWorker(docs.sparkSession, Pretokenizer, definition)
 
@@ -87,7 +89,8 @@ def _summarize(tallies: Iterable[pa.Table], entries: int) -> Iterator[pa.RecordB
             totals = totals - np.partition(totals, -entries - 1)[-entries - 1]
         summary = pa.table([sums["pretoken"], totals], schema=_SUMMARY).filter(totals > 0)
     whole = pa.array([0, len(summary)], pa.int32())
-    yield pa.record_batch({name: pa.ListArray.from_arrays(whole, summary[name].combine_chunks()) for name in _SUMMARY.names})
+    lists = [pa.ListArray.from_arrays(whole, column.combine_chunks()) for column in summary.columns]
+    yield pa.record_batch(lists, names=_SUMMARY.names)
 
 
 class LengthTable:

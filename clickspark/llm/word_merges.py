@@ -41,7 +41,8 @@ class WordMerger:
         signs, ending = _byte_signs(), model.get("end_of_word_suffix") or ""
         unusual = any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         vocabulary = model["vocab"]
-        if model.get("type") != "BPE" or unusual or not all(s in vocabulary and s + ending in vocabulary for s in signs):
+        alphabet = [sign + end for sign in signs for end in ("", ending)]
+        if model.get("type") != "BPE" or unusual or not all(symbol in vocabulary for symbol in alphabet):
             return
         self._inner, self._final = (np.array([vocabulary[sign + end] for sign in signs]) for end in ("", ending))
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -52,7 +53,8 @@ class WordMerger:
         letters = [letter for letter in map(chr, range(_LAST_LETTER + 1)) if letter.isalpha()]
         for layout in (" a{}a", "{}a", "a{}"):
             words = [layout.format(letter) for letter in letters]
-            spelled = ["".join(signs[byte] for byte in word.encode()) for word in self._prepare(pa.array(words)).to_pylist()]
+            prepared = self._prepare(pa.array(words)).to_pylist()
+            spelled = ["".join(signs[byte] for byte in word.encode()) for word in prepared]
             letters = [letter for letter, word, ours in zip(letters, words, spelled) if split(word) == [ours]]
             if not letters:
                 return
