@@ -2,6 +2,7 @@
 
 A command's options are the parameters of its function. A `Topic` is given as a folder or as
 `kafka://host:port/name`, the `SchemaCatalog` by `--schemas`, and `StreamOptions` by a few common flags.
+Where a command takes `--schema-id`, `--subject` picks the newest version of a subject instead.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import Any, get_type_hints
 
 from pyspark.sql import SparkSession
 
+from clickspark.functions.times import HOUR
 from clickspark.jobs import incremental
 from clickspark.jobs import ingest as ingest_jobs
 from clickspark.jobs import lake as lake_jobs
@@ -52,12 +54,16 @@ def flow(
     topics: str,
     lakes: str,
     request_format: str = "parquet",
+    raw_subject: str = "",
+    enriched_subject: str = "",
     records_per_file: int = RECORDS_PER_FILE,
+    folder_hours: int = 1,
 ) -> StreamingJob:
-    """Run every stage from requests to the three lakes."""
+    """Run every stage from requests to the three lakes, under the newest raw and enriched schemas."""
     stream = read_requests(spark, requests, request_format, streaming=True)
-    targets = Topics.under(spark, topics), Lakes.under(spark, lakes, records_per_file)
-    return start_flow(stream, *targets, catalog, options)
+    targets = Topics.under(spark, topics), Lakes.under(spark, lakes, records_per_file, folder_hours * HOUR)
+    subjects = raw_subject or catalog[RAW_SCHEMA_ID].subject, enriched_subject or catalog[ENRICHED_SCHEMA_ID].subject
+    return start_flow(stream, *targets, catalog, options, *subjects)
 
 
 @command
@@ -71,11 +77,12 @@ def collect(
     answers: str,
     request_format: str = "parquet",
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
 ) -> StreamingJob:
     """Validate a stream of requests, route their events and answer each of them."""
     stream = read_requests(spark, requests, request_format, streaming=True)
     answer_table = ingest_jobs.answer_table(spark, answers)
-    return collector.start_collector(stream, raw, invalid, catalog[schema_id], options, answer_table)
+    return collector.start_collector(stream, raw, invalid, catalog[subject or schema_id], options, answer_table)
 
 
 @command
@@ -88,11 +95,12 @@ def collect_files(
     invalid: Topic,
     skipped: str,
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
 ) -> StreamingJob:
     """Watch a folder of JSON-lines event files and route the events of each new one."""
     lines = read_event_files(spark, files, streaming=True)
     skipped_table = ingest_jobs.skipped_line_table(spark, skipped)
-    return collector.start_file_collector(lines, raw, invalid, catalog[schema_id], options, skipped_table)
+    return collector.start_file_collector(lines, raw, invalid, catalog[subject or schema_id], options, skipped_table)
 
 
 @command
@@ -103,10 +111,12 @@ def enrich(
     target: Topic,
     failed: Topic,
     source_schema_id: int = RAW_SCHEMA_ID,
+    source_subject: str = "",
     target_schema_id: int = ENRICHED_SCHEMA_ID,
+    target_subject: str = "",
 ) -> StreamingJob:
     """Add lineage metadata to the raw stream."""
-    schemas = catalog.versions(source_schema_id), catalog[target_schema_id]
+    schemas = catalog.versions(source_subject or source_schema_id), catalog[target_subject or target_schema_id]
     return enrichment.start_enrichment(source, target, failed, *schemas, options)
 
 
@@ -118,9 +128,11 @@ def count_users(
     target: Topic,
     approximate: bool = False,
     schema_id: int = ENRICHED_SCHEMA_ID,
+    subject: str = "",
 ) -> StreamingJob:
     """Publish the running count of distinct customers per day."""
-    return unique_users.start_daily_counts(source, target, catalog.versions(schema_id), options, approximate)
+    versions = catalog.versions(subject or schema_id)
+    return unique_users.start_daily_counts(source, target, versions, options, approximate)
 
 
 @command
@@ -133,36 +145,57 @@ def archive_events(
     unreadable: Topic,
     time_field: str = "event.timestamp",
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
     file_format: str = "avro",
     records_per_file: int = RECORDS_PER_FILE,
+    folder_hours: int = 1,
 ) -> StreamingJob:
     """Archive a raw or enriched topic by the hour of a time field."""
-    target = Lake(spark, lake, file_format, records_per_file)
-    return archive.start_event_archive(source, target, catalog.versions(schema_id), options, unreadable, time_field)
+    target = Lake(spark, lake, file_format, records_per_file, folder_hours * HOUR)
+    versions = catalog.versions(subject or schema_id)
+    return archive.start_event_archive(source, target, versions, options, unreadable, time_field)
 
 
 @command
 def archive_dead_letters(
-    spark: SparkSession, options: StreamOptions, source: Topic, lake: str, records_per_file: int = RECORDS_PER_FILE
+    spark: SparkSession,
+    options: StreamOptions,
+    source: Topic,
+    lake: str,
+    records_per_file: int = RECORDS_PER_FILE,
+    folder_hours: int = 1,
 ) -> StreamingJob:
     """Archive dead letters by the hour of their arrival."""
-    return archive.start_dead_letter_archive(source, Lake(spark, lake, "json", records_per_file), options)
+    target = Lake(spark, lake, "json", records_per_file, folder_hours * HOUR)
+    return archive.start_dead_letter_archive(source, target, options)
 
 
 @command
 def archive_counts(
-    spark: SparkSession, options: StreamOptions, source: Topic, lake: str, unusable: Topic
+    spark: SparkSession,
+    options: StreamOptions,
+    source: Topic,
+    lake: str,
+    unusable: Topic,
+    records_per_file: int = RECORDS_PER_FILE,
+    folder_hours: int = 1,
 ) -> StreamingJob:
     """Archive every update of the daily counts under its day."""
-    return archive.start_changelog_archive(source, Lake(spark, lake, "json"), options, unusable)
+    target = Lake(spark, lake, "json", records_per_file, folder_hours * HOUR)
+    return archive.start_changelog_archive(source, target, options, unusable)
 
 
 @command
 def dedupe(
-    catalog: SchemaCatalog, options: StreamOptions, source: Topic, target: Topic, schema_id: int = ENRICHED_SCHEMA_ID
+    catalog: SchemaCatalog,
+    options: StreamOptions,
+    source: Topic,
+    target: Topic,
+    schema_id: int = ENRICHED_SCHEMA_ID,
+    subject: str = "",
 ) -> StreamingJob:
     """Pass on each distinct event of a topic once."""
-    return enrichment.start_deduplication(source, target, catalog.versions(schema_id), options)
+    return enrichment.start_deduplication(source, target, catalog.versions(subject or schema_id), options)
 
 
 @command
@@ -207,10 +240,11 @@ def trending(
     source: Topic,
     table: str,
     schema_id: int = ENRICHED_SCHEMA_ID,
+    subject: str = "",
 ) -> StreamingJob:
     """Keep a table of the most active products of every sliding hour."""
     rankings = monitors.trending_table(spark, table)
-    return monitors.start_trending_products(source, rankings, catalog.versions(schema_id), options)
+    return monitors.start_trending_products(source, rankings, catalog.versions(subject or schema_id), options)
 
 
 @command
@@ -231,9 +265,11 @@ def ingest(
     load: str,
     request_format: str = "parquet",
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
 ) -> None:
     """Validate a folder of requests and route their events."""
-    ingest_jobs.ingest_requests(read_requests(spark, requests, request_format), raw, invalid, catalog[schema_id], load)
+    schema = catalog[subject or schema_id]
+    ingest_jobs.ingest_requests(read_requests(spark, requests, request_format), raw, invalid, schema, load)
 
 
 @command
@@ -245,9 +281,10 @@ def ingest_files(
     invalid: Topic,
     load: str,
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
 ) -> None:
     """Load a folder of JSON-lines event files, and print what became of the lines."""
-    print(ingest_jobs.ingest_event_files(spark, files, raw, invalid, catalog[schema_id], load))
+    print(ingest_jobs.ingest_event_files(spark, files, raw, invalid, catalog[subject or schema_id], load))
 
 
 @command
@@ -272,10 +309,16 @@ def quarantine(catalog: SchemaCatalog, source: Topic, target: Topic, load: str)
 
 @command
 def upgrade(
-    catalog: SchemaCatalog, source: Topic, target: Topic, unreadable: Topic, load: str, schema_id: int = RAW_SCHEMA_ID
+    catalog: SchemaCatalog,
+    source: Topic,
+    target: Topic,
+    unreadable: Topic,
+    load: str,
+    schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
 ) -> None:
     """Rewrite a topic in the newest version of its schema."""
-    message_jobs.upgrade_messages(source.read(), catalog.versions(schema_id), target, unreadable, load)
+    message_jobs.upgrade_messages(source.read(), catalog.versions(subject or schema_id), target, unreadable, load)
 
 
 @command
@@ -300,15 +343,49 @@ def compact(
     lake: str,
     target: str,
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
     records_per_file: int = lake_jobs.COMPACT_RECORDS_PER_FILE,
     days: str = "",
 ) -> None:
     """Rewrite an archive of events, or only some comma-separated days, as few large files per day."""
-    columns = archive.event_archive_columns(catalog.versions(schema_id)[-1])
-    chosen = [date.fromisoformat(day) for day in days.split(",") if day]
+    columns = archive.event_archive_columns(catalog.versions(subject or schema_id)[-1])
+    chosen = [date.fromisoformat(day) for day in days.split(",")] if days else None
     lake_jobs.compact_lake(Lake(spark, lake), columns, target, records_per_file, chosen).orderBy("event_date").show()
 
 
+@command
+def fold_late(
+    spark: SparkSession,
+    catalog: SchemaCatalog,
+    lake: str,
+    target: str,
+    schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
+    records_per_file: int = lake_jobs.COMPACT_RECORDS_PER_FILE,
+) -> None:
+    """Fold the archived events that a compacted lake lacks into the files of their days."""
+    columns = archive.event_archive_columns(catalog.versions(subject or schema_id)[-1])
+    lake_jobs.fold_late_records(Lake(spark, lake), columns, target, records_per_file).orderBy("event_date").show()
+
+
+@command
+def expiry_report(
+    spark: SparkSession,
+    catalog: SchemaCatalog,
+    lake: str,
+    compacted: str,
+    limit: datetime,
+    output: str,
+    schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
+    folder_hours: int = 1,
+) -> None:
+    """Write which folders of an archive, up to a time, lie wholly in the compacted lake. Nothing is deleted."""
+    columns = archive.event_archive_columns(catalog.versions(subject or schema_id)[-1])
+    source = Lake(spark, lake, folder_width=folder_hours * HOUR)
+    lake_jobs.expiry_report(source, columns, compacted, limit).write.parquet(output)
+
+
 @command
 def extract(
     spark: SparkSession,
@@ -318,10 +395,13 @@ def extract(
     end: datetime,
     output: str,
     schema_id: int = RAW_SCHEMA_ID,
+    subject: str = "",
+    folder_hours: int = 1,
 ) -> None:
     """Write the archived events of a time range as Parquet."""
-    columns = archive.event_archive_columns(catalog.versions(schema_id)[-1])
-    Lake(spark, lake).read_range(columns, event_time(), start, end).write.parquet(output)
+    columns = archive.event_archive_columns(catalog.versions(subject or schema_id)[-1])
+    source = Lake(spark, lake, folder_width=folder_hours * HOUR)
+    source.read_range(columns, event_time(), start, end).write.parquet(output)
 
 
 @command

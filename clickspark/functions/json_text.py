@@ -44,7 +44,8 @@ def element_texts(array_text: Column, size: Column) -> Column:
     marked = F.aggregate(_tokens(array_text), _state(F.lit(0), F.lit("")), mark_commas)["text"]
     counted = F.regexp_extract_all(marked, F.lit(r"[^\x00\s](?:[^\x00]*[^\x00\s])?"), 0)
     matched = F.array(F.regexp_extract_all(array_text, F.lit(element), 1))
-    return F.when(size > 0, F.transform(matched, lambda texts: F.when(F.size(texts) == size, texts).otherwise(counted))[0])
+    complete = F.transform(matched, lambda texts: F.when(F.size(texts) == size, texts).otherwise(counted))[0]
+    return F.when(size > 0, complete)
 
 
 def within_parser_limits(text: Column) -> Column:

@@ -1,22 +1,24 @@
-"""Batch upkeep of stored events: merging new loads in, and compacting small files."""
+"""Batch upkeep of stored events: merging new loads in, compacting small files, and finding what may expire."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickspark.functions.times import instant
 from clickspark.operators.events import event_time
 from clickspark.operators.rows import prune_to
 from clickspark.operators.timeline import with_running_total
 from clickspark.schemas import ENRICHED_EVENT, RAW_EVENT
 from clickspark.session import configure
 from clickspark.sources.files import Location
-from clickspark.sources.lake import Lake, folder_date
-from clickspark.workspace import cached, materialize, materialize_and_measure
+from clickspark.sources.lake import FOLDER_LEVELS, Lake, folder_date, folder_start
+from clickspark.workspace import cached, materialize, materialize_and_measure, scratch_folder
 
 COMPACT_RECORDS_PER_FILE = 1_000_000
 
@@ -47,10 +49,13 @@ def merge_events(incoming: DataFrame, path: str) -> DataFrame:
     load again inserts only what an interrupted run left out.
     """
     Location(incoming.sparkSession, path).create_folder()
-    dates = incoming.select(F.to_date(event_time()).alias("event_date"))
-    stored = prune_to(read_daily_table(incoming.sparkSession, path), dates, "event_date")
-    known = stored.select(*RAW_EVENT.names, F.lit(True).alias("known"))
-    with cached(_distinct_with_date(incoming).join(known, RAW_EVENT.names, "left")) as offered:
+    table = read_daily_table(incoming.sparkSession, path)
+
+    def with_known(distinct: DataFrame) -> DataFrame:
+        known = prune_to(table, distinct, "event_date").select(*RAW_EVENT.names, F.lit(True).alias("known"))
+        return distinct.join(known, RAW_EVENT.names, "left")
+
+    with cached(_distinct_with_date(incoming)) as distinct, cached(with_known(distinct)) as offered:
         inserted = F.count_if(F.isnull("known"))
         counts = offered.groupBy("event_date").agg(
             inserted.alias("inserted"), (F.sum("copies") - inserted).alias("skipped")
@@ -72,35 +77,121 @@ def compact_lake(
     The result appears at `path` only after its record counts were checked against the source, which
     is left as it is. Returns the `records`, `source_folders` and `source_files` of each date.
     """
-    spark, target = source.spark, Location(source.spark, path)
+    target = Location(source.spark, path)
     if target.exists():
         raise FileExistsError(path)
-    records = source.read(columns, days).select(
-        *columns.names,
-        "folder",
-        folder_date().alias("event_date"),
-        F.xxhash64("_metadata.file_path").alias("source_file"),
-    )
-    files, totals = materialize_and_measure(
-        records.groupBy("event_date", "folder", "source_file").agg(F.count("*").alias("records")),
-        records=F.coalesce(F.sum("records"), F.lit(0)),
-    )
-    report = files.groupBy("event_date").agg(
+    if days is not None and not days:
+        raise ValueError("no day was chosen; None stands for all days")
+    with target.parent().new_scratch_folder("_compacting") as draft:
+        splits = _write_compacted(_traced(source.read(columns, days), columns), columns, draft, records_per_file)
+        draft.move_to(target)
+    return splits.groupBy("event_date").agg(
         F.sum("records").alias("records"),
         F.count_distinct(F.struct("folder")).alias("source_folders"),
-        F.count("*").alias("source_files"),
+        F.count_distinct("source_file").alias("source_files"),
     )
-    tasks = spark.sparkContext.defaultParallelism + totals["records"] // records_per_file
-    dealt = _deal_to_files(records, files, records_per_file).repartition(tasks, "event_date", "file_no")
 
-    with target.parent().new_scratch_folder("_compacting") as draft:
-        writer = dealt.select(*columns.names, "event_date").write.mode("append").partitionBy("event_date")
-        writer.option("maxRecordsPerFile", records_per_file).parquet(draft.path)
-        _check_counts(report, read_daily_table(spark, draft.path, columns))
-        draft.move_to(target)
+
+def fold_late_records(
+    source: Lake, columns: T.StructType, path: str, records_per_file: int = COMPACT_RECORDS_PER_FILE
+) -> DataFrame:
+    """Fold the hourly files that a compacted lake lacks into their dates, and report the records `added` to each.
+
+    Compacted records name the file that they came from, so a date's folder itself says what it holds, and a
+    repeated run adds nothing twice. Other dates are not rewritten. A changed date is swapped in by two renames
+    after its count was checked, and its former files are kept under `_replaced`.
+    """
+    spark, table = source.spark, Location(source.spark, path)
+    table.create_folder()
+    _finish_swaps(table)
+    traced_columns = T.StructType([*columns, T.StructField("source_file", T.LongType())])
+    daily = read_daily_table(spark, path, traced_columns)
+    listed = source.files().select(_file_id(F.col("file_name")), folder_date().alias("event_date"))
+    fresh = materialize(listed.join(daily.select("source_file").distinct(), "source_file", "left_anti"))
+
+    hourly = prune_to(_traced(source.read(columns), columns), fresh, "event_date")
+    late = hourly.join(fresh, "source_file", "left_semi").select(daily.columns)
+    dates = fresh.select(F.col("event_date").alias("changed")).distinct()
+    earlier = prune_to(daily, fresh, "event_date").join(dates, F.expr("event_date <=> changed"), "left_semi")
+
+    with scratch_folder(spark, "dates") as staged, (table / "_staging").new_scratch_folder("dates") as draft:
+        # Compaction numbers records as they are scanned, which a join would upset.
+        late.union(earlier).write.mode("append").partitionBy("event_date").parquet(staged.path)
+        records = read_daily_table(spark, staged.path, traced_columns)
+        added = records.join(fresh, "source_file", "left_semi").groupBy("event_date").agg(F.count("*").alias("added"))
+        report = materialize(added)
+        _write_compacted(records.withColumn("split", _split_id()), columns, draft, records_per_file)
+        for name in draft.names():
+            if (table / name).exists():
+                (table / "_swapping").create_folder()
+                (table / name).move_to(table / "_swapping" / name)
+            (draft / name).move_to(table / name)
+    _finish_swaps(table)
     return report
 
 
+def expiry_report(source: Lake, columns: T.StructType, path: str, limit: datetime) -> DataFrame:
+    """Which hourly folders are safe to delete, because the compacted lake holds every one of their records.
+
+    A `folder` that ends after `limit`, or holds undated records, is 'current'. The others are 'safe', or 'held'
+    if some of their `records` are `missing`. Whole records are compared, and every copy counts.
+    """
+    hourly = source.read(columns).withColumn("event_date", folder_date())
+    due = F.coalesce(folder_start() <= instant(limit - source.folder_width), F.lit(False))
+    daily = read_daily_table(source.spark, path, columns).where(F.col("event_date") <= F.to_date(instant(limit)))
+    stored = prune_to(daily, source.files().select(folder_date().alias("event_date")), "event_date")
+    copies = hourly.where(due).unionByName(stored, allowMissingColumns=True).groupBy(*columns.names, "event_date")
+    balances = copies.agg(
+        F.max("folder").alias("folder"),
+        F.count("folder").alias("records"),
+        F.greatest(F.count("folder") - F.count_if(F.isnull("folder")), F.lit(0)).alias("missing"),
+    )
+    checked = balances.where("records > 0").groupBy("folder").agg(*(F.sum(n).alias(n) for n in ("records", "missing")))
+    current = hourly.where(~due).groupBy("folder").agg(F.count("*").alias("records"))
+    outcome = F.when(F.isnull("missing"), "current").when(F.col("missing") == 0, "safe").otherwise("held")
+    return checked.unionByName(current, allowMissingColumns=True).withColumn("outcome", outcome)
+
+
+def _traced(hourly: DataFrame, columns: T.StructType) -> DataFrame:
+    """The records of an hourly lake with their `event_date` and where they lie."""
+    origin = _file_id(F.col("_metadata.file_name")), _split_id().alias("split")
+    return hourly.select(*columns.names, "folder", folder_date().alias("event_date"), *origin)
+
+
+def _file_id(file_name: Column) -> Column:
+    return F.xxhash64(*FOLDER_LEVELS, file_name).alias("source_file")
+
+
+def _split_id() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+
+
+def _write_compacted(records: DataFrame, columns: T.StructType, draft: Location, records_per_file: int) -> DataFrame:
+    """Write freshly scanned records as the fewest files per date, check them, and return the counts of their splits."""
+    spark = records.sparkSession
+    origin = (F.max(name).alias(name) for name in ("folder", "source_file") if name in records.columns)
+    splits, totals = materialize_and_measure(
+        records.groupBy("event_date", "split").agg(F.count("*").alias("records"), *origin),
+        records=F.coalesce(F.sum("records"), F.lit(0)),
+    )
+    tasks = spark.sparkContext.defaultParallelism + totals["records"] // records_per_file
+    dealt = _deal_to_files(records, splits, records_per_file).repartition(tasks, "event_date", "file_no")
+    writer = dealt.select(*columns.names, "source_file", "event_date").write.mode("append").partitionBy("event_date")
+    writer.option("maxRecordsPerFile", records_per_file).parquet(draft.path)
+    _check_counts(splits, read_daily_table(spark, draft.path, columns))
+    return splits
+
+
+def _finish_swaps(table: Location) -> None:
+    """File away the former folders of swapped dates, and put back one whose successor never arrived."""
+    for name in (table / "_swapping").names():
+        if (table / name).exists():
+            (table / "_replaced").create_folder()
+            (table / "_swapping" / name).move_to(table / "_replaced" / f"{name}-{uuid.uuid4().hex}")
+        else:
+            (table / "_swapping" / name).move_to(table / name)
+
+
 def _distinct_with_date(events: DataFrame) -> DataFrame:
     merged = events.groupBy(*RAW_EVENT.names).agg(F.min("metadata").alias("metadata"), F.count("*").alias("copies"))
     return merged.withColumn("event_date", F.to_date(event_time()))
@@ -113,13 +204,13 @@ def _write_by_date(events: DataFrame, path: str, mode: str) -> None:
 def _deal_to_files(records: DataFrame, files: DataFrame, records_per_file: int) -> DataFrame:
     """Add `file_no`, so that every file of a date but the last is full, without sorting a date's records.
 
-    The source files of a date are laid end to end by their counts. The records of one file have
-    consecutive ids, so their remainders by its count number them from 0 without holes.
+    The splits of a date's source files are laid end to end by their counts. One task reads a whole split, so
+    its records have consecutive ids, and their remainders by its count number them from 0 without holes.
     """
-    sliced = files.withColumn("slice", F.pmod("source_file", F.lit(_FILE_SLICES)))
-    ends = with_running_total(sliced, ["event_date"], [F.col("source_file")], F.col("records"))
-    spans = ends.select("source_file", F.struct("records", "running_total").alias("span"))
-    placed = records.withColumn("row_id", F.monotonically_increasing_id()).join(spans, "source_file")
+    sliced = files.withColumn("slice", F.pmod("split", F.lit(_FILE_SLICES)))
+    ends = with_running_total(sliced, ["event_date"], [F.col("split")], F.col("records"))
+    spans = ends.select("split", F.struct("records", "running_total").alias("span"))
+    placed = records.withColumn("row_id", F.monotonically_increasing_id()).join(spans, "split")
     place = F.col("span.running_total") - 1 - F.col("row_id") % F.col("span.records")
     return placed.withColumn("file_no", F.floor(place / records_per_file))
 

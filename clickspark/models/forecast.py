@@ -35,7 +35,8 @@ def forecast_traffic(events: DataFrame, cutoff: datetime, half_life_weeks: float
     weeks = counts.select(F.floor(hour / WEEK_HOURS).alias("week")).union(events.sparkSession.range(-1, 1)).distinct()
     calendar = weeks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
     calendar = calendar.withColumn("hour", F.col("week") * WEEK_HOURS + F.col("slot")).where(hour >= seen["first_hour"])
-    series = calendar.join(counts, "hour", "left").fillna(0).withColumn("weight", 2 ** (F.col("week") / half_life_weeks))
+    weight = 2 ** (F.col("week") / half_life_weeks)
+    series = calendar.join(counts, "hour", "left").fillna(0).withColumn("weight", weight)
 
     def count_in(week: int) -> Column:
         return F.sum(F.when(F.col("week") == week, F.col("events")).otherwise(0))
@@ -71,7 +72,8 @@ def _learn(history: DataFrame) -> DataFrame:
     )
     spread = F.nullifzero(F.round(mean(week * week) - mean(week) ** 2, 9))
     slope = (mean(week * level) - mean(week) * mean(level)) / spread
-    fitted, levels = materialize_and_measure(fitted, latest=F.max_by(level, week), trend=mean(level) - slope * mean(week))
+    trend = mean(level) - slope * mean(week)
+    fitted, levels = materialize_and_measure(fitted, latest=F.max_by(level, week), trend=trend)
     slots = fitted.groupBy("slot").agg(
         F.max("shape").alias("shape"),
         typical(F.col("residual")).alias("habit"),

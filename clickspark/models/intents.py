@@ -89,7 +89,8 @@ def _propagate(clicks: DataFrame, total_weight: float) -> DataFrame:
     usual = terms.groupBy("label").agg((F.sum("surplus") / F.sum("term_weight")).alias("usual_pull"))
     pull = F.col("surplus") / F.col("term_weight")
     belongs = (pull > 0) & (pull >= MIN_RELATIVE_PULL * F.col("usual_pull"))
-    return join_totals(terms, usual, ["label"]).select("term", "term_weight", F.when(belongs, F.col("label")).alias("label"))
+    judged = join_totals(terms, usual, ["label"])
+    return judged.select("term", "term_weight", F.when(belongs, F.col("label")).alias("label"))
 
 
 def _relabel(terms: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.times import instant
@@ -49,44 +49,46 @@ def best_products(customers: DataFrame, products: DataFrame, history: DataFrame,
     """
     shelves = _shelve(products)
     waiting = materialize(customers.select("customer_id", "liking"))
-    settled, leaders, first, last = [], None, 0, 1
+    lists = F.sequence(F.lit(0), F.lit(TASTES))
+    liked = F.filter(lists, lambda taste: (taste == TASTES) | (F.get("liking", taste) > 0))
+    settled, leaders, first, last = [], [], 0, 1
     while True:
-        liked = F.filter(F.sequence(F.lit(0), F.lit(TASTES)), lambda taste: F.coalesce(F.get("liking", taste) > 0, F.lit(True)))
-        wishes = waiting.withColumn("taste", F.explode(liked))
-        wishes = wishes.withColumn("shelf", F.explode(F.sequence(F.lit(first), F.lit(last - 1)).cast("array<long>")))
+        due = F.sequence(F.lit(first), F.lit(last - 1)).cast("array<long>")
+        wishes = waiting.withColumn("taste", F.explode(liked)).withColumn("shelf", F.explode(due))
         read = join_salted(wishes, shelves, ["taste", "shelf"], ["customer_id"])
         scored = read.select("customer_id", "liking", F.inline("products")).withColumn("score", _liked(F.col("appeal")))
-        fresh = scored.drop("liking", "appeal").distinct().join(history, ["customer_id", "product"], "left_anti")
-        field = fresh if leaders is None else fresh.union(leaders.where(~F.col("done")).select(fresh.columns)).distinct()
-        best = top_per_group(field, ["customer_id"], [F.desc("score"), F.desc("pairs"), F.asc("product")], places)
-
-        previous, leaders = leaders, materialize(_judged(best, waiting, shelves, last, places))
-        settled.append(materialize(leaders.where("done").select("customer_id", "place", "product")))
+        field = scored.drop("liking", "appeal")
+        for earlier in leaders:
+            field = field.union(earlier.where(~F.col("done")).select(field.columns))
+        unknown = field.distinct().join(history, ["customer_id", "product"], "left_anti")
+        best = top_per_group(unknown, ["customer_id"], [F.desc("score"), F.desc("pairs"), F.asc("product")], places)
+
+        heads = dict(shelves.where(F.col("shelf") == last).select("taste", F.col("products")[0]).collect())
+        judged = materialize(_judged(best, waiting, heads, places))
+        settled.append(materialize(judged.where("done").select("customer_id", "place", "product")))
         unsettled = waiting.join(settled[-1], "customer_id", "left_anti")
         served, (waiting, left) = waiting, materialize_and_measure(unsettled, customers=F.count("*"))
-        release(served, *([] if previous is None else [previous]))
-        if not left["customers"] or shelves.where(F.col("shelf") == last).isEmpty():
-            release(shelves, waiting, leaders)
+        release(served, *leaders)
+        if not left["customers"] or not heads:
+            release(shelves, waiting, judged)
             return reduce(DataFrame.union, settled)
-        first, last = last, last * _DEPTH_GROWTH
+        leaders, first, last = [judged], last, last * _DEPTH_GROWTH
 
 
 def _liked(strengths: Column) -> Column:
     return sum(F.col("liking")[taste].cast("double") * strengths[taste] for taste in range(TASTES))
 
 
-def _judged(best: DataFrame, waiting: DataFrame, shelves: DataFrame, unread: int, places: int) -> DataFrame:
-    """Add `done`: whether nothing from the shelf `unread` on can change the customer's places."""
-    heads = shelves.where(F.col("shelf") == unread).select("taste", F.col("products")[0].alias("head"))
-    heads = dict(heads.take(TASTES + 1))
+def _judged(best: DataFrame, waiting: DataFrame, heads: dict[int, Row], places: int) -> DataFrame:
+    """Add `done`: whether no product from each list's first unread one on can change the customer's places."""
     if not heads:
         return best.withColumn("done", F.lit(True))
     ceiling = _liked(F.lit([heads[taste].appeal[taste] if taste in heads else 0.0 for taste in range(TASTES)]))
     rival = heads[TASTES]
     wins_ties = (F.col("pairs") > rival.pairs) | (F.col("pairs") == rival.pairs) & (F.col("product") < rival.product)
     safe = (F.col("place") == places) & ((F.col("score") > ceiling) | (F.col("score") == ceiling) & wins_ties)
-    judged = best.join(waiting, "customer_id").withColumn("done", F.bool_or(safe).over(Window.partitionBy("customer_id")))
-    return judged.drop("liking")
+    done = F.bool_or(safe).over(Window.partitionBy("customer_id"))
+    return best.join(waiting, "customer_id").withColumn("done", done).drop("liking")
 
 
 def _learn_tastes(history: DataFrame, pairs: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -116,11 +118,12 @@ def _shelve(products: DataFrame) -> DataFrame:
     listed = products.select("product", "pairs", "appeal", F.posexplode(strengths).alias("taste", "strength"))
     order = [F.desc("strength"), F.asc("product")]
     # A product without any appeal to a taste is left out of its list, whose end then stands for a strength of 0.
-    ranges = materialize(listed.where(F.col("strength") > 0)).repartitionByRange("taste", *order)
+    ranges = listed.where(F.col("strength") > 0).repartitionByRange("taste", *order)
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     ranked = with_running_total(sliced, ["taste"], order, F.lit(1))
     shelf = F.floor((F.col("running_total") - 1) / _PRODUCTS_PER_SHELF).alias("shelf")
-    entries = F.sort_array(F.collect_list(F.struct("running_total", F.struct("product", "pairs", "appeal").alias("entry"))))
+    entry = F.struct("product", "pairs", "appeal").alias("entry")
+    entries = F.sort_array(F.collect_list(F.struct("running_total", entry)))
     shelves = materialize(ranked.groupBy("taste", shelf).agg(entries["entry"].alias("products")))
     release(sliced)
     return shelves

@@ -51,7 +51,8 @@ def most_similar(memberships: DataFrame, places: int, min_shared: int = 2, wide_
 
     parts = widths.where(~is_wide).select("member", F.ceil(F.col("items") / wide_above).alias("parts"))
     overlaps = _count_overlaps(join_totals(memberships.where(~F.col("member").isin(wide)), parts, ["member"]))
-    sized = overlaps.where(F.col("shared") + len(wide) >= min_shared).join(_as_other(items), "other").join(items, "item")
+    promising = overlaps.where(F.col("shared") + len(wide) >= min_shared)
+    sized = promising.join(_as_other(items), "other").join(items, "item")
     found = best(_both_ways(_scored(sized, F.col("shared") + masks.shared(), min_shared)))
     if len(wide) < min_shared:
         return found
@@ -135,7 +136,8 @@ def _meet_masks(seekers: DataFrame, others: DataFrame, masks: _Masks, min_shared
     """The pairs that reach the seeker's floor, each once: under the highest bit that they share."""
     needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _ROUNDING), F.lit(min_shared))
     probes = seekers.withColumn("bit", masks.join_bits("mask", needed))
-    met = join_salted(probes, others.withColumn("bit", masks.join_bits("other_mask", F.lit(min_shared))), ["bit"], ["mask"])
+    targets = others.withColumn("bit", masks.join_bits("other_mask", F.lit(min_shared)))
+    met = join_salted(probes, targets, ["bit"], ["mask"])
     scored = _scored(met, masks.shared(), min_shared).where(F.col("similarity") >= F.col("floor"))
     return scored.where(masks.shared(F.col("bit")) == 1).select("mask", "size", "other", "shared", "similarity")
 

@@ -12,15 +12,16 @@ from clickspark.jobs import ingest as ingest_jobs
 from clickspark.jobs import messages as message_jobs
 from clickspark.operators import ingest
 from clickspark.operators.messages import POSITION, decode_messages
+from clickspark.operators.repair import INVALID, NOT_JSON, REPLAYED
 from clickspark.operators.rows import spread
 from clickspark.operators.unique_users import count_daily_users
 from clickspark.plans import sql
 from clickspark.plans.playback import Playback
 from clickspark.schemas import RAW_SCHEMA_ID, RecordSchema
 from clickspark.sources.captures import read_catalog, read_table
-from clickspark.sources.inputs import write_event_files
+from clickspark.sources.inputs import read_event_files, write_event_files
 from clickspark.sources.topics import FolderTopic
-from clickspark.streaming.collector import start_collector
+from clickspark.streaming.collector import start_collector, start_file_collector
 from clickspark.workspace import scratch_paths
 
 
@@ -85,6 +86,20 @@ FROM {sql.validated(sql.members(f"(SELECT file_name, {sql.strict_json('line_text
 """
 
 
+def stream_ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the captured event files as they appear in a folder, and tell what became of each line."""
+    schema = read_catalog(spark, data_dir)[RAW_SCHEMA_ID]
+    playback = Playback(spark, data_dir)
+    lines = read_event_files(spark, playback.event_files(), streaming=True)
+    raw, invalid = playback.output_topic("raw"), playback.output_topic("invalid")
+    skipped = ingest_jobs.skipped_line_table(spark, playback.path("skipped"))
+    playback.run(lambda options: start_file_collector(lines, raw, invalid, schema, options, skipped))
+
+    published = _routed(raw, invalid, "file_name string").select("file_name", "route", "error", "value_hex", "payload")
+    unparsed = skipped.read().select("file_name", F.lit("skipped").alias("route"))
+    return published.unionByName(unparsed, allowMissingColumns=True).withColumn("file_name", F.url_decode("file_name"))
+
+
 def conform_request_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of all requests as a typed table."""
     events = ingest.valid_events(*_requests_and_schema(spark, data_dir))
@@ -188,14 +203,20 @@ FROM collect_requests WHERE body <> '' GROUP BY body HAVING sends > 1
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the dead letters, republish those that now pass, and tell the outcome of each."""
+    """Repair the dead letters, republish those that now pass, and read each one's outcome from the two topics."""
     schema = read_catalog(spark, data_dir)[RAW_SCHEMA_ID]
-    raw, remaining, ledger_path = scratch_paths(spark, "raw", "still-invalid", "ledger")
-    ledger = message_jobs.replay_ledger(spark, ledger_path)
+    *topics, ledger = scratch_paths(spark, "raw", "still-invalid", "ledger")
+    raw, remaining = (FolderTopic(spark, path) for path in topics)
     letters = spread(read_table(spark, data_dir, "invalid_messages"), *POSITION)
-    message_jobs.replay_dead_letters(letters, schema, FolderTopic(spark, raw), FolderTopic(spark, remaining), ledger)
-    return ledger.read().select(
-        *POSITION, "outcome", "correlation_id", "error", F.hex("repaired_value").alias("value_hex")
+    message_jobs.replay_dead_letters(letters, schema, raw, remaining, message_jobs.replay_ledger(spark, ledger))
+
+    replayed, complaint = F.col("source") == "raw", header_text(F.col("headers"), ERROR_MESSAGE)
+    return by_source(raw=raw.read_at_origin(), remaining=remaining.read_at_origin()).select(
+        *POSITION,
+        F.when(replayed, REPLAYED).when(complaint == NOT_JSON, NOT_JSON).otherwise(INVALID).alias("outcome"),
+        header_text(F.col("headers"), CORRELATION_ID).alias("correlation_id"),
+        F.nullif(complaint, F.lit(NOT_JSON)).alias("error"),
+        F.when(replayed, F.hex("msg_value")).alias("value_hex"),
     )
 
 

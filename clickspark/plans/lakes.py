@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.analytics.topics import audit_delivery, by_source
@@ -17,7 +17,7 @@ from clickspark.operators.unique_users import newest_per_day
 from clickspark.plans import sql
 from clickspark.plans.playback import Playback
 from clickspark.schemas import ENRICHED_EVENT, ENRICHED_SCHEMA_ID, RAW_SCHEMA_ID
-from clickspark.sources.captures import read_catalog, read_events, read_table
+from clickspark.sources.captures import load_catalog, read_catalog, read_events, read_table
 from clickspark.sources.lake import Lake
 from clickspark.streaming import archive
 from clickspark.streaming.flow import Lakes, Topics, start_flow
@@ -27,6 +27,12 @@ from clickspark.workspace import scratch_paths
 STORED_UNTIL = datetime(2025, 1, 6, tzinfo=UTC)
 INCOMING_FROM = datetime(2025, 1, 4, tzinfo=UTC)
 
+# `stream_schema_rollout` registers the newest raw schema at this time.
+ROLLOUT_AT = datetime(2025, 1, 1, tzinfo=UTC)
+
+# `compact_late_events` starts from the arrivals before this time, and `STORED_UNTIL` parts its two late loads.
+COMPACTED_UNTIL = datetime(2024, 12, 30, tzinfo=UTC)
+
 # The range that `read_lake_time_range` fetches.
 RANGE_START = datetime(2024, 12, 31, 17, 30, tzinfo=UTC)
 RANGE_END = datetime(2025, 1, 2, 14, 15, tzinfo=UTC)
@@ -153,6 +159,51 @@ FROM elements WHERE error IS NULL AND customer_id IS NOT NULL GROUP BY 2
 """
 
 
+def stream_schema_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow before and after the newest raw schema is registered, and list the records of three outputs."""
+    registered = read_table(spark, data_dir, "schema_versions")
+    after = load_catalog(registered)
+    raw, enriched = (after[schema_id].subject for schema_id in (RAW_SCHEMA_ID, ENRICHED_SCHEMA_ID))
+    catalogs = iter([load_catalog(registered.where(F.col("schema_id") != after[raw].schema_id)), after])
+    playback = Playback(spark, data_dir)
+    requests = playback.requests(stop_at=ROLLOUT_AT)
+    topics, lakes = Topics.under(spark, playback.path("topics")), Lakes.under(spark, playback.path("lakes"))
+    playback.run(lambda options: start_flow(requests.stream(), topics, lakes, next(catalogs), options, raw, enriched))
+
+    events = archive.read_event_archive(lakes.raw, after[raw])
+    messages = readable_records(topics.enriched.read(), after.versions(enriched))
+    letters = archive.read_dead_letter_archive(lakes.invalid)
+    error = header_text(F.col("headers"), ERROR_MESSAGE).alias("error")
+    outputs = _stack(
+        events.select(F.lit("raw_lake").alias("output"), "id", "event.channel", "event.quantity", "folder"),
+        messages.select(F.lit("enriched").alias("output"), "id", "metadata.schema_id"),
+        letters.select(F.lit("invalid_lake").alias("output"), error),
+    )
+    return outputs.select("output", "id", "schema_id", "channel", "quantity", "folder", "error")
+
+
+STREAM_SCHEMA_ROLLOUT_SQL = f"""
+WITH sent AS (
+    SELECT *, received_at >= TIMESTAMP '2025-01-01' AS rolled_out,
+           if(rolled_out, {sql.member("event_json", "channel")}, NULL) AS channel_json,
+           if(rolled_out, {sql.member("event_json", "quantity")}, NULL) AS quantity_json
+    FROM {sql.ELEMENTS}),
+judged AS (
+    SELECT *, CASE WHEN error IS NOT NULL THEN error
+                   WHEN json_type(channel_json) <> 'VARCHAR' THEN 'event.channel: expected string'
+                   WHEN json_type(quantity_json) <> 'NULL' AND {sql.json_as("quantity_json", "long")} IS NULL
+                   THEN 'event.quantity: expected long' END AS fault
+    FROM sent)
+SELECT 'raw_lake' AS output, id, NULL::BIGINT AS schema_id,
+       coalesce({sql.json_as("channel_json", "string")}, 'web') AS channel,
+       {sql.json_as("quantity_json", "long")} AS quantity,
+       {sql.hour_folder(sql.EVENT_TIME)} AS folder, NULL::VARCHAR AS error
+FROM judged WHERE fault IS NULL
+UNION ALL SELECT 'enriched', id, if(rolled_out, 3, 1), NULL, NULL, NULL, NULL FROM judged WHERE fault IS NULL
+UNION ALL SELECT 'invalid_lake', NULL, NULL, NULL, NULL, NULL, fault FROM judged WHERE fault IS NOT NULL
+"""
+
+
 def merge_events_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an overlapping load into a table of distinct events, and account for each event date."""
     events, (path,) = read_events(spark, data_dir), scratch_paths(spark, "events")
@@ -189,13 +240,7 @@ def compact_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored events by hour, compact that lake into daily files, and sum up each day."""
     (path,) = scratch_paths(spark, "daily")
     report = lake_jobs.compact_lake(_hourly_lake(spark, data_dir), ENRICHED_EVENT.spark_type, path)
-    days = lake_jobs.read_daily_table(spark, path).groupBy("event_date")
-    written = days.agg(
-        F.count("*").alias("records"),
-        F.count_distinct("event.customer_id").alias("customers"),
-        F.count_if(F.col("_metadata.row_index") == 0).alias("files"),
-    )
-    totals = _sum_by_date(written, report.select("event_date", "source_folders"))
+    totals = _sum_by_date(_days_of(spark, path), report.select("event_date", "source_folders"))
     return totals.select("event_date", "records", "customers", "source_folders", "files")
 
 
@@ -206,6 +251,51 @@ FROM {sql.EVENTS} GROUP BY ALL
 """
 
 
+def compact_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold two later loads into a compacted lake, and show per day what was added and how often its files changed."""
+    columns, arrived, events = ENRICHED_EVENT.spark_type, arrival_time(), read_events(spark, data_dir)
+    path, hourly_path = scratch_paths(spark, "daily", "hourly")
+    early = arrived.isNull() | (arrived < instant(COMPACTED_UNTIL))
+    start = lake_jobs.compact_lake(_hourly_lake(spark, data_dir, early), columns, path)
+
+    hourly, reports = Lake(spark, hourly_path), []
+    for load in (~early & (arrived < instant(STORED_UNTIL)), arrived >= instant(STORED_UNTIL)):
+        hourly.write(events.where(load), event_time())
+        reports.append(lake_jobs.fold_late_records(hourly, columns, path).withColumn("writes", F.lit(1)))
+    existing = start.select("event_date", F.col("records").alias("existing"))
+    totals = _sum_by_date(existing, *reports, _days_of(spark, path))
+    return totals.select("event_date", "existing", "added", "records", "customers", "files", "writes")
+
+
+COMPACT_LATE_EVENTS_SQL = f"""
+SELECT event_date, count(*) - count(batch) AS existing, count(batch) AS added, count(*) AS records,
+       count(DISTINCT customer_id) AS customers, ceil(count(*) / 1000000)::BIGINT AS files,
+       count(DISTINCT batch) AS writes
+FROM (SELECT *, if(arrival_time >= TIMESTAMP '2024-12-30', arrival_time >= TIMESTAMP '2025-01-06', NULL) AS batch
+      FROM {sql.EVENTS})
+GROUP BY ALL
+"""
+
+
+def hourly_expiry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the early arrivals, and tell which old folders of the whole hourly lake could be deleted without loss."""
+    columns, (path,), events = ENRICHED_EVENT.spark_type, scratch_paths(spark, "daily"), read_events(spark, data_dir)
+    early = F.coalesce(arrival_time() < instant(STORED_UNTIL), F.lit(False))
+    hourly = _hourly_lake(spark, data_dir, early)
+    lake_jobs.compact_lake(hourly, columns, path)
+    hourly.write(events.where(~early), event_time())
+    return lake_jobs.expiry_report(hourly, columns, path, STORED_UNTIL)
+
+
+HOURLY_EXPIRY_REPORT_SQL = f"""
+SELECT {sql.hour_folder("event_time")} AS folder, count(*) AS records,
+       if(max(event_time) < TIMESTAMP '2025-01-06',
+          count(*) - count(*) FILTER (arrival_time < TIMESTAMP '2025-01-06'), NULL) AS missing,
+       CASE WHEN missing IS NULL THEN 'current' WHEN missing = 0 THEN 'safe' ELSE 'held' END AS outcome
+FROM {sql.EVENTS} GROUP BY 1
+"""
+
+
 def read_lake_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored events by hour, and fetch a time range from only the folders that can hold it."""
     records = _hourly_lake(spark, data_dir).read_range(ENRICHED_EVENT.spark_type, event_time(), RANGE_START, RANGE_END)
@@ -229,14 +319,29 @@ def _archive_events(spark: SparkSession, data_dir: str, table: str, schema_id: i
     return archive.read_event_archive(lake, versions[-1]), unreadable.read_at_origin()
 
 
-def _hourly_lake(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake(spark, *scratch_paths(spark, "hourly"), "avro")
-    lake.write(read_events(spark, data_dir), event_time())
+def _hourly_lake(spark: SparkSession, data_dir: str, only: Column | None = None) -> Lake:
+    lake, events = Lake(spark, *scratch_paths(spark, "hourly"), "avro"), read_events(spark, data_dir)
+    lake.write(events if only is None else events.where(only), event_time())
     return lake
 
 
-def _sum_by_date(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Put the counts of several tables side by side; the null date is a date, and absent counts are 0."""
+def _days_of(spark: SparkSession, path: str) -> DataFrame:
+    """The records, customers and files of each date of a compacted lake."""
+    days = lake_jobs.read_daily_table(spark, path).groupBy("event_date")
+    return days.agg(
+        F.count("*").alias("records"),
+        F.count_distinct("event.customer_id").alias("customers"),
+        F.count_if(F.col("_metadata.row_index") == 0).alias("files"),
+    )
+
+
+def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
-    return first.fillna(0).groupBy("event_date").agg(*(F.sum(name).alias(name) for name in first.columns[1:]))
+    return first
+
+
+def _sum_by_date(*tables: DataFrame) -> DataFrame:
+    """Put the counts of several tables side by side; the null date is a date, and absent counts are 0."""
+    counts = _stack(*tables)
+    return counts.fillna(0).groupBy("event_date").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

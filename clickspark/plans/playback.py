@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.functions.times import DAY, period_start
+from clickspark.functions.times import DAY, instant, period_start
 from clickspark.operators.events import arrival_time
 from clickspark.operators.rows import spread
 from clickspark.schemas import ENRICHED_EVENT
 from clickspark.sources.captures import read_events, read_table
 from clickspark.sources.files import Location
+from clickspark.sources.inputs import write_event_files
 from clickspark.sources.tables import ROW_GROUP_BYTES, AppendTable
 from clickspark.sources.topics import FolderTopic
 from clickspark.streaming.runtime import StreamingJob, StreamOptions
@@ -20,6 +24,9 @@ from clickspark.workspace import scratch_folder
 
 RUNS = 2
 
+# What would make Spark take a file for hidden or for compressed.
+_MISLEADING = re.compile(r"^[_.]|\.(?!(?:jsonl?|ndjson|txt|log)$)")
+
 
 class Playback:
     """Runs a streaming job over a capture with a stop in the middle.
@@ -32,7 +39,7 @@ class Playback:
         self._spark, self._data_dir = spark, data_dir
         self._outputs = scratch_folder(spark, "job")
         self._inputs = scratch_folder(spark, "playback")
-        self._tables: list[str] = []
+        self._couriers: list[Callable[[int], None]] = []
 
     def path(self, name: str) -> str:
         """A place for one of the job's outputs."""
@@ -48,10 +55,13 @@ class Playback:
             messages = with_part(read_table(self._spark, self._data_dir, table), F.col("record_ts"), RUNS)
         return FolderTopic(self._spark, self._hold(table, messages))
 
-    def requests(self) -> AppendTable:
-        """A table that will receive the requests."""
-        requests = read_table(self._spark, self._data_dir, "collect_requests")
-        parts = with_part(requests, F.col("received_at"), RUNS)
+    def requests(self, stop_at: datetime | None = None) -> AppendTable:
+        """A table that will receive the requests, first those of the earlier half or from before `stop_at`."""
+        requests, received = read_table(self._spark, self._data_dir, "collect_requests"), F.col("received_at")
+        if stop_at:
+            parts = requests.withColumn("part", (received >= instant(stop_at)).cast("int"))
+        else:
+            parts = with_part(requests, received, RUNS)
         return AppendTable(self._spark, self._hold("requests", spread(parts, "request_id")), requests.schema)
 
     def events(self, *fields: str) -> AppendTable:
@@ -60,21 +70,40 @@ class Playback:
         parts = _only(with_part(events, arrival_time(), RUNS), fields)
         return AppendTable(self._spark, self._hold("events", parts), events.schema)
 
+    def event_files(self) -> str:
+        """A folder that will receive the event files, each as one plain file under its own, URL-escaped name."""
+        held, inbox = self._inputs / "held" / "files", self._inputs / "files"
+        write_event_files(read_table(self._spark, self._data_dir, "event_lines"), held.path, split=False)
+        inbox.create_folder()
+
+        def deliver(part: int) -> None:
+            for folder in held.names()[part::RUNS]:
+                (written,) = (held / folder).names()
+                name = quote(unquote(folder.removeprefix("file_name=")), safe="")
+                (held / folder / written).move_to(inbox / _MISLEADING.sub(lambda sign: f"%{ord(sign[0]):02X}", name))
+
+        self._couriers.append(deliver)
+        return inbox.path
+
     def run(self, start: Callable[[StreamOptions], StreamingJob], runs: int = RUNS) -> None:
         """Deliver each part in turn, start the job, and let it work off what has arrived."""
         with self._inputs:
             for part in range(runs):
-                for table in self._tables:
-                    held = self._inputs / "held" / table / f"part={part}"
-                    if held.exists():
-                        held.move_to(self._inputs / table / f"part-{part}")
+                for deliver in self._couriers:
+                    deliver(part)
                 start(StreamOptions(self.path("checkpoint"), drain=True)).wait()
 
     def _hold(self, name: str, rows: DataFrame) -> str:
-        _write_parts(rows, self._inputs / "held" / name)
-        (self._inputs / name).create_folder()
-        self._tables.append(name)
-        return (self._inputs / name).path
+        held, inbox = self._inputs / "held" / name, self._inputs / name
+        _write_parts(rows, held)
+        inbox.create_folder()
+
+        def deliver(part: int) -> None:
+            if (held / f"part={part}").exists():
+                (held / f"part={part}").move_to(inbox / f"part-{part}")
+
+        self._couriers.append(deliver)
+        return inbox.path
 
 
 def daily_loads(events: DataFrame, fields: Sequence[str], loads: int = 3) -> Iterator[tuple[str, DataFrame]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import Any
 
 from pyspark.sql import types as T
@@ -83,24 +83,40 @@ class RecordSchema:
         return replace(self, fields=_narrow(self.fields, [path.split(".") for path in paths]))
 
 
+@dataclass(frozen=True)
+class Registration:
+    """A registered schema as text. It is parsed only if a job asks for it, so it may use any Avro type."""
+
+    schema_id: int
+    subject: str
+    version: int
+    text: str
+
+
 class SchemaCatalog:
-    """All registered schemas. Jobs load it once when they start."""
+    """All registered schemas. Jobs load it once when they start, and name a schema by its id or its subject."""
+
+    def __init__(self, schemas: Iterable[RecordSchema | Registration]):
+        self._entries = sorted(schemas, key=lambda schema: schema.version)
+
+    def __getitem__(self, name: int | str) -> RecordSchema:
+        """The schema with that id, or the newest version of that subject."""
+        return _parsed(self._find(name))
 
-    def __init__(self, schemas: Iterable[RecordSchema]):
-        self._by_id = {schema.schema_id: schema for schema in schemas}
+    def versions(self, name: int | str) -> list[RecordSchema]:
+        """Every version of a subject, or of a schema's subject, oldest first: what a reader of its topic may meet."""
+        subject = self._find(name).subject
+        return [_parsed(entry) for entry in self._entries if entry.subject == subject]
 
-    def __getitem__(self, schema_id: int) -> RecordSchema:
-        if schema_id not in self._by_id:
-            raise SchemaError(f"schema {schema_id} is not registered")
-        return self._by_id[schema_id]
+    def _find(self, name: int | str) -> RecordSchema | Registration:
+        for entry in reversed(self._entries):
+            if name in (entry.schema_id, entry.subject):
+                return entry
+        raise SchemaError(f"schema {name} is not registered")
 
-    def __iter__(self) -> Iterator[RecordSchema]:
-        return iter(self._by_id.values())
 
-    def versions(self, schema_id: int) -> list[RecordSchema]:
-        """Every version of that schema's subject, oldest first: what a reader of its topic may meet."""
-        subject = self[schema_id].subject
-        return sorted((schema for schema in self if schema.subject == subject), key=lambda s: s.version)
+def _parsed(entry: RecordSchema | Registration) -> RecordSchema:
+    return RecordSchema.parse(*astuple(entry)) if isinstance(entry, Registration) else entry
 
 
 def _parse_field(declared: dict[str, Any]) -> Field:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickspark.functions.headers import HEADERS_TYPE
-from clickspark.schemas import ENRICHED_EVENT, RecordSchema, SchemaCatalog, SchemaError
+from clickspark.schemas import ENRICHED_EVENT, Registration, SchemaCatalog, SchemaError
 from clickspark.session import configure
 
 REQUEST_COLUMNS = "request_id bigint, received_at timestamp, body string"
@@ -60,4 +60,4 @@ def load_catalog(schema_versions: DataFrame) -> SchemaCatalog:
     rows = schema_versions.select("schema_id", "subject", "version_no", "schema_text").take(MAX_SCHEMAS + 1)
     if len(rows) > MAX_SCHEMAS:
         raise SchemaError(f"more than {MAX_SCHEMAS} schemas; pass only the subjects that the job needs")
-    return SchemaCatalog(RecordSchema.parse(*row) for row in rows)
+    return SchemaCatalog(Registration(*row) for row in rows)

@@ -61,7 +61,8 @@ def write_event_files(lines: DataFrame, path: str, split: bool = True) -> None:
     """
     order, text = ("file_name", "line_no"), F.col("line_text")
     marked = text.startswith(_BYTE_ORDER_MARK)
-    openers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), F.min_by(marked, "line_no").alias("opens"))
+    first_line = F.min("line_no").alias("line_no"), F.min_by(marked, "line_no").alias("opens")
+    openers = lines.groupBy("file_name").agg(*first_line)
     lines = lines.join(materialize(openers.where("opens")), list(order), "left")
     dealt = lines.repartitionByRange(*order) if split else lines.repartition("file_name")
     ordered = dealt.sortWithinPartitions(*order)

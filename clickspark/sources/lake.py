@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickspark.functions.times import EPOCH, HOUR, in_utc, instant, period_start
+from clickspark.functions.times import DAY, EPOCH, HOUR, in_utc, instant, period_start
 from clickspark.session import configure
 from clickspark.sources.files import Location
 from clickspark.sources.tables import as_struct
@@ -35,6 +35,10 @@ class Lake:
     records_per_file: int = RECORDS_PER_FILE
     folder_width: timedelta = HOUR
 
+    def __post_init__(self) -> None:
+        if self.folder_width < HOUR or self.folder_width % HOUR or DAY % self.folder_width:
+            raise ValueError("a folder must span a whole number of hours that divides a day")
+
     def write(self, records: DataFrame, time: Column) -> None:
         """Add records to the folders of their `time`."""
         if self._is_streamed():
@@ -76,6 +80,13 @@ class Lake:
         near = self.read(columns, days).where(F.concat(*FOLDER_LEVELS).between(*hours))
         return near.where((time >= instant(start)) & (time < instant(end)))
 
+    def files(self) -> DataFrame:
+        """The `file_name` and folder levels of every file, none of which is opened."""
+        listed = configure(self.spark).read.format("binaryFile").load(self.path)
+        tail = F.substring_index("path", "/", -len(FOLDER_LEVELS) - 1)
+        levels = (F.regexp_substr(tail, F.lit(rf"(?<={level}=)[-+\d]+(?=/)")).alias(level) for level in FOLDER_LEVELS)
+        return listed.select(F.substring_index("path", "/", -1).alias("file_name"), *levels)
+
     def _is_streamed(self) -> bool:
         return (Location(self.spark, self.path) / "_spark_metadata").exists()
 
@@ -93,3 +104,8 @@ class Lake:
 def folder_date() -> Column:
     """The date of the folder that a record was read from; null for the folder of records without a time."""
     return F.concat_ws("-", "year", "month", "day").try_cast("date")
+
+
+def folder_start() -> Column:
+    """The time at which the folder that a record was read from begins."""
+    return F.timestamp_add("hour", F.col("hour").cast("int"), folder_date().cast("timestamp"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickspark.functions.times import HOUR
 from clickspark.schemas import ENRICHED_SCHEMA_ID, RAW_SCHEMA_ID, SchemaCatalog
 from clickspark.sources.lake import RECORDS_PER_FILE, Lake
 from clickspark.sources.topics import Topic, open_topic
@@ -43,10 +45,12 @@ class Lakes:
     unique_users: Lake
 
     @classmethod
-    def under(cls, spark: SparkSession, path: str, records_per_file: int = RECORDS_PER_FILE) -> Lakes:
+    def under(
+        cls, spark: SparkSession, path: str, records_per_file: int = RECORDS_PER_FILE, folder_width: timedelta = HOUR
+    ) -> Lakes:
         """The lakes in their usual formats, side by side in one folder."""
-        formats = {"raw": "avro", "invalid": "json", "unique_users": "json"}
-        return cls(**{name: Lake(spark, f"{path}/{name}", kind, records_per_file) for name, kind in formats.items()})
+        formats, layout = {"raw": "avro", "invalid": "json", "unique_users": "json"}, (records_per_file, folder_width)
+        return cls(**{name: Lake(spark, f"{path}/{name}", kind, *layout) for name, kind in formats.items()})
 
 
 def start_flow(
@@ -55,17 +59,18 @@ def start_flow(
     lakes: Lakes,
     catalog: SchemaCatalog,
     options: StreamOptions,
-    raw_schema_id: int = RAW_SCHEMA_ID,
-    enriched_schema_id: int = ENRICHED_SCHEMA_ID,
+    raw_schema: int | str = RAW_SCHEMA_ID,
+    enriched_schema: int | str = ENRICHED_SCHEMA_ID,
 ) -> StreamingJob:
     """Start the collector, the enrichment, the daily count and the three archives.
 
     The stages are coupled only through the topics, and each resumes from its own checkpoint. When
     draining, a stage starts after the one that feeds it has ended, so that it sees all of its input.
+    A schema is named by its id, or by its subject, which stands for the version that is newest at this start.
     """
     # Every stage must see all that the stage before it wrote, even if that one started first.
     stage = replace(options, from_latest=False).child
-    raw_versions, enriched_versions = catalog.versions(raw_schema_id), catalog.versions(enriched_schema_id)
+    raw_versions, enriched_versions = catalog.versions(raw_schema), catalog.versions(enriched_schema)
 
     with starting_job() as job:
 
@@ -74,7 +79,7 @@ def start_flow(
             if options.drain:
                 producer.wait()
 
-        add_producer(start_collector(requests, topics.raw, topics.invalid, catalog[raw_schema_id], stage("collect")))
+        add_producer(start_collector(requests, topics.raw, topics.invalid, catalog[raw_schema], stage("collect")))
         job.add(archive.start_event_archive(topics.raw, lakes.raw, raw_versions, stage("archive-raw")))
         job.add(archive.start_dead_letter_archive(topics.invalid, lakes.invalid, stage("archive-invalid")))
         add_producer(
@@ -83,7 +88,7 @@ def start_flow(
                 topics.enriched,
                 topics.quarantine,
                 raw_versions,
-                catalog[enriched_schema_id],
+                catalog[enriched_schema],
                 stage("enrich"),
             )
         )

@@ -5,11 +5,13 @@ import json
 import pytest
 
 from clickspark.analytics.topics import audit_delivery
+from clickspark.functions.times import instant
 from clickspark.jobs import lake as lake_jobs
 from clickspark.jobs import messages as jobs
 from clickspark.jobs.incremental import CustomerActivity, DailyUserCounts
 from clickspark.operators.events import event_time
 from clickspark.schemas import ENRICHED_EVENT
+from clickspark.sources.files import Location
 from clickspark.sources.lake import Lake
 from clickspark.sources.topics import FolderTopic
 from tests.support import (
@@ -106,6 +108,57 @@ def test_compaction_makes_the_fewest_files_of_the_same_records(spark, tmp_path,
         lake_jobs.compact_lake(hourly_lake, ENRICHED_EVENT.spark_type, f"{tmp_path}/daily")
 
 
+def test_a_source_file_that_tasks_share_still_gives_the_fewest_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    lake, records = Lake(session, f"{tmp_path}/hourly", records_per_file=10**6), session.range(90_000)
+    lake.write(records.selectExpr("xxhash64(id) AS id").coalesce(1), instant(at()))
+    report = lake_jobs.compact_lake(lake, records.schema, f"{tmp_path}/daily", records_per_file=30_000)
+    assert rows(report, "records", "source_files") == [(90_000, 1)]
+    assert len(list(tmp_path.glob("daily/*/*.parquet"))) == 3
+
+
+def test_compacting_no_day_is_refused(tmp_path, hourly_lake):
+    with pytest.raises(ValueError, match="no day was chosen"):
+        lake_jobs.compact_lake(hourly_lake, ENRICHED_EVENT.spark_type, f"{tmp_path}/daily", days=[])
+
+
+def test_late_records_are_folded_in_once_even_if_a_swap_is_interrupted(spark, tmp_path, hourly_lake, monkeypatch):
+    columns, path, move = ENRICHED_EVENT.spark_type, f"{tmp_path}/daily", Location.move_to
+    lake_jobs.compact_lake(hourly_lake, columns, path, records_per_file=100)
+    untouched = set(tmp_path.glob("daily/event_date=2024-12-31/*.parquet"))
+    hourly_lake.write(events_frame(spark, [event(), event(time="junk"), event(time=at(days=-400))]), event_time())
+
+    def fail_between_renames(source, target):
+        if "_staging" in source.path and source.path.endswith("2024-12-30"):
+            raise OSError("the store is down")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the store is down"):
+        patch.setattr(Location, "move_to", fail_between_renames)
+        lake_jobs.fold_late_records(hourly_lake, columns, path, 100)
+    assert rows(lake_jobs.fold_late_records(hourly_lake, columns, path, 100)) == [(None, 1), (at().date(), 1)]
+    assert rows(lake_jobs.fold_late_records(hourly_lake, columns, path, 100)) == []
+
+    daily = lake_jobs.read_daily_table(spark, path)
+    assert rows(daily, "id", "event.*") == rows(hourly_lake.read(columns), "id", "event.*")
+    assert len(daily.inputFiles()) == 2 + 1 + 4 + 1
+    assert set(tmp_path.glob("daily/event_date=2024-12-31/*.parquet")) == untouched
+
+
+def test_a_merge_computes_its_load_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    load = events_frame(spark, [event(n) for n in range(5)])
+    lake_jobs.merge_events(load.mapInArrow(counted, load.schema), str(tmp_path))
+    assert computed.value == 5
+
+
 def test_compacting_one_day_opens_no_other(tmp_path, hourly_lake):
     # Files that must not be opened are deliberately ruined.
     for file in tmp_path.glob("hourly/*/*/day=30/*/*.avro"):

@@ -6,8 +6,11 @@ import pytest
 
 from clickspark.cli import COMMANDS, main
 from clickspark.jobs.incremental import CustomerActivity, DailyUserCounts
+from clickspark.sources.captures import SCHEMA_COLUMNS
+from clickspark.sources.lake import Lake
+from clickspark.streaming.archive import read_event_archive
 from clickspark.streaming.unique_users import CurrentDailyCounts
-from tests.support import raw_event, rows
+from tests.support import CATALOG, SCHEMA_ROWS, frame, raw_event, rows
 
 
 @pytest.fixture
@@ -48,10 +51,26 @@ def test_the_flow_and_the_jobs_that_read_its_outputs(spark, tmp_path, run, count
     run(f"flow {inbox} --topics @topics --lakes @lakes --checkpoint @flow --drain")
     run("current-counts --source @topics/clickstream.unique.users --table @counts --checkpoint @follow --drain")
     run("compact --lake @lakes/raw --target @daily --days 2024-12-30,2024-12-31")
+    run("compact --lake @lakes/raw --target @all-days")
+    run("fold-late --lake @lakes/raw --target @folded")
+    run("expiry-report --lake @lakes/raw --compacted @folded --limit 2025-01-01 --output @expiry")
     run("extract --lake @lakes/raw --start 2024-12-30T13:00+01:00 --end 2024-12-31 --output @range")
     counts = CurrentDailyCounts(spark, f"{tmp_path}/counts").read()
     assert rows(counts, "day_key", "unique_users") == [("2024-12-30", 2)]
-    assert count("daily") == count("range") == 2
+    assert count("daily") == count("all-days") == count("folded") == count("range") == 2
+    assert rows(spark.read.parquet(f"{tmp_path}/expiry"), "records", "outcome") == [(2, "safe")]
+
+
+def test_the_flow_takes_the_newest_schema_and_the_lake_settings(spark, tmp_path, run, inbox):
+    bill = {"type": "record", "name": "Bill", "fields": [{"name": "n", "type": "int"}]}
+    foreign = (9, "billing", 1, json.dumps(bill))
+    frame(spark, SCHEMA_COLUMNS, [*SCHEMA_ROWS, foreign]).write.parquet(f"{tmp_path}/schemas")
+    (tmp_path / "inbox" / "request.json").write_text(json.dumps([raw_event(channel="app")] * 3))
+    layout = "--folder-hours 24 --records-per-file 2"
+    run(f"flow {inbox} --schemas @schemas --topics @topics --lakes @lakes {layout} --checkpoint @flow --drain")
+    archived = read_event_archive(Lake(spark, f"{tmp_path}/lakes/raw"), CATALOG[3])
+    assert rows(archived, "event.channel", "hour") == [("app", "00")] * 3
+    assert len(archived.inputFiles()) == 2
 
 
 def test_the_streaming_stages_one_by_one(run, count, inbox):

@@ -88,7 +88,8 @@ def test_differing_wide_members_cost_candidates_in_proportion_to_the_items(spark
     rng = random.Random(6)
     for items in (1500, 375):
         widths = [items // 2] * wide_members + [rng.randrange(1, 6) for _ in range(items)]
-        memberships = [(item, member) for member, width in enumerate(widths) for item in rng.sample(range(items), width)]
+        baskets = (rng.sample(range(items), width) for width in widths)
+        memberships = [(item, member) for member, basket in enumerate(baskets) for item in basket]
         found = most_similar(frame(spark, "item long, member long", memberships), 5, wide_above=100)
     assert_same_rows(found.collect(), brute_force_neighbours(memberships, 5, 2))
     assert candidates[1500] < 8 * candidates[375] and candidates[1500] < 1500**2 / 8

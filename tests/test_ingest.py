@@ -150,6 +150,6 @@ def test_a_byte_order_mark_stays_on_its_line_wherever_a_part_begins(spark, tmp_p
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", parts)
-    lines = [(name, number, "﻿" + VALID) for name in "ab" for number in range(1, 200)]
+    lines = [(name, number, "\ufeff" + VALID) for name in "ab" for number in range(1, 200)]
     write_event_files(frame(session, "file_name string, line_no long, line_text string", lines), f"{tmp_path}/out")
-    assert rows(read_event_files(spark, f"{tmp_path}/out"), "line_text") == [("﻿" + VALID,)] * len(lines)
+    assert rows(read_event_files(spark, f"{tmp_path}/out"), "line_text") == [("\ufeff" + VALID,)] * len(lines)

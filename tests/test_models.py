@@ -140,7 +140,8 @@ def test_the_oldest_of_twenty_weeks_still_counts(spark):
 
 def test_recommendations_are_the_models_exact_top_ten(spark):
     random = np.random.default_rng(4)
-    liking, appeal = (random.integers(0, 9, (size, TASTES)) * (random.random((size, TASTES)) < 0.2) for size in (60, 400))
+    factors = random.integers(0, 9, (460, TASTES)) * (random.random((460, TASTES)) < 0.2)
+    liking, appeal = factors[:60], factors[60:]
     liking[0], liking[1], pairs = 0, 1, random.integers(1, 5, 400).tolist()
     known = {2: range(400), 3: range(395), 4: np.argsort(-appeal @ liking[4])[:300].tolist()}
     expected = []

@@ -11,6 +11,7 @@ import pytest
 
 from clickspark.plans import named_queries, sql
 from clickspark.plans.commerce import SEARCH_TERM_QUALITY_SQL
+from clickspark.plans.ingestion import INGEST_EVENT_FILES_SQL
 from clickspark.plans.unique_users import DAILY_UNIQUE_USERS_SQL
 from tests.awkward import awkward_tables, write_capture
 from tests.support import assert_same_rows, connect
@@ -82,6 +83,14 @@ def ingest_requests(result, fetch):
             assert row.payload is None
 
 
+@check
+def stream_ingest_event_files(result, fetch):
+    assert_same_rows([row[:4] for row in result], fetch(f"SELECT * EXCLUDE id FROM ({INGEST_EVENT_FILES_SQL})"))
+    assert all((row.payload is None) == (row.error is None) for row in result)
+    payloads = Counter((row.file_name, row.payload) for row in result if row.error)
+    assert payloads.items() <= Counter(fetch("SELECT file_name, line_text FROM event_lines")).items()
+
+
 @check
 def stream_dedupe_events(result, fetch):
     copies = set(fetch(f"SELECT {sql.FIELDS}, correlation_id FROM {sql.ENRICHED}"))

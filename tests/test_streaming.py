@@ -308,7 +308,8 @@ def test_old_files_and_new_ones_in_known_folders_are_consumed_once(options, sour
         newest = max(Path(today.path).glob("*.parquet"), key=os.path.getmtime)
         os.utime(newest, (0, newest.stat().st_mtime - age * DAY.total_seconds()))
         enrichment.start_mirror(source, target, replace(options, from_latest=True)).wait()
-    assert rows(target.read_at_origin(), "msg_partition", "msg_offset") == [(0, 2), (0, 3), (0, 4), (2, 7), (3, 6), (4, 5)]
+    consumed = rows(target.read_at_origin(), "msg_partition", "msg_offset")
+    assert consumed == [(0, 2), (0, 3), (0, 4), (2, 7), (3, 6), (4, 5)]
 
 
 def test_each_event_file_is_collected_once_however_old(spark, tmp_path, options, source, target):
