@@ -141,15 +141,15 @@ class ArrayScreen(Screen):
         return packed.withColumn("size", F.floor(F.length("hashes") / 4))
 
     def hopeful(self, sets: DataFrame, all_tokens: int) -> DataFrame:
-        spark = sets.sparkSession
+        spark, threshold, first_crowded = sets.sparkSession, self.threshold, self._first_crowded()
         levels = spark.sparkContext.broadcast(_level_array(sets, self._counters(all_tokens)))
         entries = int(all_tokens * (1 - self.threshold)) + sets.count()
         shards = entries // _ENTRIES_PER_SHARD + 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = self._packed_entries(batch, levels.value)
-                crowded = found["token"] >= self._first_crowded()
+                found = _packed_entries(batch, levels.value, threshold)
+                crowded = found["token"] >= first_crowded
                 shard = (found["token"] + crowded * found["item"]) % shards
                 order = np.argsort(shard)
                 bounds = run_bounds(shard[order])
@@ -157,52 +157,11 @@ class ArrayScreen(Screen):
                 yield pa.record_batch({"shard": shard[order[bounds[:-1]]], "entries": blocks})
 
         def screen(shard: pa.Table) -> pa.Table:
-            return self._passing(flat_bytes(shard["entries"].combine_chunks())[0].view(_ENTRY))
+            return _passing(flat_bytes(shard["entries"].combine_chunks())[0].view(_ENTRY), threshold, first_crowded)
 
         dealt = sets.select("item", "hashes").mapInArrow(deal, "shard bigint, entries binary")
         return materialize(dealt.groupBy("shard").applyInArrow(screen, "item bigint, token bigint, rest bigint"))
 
-    def _packed_entries(self, sets: pa.RecordBatch, levels: np.ndarray) -> np.ndarray:
-        data, offsets = flat_bytes(sets["hashes"])
-        hashes, starts, sizes = data.view(np.uint32), offsets[:-1] // 4, np.diff(offsets) // 4
-        # The set's number goes above the rank, so that one sort orders every set.
-        above = _LEVEL_SHIFT + 8
-        ranks = levels[hashes & len(levels) - 1].astype(np.int64) << _LEVEL_SHIFT | hashes
-        ranks = np.sort(np.repeat(np.arange(len(sizes)) << above, sizes) | ranks)
-
-        share, whole = self.threshold.as_integer_ratio()
-        owner, position = expand(sizes * (whole - share) // whole + 1)
-        entries = np.empty(len(owner), _ENTRY)
-        entries["token"] = ranks[starts[owner] + position] % (1 << above)
-        entries["item"] = sets["item"].to_numpy()[owner]
-        entries["size"], entries["rest"] = sizes[owner], sizes[owner] - position
-        for word in (0, 1):
-            flips = (hashes >> 31 == word).astype(np.uint64) << (hashes & 63)
-            entries[f"bits{word}"] = np.bitwise_xor.reduceat(flips, starts)[owner]
-        return entries
-
-    def _passing(self, entries: np.ndarray) -> pa.Table:
-        """Compare each entry with the next ones of its token in order of size, as far as the length filter allows."""
-        entries = entries[np.lexsort((entries["size"], entries["token"]))]
-        token, item, size, rest = (entries[name].astype(np.int64) for name in ("token", "item", "size", "rest"))
-        bitmaps = entries["bits0"].copy(), entries["bits1"].copy()
-        share, whole = self.threshold.as_integer_ratio()
-        bucket = expand(np.diff(run_bounds(token)))[0] << 32
-        ends = np.searchsorted(bucket | size, bucket | np.minimum(size * whole // share, 2**31), "right")
-
-        passed = token >= self._first_crowded()
-        rows, gap = np.flatnonzero(~passed), 1
-        while (rows := rows[rows + gap < ends[rows]]).size:
-            others = rows + gap
-            sizes = size[rows] + size[others]
-            unshared = sum(np.bitwise_count(bits[rows] ^ bits[others]).astype(np.int64) for bits in bitmaps)
-            near = np.flatnonzero(unshared * (whole + share) <= sizes * (whole - share))
-            a, b = rows[near], others[near]
-            viable = (np.minimum(rest[a], rest[b]) * (whole + share) >= sizes[near] * share) & (item[a] != item[b])
-            passed[a[viable]] = passed[b[viable]] = True
-            gap += 1
-        return pa.table({"item": item[passed], "token": token[passed], "rest": rest[passed]})
-
 
 def bit_of(hashed: Column) -> Column:
     """The bit of a 64-bit word that a token's hash flips."""
@@ -249,3 +208,47 @@ def _level_array(sets: DataFrame, counters: int) -> np.ndarray:
     for page, counts in pages.collect():
         totals[page] += np.frombuffer(counts, np.int64)
     return (np.log2(totals.ravel()) * _LEVELS_PER_DOUBLING).astype(np.uint8)
+
+
+def _packed_entries(sets: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """One entry per token in the prefix of each set."""
+    data, offsets = flat_bytes(sets["hashes"])
+    hashes, starts, sizes = data.view(np.uint32), offsets[:-1] // 4, np.diff(offsets) // 4
+    # The set's number goes above the rank, so that one sort orders every set.
+    above = _LEVEL_SHIFT + 8
+    ranks = levels[hashes & len(levels) - 1].astype(np.int64) << _LEVEL_SHIFT | hashes
+    ranks = np.sort(np.repeat(np.arange(len(sizes)) << above, sizes) | ranks)
+
+    share, whole = threshold.as_integer_ratio()
+    owner, position = expand(sizes * (whole - share) // whole + 1)
+    entries = np.empty(len(owner), _ENTRY)
+    entries["token"] = ranks[starts[owner] + position] % (1 << above)
+    entries["item"] = sets["item"].to_numpy()[owner]
+    entries["size"], entries["rest"] = sizes[owner], sizes[owner] - position
+    for word in (0, 1):
+        flips = (hashes >> 31 == word).astype(np.uint64) << (hashes & 63)
+        entries[f"bits{word}"] = np.bitwise_xor.reduceat(flips, starts)[owner]
+    return entries
+
+
+def _passing(entries: np.ndarray, threshold: Fraction, first_crowded: int) -> pa.Table:
+    """Compare each entry with the next ones of its token in order of size, as far as the length filter allows."""
+    entries = entries[np.lexsort((entries["size"], entries["token"]))]
+    token, item, size, rest = (entries[name].astype(np.int64) for name in ("token", "item", "size", "rest"))
+    bitmaps = entries["bits0"].copy(), entries["bits1"].copy()
+    share, whole = threshold.as_integer_ratio()
+    bucket = expand(np.diff(run_bounds(token)))[0] << 32
+    ends = np.searchsorted(bucket | size, bucket | np.minimum(size * whole // share, 2**31), "right")
+
+    passed = token >= first_crowded
+    rows, gap = np.flatnonzero(~passed), 1
+    while (rows := rows[rows + gap < ends[rows]]).size:
+        others = rows + gap
+        sizes = size[rows] + size[others]
+        unshared = sum(np.bitwise_count(bits[rows] ^ bits[others]).astype(np.int64) for bits in bitmaps)
+        near = np.flatnonzero(unshared * (whole + share) <= sizes * (whole - share))
+        a, b = rows[near], others[near]
+        viable = (np.minimum(rest[a], rest[b]) * (whole + share) >= sizes[near] * share) & (item[a] != item[b])
+        passed[a[viable]] = passed[b[viable]] = True
+        gap += 1
+    return pa.table({"item": item[passed], "token": token[passed], "rest": rest[passed]})

@@ -99,7 +99,8 @@ def test_every_stage_takes_effect(spark, sample):
     first, second, third = (" ".join(words[start : start + 300]) for start in (0, 300, 600))
     # The card number is made up.
     texts = [first, f"{first} und\n{second}", first.replace(" ", "\n", 200), f"{third} 4111111111111111", "日本語", None]
-    docs = frame(spark, COLUMNS, [(id, text, None, None, None) for id, text in enumerate(texts)])
+    table = [(id, text, None, None, None, "own", "own") for id, text in enumerate(texts)]
+    docs = frame(spark, f"{COLUMNS}, n_lines string, pii_kinds string", table)
 
     seen = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
