@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.operators.rows import join_totals, top_per_group
-from clickspark.operators.skew import join_salted
+from clickspark.operators.skew import LANE, HotKeys, join_salted
 from clickspark.workspace import materialize, materialize_and_measure, release
 
 WIDE_ABOVE = 256
@@ -137,7 +137,8 @@ def _meet_masks(seekers: DataFrame, others: DataFrame, masks: _Masks, min_shared
     needed = F.greatest(F.ceil(F.col("floor") * F.col("size") - _ROUNDING), F.lit(min_shared))
     probes = seekers.withColumn("bit", masks.join_bits("mask", needed))
     targets = others.withColumn("bit", masks.join_bits("other_mask", F.lit(min_shared)))
-    met = join_salted(probes, targets, ["bit"], ["mask"])
+    hot = HotKeys.of(probes, ["bit"])
+    met = _multiplying_join(hot.in_one_lane(probes, "mask"), hot.in_every_lane(targets), ["bit", LANE])
     scored = _scored(met, masks.shared(), min_shared).where(F.col("similarity") >= F.col("floor"))
     return scored.where(masks.shared(F.col("bit")) == 1).select("mask", "size", "other", "shared", "similarity")
 
@@ -149,16 +150,19 @@ def _scored(pairs: DataFrame, shared: Column, min_shared: int) -> DataFrame:
 
 def _count_overlaps(memberships: DataFrame) -> DataFrame:
     """Count the members that two items share. The work of one member is cut into `parts` join keys."""
-    keys = ["member", "part"]
-    # The join multiplies rows, so its tasks must not be merged just because their input is small.
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one = memberships.select("member", F.pmod(F.xxhash64("item"), "parts").alias("part"), "item")
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     other = memberships.select("member", every_part.alias("part"), F.col("item").alias("other"))
-    pairs = one.repartition(tasks, *keys).join(other.repartition(tasks, *keys).hint("merge"), keys)
+    pairs = _multiplying_join(one, other, ["member", "part"])
     return pairs.where(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
+def _multiplying_join(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """A join whose tasks are not merged just because their input is small."""
+    tasks = int(one.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return one.repartition(tasks, *keys).join(other.repartition(tasks, *keys).hint("merge"), keys)
+
+
 def _as_other(items: DataFrame) -> DataFrame:
     return items.withColumnsRenamed({"item": "other", "size": "other_size", "mask": "other_mask"})
 
