@@ -17,20 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from clickspark.llm.batches import (
-    WHITE_SPACE,
-    binary_array,
-    byte_set,
-    expand,
-    flat_bytes,
-    offsets_of,
-    run_bounds,
-    spaced_bytes,
-)
+
+from clickspark.llm.batches import expand, run_bounds
 from clickspark.llm.documents import DEFAULT_FIELDS, DOC_KEY, Fields, join_findings, with_results
 from clickspark.llm.fm_index import FMIndex
+from clickspark.llm.words import codes_and_hashes, join_words, split_words, word_runs
 from clickspark.operators.skew import LANE, HotKeys, join_salted
 from clickspark.session import configure
 from clickspark.workspace import materialize, materialize_and_measure, release
@@ -40,7 +31,6 @@ WORDS_PER_SHARD = 500_000
 _PLACE = [*DOC_KEY, "start"]
 _PLACE_COLUMNS = "doc bigint, stamp bigint, start bigint"
 _PASSAGES_PER_BATCH = 20_000
-_IS_SOLID = ~byte_set(WHITE_SPACE)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,7 +75,7 @@ def repeated_intervals(docs: DataFrame, window: int, words_per_shard: int, field
     streamed = sharded.where("streamed").select(indexed.columns)
     hot = HotKeys.of(streamed, ["shard"])
     work = hot.in_every_lane(indexed).unionByName(hot.in_one_lane(streamed, *_PLACE))
-    work = work.repartition("shard", LANE).sortWithinPartitions("shard", LANE, "streamed")
+    work = work.repartition("shard", LANE).sortWithinPartitions("shard", LANE, "streamed", "words")
     intervals = materialize(work.mapInArrow(lambda batches: _search(batches, window), f"{_PLACE_COLUMNS}, end bigint"))
     release(passages)
     return intervals
@@ -120,33 +110,11 @@ def _shared_passages(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     return wanted
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of some texts, each followed by one space, and every text's offset among them."""
-    data, offsets = spaced_bytes(texts)
-    solid = _IS_SOLID[data]
-    closes = np.roll(solid, 1) & ~solid
-    tidy = np.where(solid, data, np.uint8(ord(" ")))[solid | closes]
-    bounds = np.append(0, np.flatnonzero(tidy == ord(" ")) + 1)
-    return binary_array(tidy, bounds), np.searchsorted(np.flatnonzero(closes), offsets)
-
-
-def _join_words(words: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """The inverse of `_split_words`, with a space left after each text's last word."""
-    data, bounds = flat_bytes(words)
-    return binary_array(data, bounds[offsets])
-
-
-def _hashes(values: pa.Array) -> np.ndarray:
-    coded = values.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
-
-
 def _anchor_runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Each passage of a batch of documents, as its `start`, its `length` in words and its `anchor`."""
-    words, offsets = _split_words(batch["text"])
+    words, offsets = split_words(batch["text"])
     phrase = max(1, 2 * window // 5)
-    hashes = np.pad(_hashes(words), (0, 2 * window))
+    hashes = np.pad(codes_and_hashes(words)[1], (0, 2 * window))
     phrases = np.zeros(len(words) + window, np.uint64)
     for ahead in range(phrase):
         phrases = (phrases ^ phrases >> np.uint64(29) ^ hashes[ahead : ahead + len(phrases)]) * _MIXER
@@ -172,7 +140,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     by a hash of all their words, which spreads different windows and still brings equal ones together.
     """
     for batch in batches:
-        words, offsets = _split_words(batch["text"])
+        words, offsets = split_words(batch["text"])
         document = pc.list_parent_indices(batch["passages"]).to_numpy()
         listed = batch["passages"].flatten()
         wanted = {field.name: listed.field(field.name).to_numpy(zero_copy_only=False) for field in listed.type}
@@ -182,12 +150,11 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             start = wanted["start"][part] + shifts[first : first + _PASSAGES_PER_BATCH]
             crowded, route = wanted["crowded"][part], wanted["anchor"][part]
             length = np.where(crowded, window, wanted["length"][part])
-            owner, ahead = expand(length)
-            passages = _join_words(words.take((offsets[document[part]] + start)[owner] + ahead), offsets_of(length))
-            route[crowded] = _hashes(passages.filter(crowded)).view("i8")
-            keys = {key: batch[key].take(document[part]) for key in DOC_KEY}
+            passages = word_runs(words, offsets[document[part]] + start, length)
+            route[crowded] = codes_and_hashes(passages.filter(crowded))[1].view("i8")
+            place = {key: batch[key].take(document[part]) for key in DOC_KEY} | {"start": start}
             roles = {role: wanted[role][part] for role in ("indexed", "streamed")}
-            yield pa.record_batch({**keys, "start": start, "route": route, "length": length, **roles, "words": passages})
+            yield pa.record_batch({**place, "route": route, "length": length, **roles, "words": passages})
 
 
 class _Shard:
@@ -195,7 +162,7 @@ class _Shard:
 
     def __init__(self, passages: pa.Table, window: int):
         passages = passages.sort_by([(name, "ascending") for name in _PLACE])
-        words, self._offsets = _split_words(passages["words"].combine_chunks())
+        words, self._offsets = split_words(passages["words"].combine_chunks())
         coded = words.dictionary_encode()
         self._window = window
         self._vocabulary = coded.dictionary
@@ -204,25 +171,30 @@ class _Shard:
 
     def repeated_intervals(self, passages: pa.RecordBatch) -> pa.RecordBatch:
         """The intervals in which the matching statistics reach the window, by a match that starts earlier."""
-        words, offsets = _split_words(passages["words"])
+        # Sorting has brought the copies of a passage together, and they share one search.
+        coded = passages["words"].dictionary_encode()
+        words, offsets = split_words(coded.dictionary)
         symbols = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
         lengths, rows = self._index.matching_statistics(symbols, offsets)
         hits = np.flatnonzero(lengths >= self._window)
+        earliest = self._places_of(self._index.earliest_window(rows[hits]))
 
-        doc, stamp, start = _places_of(hits, offsets, [passages[name].to_numpy() for name in _PLACE])
-        first = _places_of(self._index.earliest_window(rows[hits]), self._offsets, self._places)
+        text, hits_before = coded.indices.to_numpy(), np.searchsorted(hits, offsets)
+        copy, number = expand(np.diff(hits_before)[text])
+        hit = hits_before[text][copy] + number
+        doc, stamp, start = (passages[name].to_numpy()[copy] for name in _PLACE)
+        start, first = start + hits[hit] - offsets[text][copy], [column[hit] for column in earliest]
         later = np.select([doc != first[0], stamp != first[1]], [doc > first[0], stamp > first[1]], start > first[2])
         doc, stamp, start = doc[later], stamp[later], start[later]
         bounds = run_bounds(doc, stamp, start - np.arange(len(start)))
         opening, end = bounds[:-1], start[bounds[1:] - 1] + self._window
         return pa.record_batch({"doc": doc[opening], "stamp": stamp[opening], "start": start[opening], "end": end})
 
-
-def _places_of(positions: np.ndarray, offsets: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
-    """The places in the corpus of some words of passages that lie at `offsets` and come from `places`."""
-    passage = np.searchsorted(offsets, positions, "right") - 1
-    doc, stamp, start = (column[passage] for column in places)
-    return [doc, stamp, start + positions - offsets[passage]]
+    def _places_of(self, positions: np.ndarray) -> list[np.ndarray]:
+        """Where in the corpus some of the indexed words lie."""
+        passage = np.searchsorted(self._offsets, positions, "right") - 1
+        doc, stamp, start = (column[passage] for column in self._places)
+        return [doc, stamp, start + positions - self._offsets[passage]]
 
 
 def _search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -246,7 +218,7 @@ def _search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 def _without_spans(text: Column, spans: Column) -> Column:
     @F.arrow_udf("n_words long, n_removed long, removed_spans array<struct<start long, end long>>, kept_text string")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        words, offsets = _split_words(texts)
+        words, offsets = split_words(texts)
         base, listed = offsets[pc.list_parent_indices(spans).to_numpy()], spans.flatten()
         opened, closed = (
             np.bincount(base + listed.field(edge).to_numpy(), minlength=len(words) + 1) for edge in ("start", "end")
@@ -259,7 +231,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
         start = (removed - offsets[owner])[bounds[:-1]]
         merged = pa.StructArray.from_arrays([start, start + np.diff(bounds)], ["start", "end"])
         removed_before = np.searchsorted(removed, offsets)
-        kept = pc.binary_replace_slice(_join_words(words.filter(~gone), offsets - removed_before), -1, 2**31 - 1, b"")
+        kept = pc.binary_replace_slice(join_words(words.filter(~gone), offsets - removed_before), -1, 2**31 - 1, b"")
         results = {
             "n_words": np.diff(offsets),
             "n_removed": np.diff(removed_before),
