@@ -145,12 +145,16 @@ def _verdicts(
         return F.array(*(F.coalesce(F.sum(votes[place]), F.lit(0.0)) for place in range(size))).cast("array<double>")
 
     cells = materialize(scored.groupBy(*_CONTEXT).agg(total().alias("votes")))
-    overall, declaring = (F.lit(votes).cast("array<double>") for votes in cells.agg(total(), total(_declares())).first())
-    tallies = cells.drop("votes")
-    for level in _CONTEXT:
-        sums = cells.groupBy(level).agg(total().alias(f"{level}_votes"))
-        previous, tallies = tallies, materialize(join_salted(tallies, sums, [level], _CONTEXT))
-        release(previous)
+    totals = cells.agg(total(), total(_declares())).first()
+    overall, declaring = (F.lit(votes).cast("array<double>") for votes in totals)
+    parts = cells.select("*", F.posexplode(F.array(*_CONTEXT)).alias("level", "name"))
+    sums = parts.groupBy("level", "name").agg(total().alias("votes"))
+    by_level = (
+        F.max(F.when(F.col("level") == level, F.col("votes"))).alias(f"{name}_votes")
+        for level, name in enumerate(_CONTEXT)
+    )
+    tallies = join_salted(parts.drop("votes"), sums, ["level", "name"], _CONTEXT).groupBy(*_CONTEXT).agg(*by_level)
+    tallies = materialize(tallies)
     release(cells)
 
     languages = _strings(model.languages)
@@ -204,9 +208,8 @@ def _address_prior(languages: Column, overall: Column) -> Column:
 
 def _declaration_likelihood(languages: Column, declaring: Column) -> Column:
     """P(declared | language): how many of the other declaring documents of each language declare the same."""
-    expected = F.transform(
-        languages, lambda language: F.when(language == F.col("declared"), _DECLARED_IF_RIGHT).otherwise(_DECLARED_IF_WRONG)
-    )
+    agrees = F.transform(languages, lambda language: language == F.col("declared"))
+    expected = F.transform(agrees, lambda right: F.when(right, _DECLARED_IF_RIGHT).otherwise(_DECLARED_IF_WRONG))
     own = F.col("votes")
     same = F.zip_with(_less(F.col("declared_votes"), own), expected, lambda votes, share: votes + _PRIOR_WEIGHT * share)
     likelihood = F.zip_with(same, _less(declaring, own), lambda votes, total: votes / (total + _PRIOR_WEIGHT))
@@ -247,7 +250,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = _LETTERS[data]
     wide = letters.astype(np.uint32)
     codes = (np.roll(wide, 1) << 16 | wide << 8 | np.roll(wide, -1))[letters > 0]
-    return codes * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS, np.add.reduceat(letters > 0, offsets[:-1], dtype=np.int32)
+    buckets = codes * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
+    return buckets, np.add.reduceat(letters > 0, offsets[:-1], dtype=np.int32)
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +277,8 @@ def _text_evidence(docs: DataFrame, model: TextModel, text: Column) -> Column:
             logits[worded, language] = np.add.reduceat(table.take(buckets), starts, dtype=np.float64)
         whole = np.logaddexp.reduce(logits, axis=1, initial=np.log(_UNKNOWN_ODDS), keepdims=True)
         rows = np.arange(len(texts) + 1) * logits.shape[1]
-        vectors = [pa.ListArray.from_arrays(rows, part.ravel()) for part in (logits, np.exp(logits - whole) * worded[:, None])]
+        votes = np.exp(logits - whole) * worded[:, None]
+        vectors = [pa.ListArray.from_arrays(rows, part.ravel()) for part in (logits, votes)]
         return pa.StructArray.from_arrays([letters, *vectors], ["letters", "logits", "votes"])
 
     return weigh_text(text)
