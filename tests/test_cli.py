@@ -20,7 +20,8 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def count(spark, tmp_path):
-    return lambda name: spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/{name}").count()
+    # A table whose loads were all empty has no file to take a schema from.
+    return lambda name: spark.read.schema("any int").parquet(f"{tmp_path}/{name}", recursiveFileLookup=True).count()
 
 
 @pytest.fixture
