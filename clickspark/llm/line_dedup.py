@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from clickspark.llm.documents import DEFAULT_FIELDS, DOC_KEY, Fields, join_findings, let, with_results
 from clickspark.llm.set_join import without_earlier_match
 from clickspark.llm.set_screens import ArrayScreen, Screen
+from clickspark.operators.rows import compute_once
 from clickspark.session import configure
 
 MAX_COUNTERS = 1 << 20
 # No join key has more than about this many lines to compare a line with.
 BLOCK = 4096
 
+_OTHER_SPACES = "\t\v\f\r"
+
 
 def dedupe_lines(
     docs: DataFrame,
@@ -35,7 +38,7 @@ def dedupe_lines(
     so a removed line still removes its own later matches.
 
     All steps are DataFrame functions, unless `vectorized` moves the first screen of the join to Arrow batches,
-    which saves about a third of the CPU time. Neither that nor `max_counters` and `block` affect the result.
+    which needs Python on the executors. Neither that nor `max_counters` and `block` affect the result.
 
     Lines without words always stay, a null text stays null, and a document that loses every line stays
     with an empty text. See `documents` for null and repeated ids and for other columns.
@@ -55,8 +58,10 @@ def dedupe_lines(
         wanted = places.groupBy("place.doc", "place.stamp").agg(F.collect_list(F.struct("*")).alias("wanted"))
         return texts.join(wanted, DOC_KEY).select(F.inline_outer(let(split, fetch))).distinct()
 
+    # Left to itself, Spark would hash the whole document again for each of its lines.
+    stamped = compute_once(texts, "stamp", F.col("stamp"))
     # Copies of a line collapse on the map side; only the first can stay, so only it enters the join.
-    numbered = texts.select(*DOC_KEY, F.posexplode_outer(split).alias("line", "text")).where(F.trim("text") != "")
+    numbered = stamped.select(*DOC_KEY, F.posexplode_outer(split).alias("line", "text")).where(F.trim("text") != "")
     distinct = numbered.groupBy("text").agg(F.min(F.struct(*DOC_KEY, "line")).alias("place"))
     survivors = without_earlier_match(distinct, with_text, screen).select("place.*")
     kept = survivors.groupBy(*DOC_KEY).agg(F.collect_list("line").alias("lines"))
@@ -68,9 +73,11 @@ def dedupe_lines(
 
 
 def _plain_spaces(text: Column) -> Column:
-    for space in "\t\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return text
+    """Turn the white space within lines into spaces. Looking for it is much cheaper than replacing nothing."""
+    plain, found = text, F.lit(False)
+    for space in _OTHER_SPACES:
+        plain, found = F.replace(plain, F.lit(space), F.lit(" ")), found | text.contains(space)
+    return F.when(found, plain).otherwise(text)
 
 
 def _keep_lines(original: Column, lines: Column, numbers: Column) -> Column:
@@ -85,5 +92,5 @@ def _keep_lines(original: Column, lines: Column, numbers: Column) -> Column:
             (worded - F.size(numbers)).alias("n_removed_lines"),
         )
 
-    blank = F.transform(lines, lambda line, at: F.when(~line.rlike(r"[^\x20\x09-\x0D]"), at))
+    blank = F.transform(lines, lambda line, at: F.when(F.ltrim(line, F.lit(" " + _OTHER_SPACES)) == "", at))
     return let(F.filter(blank, F.isnotnull), result)

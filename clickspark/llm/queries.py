@@ -46,7 +46,7 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose words are at least 80% those of an earlier line."""
-    cleaned = dedupe_lines(read_corpus_table(spark, data_dir), vectorized=True)
+    cleaned = dedupe_lines(read_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

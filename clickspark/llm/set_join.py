@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from clickspark.llm.set_screens import Screen, as_other, bit_of
 from clickspark.operators.rows import compute_once
 from clickspark.operators.skew import HotKeys, join_salted
-from clickspark.workspace import materialize, materialize_and_measure, release
+from clickspark.workspace import materialize, materialize_and_measure, release, setting
 
 _ROUND_GROWTH = 16
 # The few sets that a screen lets through can afford bitmaps of this many 64-bit words.
 _BITMAP_WORDS = 8
+# Parquet writes hashes several times faster as plain repeated values than as nested lists with a dictionary.
+_FLAT_LISTS = "spark.sql.parquet.writeLegacyFormat"
+_DICTIONARIES = "parquet.enable.dictionary"
 
 
 def without_earlier_match(texts: DataFrame, with_text: Callable[[DataFrame], DataFrame], screen: Screen) -> DataFrame:
@@ -36,7 +39,8 @@ def without_earlier_match(texts: DataFrame, with_text: Callable[[DataFrame], Dat
     to the few places that need verifying.
     """
     numbered = screen.hashed(texts).withColumn("item", F.monotonically_increasing_id())
-    sets, total = materialize_and_measure(numbered, tokens=F.sum("size"))
+    with setting(texts.sparkSession, _FLAT_LISTS, "true"), setting(texts.sparkSession, _DICTIONARIES, "false"):
+        sets, total = materialize_and_measure(numbered, tokens=F.sum("size"))
     hopeful, places = screen.hopeful(sets, total["tokens"] or 0), sets.select("item", "place")
     involved = materialize(with_text(places.join(hopeful.select("item").distinct(), "item")))
     queue, found = materialize_and_measure(_queue(hopeful, involved, screen), crowd=F.max("count"))

@@ -32,6 +32,8 @@ _ENTRIES_PER_SHARD = 200_000
 _ENTRY = np.dtype([("token", "i8"), ("item", "i8"), ("size", "i4"), ("rest", "i4"), ("bits0", "u8"), ("bits1", "u8")])
 # Spark refuses all subqueries in lambdas for the sake of correlated ones. Ours is one constant array.
 _SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+# An aggregate is fastest on the keys that fit its first hash table, which can be given up to 2^20 places.
+_FAST_KEY_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,15 @@ class Screen:
     def hopeful(self, sets: DataFrame, all_tokens: int) -> DataFrame:
         """The stored `item`, `token` and `rest` of the entries that pass; `rest` counts from the token to the end.
 
-        A semi join stops at the first partner and emits no pairs, and both its sides read one shuffle.
+        A semi join stops at the first partner and emits no pairs, and both its sides read one shuffle. Two sets
+        need to meet only at the first token they share, so entries with the same `previous` token are no partners.
         """
         counters, token = self._counters(all_tokens), F.col("token")
-        levels = _level_table(sets, counters)
+        levels = _level_table(sets, counters, all_tokens)
         # Crowded entries go under negative keys that scatter them. Doing this twice restores the token.
         scattered = F.bitwise_not(token.bitwiseXOR(F.col("item")))
-        passes = (token < 0) | self.could_match(2) & (F.col("item") != F.col("other_item"))
+        not_met = (F.col("previous") < 0) | (F.col("previous") != F.col("other_previous"))
+        passes = (token < 0) | self.could_match(2) & (F.col("item") != F.col("other_item")) & not_met
         with setting(sets.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
             entries = self._entries(sets, levels, counters)
             keyed = entries.withColumn("token", F.when(token >= self._first_crowded(), scattered).otherwise(token))
@@ -106,14 +110,25 @@ class Screen:
         def parity(hashes: Column) -> Column:
             return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseXOR(bit_of(hashed)))
 
-        ranks = F.transform("hashes", lambda hashed: F.get(levels.scalar(), hashed.bitwiseAND(counters - 1)) + hashed)
+        def rank(hashed: Column) -> Column:
+            # No rank is null. Once Spark knows that, it sorts them as plain numbers instead of as objects.
+            return F.coalesce(F.get(levels.scalar(), hashed.bitwiseAND(counters - 1)) + hashed, F.lit(0))
+
+        ranks = F.transform("hashes", rank)
         negative = F.filter("hashes", lambda hashed: hashed < 0)
         sketches = sets.withColumns({"ranks": ranks, "both": parity(F.col("hashes")), "bits0": parity(negative)})
         share, whole = self.threshold.as_integer_ratio()
         spare = F.floor(F.col("size") * (whole - share) / whole).cast("int")
-        prefix = F.posexplode_outer(F.slice(F.sort_array("ranks"), 1, spare + 1)).alias("position", "token")
-        others = {"bits1": F.col("both").bitwiseXOR(F.col("bits0")), "rest": F.col("size") - F.col("position")}
-        return sketches.select("item", "both", "bits0", "size", prefix).withColumns(others).drop("both", "position")
+        prefixes = sketches.withColumn("prefix", F.slice(F.sort_array("ranks"), 1, spare + 1))
+        return prefixes.select("*", F.posexplode_outer("prefix").alias("position", "token")).select(
+            "item",
+            "size",
+            (F.col("size") - F.col("position")).alias("rest"),
+            "bits0",
+            F.col("both").bitwiseXOR(F.col("bits0")).alias("bits1"),
+            "token",
+            F.coalesce(F.get("prefix", F.col("position") - 1), F.lit(-1)).alias("previous"),
+        )
 
 
 class ArrayScreen(Screen):
@@ -173,16 +188,20 @@ def as_other(entries: DataFrame, *keys: str) -> DataFrame:
     return entries.withColumnsRenamed({name: f"other_{name}" for name in entries.columns if name not in keys})
 
 
-def _level_table(sets: DataFrame, counters: int) -> DataFrame:
+def _level_table(sets: DataFrame, counters: int, all_tokens: int) -> DataFrame:
     """One array with a number per counter, to which a token's signed hash is added to give its rank."""
-    tokens = sets.select(F.explode_outer("hashes").alias("hashed"))
-    hits = tokens.select(F.col("hashed").bitwiseAND(counters - 1).alias("counter"))
-    # One extra hit each gives every counter a row.
-    counts = hits.union(sets.sparkSession.range(counters)).groupBy("counter").count()
+    spark = sets.sparkSession
+    # A task sends a row for each counter that it hits, so it should count many more tokens than there are counters.
+    tasks = max(spark.sparkContext.defaultParallelism, all_tokens // (_TOKENS_PER_COUNTER * counters))
+    # One extra hit each gives every counter a row. A union after the explode would cost a copied row per token.
+    extra = spark.range(counters).select(F.array(F.col("id").cast("int")))
+    tokens = sets.select("hashes").coalesce(tasks).union(extra).select(F.explode_outer("hashes").alias("hashed"))
+    counts = tokens.groupBy(F.col("hashed").bitwiseAND(counters - 1).alias("counter")).count()
     level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
     codes = F.sort_array(F.collect_list(F.col("counter") * 128 + level))
     levels = F.transform(codes, lambda code: F.shiftleft(code % 128, _LEVEL_SHIFT) + 2**31)
-    return materialize(counts.agg(levels.alias("levels")))
+    with setting(spark, _FAST_KEY_BITS, "20"):
+        return materialize(counts.agg(levels.alias("levels")))
 
 
 def _level_array(sets: DataFrame, counters: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickspark.llm import set_join
 from clickspark.llm.line_dedup import dedupe_lines
@@ -72,3 +73,21 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     cleaned = dedupe_lines(documents(spark, [f"{shared} own{number}" for number in range(6000)]))
     assert rows(cleaned.where("text <> ''"), "doc_id") == [(0,)]
     assert sum(verified) < 2 * 6000
+
+
+def test_two_lines_pass_the_screen_only_at_the_first_of_their_shared_words(spark, monkeypatch):
+    queue, passed = set_join._queue, []
+    monkeypatch.setattr(set_join, "_queue", lambda *given: passed.append(given[0].count()) or queue(*given))
+    words = [f"word{number}" for number in range(100)]
+    cleaned = dedupe_lines(documents(spark, [" ".join(words), " ".join(reversed(words))]))
+    assert rows(cleaned.where("text <> ''"), "doc_id") == [(0,)]
+    assert passed == [2]
+
+
+def test_words_with_equal_hashes_neither_hide_a_match_nor_make_one(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    by_hash = words.groupBy(F.hash("word")).agg(F.min("word").alias("one"), F.max("word").alias("two"))
+    (a, b), (c, d), (e, f), (g, h) = rows(by_hash.where("one <> two"), "one", "two")[:4]
+    texts = [a, b, f"{c} {d}", f"{d} {c}", f"{e} {f} {g} {h}", f"{e} {f} {g} {h} own", f"{e} {g}", f"{f} {h}"]
+    cleaned = dedupe_lines(documents(spark, texts))
+    assert rows(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == list(brute_force(texts))

@@ -7,6 +7,7 @@ import zlib
 
 import duckdb
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -37,6 +38,11 @@ def test_a_query_agrees_with_its_statement(spark, sample, name):
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def test_line_dedup_sends_no_python_to_the_executors(spark, sample, monkeypatch):
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *_: pytest.fail("a task runs Python"))
+    assert sum(row.n_removed_lines for row in queries.line_dedup(spark, sample).collect()) > 0
+
+
 @pytest.fixture(scope="module")
 def texts(spark, sample):
     return dict(rows(queries.read_corpus_table(spark, sample), "doc_id", "text"))
